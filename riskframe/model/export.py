@@ -1,0 +1,87 @@
+"""A model as one SQL statement, so that an engine without this library can score with it.
+
+The statement uses only ``CASE``, comparisons, ``+`` and ``exp``. It reads a relation that has one
+column per feature, with null for missing, and adds ``margin`` and ``probability``.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+import textwrap
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from riskframe.errors import ModelError
+from riskframe.model.forest import LEAF, Forest
+from riskframe.session import literal_table
+from riskframe.sources.folders import current_path, new_version
+
+INPUT_RELATION = "model_input"
+_INPUT_CLAUSE = re.compile(rf"^  FROM {INPUT_RELATION}$", re.MULTILINE)
+_TERMS_PER_SUM = 10
+
+
+def to_sql(model: Forest, feature_names: Sequence[str], quote: str = "`") -> str:
+    """The statement for a single-fold model. ``quote`` is the target engine's identifier quote."""
+    if len(model.folds) != 1:
+        raise ModelError("Export one fold at a time")
+    names = [quote + name.replace(quote, 2 * quote) + quote for name in feature_names]
+    heading = f"Boosted-tree model of {model.n_trees} trees. Columns of {INPUT_RELATION}: {', '.join(feature_names)}"
+    lines = [
+        *textwrap.wrap(heading, 100, initial_indent="-- ", subsequent_indent="-- ", break_long_words=False),
+        "SELECT *, 1 / (1 + exp(-margin)) AS probability",
+        "FROM (",
+        "  SELECT *,",
+        f"    {_sum([_tree_sql(tree, names) for tree in model.trees()])} AS margin",
+        f"  FROM {INPUT_RELATION}",
+        ") AS margins",
+    ]
+    return "\n".join(lines)
+
+
+def write_export(spark: SparkSession, statement: str, folder: str) -> str:
+    """Publish a statement as one text file in the next version of a folder; returns that version's path."""
+    with new_version(spark, folder) as version:
+        literal_table(spark, [(statement,)], "value string").coalesce(1).write.text(version.path)
+    return version.path
+
+
+def read_export(spark: SparkSession, folder: str) -> str:
+    """The statement last published to a folder."""
+    return spark.read.text(current_path(spark, folder), wholetext=True).first().value
+
+
+def score_with_sql(feature_columns: DataFrame, statement: str) -> DataFrame:
+    """Run an exported statement over a table of named features. No Python runs on the executors."""
+    template = _INPUT_CLAUSE.sub("  FROM {rows}", statement.replace("{", "{{").replace("}", "}}"))
+    return feature_columns.sparkSession.sql(template, rows=feature_columns)
+
+
+def _tree_sql(tree: np.ndarray, names: Sequence[str], index: int = 0) -> str:
+    """A comparison with null is never true, so the side for missing values is the one that is not tested."""
+    node, branches = tree[index], []
+    while node["place"] != LEAF:
+        operator, tested, default = (">", "right", "left") if node["missing_left"] else ("<=", "left", "right")
+        condition = f"{names[node['place']]} {operator} {_number(node['threshold'])}"
+        branches.append(f"WHEN {condition} THEN {_tree_sql(tree, names, node[tested])}")
+        node = tree[node[default]]
+    leaf = _number(node["leaf_value"])
+    return f"CASE {' '.join(branches)} ELSE {leaf} END" if branches else leaf
+
+
+def _number(value: float) -> str:
+    """All digits of a double. The exponent keeps engines from reading it as a decimal."""
+    text = repr(float(value))
+    if not math.isfinite(value):
+        return f"CAST('{text}' AS DOUBLE)"
+    return text if "e" in text else f"{text}e0"
+
+
+def _sum(terms: Sequence[str]) -> str:
+    """A sum in nested groups, which stays shallow for a parser however many terms it has."""
+    if len(terms) <= _TERMS_PER_SUM:
+        return "\n    + ".join(terms)
+    return _sum([f"({_sum(terms[start : start + _TERMS_PER_SUM])})" for start in range(0, len(terms), _TERMS_PER_SUM)])
