@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # What stands in for a missing category, a missing application number and an unknown category.
 MISSING_CATEGORY = "nan"
 MISSING_NUMBER = -999
@@ -18,6 +20,17 @@ def measure(value: str) -> str:
     return f"nanvl(CAST({value} AS DOUBLE), NULL)"
 
 
+def double_array(values: Iterable[str]) -> str:
+    """Numbers as one array of doubles."""
+    items = ", ".join(f"CAST({value} AS DOUBLE)" for value in values)
+    return f"array({items})" if items else "CAST(array() AS ARRAY<DOUBLE>)"
+
+
+def all_present(values: Iterable[str]) -> str:
+    """Whether none of the values is null."""
+    return " AND ".join(f"{value} IS NOT NULL" for value in values)
+
+
 def month_of(date_text: str) -> str:
     """The yyyy-mm part of date text, as a category."""
     return category_text(f"substring({date_text}, 1, 7)")

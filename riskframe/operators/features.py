@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted, quoted, text_literal
-from riskframe.functions.values import measure
+from riskframe.functions.values import all_present, double_array, measure
 from riskframe.operators.columns import feature_columns, fill_numbers
 from riskframe.operators.joins import fits_broadcast, join_features, joined_names, salted_join
-from riskframe.operators.profiles import STATISTICS, nested_profile, profile, statistic_name
+from riskframe.operators.profiles import STATISTICS, Profile, statistic_name
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.validation import require_columns
 from riskframe.operators.vocabulary import Vocabulary
@@ -45,14 +45,13 @@ class History:
 
     def keyed_rows(self, key: str) -> DataFrame:
         """The rows that count towards a profile: those without a null key."""
-        return self.rows.where(" AND ".join(f"{name} IS NOT NULL" for name in all_quoted(self.keys(key))))
+        return self.rows.where(all_present(all_quoted(self.keys(key))))
 
-    def profile(self, key: str, vocabulary: Vocabulary) -> DataFrame:
+    def profile(self, key: str, vocabulary: Vocabulary) -> Profile:
         """Its statistics per applicant."""
         encode = partial(vocabulary.encode, table=self.name, exclude=self.keys(key))
-        if self.inner_key:
-            return nested_profile(self.rows, self.inner_key, key, encode=encode)
-        return profile(self.rows, [key], encode=encode)
+        per_group = Profile.of(self.rows, self.keys(key), encode=encode)
+        return per_group.averaged(key) if self.inner_key else per_group
 
 
 class Feature(NamedTuple):
@@ -171,12 +170,12 @@ class FeatureSet:
         needed = list(dict.fromkeys([*history.keys(self.key), *(feature.column for feature in features)]))
         require_columns(history.rows, needed, history.name)
         narrowed = replace(history, rows=history.rows.selectExpr(*all_quoted(needed)))
-        packed = _pack([statistic_name(feature.column, feature.statistic) for feature in features])
-        return narrowed.profile(self.key, self.vocabulary).selectExpr(quoted(self.key), f"{packed} AS {quoted(history.name)}")
+        contents = [(feature.column, feature.statistic) for feature in features]
+        return narrowed.profile(self.key, self.vocabulary).as_array(contents, history.name)
 
 
 def _pack(columns: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(measure(name) for name in all_quoted(columns))}) AS ARRAY<DOUBLE>)"
+    return double_array(map(measure, all_quoted(columns)))
 
 
 def as_vectors(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -72,18 +72,20 @@ def joined_names(left: Sequence[str], right: Sequence[str], suffixes: tuple[str,
 def join_features(
     base: DataFrame, profiles: Iterable[DataFrame], key: str, suffixes: tuple[str, str] = SUFFIXES
 ) -> DataFrame:
-    """Left-join tables that have one row per key, in order. The key comes first in the result.
+    """Left-join tables that have one row per key, in order, adding their columns on the right.
 
     Profiles grow with the base, so none is hinted for broadcast. They come out of their aggregation
     partitioned by the key, and the whole chain of joins shuffles the base only once.
     """
+    key_place = base.columns.index(key)
     for profile in profiles:
         left, right = ([name for name in side.columns if name != key] for side in (base, profile))
         names = joined_names(left, right, suffixes)
         base = base.join(profile, key, "left")
         if names != left + right:
             base = base.toDF(key, *names)
-    return base
+    others = [name for name in base.columns if name != key]
+    return base.selectExpr(*all_quoted([*others[:key_place], key, *others[key_place:]]))
 
 
 def attach_scores(rows: DataFrame, scores: DataFrame, key: str, name: str) -> DataFrame:

@@ -1,32 +1,46 @@
 """Profiles: the mean, count, exact median and maximum of every column of a history, per key.
 
 An exact median needs all of a group's values. Groups of ordinary size are gathered and sorted in
-one shuffle. Hot groups never meet in one task: their other statistics are pre-aggregated, and their
-medians are found by counting.
+one shuffle. Hot groups never meet in one task: their values are counted before the shuffle, and the
+medians are read from running totals of those counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import all_quoted, quoted
-from riskframe.functions.values import mean_of, measure
+from riskframe.functions.values import all_present, double_array, mean_of, measure
 from riskframe.operators.columns import feature_columns, text_columns
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.skew import find_hot_keys
 from riskframe.operators.vocabulary import label_encode
-from riskframe.session import materialize, together
+from riskframe.session import together
 
 STATISTICS = ("mean", "count", "median", "max")
 
 Encoder = Callable[[DataFrame], DataFrame]
 
-_MERGEABLE = {"mean": "avg", "count": "count", "max": "max"}
+_PACKED = "_statistics"
+_MERGEABLE = {"mean": "avg({})", "count": "count({})", "max": "max({})"}
+_OF_SORTED_VALUES = {
+    "mean": mean_of("sorted"),
+    "count": "size(sorted)",
+    "median": "(get(sorted, shiftright(size(sorted) - 1, 1)) + get(sorted, shiftright(size(sorted), 1))) / 2",
+    "max": "get(sorted, size(sorted) - 1)",
+}
+_OF_COUNTED_VALUES = {
+    "mean": "try_divide(sum(_sum), sum(_n))",
+    "count": "sum(_n)",
+    "median": "avg(IF(2 * _n_through >= _n_total AND 2 * (_n_through - _n) <= _n_total, _cell, NULL))",
+    "max": "max(_max)",
+}
 # The sketch errs by at most 0.1% in rank, so these percentiles always enclose the middle values.
-_MIDDLE_BRACKET = "array(0.497D, 0.503D), 1000"
+_MIDDLE_BRACKET = "percentile_approx({}, array(0.497D, 0.503D), 1000)"
 
 
 def statistic_name(column: str, statistic: str) -> str:
@@ -34,6 +48,69 @@ def statistic_name(column: str, statistic: str) -> str:
     return f"{column}_{statistic}"
 
 
+@dataclass(frozen=True)
+class Profile:
+    """One row per key, with the (column, statistic) pairs of ``contents`` packed into one array.
+
+    Packed, a profile is a few columns wide and its generated code is the same for every table, so
+    planning and compiling do not slow down as histories get wider.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    contents: tuple[tuple[str, str], ...]
+    is_averaged: bool = False
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], statistics: Sequence[str] = STATISTICS, encode: Encoder | None = None
+    ) -> Profile:
+        """The statistics of every column but the keys; see ``profile``."""
+        if unknown := set(statistics).difference(STATISTICS):
+            raise ValueError(f"Unknown statistics: {', '.join(sorted(unknown))}")
+        columns = feature_columns(rows, exclude=keys)
+        groups, names = all_quoted(keys), all_quoted(columns)
+
+        def measures() -> DataFrame:
+            coded = encode(rows) if encode else label_encode(rows, keys) if text_columns(rows, keys) else rows
+            return coded.where(all_present(groups)).selectExpr(*groups, *(f"{measure(name)} AS {name}" for name in names))
+
+        if "median" not in statistics or not columns:
+            aggregates = double_array(_MERGEABLE[statistic].format(name) for name in names for statistic in statistics)
+            packed = measures().groupBy(*groups).agg(F.expr(f"{aggregates} AS {_PACKED}"))
+        else:
+            values, hot = together(rows.sparkSession, measures, lambda: find_hot_keys(rows.where(all_present(groups)), groups))
+            if not hot:
+                packed = _by_sorting(values, groups, names, statistics)
+            elif not hot.complete:
+                packed = _by_counting(values, keys, names, statistics, few_groups=False)
+            else:
+                is_hot = F.expr(hot.condition(groups))
+                ordinary = _by_sorting(values.where(~is_hot), groups, names, statistics)
+                packed = ordinary.union(_by_counting(values.where(is_hot), keys, names, statistics, few_groups=True))
+        return cls(packed, tuple(keys), tuple((column, statistic) for column in columns for statistic in statistics))
+
+    def averaged(self, key: str) -> Profile:
+        """Per value of the column ``key``, the plain mean of each statistic's non-null results."""
+        means = double_array(f"avg({_PACKED}[{place}])" for place in range(len(self.contents)))
+        rows = self.rows.groupBy(quoted(key)).agg(F.expr(f"{means} AS {_PACKED}"))
+        return replace(self, rows=rows, keys=(key,), is_averaged=True)
+
+    def as_array(self, contents: Sequence[tuple[str, str]], name: str) -> DataFrame:
+        """The keys, and an array column of the given pairs in the given order."""
+        picked = double_array(f"{_PACKED}[{self.contents.index(pair)}]" for pair in contents)
+        array = _PACKED if tuple(contents) == self.contents else picked
+        return self.rows.selectExpr(*all_quoted(self.keys), f"{array} AS {quoted(name)}")
+
+    def as_columns(self) -> DataFrame:
+        """The keys, and a column ``<column>_<statistic>`` for each pair. Counts are whole unless averaged."""
+        columns = []
+        for place, (column, statistic) in enumerate(self.contents):
+            kind = "BIGINT" if statistic == "count" and not self.is_averaged else "DOUBLE"
+            columns.append(f"CAST({_PACKED}[{place}] AS {kind}) AS {quoted(statistic_name(column, statistic))}")
+        return self.rows.selectExpr(*all_quoted(self.keys), *columns)
+
+
 def profile(
     rows: DataFrame, keys: Sequence[str], statistics: Sequence[str] = STATISTICS, encode: Encoder | None = None
 ) -> DataFrame:
@@ -43,43 +120,14 @@ def profile(
     are then dropped. Null and NaN are skipped; without a value, the count is 0 and the rest null.
     Without the median, ``rows`` may be a stream.
     """
-    if unknown := set(statistics).difference(STATISTICS):
-        raise ValueError(f"Unknown statistics: {', '.join(sorted(unknown))}")
-    columns = feature_columns(rows, exclude=keys)
-    groups = all_quoted(keys)
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in groups)
-
-    def measures() -> DataFrame:
-        coded = encode(rows) if encode else label_encode(rows, keys) if text_columns(rows, keys) else rows
-        return coded.where(has_key).selectExpr(*groups, *(f"{measure(name)} AS {name}" for name in all_quoted(columns)))
-
-    if not columns:
-        return rows.where(has_key).distinct()
-    if "median" not in statistics:
-        return measures().groupBy(*groups).agg(*map(F.expr, _mergeable_statistics(columns, statistics)))
-
-    values, hot = together(rows.sparkSession, measures, lambda: find_hot_keys(rows.where(has_key), groups))
-    if not hot:
-        return _profile_by_sorting(values, keys, columns, statistics)
-    if not hot.complete:
-        return _profile_by_counting(values, keys, columns, statistics, few_groups=False)
-    is_hot = F.expr(hot.condition(groups))
-    return _profile_by_sorting(values.where(~is_hot), keys, columns, statistics).unionByName(
-        _profile_by_counting(values.where(is_hot), keys, columns, statistics, few_groups=True)
-    )
-
-
-def average_profiles(profiles: DataFrame, key: str) -> DataFrame:
-    """Per key, the plain mean of every other column's non-null values."""
-    columns = all_quoted(name for name in profiles.columns if name != key)
-    return profiles.groupBy(quoted(key)).agg(*(F.expr(f"avg({name}) AS {name}") for name in columns))
+    return Profile.of(rows, keys, statistics, encode).as_columns()
 
 
 def nested_profile(
     rows: DataFrame, inner_key: str, key: str, statistics: Sequence[str] = STATISTICS, encode: Encoder | None = None
 ) -> DataFrame:
     """Profile each (inner key, key) and average those per key, so that every loan weighs the same."""
-    return average_profiles(profile(rows, [inner_key, key], statistics, encode).drop(inner_key), key)
+    return Profile.of(rows, [inner_key, key], statistics, encode).averaged(key).as_columns()
 
 
 def approximate_medians(rows: DataFrame, key: str, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -96,45 +144,20 @@ def approximate_medians(rows: DataFrame, key: str, columns: Sequence[str], rank_
     return long.select(quoted(key), "column_name", "estimate.*")
 
 
-def _mergeable_statistics(columns: Sequence[str], statistics: Sequence[str]) -> list[str]:
-    return [
-        f"{_MERGEABLE[statistic]}({quoted(column)}) AS {quoted(statistic_name(column, statistic))}"
-        for column in columns
-        for statistic in statistics
-        if statistic in _MERGEABLE
-    ]
-
-
-def _statistic_of_sorted(values: str, statistic: str) -> str:
-    size = f"size({values})"
-    return {
-        "mean": mean_of(values),
-        "count": f"CAST({size} AS BIGINT)",
-        "median": f"(get({values}, shiftright({size} - 1, 1)) + get({values}, shiftright({size}, 1))) / 2",
-        "max": f"get({values}, {size} - 1)",
-    }[statistic]
-
-
-def _profile_by_sorting(
-    values: DataFrame, keys: Sequence[str], columns: Sequence[str], statistics: Sequence[str]
-) -> DataFrame:
+def _by_sorting(values: DataFrame, groups: Sequence[str], names: Sequence[str], statistics: Sequence[str]) -> DataFrame:
     """Profile groups that are known to be small, from each column's sorted values.
 
     Gathering lists before the shuffle would save no bytes, so plain rows are shuffled first. Adding
     in sorted order also makes a mean independent of the order in which rows arrive.
     """
-    groups = all_quoted(keys)
-    lists = (F.expr(f"sort_array(collect_list({name})) AS {name}") for name in all_quoted(columns))
-    results = (
-        f"{_statistic_of_sorted(quoted(column), statistic)} AS {quoted(statistic_name(column, statistic))}"
-        for column in columns
-        for statistic in statistics
-    )
-    return values.repartition(*groups).groupBy(*groups).agg(*lists).selectExpr(*groups, *results)
+    lists = ", ".join(f"sort_array(collect_list({name}))" for name in names)
+    per_column = double_array(_OF_SORTED_VALUES[statistic] for statistic in statistics)
+    packed = f"flatten(transform(array({lists}), sorted -> {per_column})) AS {_PACKED}"
+    return values.repartition(*groups).groupBy(*groups).agg(F.expr(packed))
 
 
-def _profile_by_counting(
-    values: DataFrame, keys: Sequence[str], columns: Sequence[str], statistics: Sequence[str], few_groups: bool
+def _by_counting(
+    values: DataFrame, keys: Sequence[str], names: Sequence[str], statistics: Sequence[str], few_groups: bool
 ) -> DataFrame:
     """Profile groups of any size.
 
@@ -142,35 +165,22 @@ def _profile_by_counting(
     values to that bracket leaves the median where it is, and lets 99% of them collapse into two
     counts before the shuffle.
     """
-    groups, names = all_quoted(keys), all_quoted(columns)
-    aggregates = ["count(*) AS _rows", *_mergeable_statistics(columns, statistics)]
-    if few_groups:
-        brackets = ", ".join(f"percentile_approx({name}, {_MIDDLE_BRACKET})" for name in names)
-        aggregates.append(f"array({brackets}) AS _brackets")
-    summary = values.groupBy(*groups).agg(*map(F.expr, aggregates))
+    groups = all_quoted(keys)
+    cell = "_value"
     if few_groups:
-        summary = materialize(summary)
-        values = values.join(F.broadcast(summary.select(*groups, "_brackets")), list(keys))
-        names = [
-            f"IF({name} IS NULL, NULL, least(greatest({name}, _brackets[{place}][0]), _brackets[{place}][1]))"
-            for place, name in enumerate(names)
-        ]
-
-    cells = values.selectExpr(*groups, f"posexplode(array({', '.join(names)})) AS (_column, _value)")
-    results = (
-        f"try_element_at(_medians, {place}) AS {name}" if statistic == "median" else name
-        for place, column in enumerate(columns)
-        for statistic in statistics
-        for name in [quoted(statistic_name(column, statistic))]
+        brackets = f"array({', '.join(map(_MIDDLE_BRACKET.format, names))}) AS _brackets"
+        values = values.join(F.broadcast(values.groupBy(*groups).agg(F.expr(brackets))), list(keys), "left")
+        cell = "IF(_value IS NULL, NULL, least(greatest(_value, _brackets[_column][0]), _brackets[_column][1]))"
+    counts = (
+        values.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (_column, _value)")
+        .groupBy(*groups, "_column", F.expr(f"{cell} AS _cell"))
+        .agg(F.expr("count(_value) AS _n"), F.expr("sum(_value) AS _sum"), F.expr("max(_value) AS _max"))
+    )
+    per_column = double_array(_OF_COUNTED_VALUES[statistic] for statistic in statistics)
+    return (
+        running_totals(counts, [*keys, "_column"], ["_cell"], ["_n"])
+        .groupBy(*groups, "_column")
+        .agg(F.expr(f"{per_column} AS _results"))
+        .groupBy(*groups)
+        .agg(F.expr(f"flatten(sort_array(collect_list(struct(_column, _results)))._results) AS {_PACKED}"))
     )
-    return summary.join(_exact_medians(cells, keys), list(keys), "left").selectExpr(*groups, *results)
-
-
-def _exact_medians(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``_medians``: a map from ``_column`` to the median of its ``_value``."""
-    groups = all_quoted(keys)
-    counts = cells.where("_value IS NOT NULL").groupBy(*groups, "_column", "_value").agg(F.expr("count(*) AS _n"))
-    ranked = running_totals(counts, [*keys, "_column"], ["_value"], ["_n"])
-    middle = ranked.where("2 * _n_through >= _n_total AND 2 * (_n_through - _n) <= _n_total")
-    medians = middle.groupBy(*groups, "_column").agg(F.expr("avg(_value) AS _median"))
-    return medians.groupBy(*groups).agg(F.expr("map_from_entries(collect_list(struct(_column, _median))) AS _medians"))

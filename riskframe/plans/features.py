@@ -33,7 +33,7 @@ def build_feature_table(
     """
     vocabulary = vocabulary or FeatureSet.fit(base, histories, key, exclude).vocabulary
     prepared = fill_numbers(vocabulary.encode(base, APPLICATION, [key, *exclude]), [key, *exclude])
-    profiles = each_together(base.sparkSession, lambda history: history.profile(key, vocabulary), histories)
+    profiles = each_together(base.sparkSession, lambda history: history.profile(key, vocabulary).as_columns(), histories)
     return join_features(prepared, profiles, key)
 
 

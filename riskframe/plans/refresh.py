@@ -19,7 +19,7 @@ from riskframe.model.store import RiskModel
 from riskframe.operators.columns import union_all
 from riskframe.operators.features import FEATURES, History, histories_of
 from riskframe.operators.joins import keep_members
-from riskframe.operators.profiles import average_profiles, profile
+from riskframe.operators.profiles import Profile
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
 from riskframe.sources.tables import AppendTable, KeyedTable
@@ -46,14 +46,16 @@ class NestedProfileTable:
         inner_key, key = self._keys
         keyed = History(self._table, rows, inner_key).keyed_rows(key)
         new_rows = self._statements.add(self._vocabulary.encode(keyed, self._table, self._keys), delivery)
-        if not self._profiles.exists():
-            loans = self._loans.add(profile(new_rows, self._keys), delivery)
-            changed = average_profiles(loans.drop(inner_key), key).withColumn("first_delivery", F.lit(delivery))
+        is_first = not self._profiles.exists()
+        loans = Profile.of(new_rows if is_first else keep_members(self._statements.read(), new_rows, self._keys), self._keys)
+        stored = self._loans.add(loans.rows, delivery)
+        all_loans = stored if is_first else self._loans.read(matching=new_rows.select(quoted(key)))
+        changed = replace(loans, rows=all_loans).averaged(key).as_columns()
+        if is_first:
+            changed = changed.withColumn("first_delivery", F.lit(delivery))
         else:
-            self._loans.add(profile(keep_members(self._statements.read(), new_rows, self._keys), self._keys), delivery)
             earlier = self._profiles.read(matching=new_rows).select(quoted(key), "first_delivery")
-            loans = self._loans.read(matching=new_rows.select(quoted(key)))
-            changed = average_profiles(loans.drop(inner_key), key).join(earlier, key, "left").fillna({"first_delivery": delivery})
+            changed = changed.join(earlier, key, "left").fillna({"first_delivery": delivery})
         self._profiles.add(changed.withColumn("last_delivery", F.lit(delivery)), delivery)
 
     def read(self, outcome_of: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.columns import fill_numbers, number_columns
 from riskframe.operators.joins import join_features
-from riskframe.operators.profiles import approximate_medians, average_profiles, nested_profile, profile
+from riskframe.operators.profiles import Profile, approximate_medians, nested_profile, profile
 from riskframe.operators.vocabulary import label_encode
 from riskframe.session import together
 from riskframe.sources.lending import BUREAU, CARD, KEY, LOAN_KEY, POS, PREVIOUS, Inputs
@@ -54,7 +56,7 @@ def customer_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: fill_numbers(label_encode(customers), [key]),
         lambda: profile(orders, [key]),
-        lambda: profile(lines, [order_key]),
+        lambda: Profile.of(lines, [order_key]),
     )
-    owned = lines_per_order.join(orders.select(order_key, key), order_key).drop(order_key)
-    return join_features(base, [order_profile, average_profiles(owned, key)], key)
+    owned = replace(lines_per_order, rows=lines_per_order.rows.join(orders.select(order_key, key), order_key))
+    return join_features(base, [order_profile, owned.averaged(key).as_columns()], key)
