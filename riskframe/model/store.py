@@ -57,11 +57,16 @@ def save_trees(model: RiskModel, path: str) -> None:
     model.node_table().coalesce(1).write.parquet(f"{path}/{NODES}")
 
 
+def write_model_tables(model: RiskModel, path: str) -> None:
+    """Write all three tables into a folder that does not hold them yet."""
+    feature_set = model.feature_set
+    together(feature_set.spark, partial(save_feature_set, feature_set, path), partial(save_trees, model, path))
+
+
 def save_model(model: RiskModel, folder: str) -> str:
     """Publish a model as the next version of a folder; returns that version's path."""
-    spark = model.feature_set.spark
-    with new_version(spark, folder) as version:
-        together(spark, partial(save_feature_set, model.feature_set, version.path), partial(save_trees, model, version.path))
+    with new_version(model.feature_set.spark, folder) as version:
+        write_model_tables(model, version.path)
     return version.path
 
 

@@ -2,7 +2,7 @@
 
 A run is one version of the output folder, and holds::
 
-    model/              trees of all folds, feature order and category codes
+    model_*/            the stored model of all folds, so the output folder can be scored with
     scores/             every application with its fold and score
     oof_scores/         CSV of key, label and out-of-fold score
     submission/         CSV of the template, filled with the mean score of the fold models
@@ -29,7 +29,7 @@ from riskframe.model.evaluation import POOLED, auc_by_fold, staged_auc
 from riskframe.model.forest import Forest
 from riskframe.model.importance import importance_report, split_importance
 from riskframe.model.scoring import predict, predict_out_of_fold
-from riskframe.model.store import NODES, RiskModel, feature_table, load_feature_set, save_feature_set, save_model, save_trees
+from riskframe.model.store import NODES, RiskModel, feature_table, load_feature_set, save_feature_set, save_trees, write_model_tables
 from riskframe.operators.columns import ORIGIN, unstack
 from riskframe.operators.features import FEATURES, FeatureSet
 from riskframe.operators.folds import FOLD, N_FOLDS, SEED, fold_rule
@@ -198,7 +198,7 @@ class TrainingRun:
         labelled, unlabelled = unstack(scores)
         together(
             spark,
-            lambda: save_model(model, f"{self.path}/model"),
+            lambda: write_model_tables(model, self.path),
             lambda: write_oof_scores(labelled, SCORE, self.data.labelled, layout, f"{self.path}/oof_scores"),
             lambda: write_submission(unlabelled, SCORE, template, layout, f"{self.path}/submission"),
             lambda: write_table(self._of_all_folds("curve"), f"{self.path}/training_curve"),

@@ -17,20 +17,16 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    columns: Sequence[str] | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a headed file, or a folder of files with one header. Missing tokens become null.
 
     ``schema`` declares types by column name, and a value that does not fit fails the read. The types
     of undeclared columns are inferred from all their values, which costs one more scan. ``columns``
-    narrows the read. Pass ``multi_line=False`` where no field holds a line break: Spark can then
-    split one large file over many tasks.
+    narrows the read.
     """
-    fields = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(current_path(spark, path))
+    path = current_path(spark, path)
+    fields = spark.read.options(**_DIALECT, multiLine=_has_broken_lines(spark, path), enforceSchema=False).csv(path)
     names = list(columns or fields.columns)
     texts = fields.selectExpr(*(f"{null_if_missing(quoted(name))} AS {quoted(name)}" for name in names))
 
@@ -40,6 +36,12 @@ def read_csv(
     return replace_columns(texts, {name: _strict_cast(name, types[name]) for name in names if types[name] != "string"})
 
 
+def _has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over a line end. If none does, one large file can feed many tasks."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
+    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
+
+
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The narrowest of bigint, double, boolean and string for each text column, in one aggregation."""
     if not columns:
