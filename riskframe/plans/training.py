@@ -29,7 +29,7 @@ from riskframe.model.evaluation import POOLED, auc_by_fold, staged_auc
 from riskframe.model.forest import Forest
 from riskframe.model.importance import importance_report, split_importance
 from riskframe.model.scoring import predict, predict_out_of_fold
-from riskframe.model.store import NODES, RiskModel, feature_table, load_feature_set, save_feature_set, save_trees, write_model_tables
+from riskframe.model.store import NODES, RiskModel, feature_table, load_feature_set, save_feature_set, save_model, save_trees, write_model_tables
 from riskframe.operators.columns import ORIGIN, unstack
 from riskframe.operators.features import FEATURES, FeatureSet
 from riskframe.operators.folds import FOLD, N_FOLDS, SEED, fold_rule
@@ -209,8 +209,7 @@ class TrainingRun:
         return scores
 
     def _fold_results(self) -> Iterator[folders.Version]:
-        versions = folders.started_versions(self._spark, f"{self.path}/work/folds")
-        return (version for version in versions if folders.is_complete(self._spark, version))
+        return folders.complete_versions(self._spark, f"{self.path}/work/folds")
 
     def _of_all_folds(self, table: str) -> DataFrame:
         return self._spark.read.parquet(*(f"{version.path}/{table}" for version in self._fold_results()))
@@ -234,3 +233,18 @@ def train(
 ) -> DataFrame:
     """Run the training job, or complete one that was stopped. Returns every application's score."""
     return TrainingRun(Inputs(spark, input_folder, layout), output_folder, settings, n_folds).finish()
+
+
+def train_with_holdout(
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    settings: Settings = FULL_RUN,
+    layout: Layout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """Fit and publish one model without the last fold. Returns its scores for that fold and the test rows."""
+    data = prepare(Inputs(spark, input_folder, layout))
+    (model,) = data.fit([ModelSpec(settings, held_out=data.n_folds)])
+    save_model(RiskModel(data.feature_set, model.forest()), model_folder)
+    unseen = data.vectors.where(f"{FOLD} = {data.n_folds} OR {ORIGIN} = 'test'").drop(FOLD)
+    return predict(unseen, model.forest(), SCORE)

@@ -4,6 +4,7 @@ from riskframe.queries.shared_sql import ENSEMBLE, FOLDS, auc, feature_values, q
 from riskframe.sources.lending import STANDARD_LAYOUT
 
 _SCORED = f"{feature_values('train')}, {tree_walk()}"
+_COUNTS = "coalesce(n_rows, 0) AS n_rows, coalesce(n_positive, 0) AS n_positive"
 _OUTSIDE_SCORES = """outside AS (
     SELECT score_name, target, score
     FROM application_train UNPIVOT (score FOR score_name IN (ext_risk_1, ext_risk_2, ext_risk_3))
@@ -14,7 +15,8 @@ CROSS_VALIDATION_AUC = query(
     _SCORED,
     FOLDS,
     "held_out AS (SELECT unnest([fold, 0]) AS fold, target, score FROM scores JOIN folds USING (sk_id_curr, fold))",
-    f"SELECT fold, n_rows, n_positive, auc FROM {auc('held_out', 'fold')}",
+    "wanted AS (SELECT unnest([0, 1, 2, 3, 4, 5]) AS fold)",
+    f"SELECT fold, {_COUNTS}, auc FROM wanted LEFT JOIN {auc('held_out', 'fold')} USING (fold)",
 )
 
 STAGED_AUC = query(
@@ -53,7 +55,9 @@ EXACT_AUC_OF_SCORES = query(
         SELECT * FROM outside
         UNION ALL SELECT 'ensemble', target, score FROM ensemble JOIN application_train USING (sk_id_curr)
     )""",
-    f"SELECT score_name, n_rows, n_positive, auc AS approx_auc FROM {auc('compared', 'score_name')}",
+    "wanted AS (SELECT unnest(['ext_risk_1', 'ext_risk_2', 'ext_risk_3', 'ensemble']) AS score_name)",
+    f"""SELECT score_name, {_COUNTS}, auc AS approx_auc
+    FROM wanted LEFT JOIN {auc("compared", "score_name")} USING (score_name)""",
 )
 
 AUC_BY_SEGMENT = query(
@@ -83,8 +87,7 @@ SCORE_DECILES = query(
 FEATURE_AUC_SCREEN = query(
     feature_values("train"),
     "rounded AS (SELECT feature, target, value::FLOAT AS score FROM feature_values)",
-    f"""SELECT feature, coalesce(n_rows, 0) AS n_rows, coalesce(n_positive, 0) AS n_positive,
-        coalesce(n_distinct, 0) AS n_distinct, auc
+    f"""SELECT feature, {_COUNTS}, coalesce(n_distinct, 0) AS n_distinct, auc
     FROM model_features LEFT JOIN {auc("rounded", "feature")} USING (feature)""",
 )
 

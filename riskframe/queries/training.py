@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.model.scoring import predict
-from riskframe.model.store import RiskModel, load_model, save_model
-from riskframe.operators.columns import ORIGIN, stack
-from riskframe.operators.folds import FOLD, N_FOLDS, assign_folds, split_fold
+from riskframe.model.store import RiskModel, save_model
+from riskframe.operators.columns import ORIGIN
+from riskframe.operators.folds import FOLD, N_FOLDS, split_fold
 from riskframe.plans import experiments
-from riskframe.plans.scoring import score_applications
-from riskframe.plans.training import SCORE, TrainingRun, prepare, train
-from riskframe.session import materialize, scratch_folder
-from riskframe.sources.csv_files import write_csv
+from riskframe.plans.scoring import score_holdout
+from riskframe.plans.training import SCORE, TrainingRun, prepare, train, train_with_holdout
+from riskframe.session import scratch_folder
 from riskframe.sources.lending import KEY, LABEL, STANDARD_LAYOUT, Inputs
 from riskframe.training.boosting import ModelSpec
 from riskframe.training.mllib import fit_standard_model, unregularized
@@ -50,26 +49,10 @@ def train_job_restart(spark: SparkSession, data_dir: str, settings: Settings = T
 def train_then_score_job(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Held-out and test scores from a fresh model, and from a second run that has only its stored form."""
     folder = scratch_folder(spark, "release")
-    trained = _train_and_store(spark, data_dir, f"{folder}/model", settings)
-    loaded = _load_and_score(spark, data_dir, f"{folder}/model", f"{folder}/scored")
-    return trained.join(loaded, [ORIGIN, KEY]).select("*", _rounds(settings))
-
-
-def _train_and_store(spark: SparkSession, data_dir: str, model_folder: str, settings: Settings) -> DataFrame:
-    data = prepare(Inputs(spark, data_dir))
-    (model,) = data.fit([ModelSpec(settings, held_out=N_FOLDS)])
-    save_model(RiskModel(data.feature_set, model.forest()), model_folder)
-    unseen = data.vectors.where(f"{FOLD} = {N_FOLDS} OR {ORIGIN} = 'test'").drop(FOLD)
-    return predict(unseen, model.forest(), "score_trained")
-
-
-def _load_and_score(spark: SparkSession, data_dir: str, model_folder: str, output_folder: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    _, held_out = split_fold(assign_folds(inputs.train, KEY), N_FOLDS)
-    unseen = stack(held_out.drop(FOLD), inputs.test, LABEL)
-    scored = materialize(score_applications(unseen, inputs.histories, load_model(spark, model_folder, KEY), "score_loaded"))
-    write_csv(scored, output_folder)
-    return scored.select(ORIGIN, KEY, "score_loaded")
+    trained = train_with_holdout(spark, data_dir, f"{folder}/model", settings)
+    loaded = score_holdout(spark, data_dir, f"{folder}/model", f"{folder}/scored")
+    both = trained.join(loaded.select(ORIGIN, KEY, STANDARD_LAYOUT.score), [ORIGIN, KEY])
+    return both.toDF(ORIGIN, KEY, LABEL, "score_trained", "score_loaded").select("*", _rounds(settings))
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from riskframe.session import scratch_folder
@@ -28,8 +29,12 @@ class Version(NamedTuple):
     path: str
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,19 +44,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it is absent."""
+def started_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """All versions, complete or not, oldest first."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    statuses = file_system.listStatus(location)
-    return [statuses[index].getPath().getName() for index in range(len(statuses))]
-
-
-def started_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """All versions, complete or not, oldest first."""
-    matches = filter(None, map(_VERSION_NAME.fullmatch, children(spark, folder)))
-    return sorted(Version(int(match[1]), match[2] or "", f"{folder}/{match[0]}") for match in matches)
+    # The listing leaves the JVM as one string, however many versions a long-running stream has written.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths).strip("{}")
+    matches = (_VERSION_NAME.fullmatch(path.rpartition("/")[2]) for path in listing.split(","))
+    return sorted(Version(int(match[1]), match[2] or "", f"{folder}/{match[0]}") for match in matches if match)
 
 
 def is_complete(spark: SparkSession, version: Version) -> bool:
@@ -59,9 +61,16 @@ def is_complete(spark: SparkSession, version: Version) -> bool:
     return exists(spark, f"{version.path}/{_COMPLETE}")
 
 
-def latest_version(spark: SparkSession, folder: str) -> Version | None:
+def complete_versions(spark: SparkSession, folder: str, tag: str | None = None) -> Iterator[Version]:
+    """The complete versions, or those with one tag, newest first."""
+    for version in reversed(started_versions(spark, folder)):
+        if tag in (None, version.tag) and is_complete(spark, version):
+            yield version
+
+
+def latest_version(spark: SparkSession, folder: str, tag: str | None = None) -> Version | None:
     """The newest complete version, if there is one."""
-    return next((version for version in reversed(started_versions(spark, folder)) if is_complete(spark, version)), None)
+    return next(complete_versions(spark, folder, tag), None)
 
 
 def current_path(spark: SparkSession, folder: str) -> str:

@@ -54,33 +54,29 @@ class AppendTable:
 
     def holds(self, delivery: str) -> bool:
         """Whether a delivery is stored in full."""
-        return self._path_of(delivery) is not None
+        return folders.latest_version(self.spark, self.folder, _tag(delivery)) is not None
 
     def add(self, rows: DataFrame, delivery: str) -> DataFrame:
         """Store a delivery's rows, unless they are stored already. Returns them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._path_of(delivery) or self._write(rows, _tag(delivery)))
+        version = folders.latest_version(self.spark, self.folder, _tag(delivery)) or self._write(rows, _tag(delivery))
+        return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._scan().drop(_VERSION)
 
-    def _path_of(self, delivery: str) -> str | None:
-        attempts = (version for version in folders.started_versions(self.spark, self.folder) if version.tag == _tag(delivery))
-        return next((version.path for version in attempts if folders.is_complete(self.spark, version)), None)
-
-    def _write(self, rows: DataFrame, tag: str) -> str:
+    def _write(self, rows: DataFrame, tag: str) -> folders.Version:
         with folders.new_version(self.spark, self.folder, tag) as version:
             rows.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
-        return version.path
+        return version
 
     def _live_paths(self) -> list[str]:
         """The complete versions back to the newest snapshot, which stands for all before it."""
         paths = []
-        for version in reversed(folders.started_versions(self.spark, self.folder)):
-            if folders.is_complete(self.spark, version):
-                paths.append(version.path)
-                if version.tag == _SNAPSHOT:
-                    break
+        for version in folders.complete_versions(self.spark, self.folder):
+            paths.append(version.path)
+            if version.tag == _SNAPSHOT:
+                break
         return paths
 
     def _scan(self) -> DataFrame:

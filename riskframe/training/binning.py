@@ -31,7 +31,8 @@ class Binning:
         Unlike a sketch's, these do not depend on how the rows are partitioned, so a fit is repeatable.
         At most ``max_bins`` rows per feature are collected.
         """
-        counts = as_cells(vectors).where("value IS NOT NULL").groupBy("place", "value").agg(F.expr("count(*) AS n"))
+        cells = as_cells(vectors).where("value IS NOT NULL AND NOT isnan(value)")
+        counts = cells.groupBy("place", "value").agg(F.expr("count(*) AS n"))
         is_edge = f"(n_through * {max_bins}) div n_total > ((n_through - n) * {max_bins}) div n_total"
         found = running_totals(counts, ["place"], ["value"], ["n"]).where(is_edge).select("place", "value").toArrow()
         return cls._of_pairs(found["place"].to_numpy(), found["value"].to_numpy(), n_features)

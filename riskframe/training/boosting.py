@@ -214,11 +214,12 @@ class _GrowingTree:
         draw = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         self._sapling = Sapling(number, model.spec.held_out, settings, recent, places, draw, {})
         self._n_rows = model.n_rows
+        self._root: Totals | None = None
         self._cells: dict[int, np.ndarray] = {}
         self._known: dict[int, Split | None] = {}
 
     def questions(self) -> list[Question]:
-        if ROOT not in self._cells:
+        if self._root is None:
             return [self._question(ROOT, self._n_rows)]
         unexplored: dict[int, float] = {}
 
@@ -227,9 +228,10 @@ class _GrowingTree:
                 unexplored[node] = n_rows
             return self._known.get(node)
 
-        n_rows = totals_of(self._cells[ROOT]).n_rows
-        splits = best_first(ROOT, n_rows, split_of, self._settings.max_leaves - 1, self._settings)
+        splits = best_first(ROOT, self._root.n_rows, split_of, self._settings.max_leaves - 1, self._settings)
         self._sapling = replace(self._sapling, splits=splits)
+        parents = {node // 2 for node in unexplored}
+        self._cells = {node: cells for node, cells in self._cells.items() if node in parents}
 
         def follows_from_sibling(node: int) -> bool:
             is_larger = (unexplored[node], node) > (unexplored.get(node ^ 1, math.inf), node ^ 1)
@@ -238,11 +240,13 @@ class _GrowingTree:
         return [self._question(node, n_rows) for node, n_rows in unexplored.items() if not follows_from_sibling(node)]
 
     def learn(self, node: int, answer: Answer) -> None:
+        if node == ROOT:
+            self._root = totals_of(answer.cells)
         self._cells[node] = answer.cells
         self._known |= answer.splits
 
     def result(self) -> Tree:
-        return Tree(totals_of(self._cells[ROOT]), dict(self._sapling.splits))
+        return Tree(self._root, dict(self._sapling.splits))
 
     def _derive(self, node: int) -> bool:
         """A node's histogram is its parent's minus its sibling's, so only the smaller child is read."""

@@ -28,7 +28,9 @@ def same_value(actual, expected, tolerance=1e-9):
 
 def _order(row):
     def rank(value):
-        if isinstance(value, int | float):
+        if isinstance(value, int):
+            return (2, value)
+        if isinstance(value, float):
             return (1, 0) if math.isnan(value) else (2, float(f"{value:.10g}"))
         return (0, 0) if value is None or isinstance(value, list) else (3, str(value))
 

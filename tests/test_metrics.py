@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from riskframe.model.evaluation import auc_by_fold
 from riskframe.operators.metrics import approximate_auc, risk_bands, roc_auc, roc_curve
 from tests.samples import NAN
