@@ -26,6 +26,11 @@ def double_array(values: Iterable[str]) -> str:
     return f"array({items})" if items else "CAST(array() AS ARRAY<DOUBLE>)"
 
 
+def measure_array(values: Iterable[str]) -> str:
+    """Numbers and booleans as one array of doubles, with null for NaN."""
+    return double_array(map(measure, values))
+
+
 def all_present(values: Iterable[str]) -> str:
     """Whether none of the values is null."""
     return " AND ".join(f"{value} IS NOT NULL" for value in values)
@@ -46,6 +51,11 @@ def mean_of(values: str) -> str:
     return f"try_divide(aggregate({values}, 0D, (total, item) -> total + item), size({values}))"
 
 
+def mean_probability(margins: str) -> str:
+    """An ensemble's score from an array of margins: the mean of the probabilities, not of the margins."""
+    return mean_of(f"transform({margins}, each -> {logistic('each')})")
+
+
 def equal_part(position: str, total: str, parts: int) -> str:
     """Which of ``parts`` consecutive parts holds a position; both count from 1.
 

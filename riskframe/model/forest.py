@@ -77,7 +77,7 @@ class Forest:
         return cls(nodes[np.argsort(nodes["fold"], kind="stable")])
 
     def to_table(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
-        """The node table. Leaves have an empty feature and children -1."""
+        """The node table, numbered by ``node_id`` in key order. Leaves have an empty feature and children -1."""
         nodes = self.nodes
         is_leaf = nodes["place"] == LEAF
         starts = self._tree_starts()
@@ -89,7 +89,7 @@ class Forest:
             "left_no": np.where(is_leaf, -1, nodes["node_no"][tree_start + nodes["left"]]),
             "right_no": np.where(is_leaf, -1, nodes["node_no"][tree_start + nodes["right"]]),
         }
-        return spark.createDataFrame(pa.table({name: columns[name] for name in ["node_id", *NODE_COLUMNS]}), NODE_SCHEMA)
+        return spark.createDataFrame(pa.table(columns).select(["node_id", *NODE_COLUMNS]), NODE_SCHEMA)
 
     @property
     def folds(self) -> list[int]:
@@ -130,6 +130,14 @@ class Forest:
             margins += tree["leaf_value"].take(leaves_reached(tree, columns))
         return margins
 
+    def occupancy(self, columns: np.ndarray, subsets: Sequence[np.ndarray]) -> np.ndarray:
+        """Per subset of the rows and per node, how many of those rows end there."""
+        counts = []
+        for tree in self.trees():
+            leaves = leaves_reached(tree, columns)
+            counts.append([np.bincount(leaves[rows], minlength=len(tree)) for rows in subsets])
+        return np.hstack(counts)
+
     def _tree_starts(self) -> np.ndarray:
         return np.flatnonzero(self.nodes["node_no"] == 0)
 

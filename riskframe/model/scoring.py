@@ -1,4 +1,4 @@
-"""Sending feature vectors through a forest. Every function here is one pass without a shuffle.
+"""Sending feature vectors through a forest. Scoring is one pass over the rows, without a shuffle.
 
 Thousands of trees are too many for one SQL expression, so tasks evaluate them on Arrow batches. The
 forest travels in the task's closure, which Spark broadcasts; ``Forest`` has checked its size.
@@ -6,88 +6,46 @@ forest travels in the task's closure, which Spark broadcasts; ``Forest`` has che
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskframe.functions.sql_text import all_quoted, quoted, text_literal
-from riskframe.functions.values import logistic, mean_of
-from riskframe.model.forest import NODE_KEY, Forest, leaves_reached
-from riskframe.operators.features import FEATURES
+from riskframe.functions.values import logistic, mean_probability
+from riskframe.model.forest import NODE_KEY, Forest
 from riskframe.operators.folds import FOLD
+from riskframe.operators.vectors import FEATURES, as_matrix, map_vectors, other_columns
 
-
-def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's vectors as a features-by-rows matrix of doubles, with NaN for missing."""
-    values = batch.column(FEATURES).flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(batch.num_rows, -1).T, np.float64)
-
-
-def map_vectors(
-    vectors: DataFrame,
-    compute: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-    result: str = "margins array<double>",
-    keep_features: bool = False,
-) -> DataFrame:
-    """Replace ``features`` by the array column that ``result`` declares.
-
-    ``compute`` maps a batch's feature matrix to a matrix with one column per row of the batch.
-    """
-    (added,) = StructType.fromDDL(result)
-    name = added.name
-    dropped = [] if keep_features else [FEATURES]
-
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.asarray(compute(feature_matrix(batch), batch))
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(values)
-            arrays = pa.ListArray.from_arrays(offsets, pa.array(values.T.ravel(), from_pandas=True))
-            yield batch.drop_columns(dropped).append_column(name, arrays)
-
-    return vectors.mapInArrow(mapped, StructType([*(field for field in vectors.schema if field.name not in dropped), added]))
+_MARGINS = "_margins array<double>"
 
 
 def fold_margins(vectors: DataFrame, forest: Forest, keep_features: bool = False) -> DataFrame:
-    """Replace ``features`` by ``margins``, an array with one margin per fold in fold order."""
-    models = [forest.fold(fold) for fold in forest.folds]
-    return map_vectors(vectors, lambda columns, _: [model.margins(columns) for model in models], keep_features=keep_features)
-
-
-def mean_probability(margins: str) -> str:
-    """SQL for an ensemble's score: the mean of its models' probabilities, not of their margins."""
-    return mean_of(f"transform({margins}, each -> {logistic('each')})")
+    """Replace ``features`` by ``_margins``, an array with one margin per fold in fold order."""
+    return _margins_of(vectors, [forest.fold(fold) for fold in forest.folds], keep_features)
 
 
 def predict(vectors: DataFrame, forest: Forest, name: str = "score", keep_features: bool = False) -> DataFrame:
     """Replace ``features`` by the probability of label 1, averaged over the forest's folds."""
     scored = fold_margins(vectors, forest, keep_features)
-    return scored.withColumn(name, F.expr(mean_probability("margins"))).drop("margins")
+    return scored.withColumn(name, F.expr(mean_probability("_margins"))).drop("_margins")
 
 
 def predict_per_fold(vectors: DataFrame, forest: Forest) -> DataFrame:
     """One row per input row and fold, with ``margin``, ``probability`` and ``ensemble_probability``."""
-    kept = _kept(vectors)
-    scored = fold_margins(vectors, forest).withColumn("ensemble_probability", F.expr(mean_probability("margins")))
-    return scored.selectExpr(*kept, "ensemble_probability", "posexplode(margins) AS (_at, margin)").selectExpr(
-        *kept,
-        f"array({', '.join(map(str, forest.folds))})[_at] AS {FOLD}",
-        "margin",
-        f"{logistic('margin')} AS probability",
-        "ensemble_probability",
-    )
+    kept = other_columns(vectors)
+    scored = fold_margins(vectors, forest).withColumn("ensemble_probability", F.expr(mean_probability("_margins")))
+    per_fold = _row_per_margin(scored, [str(fold) for fold in forest.folds], FOLD)
+    return per_fold.selectExpr(*kept, FOLD, "margin", f"{logistic('margin')} AS probability", "ensemble_probability")
 
 
 def predict_each(vectors: DataFrame, models: Mapping[str, Forest]) -> DataFrame:
     """Replace ``features`` by one probability column per named single-fold model."""
-    forests = list(models.values())
-    scored = map_vectors(vectors, lambda columns, _: [model.margins(columns) for model in forests])
-    scores = (f"{logistic(f'margins[{at}]')} AS {quoted(name)}" for at, name in enumerate(models))
-    return scored.selectExpr(*_kept(vectors), *scores)
+    scores = (f"{logistic(f'_margins[{at}]')} AS {quoted(name)}" for at, name in enumerate(models))
+    return _margins_of(vectors, list(models.values())).selectExpr(*other_columns(vectors), *scores)
 
 
 def predict_out_of_fold(vectors: DataFrame, forest: Forest, name: str = "score") -> DataFrame:
@@ -102,8 +60,8 @@ def predict_out_of_fold(vectors: DataFrame, forest: Forest, name: str = "score")
             margins[0, rows] = model.margins(columns.take(rows, axis=1))
         return margins
 
-    scored = map_vectors(vectors, own_margin)
-    return scored.withColumn(name, F.expr(logistic("margins[0]"))).drop("margins")
+    scored = map_vectors(vectors, own_margin, _MARGINS)
+    return scored.withColumn(name, F.expr(logistic("_margins[0]"))).drop("_margins")
 
 
 def staged_margins(vectors: DataFrame, forest: Forest, stages: Mapping[int, Sequence[int]]) -> DataFrame:
@@ -111,32 +69,30 @@ def staged_margins(vectors: DataFrame, forest: Forest, stages: Mapping[int, Sequ
 
     ``stages`` lists each fold's ascending tree counts. Every tree is evaluated once.
     """
-    steps = [[forest.fold(fold).between(*pair) for pair in pairwise([0, *counts])] for fold, counts in stages.items()]
+    models = [[forest.fold(fold).between(*pair) for pair in pairwise([0, *counts])] for fold, counts in stages.items()]
 
     def running_margins(columns: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([np.cumsum([step.margins(columns) for step in model], axis=0) for model in steps])
+        return np.concatenate([np.cumsum([part.margins(columns) for part in parts], axis=0) for parts in models])
 
-    labels = [(fold, stage, count) for fold, counts in stages.items() for stage, count in enumerate(counts, 1)]
-    rows = ", ".join(f"{fold}, {stage}, {count}, margins[{at}]" for at, (fold, stage, count) in enumerate(labels))
-    scored = map_vectors(vectors, running_margins)
-    return scored.selectExpr(*_kept(vectors), f"stack({len(labels)}, {rows}) AS (model, stage, n_trees, margin)")
+    labels = [f"{fold}, {stage}, {count}" for fold, counts in stages.items() for stage, count in enumerate(counts, 1)]
+    return _row_per_margin(map_vectors(vectors, running_margins, _MARGINS), labels, "model, stage, n_trees")
 
 
 def predict_without(vectors: DataFrame, model: Forest, scenarios: Mapping[str, Sequence[int]]) -> DataFrame:
     """One row per input row and ``scenario``, with the ``score`` when the listed places are missing."""
     withheld = [list(places) for places in scenarios.values()]
 
-    def masked_margins(columns: np.ndarray, _: pa.RecordBatch) -> list[np.ndarray]:
-        margins = []
+    def masked_margins(columns: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+        margins, masked = [], columns.copy()
         for places in withheld:
-            masked = columns.copy()
             masked[places] = np.nan
             margins.append(model.margins(masked))
-        return margins
+            masked[places] = columns[places]
+        return np.array(margins)
 
-    rows = ", ".join(f"{text_literal(name)}, {logistic(f'margins[{at}]')}" for at, name in enumerate(scenarios))
-    scored = map_vectors(vectors, masked_margins)
-    return scored.selectExpr(*_kept(vectors), f"stack({len(scenarios)}, {rows}) AS (scenario, score)")
+    scored = map_vectors(vectors, masked_margins, _MARGINS)
+    per_scenario = _row_per_margin(scored, [text_literal(name) for name in scenarios], "scenario")
+    return per_scenario.withColumn("score", F.expr(logistic("margin"))).drop("margin")
 
 
 def leaf_counts(vectors: DataFrame, forest: Forest, conditions: Mapping[str, str]) -> DataFrame:
@@ -146,20 +102,26 @@ def leaf_counts(vectors: DataFrame, forest: Forest, conditions: Mapping[str, str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(names), len(forest.nodes)), np.int64)
         for batch in batches:
-            columns = feature_matrix(batch)
-            chosen = [np.flatnonzero(batch.column(name).to_numpy(zero_copy_only=False)) for name in names]
-            start = 0
-            for tree in forest.trees():
-                leaves = leaves_reached(tree, columns)
-                counts[:, start : start + len(tree)] += [np.bincount(leaves[rows], minlength=len(tree)) for rows in chosen]
-                start += len(tree)
+            subsets = [np.flatnonzero(batch.column(name).to_numpy(zero_copy_only=False)) for name in names]
+            counts += forest.occupancy(as_matrix(batch), subsets)
         reached = counts.any(axis=0)
-        yield pa.record_batch([*(forest.nodes[key][reached] for key in NODE_KEY), *counts[:, reached]], [*NODE_KEY, *names])
+        leaves = forest.nodes[reached]
+        yield pa.record_batch([*(leaves[key].copy() for key in NODE_KEY), *counts[:, reached]], [*NODE_KEY, *names])
 
-    flagged = vectors.selectExpr(FEATURES, *(f"({sql}) IS TRUE AS {quoted(name)}" for name, sql in conditions.items()))
+    flags = (f"({condition}) IS TRUE AS {quoted(name)}" for name, condition in conditions.items())
     schema = ", ".join([*(f"{key} int" for key in NODE_KEY), *(f"{name} bigint" for name in all_quoted(names))])
-    return flagged.mapInArrow(count, schema).groupBy(*NODE_KEY).agg(*(F.sum(quoted(name)).alias(name) for name in names))
+    per_task = vectors.selectExpr(FEATURES, *flags).mapInArrow(count, schema)
+    return per_task.groupBy(*NODE_KEY).agg(*(F.sum(quoted(name)).alias(name) for name in names))
+
+
+def _margins_of(vectors: DataFrame, models: Sequence[Forest], keep_features: bool = False) -> DataFrame:
+    def margins(columns: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+        return np.array([model.margins(columns) for model in models])
+
+    return map_vectors(vectors, margins, _MARGINS, keep_features)
 
 
-def _kept(vectors: DataFrame) -> list[str]:
-    return all_quoted(name for name in vectors.columns if name != FEATURES)
+def _row_per_margin(scored: DataFrame, labels: Sequence[str], label_columns: str) -> DataFrame:
+    """One row per element of ``_margins``, with its SQL constants from ``labels`` and its ``margin``."""
+    rows = ", ".join(f"{label}, _margins[{at}]" for at, label in enumerate(labels))
+    return scored.selectExpr("*", f"stack({len(labels)}, {rows}) AS ({label_columns}, margin)").drop("_margins")

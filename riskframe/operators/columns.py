@@ -56,7 +56,8 @@ def fill_numbers(rows: DataFrame, exclude: Collection[str] = (), value: int = MI
 def melt(rows: DataFrame, keep: Sequence[str], expressions: Mapping[str, str], name: str, value: str) -> DataFrame:
     """One row per input row and named SQL expression, in a single pass over the input."""
     pairs = ", ".join(f"{text_literal(label)}, {expression}" for label, expression in expressions.items())
-    return rows.selectExpr(*all_quoted(keep), f"stack({len(expressions)}, {pairs}) AS ({quoted(name)}, {quoted(value)})")
+    stacked = f"stack({len(expressions)}, {pairs}) AS ({quoted(name)}, {quoted(value)})"
+    return rows.selectExpr(*all_quoted(keep), stacked)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,27 +6,27 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.sql_text import all_quoted, quoted, text_literal
-from riskframe.functions.values import all_present, double_array, measure
+from riskframe.functions.sql_text import all_quoted, quoted
+from riskframe.functions.values import all_present, measure_array
 from riskframe.operators.columns import feature_columns, fill_numbers
 from riskframe.operators.joins import fits_broadcast, join_features, joined_names, salted_join
 from riskframe.operators.profiles import STATISTICS, Profile, statistic_name
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.validation import require_columns
+from riskframe.operators.vectors import FEATURES
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together
 
-# The source table of application features, their statistic, and the column that holds a vector.
+# The source table and the statistic of application features.
 APPLICATION = "application"
 RAW = "raw"
-FEATURES = "features"
 
 _KEPT = "_kept"
 
@@ -84,7 +84,7 @@ class FeatureSet:
         names = feature_columns(tables[APPLICATION])
         sources = [(APPLICATION, column, RAW) for column in names]
         for history in histories:
-            added = [(column, statistic) for column in feature_columns(tables[history.name]) for statistic in STATISTICS]
+            added = list(product(feature_columns(tables[history.name]), STATISTICS))
             names = joined_names(names, [statistic_name(*pair) for pair in added])
             sources += [(history.name, *pair) for pair in added]
         features = tuple(Feature(name, *source) for name, source in zip(names, sources, strict=True))
@@ -104,6 +104,10 @@ class FeatureSet:
         """The features that come from one table."""
         return [feature for feature in self.features if feature.table == table]
 
+    def places_of(self, tables: Collection[str]) -> tuple[int, ...]:
+        """Where in the vector the features of these tables are."""
+        return tuple(place for place, feature in enumerate(self.features) if feature.table in tables)
+
     def subset(self, places: Sequence[int]) -> FeatureSet:
         """Only the features at these places of the vector, counted from 0."""
         return replace(self, features=tuple(self.features[place] for place in places))
@@ -120,7 +124,8 @@ class FeatureSet:
 
         Packing keeps the later joins a few columns wide, however many features there are.
         """
-        return each_together(self.spark, self._packed_profile, [history for history in histories if self.of_table(history.name)])
+        used = [history for history in histories if self.of_table(history.name)]
+        return each_together(self.spark, self._packed_profile, used)
 
     def assemble(
         self, applications: DataFrame, profiles: Sequence[DataFrame], keep: Sequence[str], repeated_keys: bool = False
@@ -135,7 +140,7 @@ class FeatureSet:
         kept = f"struct({', '.join(all_quoted(keep))}) AS {_KEPT}"
         raw = applications.selectExpr(kept, *all_quoted(dict.fromkeys([self.key, *columns])))
         prepared = fill_numbers(self.vocabulary.encode(raw, APPLICATION, [self.key]), [self.key])
-        base = prepared.selectExpr(quoted(self.key), _KEPT, f"{_pack(columns)} AS {APPLICATION}")
+        base = prepared.selectExpr(quoted(self.key), _KEPT, f"{measure_array(all_quoted(columns))} AS {APPLICATION}")
         hot = find_hot_keys(applications, [quoted(self.key)]) if repeated_keys else HotKeys()
         joined = reduce(lambda rows, packed: salted_join(rows, packed, [self.key], "left", hot), profiles, base)
         all_missing = f"array_repeat(CAST(NULL AS DOUBLE), {len(self.features)})"
@@ -144,13 +149,8 @@ class FeatureSet:
     def update(self, vectors: DataFrame, histories: Sequence[History]) -> DataFrame:
         """Vectors with the features of these histories computed anew, and all others as they were."""
         joined = join_features(vectors, self.profiles(histories), self.key)
-        tables = [history.name for history in histories]
-        return joined.withColumn(FEATURES, F.expr(self._vector(tables, FEATURES))).selectExpr(*all_quoted(vectors.columns))
-
-    def as_columns(self, vectors: DataFrame) -> DataFrame:
-        """Spread the vector into one named column per feature."""
-        others = all_quoted(name for name in vectors.columns if name != FEATURES)
-        return vectors.selectExpr(*others, *(f"{FEATURES}[{at}] AS {quoted(name)}" for at, name in enumerate(self.names)))
+        vector = self._vector([history.name for history in histories], otherwise=FEATURES)
+        return joined.withColumn(FEATURES, F.expr(vector)).selectExpr(*all_quoted(vectors.columns))
 
     def _vector(self, packed_tables: Collection[str], otherwise: str) -> str:
         """SQL that lines up the packed arrays in feature order, and takes the rest from ``otherwise``."""
@@ -174,31 +174,6 @@ class FeatureSet:
         return narrowed.profile(self.key, self.vocabulary).as_array(contents, history.name)
 
 
-def _pack(columns: Sequence[str]) -> str:
-    return double_array(map(measure, all_quoted(columns)))
-
-
-def as_vectors(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, and the numeric ``columns`` packed into ``features``."""
-    return rows.selectExpr(*all_quoted(keep), f"{_pack(columns)} AS {FEATURES}")
-
-
-def as_cells(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per vector element: ``keep``, its ``place`` from 0, and its ``value``."""
-    return vectors.selectExpr(*all_quoted(keep), f"posexplode_outer({FEATURES}) AS (place, value)")
-
-
-def name_places(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the column ``place`` by ``feature``, the name at that place of the vector."""
-    feature = f"array({', '.join(map(text_literal, names))})[place] AS feature"
-    return rows.selectExpr(*(feature if name == "place" else quoted(name) for name in rows.columns))
-
-
-def single_precision(vectors: DataFrame) -> DataFrame:
-    """Vectors as floats, so that averages which differ only in their order of addition are equal."""
-    return vectors.withColumn(FEATURES, F.expr(f"CAST({FEATURES} AS ARRAY<FLOAT>)"))
-
-
 def histories_of(applications: DataFrame, histories: Sequence[History], key: str) -> list[History]:
     """The histories, cut down to these applicants where their keys are few enough to broadcast.
 

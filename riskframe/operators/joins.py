@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.operators.skew import HotKeys, find_hot_keys
-from riskframe.session import shuffle_partitions
+from riskframe.session import literal_table, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 # What a row of a few fixed-width columns takes in a broadcast hash table.
@@ -88,6 +88,12 @@ def join_features(
     return base.selectExpr(*all_quoted([*others[:key_place], key, *others[key_place:]]))
 
 
+def with_row_for_each(report: DataFrame, column: str, values: Iterable[object], counts: Sequence[str]) -> DataFrame:
+    """A report with a row for each expected value of a column; those it lacked get zero ``counts``."""
+    expected = literal_table(report.sparkSession, zip(values), f"{quoted(column)} {dict(report.dtypes)[column]}")
+    return expected.join(report, column, "left").fillna(0, list(counts))
+
+
 def attach_scores(rows: DataFrame, scores: DataFrame, key: str, name: str) -> DataFrame:
     """Add the column ``name`` of ``scores`` by key, or replace it in place. Unmatched rows get null."""
     columns = rows.columns if name in rows.columns else [*rows.columns, name]

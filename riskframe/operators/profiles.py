@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import all_present, double_array, mean_of, measure
-from riskframe.operators.columns import feature_columns, text_columns
+from riskframe.operators.columns import feature_columns
 from riskframe.operators.ordering import running_totals
-from riskframe.operators.skew import find_hot_keys
+from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.vocabulary import label_encode
 from riskframe.session import together
 
@@ -70,25 +71,19 @@ class Profile:
             raise ValueError(f"Unknown statistics: {', '.join(sorted(unknown))}")
         columns = feature_columns(rows, exclude=keys)
         groups, names = all_quoted(keys), all_quoted(columns)
+        has_key = all_present(groups)
 
         def measures() -> DataFrame:
-            coded = encode(rows) if encode else label_encode(rows, keys) if text_columns(rows, keys) else rows
-            return coded.where(all_present(groups)).selectExpr(*groups, *(f"{measure(name)} AS {name}" for name in names))
+            coded = encode(rows) if encode else label_encode(rows, keys)
+            return coded.where(has_key).selectExpr(*groups, *(f"{measure(name)} AS {name}" for name in names))
 
-        if "median" not in statistics or not columns:
+        if "median" in statistics and columns:
+            values, hot = together(rows.sparkSession, measures, lambda: find_hot_keys(rows.where(has_key), groups))
+            packed = _with_medians(values, keys, names, statistics, hot)
+        else:
             aggregates = double_array(_MERGEABLE[statistic].format(name) for name in names for statistic in statistics)
             packed = measures().groupBy(*groups).agg(F.expr(f"{aggregates} AS {_PACKED}"))
-        else:
-            values, hot = together(rows.sparkSession, measures, lambda: find_hot_keys(rows.where(all_present(groups)), groups))
-            if not hot:
-                packed = _by_sorting(values, groups, names, statistics)
-            elif not hot.complete:
-                packed = _by_counting(values, keys, names, statistics, few_groups=False)
-            else:
-                is_hot = F.expr(hot.condition(groups))
-                ordinary = _by_sorting(values.where(~is_hot), groups, names, statistics)
-                packed = ordinary.union(_by_counting(values.where(is_hot), keys, names, statistics, few_groups=True))
-        return cls(packed, tuple(keys), tuple((column, statistic) for column in columns for statistic in statistics))
+        return cls(packed, tuple(keys), tuple(product(columns, statistics)))
 
     def averaged(self, key: str) -> Profile:
         """Per value of the column ``key``, the plain mean of each statistic's non-null results."""
@@ -144,6 +139,20 @@ def approximate_medians(rows: DataFrame, key: str, columns: Sequence[str], rank_
     return long.select(quoted(key), "column_name", "estimate.*")
 
 
+def _with_medians(
+    values: DataFrame, keys: Sequence[str], names: Sequence[str], statistics: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Send each group the way that suits its size."""
+    groups = all_quoted(keys)
+    if not hot:
+        return _by_sorting(values, groups, names, statistics)
+    if not hot.complete:
+        return _by_counting(values, keys, names, statistics, few_groups=False)
+    is_hot = F.expr(hot.condition(groups))
+    ordinary = _by_sorting(values.where(~is_hot), groups, names, statistics)
+    return ordinary.union(_by_counting(values.where(is_hot), keys, names, statistics, few_groups=True))
+
+
 def _by_sorting(values: DataFrame, groups: Sequence[str], names: Sequence[str], statistics: Sequence[str]) -> DataFrame:
     """Profile groups that are known to be small, from each column's sorted values.
 

@@ -149,4 +149,6 @@ def _inline_lookup(codes: Mapping[str, int], category: str) -> str:
 
 def label_encode(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Replace each text by its rank among the distinct values of its column in this table."""
+    if not text_columns(rows, exclude):
+        return rows
     return Vocabulary.fit({"table": rows.drop(*exclude)}).encode(rows, "table", exclude)

@@ -88,7 +88,9 @@ class ApplicationTable:
         self._layout = layout
         self._quarantine = AppendTable(spark, f"{folder}/quarantine")
         self._table = KeyedTable(spark, f"{folder}/applications", [layout.key])
-        first = applications.selectExpr("*", "'kept' AS outcome", "BIGINT(NULL) AS line_id", "TIMESTAMP(NULL) AS received_at")
+        first = applications.selectExpr(
+            "*", "'kept' AS outcome", "CAST(NULL AS BIGINT) AS line_id", "CAST(NULL AS TIMESTAMP) AS received_at"
+        )
         self._columns = first.columns
         self._table.add(first, "first-load")
 

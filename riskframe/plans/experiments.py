@@ -64,10 +64,10 @@ def search_parameter(
     """
     candidates = {value: replace(settings, **{parameter: value}) for value in values}
     models = data.fit([spec for candidate in candidates.values() for spec in _fold_specs(data, candidate)])
-    per_value = (
-        _out_of_fold(data, [model for model in models if model.spec.settings == candidate]).withColumn(parameter, F.lit(value))
-        for value, candidate in candidates.items()
-    )
+    per_value = []
+    for value, candidate in candidates.items():
+        its_models = [model for model in models if model.spec.settings == candidate]
+        per_value.append(_out_of_fold(data, its_models).withColumn(parameter, F.lit(value)))
     scores = materialize(union_all(per_value))
     aucs = write_table(auc_by_fold(scores, data.label, SCORE, [parameter]), output_folder)
     pooled = {row[parameter]: row.auc for row in aucs.where(f"{FOLD} = {POOLED} AND auc IS NOT NULL").collect()}
@@ -77,12 +77,9 @@ def search_parameter(
 
 def history_subsets(feature_set: FeatureSet) -> dict[str, tuple[int, ...]]:
     """The places of the application features alone, with each history's, and of ``all``."""
-    tables = [feature.table for feature in feature_set.features]
-    subsets = {
-        name: tuple(place for place, table in enumerate(tables) if table in (APPLICATION, name))
-        for name in dict.fromkeys(tables)
-    }
-    return subsets | {"all": tuple(range(len(tables)))}
+    tables = list(dict.fromkeys(feature.table for feature in feature_set.features))
+    subsets = {table: feature_set.places_of([APPLICATION, table]) for table in tables}
+    return subsets | {"all": feature_set.places_of(tables)}
 
 
 def compare_feature_subsets(
@@ -112,10 +109,12 @@ def refit_on_top_features(
     kept = [row.feature for row in top_features(counts, k).collect()]
     places = tuple(place for place, name in enumerate(feature_set.names) if name in kept)
     (top,) = data.fit([ModelSpec(settings, data.n_folds, places)])
+    marked = counts.drop(FOLD).withColumn("kept", F.col("feature").isin(kept))
+    small_model = RiskModel(feature_set.subset(places), top.forest().on_subset(places))
     together(
         spark,
-        lambda: write_table(counts.drop(FOLD).withColumn("kept", F.col("feature").isin(kept)), f"{output_folder}/importance"),
-        lambda: save_model(RiskModel(feature_set.subset(places), top.forest().on_subset(places)), f"{output_folder}/model"),
+        lambda: write_table(marked, f"{output_folder}/importance"),
+        lambda: save_model(small_model, f"{output_folder}/model"),
     )
     _, held_out = split_fold(data.labelled, data.n_folds)
     return predict_each(held_out, {"score_full": full.forest(), "score_top": top.forest()})

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import MISSING_NUMBER
 from riskframe.operators.columns import fill_numbers
-from riskframe.operators.features import APPLICATION, RAW, FeatureSet, History, as_cells, name_places
+from riskframe.operators.features import APPLICATION, RAW, FeatureSet, History
 from riskframe.operators.joins import join_features
 from riskframe.operators.profiles import nested_profile, profile
+from riskframe.operators.vectors import as_cells, name_places
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, scratch_folder
 from riskframe.sources.csv_files import read_csv
@@ -33,8 +34,8 @@ def build_feature_table(
     """
     vocabulary = vocabulary or FeatureSet.fit(base, histories, key, exclude).vocabulary
     prepared = fill_numbers(vocabulary.encode(base, APPLICATION, [key, *exclude]), [key, *exclude])
-    profiles = each_together(base.sparkSession, lambda history: history.profile(key, vocabulary).as_columns(), histories)
-    return join_features(prepared, profiles, key)
+    profiles = each_together(base.sparkSession, lambda history: history.profile(key, vocabulary), histories)
+    return join_features(prepared, [packed.as_columns() for packed in profiles], key)
 
 
 def profile_csv_history(

@@ -13,13 +13,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql_text import all_quoted, quoted, text_literal
+from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.model.scoring import predict
 from riskframe.model.store import RiskModel
 from riskframe.operators.columns import union_all
-from riskframe.operators.features import FEATURES, History, histories_of
+from riskframe.operators.features import History, histories_of
 from riskframe.operators.joins import keep_members
 from riskframe.operators.profiles import Profile
+from riskframe.operators.vectors import FEATURES
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
 from riskframe.sources.tables import AppendTable, KeyedTable
@@ -47,7 +48,8 @@ class NestedProfileTable:
         keyed = History(self._table, rows, inner_key).keyed_rows(key)
         new_rows = self._statements.add(self._vocabulary.encode(keyed, self._table, self._keys), delivery)
         is_first = not self._profiles.exists()
-        loans = Profile.of(new_rows if is_first else keep_members(self._statements.read(), new_rows, self._keys), self._keys)
+        touched = new_rows if is_first else keep_members(self._statements.read(), new_rows, self._keys)
+        loans = Profile.of(touched, self._keys)
         stored = self._loans.add(loans.rows, delivery)
         all_loans = stored if is_first else self._loans.read(matching=new_rows.select(quoted(key)))
         changed = replace(loans, rows=all_loans).averaged(key).as_columns()
@@ -62,8 +64,12 @@ class NestedProfileTable:
         """The profile. Given the latest delivery, ``outcome`` says if it kept, inserted or updated a row."""
         profiles = self._profiles.read()
         if outcome_of is not None:
-            outcome = f"CASE {text_literal(outcome_of)} WHEN first_delivery THEN 'inserted' WHEN last_delivery THEN 'updated' ELSE 'kept' END"
-            profiles = profiles.withColumn("outcome", F.expr(outcome))
+            outcome = (
+                F.when(F.col("first_delivery") == outcome_of, "inserted")
+                .when(F.col("last_delivery") == outcome_of, "updated")
+                .otherwise("kept")
+            )
+            profiles = profiles.withColumn("outcome", outcome)
         return profiles.drop("first_delivery", "last_delivery")
 
 

@@ -29,11 +29,21 @@ from riskframe.model.evaluation import POOLED, auc_by_fold, staged_auc
 from riskframe.model.forest import Forest
 from riskframe.model.importance import importance_report, split_importance
 from riskframe.model.scoring import predict, predict_out_of_fold
-from riskframe.model.store import NODES, RiskModel, feature_table, load_feature_set, save_feature_set, save_model, save_trees, write_model_tables
+from riskframe.model.store import (
+    NODES,
+    RiskModel,
+    feature_table,
+    load_feature_set,
+    save_feature_set,
+    save_model,
+    save_trees,
+    write_model_tables,
+)
 from riskframe.operators.columns import ORIGIN, unstack
-from riskframe.operators.features import FEATURES, FeatureSet
+from riskframe.operators.features import FeatureSet
 from riskframe.operators.folds import FOLD, N_FOLDS, SEED, fold_rule
 from riskframe.operators.validation import require_valid_applications
+from riskframe.operators.vectors import FEATURES
 from riskframe.plans.outputs import write_oof_scores, write_submission
 from riskframe.session import literal_table, materialize, together
 from riskframe.sources import folders
@@ -124,7 +134,7 @@ def fit_folds(
             forest = Forest.combine(model.forest() for model in booster.grow(until=n_trees))
             measured = staged_auc(data.labelled, data.label, forest, {fold: [n_trees] for fold in folds})
             for row in sorted(measured.drop("stage").collect()):
-                log.info("Fold %d, %d trees: train AUC %s, valid AUC %s", row.fold, n_trees, row.train_auc, row.valid_auc)
+                log.info("Fold %(fold)d, %(n_trees)d trees: AUC %(train_auc)s, held out %(valid_auc)s", row.asDict())
                 curve.append(row)
         forest = Forest.combine(model.forest() for model in booster.grow())
     return forest, literal_table(data.feature_set.spark, curve, CURVE_SCHEMA)

@@ -11,33 +11,30 @@ from riskframe.model import evaluation
 from riskframe.model.scoring import predict, predict_out_of_fold, predict_without
 from riskframe.operators import metrics
 from riskframe.operators.columns import melt
-from riskframe.operators.features import APPLICATION, as_cells, name_places, single_precision
+from riskframe.operators.folds import FOLD
+from riskframe.operators.joins import with_row_for_each
+from riskframe.operators.vectors import as_cells, name_places, single_precision
 from riskframe.plans.scoring import folded_vectors
-from riskframe.queries.features import stored_features
-from riskframe.queries.scoring import inputs_and_model
-from riskframe.session import literal_table, materialize
+from riskframe.queries.stored import inputs_and_model, stored_features
+from riskframe.session import materialize
 from riskframe.sources.lending import KEY, LABEL, Inputs
 
 OUTSIDE_SCORES = ("ext_risk_1", "ext_risk_2", "ext_risk_3")
 SEGMENT_COLUMNS = ("contract_kind", "income_kind", "region_name")
 
+_COUNTS = ("n_rows", "n_positive")
+
 
 def _ensemble_scores(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
     inputs, model = inputs_and_model(spark, data_dir)
     return predict(model.feature_set.vectors(inputs.train, inputs.histories, [LABEL, *keep]), model.forest, "ensemble")
 
 
-def _row_for_each(report: DataFrame, values: Sequence, declaration: str) -> DataFrame:
-    """The report with a row for each value of its first column; one that had no rows gets zero counts."""
-    wanted = literal_table(report.sparkSession, zip(values), declaration)
-    return wanted.join(report, wanted.columns, "left").fillna(0, [name for name in report.columns if name.startswith("n_")])
-
-
 def cross_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of the out-of-fold scores, per fold and pooled as fold 0."""
     inputs, model = inputs_and_model(spark, data_dir)
     report = evaluation.auc_by_fold(predict_out_of_fold(folded_vectors(inputs, model), model.forest), LABEL, "score")
-    return _row_for_each(report, [evaluation.POOLED, *model.forest.folds], "fold int")
+    return with_row_for_each(report, FOLD, [evaluation.POOLED, *model.forest.folds], _COUNTS)
 
 
 def staged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +55,15 @@ def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [*OUTSIDE_SCORES, "ensemble"]
     scores = materialize(_ensemble_scores(spark, data_dir, OUTSIDE_SCORES)).unpivot(LABEL, names, "score_name", "score")
     report = metrics.approximate_auc(scores, LABEL, "score", ["score_name"], tolerance=0.001)
-    return _row_for_each(report.drop("mean_score"), names, "score_name string")
+    return with_row_for_each(report.drop("mean_score"), "score_name", names, _COUNTS)
 
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ensemble's AUC and mean score within each product, income and region group."""
     segments = {name: category_text(name) for name in SEGMENT_COLUMNS}
-    scores = melt(_ensemble_scores(spark, data_dir, SEGMENT_COLUMNS), [LABEL, "ensemble"], segments, "segment_column", "segment")
-    return metrics.roc_auc(scores, LABEL, "ensemble", ["segment_column", "segment"]).drop("n_distinct")
+    scores = _ensemble_scores(spark, data_dir, SEGMENT_COLUMNS)
+    segmented = melt(scores, [LABEL, "ensemble"], segments, "segment_column", "segment")
+    return metrics.roc_auc(segmented, LABEL, "ensemble", ["segment_column", "segment"]).drop("n_distinct")
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +76,17 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of each feature taken alone as a score, to spot strong, useless and leaking ones."""
     feature_set, vectors = stored_features(spark, data_dir, labelled_only=True)
     report = metrics.roc_auc(as_cells(single_precision(vectors), [LABEL]), LABEL, "value", ["place"])
-    return name_places(_row_for_each(report.drop("mean_score"), range(len(feature_set.names)), "place int"), feature_set.names)
+    named = name_places(report.drop("mean_score"), feature_set.names)
+    return with_row_for_each(named, "feature", feature_set.names, [*_COUNTS, "n_distinct"])
 
 
 def history_outage_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last fold's model loses when one history, or all, are unavailable at scoring time."""
     inputs, model = inputs_and_model(spark, data_dir)
-    tables = [feature.table for feature in model.feature_set.features]
-    outages = {"none": []} | {history.name: [history.name] for history in inputs.histories} | {"all": set(tables) - {APPLICATION}}
-    scenarios = {name: [place for place, table in enumerate(tables) if table in down] for name, down in outages.items()}
-    vectors = model.feature_set.vectors(inputs.train, inputs.histories, [LABEL])
-    report = metrics.roc_auc(predict_without(vectors, model.forest.last_fold(), scenarios), LABEL, "score", ["scenario"])
-    return _row_for_each(report, list(scenarios), "scenario string").selectExpr("scenario AS withheld", "n_rows", "mean_score", "auc")
+    feature_set, tables = model.feature_set, [history.name for history in inputs.histories]
+    outages = {"none": [], **{table: [table] for table in tables}, "all": tables}
+    scenarios = {name: feature_set.places_of(withheld) for name, withheld in outages.items()}
+    vectors = feature_set.vectors(inputs.train, inputs.histories, [LABEL])
+    scores = predict_without(vectors, model.forest.last_fold(), scenarios).withColumnRenamed("scenario", "withheld")
+    report = metrics.roc_auc(scores, LABEL, "score", ["withheld"]).drop("n_positive", "n_distinct")
+    return with_row_for_each(report, "withheld", scenarios, ["n_rows"])

@@ -31,7 +31,8 @@ STAGED_AUC = query(
         FROM reached JOIN folds USING (sk_id_curr) JOIN stages ON stages.fold = reached.fold AND tree_no <= n_trees
         GROUP BY stages.fold, stage, n_trees, held_out, target, sk_id_curr
     )""",
-    f"""SELECT fold, stage, n_trees, max(auc) FILTER (NOT held_out) AS train_auc, max(auc) FILTER (held_out) AS valid_auc
+    f"""SELECT fold, stage, n_trees,
+        max(auc) FILTER (NOT held_out) AS train_auc, max(auc) FILTER (held_out) AS valid_auc
     FROM {auc("staged", "fold, stage, n_trees, held_out")} GROUP BY ALL""",
 )
 

@@ -5,28 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.model.store import load_feature_set
 from riskframe.operators.columns import ORIGIN, union_all
-from riskframe.operators.features import FeatureSet
 from riskframe.operators.validation import audit_keys
 from riskframe.plans.features import build_feature_table, count_coverage, summarize_features
-from riskframe.session import together
+from riskframe.queries.stored import stored_features
 from riskframe.sources.lending import KEY, LABEL, Inputs
 
 
-def stored_features(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> tuple[FeatureSet, DataFrame]:
-    """The stored model's feature set, and the applicants' vectors with their key and label."""
-    inputs = Inputs(spark, data_dir)
-    feature_set, applications, histories = together(
-        spark,
-        lambda: load_feature_set(spark, data_dir, KEY),
-        lambda: inputs.train if labelled_only else inputs.applications,
-        lambda: inputs.histories,
-    )
-    keep = [KEY, LABEL] if labelled_only else [ORIGIN, KEY, LABEL]
-    return feature_set, feature_set.vectors(applications, histories, keep)
-
-
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: one named column per feature, with codes fitted on today's rows."""
     inputs = Inputs(spark, data_dir)

@@ -5,7 +5,8 @@ from riskframe.queries.shared_sql import FOLDS, query
 FOLD_ASSIGNMENT = query(FOLDS, "SELECT * FROM folds")
 
 FOLD_ASSIGNMENT_STABLE = """
-    SELECT sk_id_curr, (('0x' || md5('123456:' || sk_id_curr)[:15])::BIGINT % 5 + 1)::INT AS fold FROM application_train"""
+    SELECT sk_id_curr, (('0x' || md5('123456:' || sk_id_curr)[:15])::BIGINT % 5 + 1)::INT AS fold
+    FROM application_train"""
 
 FOLD_SPLIT = query(
     FOLDS,

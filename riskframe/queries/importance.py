@@ -13,7 +13,8 @@ from riskframe.sources.tables import write_table
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each fold model splits on each feature."""
-    return importance.split_importance(read_model_table(spark, data_dir, NODES), read_model_table(spark, data_dir, FEATURE_LIST))
+    nodes, features = (read_model_table(spark, data_dir, name) for name in (NODES, FEATURE_LIST))
+    return importance.split_importance(nodes, features)
 
 
 def top_feature_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +24,20 @@ def top_feature_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table behind the importance chart: 50 features, their spread and their bar order."""
-    return write_table(importance.importance_report(split_importance(spark, data_dir)), scratch_folder(spark, "importance"))
+    report = importance.importance_report(split_importance(spark, data_dir))
+    return write_table(report, scratch_folder(spark, "importance"))
 
 
 def importance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables and statistics the model relies on, to decide which are worth computing."""
-    return importance.importance_by_source(split_importance(spark, data_dir), read_model_table(spark, data_dir, FEATURE_LIST))
+    features = read_model_table(spark, data_dir, FEATURE_LIST)
+    return importance.importance_by_source(split_importance(spark, data_dir), features)
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model to a new folder, load it from there, and describe every loaded tree."""
-    loaded = load_model(spark, save_model(load_model(spark, data_dir, KEY), scratch_folder(spark, "model")), KEY)
-    return importance.describe_trees(loaded.node_table(), feature_table(loaded.feature_set), loaded.feature_set.vocabulary.entries)
+    folder = scratch_folder(spark, "model")
+    save_model(load_model(spark, data_dir, KEY), folder)
+    loaded = load_model(spark, folder, KEY)
+    features, codes = feature_table(loaded.feature_set), loaded.feature_set.vocabulary.entries
+    return importance.describe_trees(loaded.node_table(), features, codes)

@@ -4,7 +4,8 @@ from riskframe.queries.shared_sql import query
 
 _IMPORTANCES = """importances AS (
     SELECT feature,
-        (SELECT count(*) FROM model_nodes WHERE NOT is_leaf AND feature = pair.feature AND fold = pair.fold) AS importance,
+        (SELECT count(*) FROM model_nodes WHERE NOT is_leaf AND feature = pair.feature AND fold = pair.fold)
+            AS importance,
         fold
     FROM (SELECT feature, unnest((SELECT list(DISTINCT fold) FROM model_nodes)) AS fold FROM model_features) pair
 )"""

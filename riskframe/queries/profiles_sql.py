@@ -24,8 +24,9 @@ CUSTOMER_ORDER_FEATURES = query(
     f"lines_per_order AS ({profile(ranked('lineitem', 'lineitem', _LINES), _LINES, ['l_orderkey'])})",
     "owned AS (SELECT o_custkey, lines_per_order.* FROM lines_per_order JOIN orders ON l_orderkey = o_orderkey)",
     "line_profile AS (SELECT o_custkey, avg(COLUMNS(* EXCLUDE (o_custkey, l_orderkey))) FROM owned GROUP BY o_custkey)",
-    f"""SELECT c_custkey, coalesce(c_nationkey, -999) AS c_nationkey, coalesce({number("c_acctbal")}, -999) AS c_acctbal,
-        c_mktsegment, order_profile.* EXCLUDE (o_custkey), line_profile.* EXCLUDE (o_custkey)
+    f"""SELECT c_custkey, coalesce(c_nationkey, -999) AS c_nationkey,
+        coalesce({number("c_acctbal")}, -999) AS c_acctbal, c_mktsegment,
+        order_profile.* EXCLUDE (o_custkey), line_profile.* EXCLUDE (o_custkey)
     FROM {ranked("customer", "customer", "c_mktsegment string")}
     LEFT JOIN order_profile ON order_profile.o_custkey = c_custkey
     LEFT JOIN line_profile ON line_profile.o_custkey = c_custkey""",

@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.model.forest import NODE_KEY
 from riskframe.model.scoring import leaf_counts, predict_per_fold
-from riskframe.model.store import NODES, RiskModel, load_model, read_model_table
+from riskframe.model.store import NODES, read_model_table
 from riskframe.operators.columns import ORIGIN
 from riskframe.operators.features import histories_of
 from riskframe.plans import scoring
-from riskframe.session import scratch_folder, together
-from riskframe.sources.lending import KEY, LABEL, Inputs
-
-
-def inputs_and_model(spark: SparkSession, data_dir: str) -> tuple[Inputs, RiskModel]:
-    """The folder's tables and its stored model, opened side by side."""
-    inputs = Inputs(spark, data_dir)
-    model, _, _ = together(spark, lambda: load_model(spark, data_dir, KEY), lambda: inputs.histories, lambda: inputs.applications)
-    return inputs, model
+from riskframe.queries.stored import inputs_and_model
+from riskframe.session import scratch_folder
+from riskframe.sources.lending import KEY, LABEL
 
 
 def score_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def number(column: str) -> str:
 
 def ranked(relation: str, _source: str, schema: str) -> str:
     """A relation with each text replaced by its rank."""
-    codes = ", ".join(f"dense_rank() OVER (ORDER BY coalesce({name}, 'nan')) - 1 AS {name}" for name in texts_of(schema))
-    return f"(SELECT * REPLACE ({codes}) FROM {relation})"
+    codes = [f"dense_rank() OVER (ORDER BY coalesce({name}, 'nan')) - 1 AS {name}" for name in texts_of(schema)]
+    return f"(SELECT * REPLACE ({', '.join(codes)}) FROM {relation})"
 
 
 def with_stored_codes(relation: str, source: str, schema: str) -> str:
@@ -96,7 +96,8 @@ def feature_values(origin: str | None = None, coding: Coding = with_stored_codes
 
     ``relations`` stand in for the histories of their names.
     """
-    sources = {"application": f"SELECT origin, {KEY}, {', '.join(APPLICATION_FEATURES)} FROM {prepared('applicants', coding)}"}
+    raw_columns = ", ".join(APPLICATION_FEATURES)
+    sources = {"application": f"SELECT origin, {KEY}, {raw_columns} FROM {prepared('applicants', coding)}"}
     for table in STANDARD_LAYOUT.histories:
         statistics = history_profile(table, coding, relations.get(table.name))
         sources[table.name] = f"SELECT origin, stats.* FROM applicants JOIN ({statistics}) stats USING ({KEY})"

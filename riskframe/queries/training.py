@@ -86,7 +86,8 @@ def shuffled_label_check(spark: SparkSession, data_dir: str, settings: Settings
 
 def top_feature_refit(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
     """Held-out scores of the full model and of its refit on the 50 most used features."""
-    scores = experiments.refit_on_top_features(prepare(Inputs(spark, data_dir)), settings, scratch_folder(spark, "refit"))
+    data = prepare(Inputs(spark, data_dir))
+    scores = experiments.refit_on_top_features(data, settings, scratch_folder(spark, "refit"))
     return scores.select(KEY, LABEL, "score_full", "score_top", _rounds(settings))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from riskframe.model.scoring import predict
 from riskframe.operators.columns import fill_numbers, number_columns
-from riskframe.operators.features import as_vectors, name_places, single_precision
-from riskframe.queries.features import stored_features
-from riskframe.queries.scoring import inputs_and_model
+from riskframe.operators.vectors import as_vectors, name_places, single_precision
+from riskframe.queries.stored import inputs_and_model, stored_features
 from riskframe.session import literal_table, materialize, scratch_folder, together
 from riskframe.sources.lending import KEY, LABEL, Inputs
 from riskframe.sources.tables import write_table
@@ -32,8 +31,8 @@ def feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_table(name_places(bins.to_table(spark), feature_set.names), f"{folder}/edges"),
         lambda: write_table(bins.apply(vectors), f"{folder}/applicants"),
     )
-    counts = binned.selectExpr("posexplode(bins) AS (place, bin_no)").groupBy("place", "bin_no").agg(F.expr("count(*) AS n_rows"))
-    named = name_places(counts, feature_set.names)
+    cells = binned.selectExpr("posexplode(bins) AS (place, bin_no)")
+    named = name_places(cells.groupBy("place", "bin_no").agg(F.expr("count(*) AS n_rows")), feature_set.names)
     return named.join(edges, ["feature", "bin_no"], "left").select("feature", "bin_no", "upper_edge", "n_rows")
 
 
@@ -45,7 +44,8 @@ def gradient_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, model = inputs_and_model(spark, data_dir)
     names = model.feature_set.names
     vectors = model.feature_set.vectors(inputs.train, inputs.histories, [LABEL])
-    totals = binning.gradient_histogram(vectors, LABEL, model.forest.last_fold(), Binning.of_thresholds(model.forest, len(names)))
+    bins = Binning.of_thresholds(model.forest, len(names))
+    totals = binning.gradient_histogram(vectors, LABEL, model.forest.last_fold(), bins)
     return name_places(totals.withColumn("bin_no", F.expr("bin_no - 1")), names)
 
 

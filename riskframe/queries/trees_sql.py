@@ -26,7 +26,8 @@ BEST_SPLIT_PER_FEATURE = query(
     """sides AS (
         SELECT *, n_left * p - ones_left AS g_left, (n_all - n_left) * p - (ones_all - ones_left) AS g_right,
             n_left * p * (1 - p) AS h_left, (n_all - n_left) * p * (1 - p) AS h_right,
-            sign(g_left) * greatest(abs(g_left) - 1, 0) AS t_left, sign(g_right) * greatest(abs(g_right) - 1, 0) AS t_right,
+            sign(g_left) * greatest(abs(g_left) - 1, 0) AS t_left,
+            sign(g_right) * greatest(abs(g_right) - 1, 0) AS t_right,
             t_left * t_left / (h_left + 1) + t_right * t_right / (h_right + 1) AS gain
         FROM candidates WHERE threshold IS NOT NULL
     )""",
@@ -34,7 +35,7 @@ BEST_SPLIT_PER_FEATURE = query(
         SELECT * FROM sides WHERE gain > 0.01 AND least(n_left, n_all - n_left) >= 100 AND least(h_left, h_right) >= 2
         QUALIFY gain >= max(gain) OVER (PARTITION BY feature) - 1e-9
     )""",
-    "best AS (SELECT * FROM tied QUALIFY row_number() OVER (PARTITION BY feature ORDER BY threshold, missing_left) = 1)",
+    "best AS (SELECT DISTINCT ON (feature) * FROM tied ORDER BY threshold, missing_left)",
     """SELECT feature, threshold, missing_left, gain, n_left,
         -0.025 * t_left / (h_left + 1) AS left_value, -0.025 * t_right / (h_right + 1) AS right_value
     FROM model_features LEFT JOIN best USING (feature)""",

@@ -34,7 +34,8 @@ def parse_lines(lines: DataFrame, schema: str, key: str, label: str) -> DataFram
         f"WHEN {quoted(key)} IS NULL THEN 'key' WHEN {quoted(label)} NOT IN (0, 1) THEN 'label' END"
     )
     judged = _typed_fields(lines, _headers(lines), types).selectExpr(*LINE_COLUMNS, f"{problem} AS problem", *names)
-    return judged.selectExpr(*LINE_COLUMNS, "problem", *(f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in names))
+    values = (f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in names)
+    return judged.selectExpr(*LINE_COLUMNS, "problem", *values)
 
 
 def scan_columns(lines: DataFrame, schema: str) -> DataFrame:
@@ -86,7 +87,8 @@ def _split_lines(lines: DataFrame, files: DataFrame, bytes_per_file: int) -> Dat
         records = records.join(F.broadcast(files), "file_id")
     else:
         records = salted_join(records, files, ["file_id"], "inner")
-    problem = f"CASE WHEN NOT {is_well_quoted('line_text')} THEN 'quoting' WHEN size(_fields) > _width THEN 'fields' END"
+    is_broken = f"NOT {is_well_quoted('line_text')}"
+    problem = f"CASE WHEN {is_broken} THEN 'quoting' WHEN size(_fields) > _width THEN 'fields' END"
     return records.withColumn("_fields", F.expr(split_record("line_text"))).withColumn("problem", F.expr(problem))
 
 

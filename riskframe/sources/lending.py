@@ -126,4 +126,5 @@ class Inputs:
 
     def by_source(self) -> dict[str, DataFrame]:
         """Applications and histories, under the names that a vocabulary knows them by."""
-        return {APPLICATION: self.applications.drop(ORIGIN)} | {history.name: history.rows for history in self.histories}
+        histories = {history.name: history.rows for history in self.histories}
+        return {APPLICATION: self.applications.drop(ORIGIN), **histories}

@@ -33,6 +33,10 @@ def keep_latest_applications(lines: DataFrame, folder: str, layout: Layout = STA
         def combine(versions: DataFrame) -> DataFrame:
             return latest_lines(versions, layout.key, carried, F.expr("sum(n_lines) AS n_lines"))
 
-        together(spark, lambda: quarantine.add(rejected(parsed), delivery), lambda: applications.merge(changes, delivery, combine))
+        together(
+            spark,
+            lambda: quarantine.add(rejected(parsed), delivery),
+            lambda: applications.merge(changes, delivery, combine),
+        )
 
     return StreamJob(lines, folder, handle, applications.read)

@@ -39,7 +39,11 @@ def score_arrivals(
     """Append each arriving application's columns ``keep`` and its score to a table, exactly once."""
     scorer = StandingScorer(histories, model, f"{folder}/profiles")
     scores = AppendTable(applications.sparkSession, f"{folder}/scores")
-    return StreamJob(applications, folder, lambda batch, delivery: scores.add(scorer.score(batch, keep, name), delivery), scores.read)
+
+    def handle(batch: DataFrame, delivery: str) -> None:
+        scores.add(scorer.score(batch, keep, name), delivery)
+
+    return StreamJob(applications, folder, handle, scores.read)
 
 
 def rescore_on_reports(

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.model.forest import Forest
-from riskframe.model.scoring import feature_matrix, map_vectors
-from riskframe.operators.features import as_cells, single_precision
 from riskframe.operators.ordering import running_totals
+from riskframe.operators.vectors import as_cells, as_matrix, map_vectors, single_precision
 from riskframe.training.growth import MISSING_BIN, log_loss_derivatives
 from riskframe.training.settings import MAX_BINS
 
@@ -58,7 +57,9 @@ class Binning:
 
     def bin_numbers(self, columns: np.ndarray) -> np.ndarray:
         """The bin of every cell of a features-by-rows matrix. Above the last edge is one more bin."""
-        bins = np.array([np.searchsorted(edges, values) + 1 for edges, values in zip(self.edges, columns, strict=True)], np.int32)
+        bins = np.empty(columns.shape, np.int32)
+        for place, edges in enumerate(self.edges):
+            bins[place] = np.searchsorted(edges, columns[place]) + 1
         bins[np.isnan(columns)] = MISSING_BIN
         return bins
 
@@ -84,7 +85,7 @@ def gradient_histogram(vectors: DataFrame, label: str, model: Forest, binning: B
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((3, size)) for size in sizes]
         for batch in batches:
-            columns = feature_matrix(batch)
+            columns = as_matrix(batch)
             derivatives = log_loss_derivatives(model.margins(columns), batch.column(label).to_numpy())
             for cells, bins, size in zip(sums, binning.bin_numbers(columns), sizes, strict=True):
                 cells += [np.bincount(bins, weights, size) for weights in (None, *derivatives)]

@@ -1,44 +1,36 @@
 """The training rows as a cached table of binned blocks, and the aggregation that is run over them.
 
-One pass answers questions about many tree nodes of many models at once. Every task sums its rows
-into one histogram per node; these are shuffled by node and added up, in stages where tasks are many.
+One pass serves requests for many tree nodes of many models at once. Every task sums its rows into
+one histogram per node; these are shuffled by node and added up, in stages where tasks are many.
 Only one histogram per node comes back, whatever the number of rows.
 
-A node of a few thousand rows weighs less than the histograms that the tasks would send for it. As
-in PLANET (Panda et al. 2009), its rows are shuffled instead, and the task that receives them looks
-several levels ahead. Either way the tree is the same.
+A small node's rows weigh less than the histograms that the tasks would send for it. As in PLANET
+(Panda et al. 2009), those rows are shuffled instead, and the task that receives them looks several
+levels ahead. Either way the tree is the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quoted
-from riskframe.model.scoring import feature_matrix
-from riskframe.operators.features import FEATURES
 from riskframe.operators.folds import FOLD
+from riskframe.operators.vectors import FEATURES, as_matrix, other_columns
 from riskframe.session import shuffle_partitions
 from riskframe.sources.folders import Scratch
+from riskframe.training import growth
 from riskframe.training.binning import Binning
-from riskframe.training.growth import (
-    Split,
-    best_split,
-    explore_subtree,
-    histogram,
-    log_loss_derivatives,
-    rows_by_leaf,
-    splits_from_json,
-    splits_to_json,
-)
+from riskframe.training.growth import Split, Tree
 from riskframe.training.settings import MAX_BINS, Settings
 
 # The most partial results that one task adds up for a node.
@@ -46,8 +38,10 @@ FAN_IN = 64
 
 _BLOCK_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int32, "hashes": np.uint64, "margins": np.float64}
 _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
-_PART_SCHEMA = "question int, payload binary"
-_ANSWER_SCHEMA = f"{_PART_SCHEMA}, splits string"
+# A block is megabytes long, where Parquet's defaults expect short rows.
+_BLOCK_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+_PART_SCHEMA = "request int, payload binary"
+_RESULT_SCHEMA = f"{_PART_SCHEMA}, splits string"
 
 
 class Block(NamedTuple):
@@ -59,44 +53,57 @@ class Block(NamedTuple):
     hashes: np.ndarray
     margins: np.ndarray
 
-    def pack(self) -> pa.RecordBatch:
-        """The block as one row."""
-        return pa.record_batch({name: [getattr(self, name).astype(kind).tobytes()] for name, kind in _BLOCK_TYPES.items()})
 
+@dataclass(frozen=True, eq=False)
+class ModelState:
+    """A model as tasks see it. ``recent`` are its trees that the stored margins do not include yet."""
 
-class Step(NamedTuple):
-    """A finished tree, as far as margins are concerned."""
+    number: int
+    held_out: int | None
+    settings: Settings
+    recent: Sequence[Tree]
 
-    splits: Mapping[int, Split]
-    leaf_values: Mapping[int, float]
+    def margins(self, block: Block, rows: np.ndarray) -> np.ndarray:
+        """The block's margins, brought up to date for the given rows."""
+        margins = block.margins[self.number].copy()
+        for tree in self.recent:
+            values = tree.leaf_values(self.settings)
+            for leaf, reached in growth.rows_by_leaf(block.bins, rows, tree.splits).items():
+                margins[reached] += values[leaf]
+        return margins
 
 
 @dataclass(frozen=True, eq=False)
-class Sapling:
-    """What tasks need to know about a tree that is being grown.
-
-    ``recent`` are the model's trees that the stored margins do not include yet, and ``draw`` is a
-    random odd number that picks this tree's rows.
-    """
+class PartialTree:
+    """A tree being grown on the features at ``places``. ``draw`` is a random odd number that picks its rows."""
 
-    model: int
-    held_out: int | None
-    settings: Settings
-    recent: Sequence[Step]
+    model: ModelState
     places: np.ndarray
     draw: np.uint64
     splits: Mapping[int, Split]
 
+    def training_rows(self, block: Block) -> np.ndarray:
+        """The block's rows that this tree learns from."""
+        is_used = (block.hashes * self.draw) / 2.0**64 <= self.model.settings.row_fraction
+        if self.model.held_out is not None:
+            is_used &= block.folds != self.model.held_out
+        return np.flatnonzero(is_used)
+
+    @property
+    def row_type(self) -> np.dtype:
+        """The form in which a small node's rows are shuffled."""
+        return np.dtype([("derivatives", complex), ("bins", np.uint8, (len(self.places),))])
+
 
-class Question(NamedTuple):
-    """A request for a leaf's histogram. With a ``look_ahead`` of some splits, its rows are gathered."""
+class NodeRequest(NamedTuple):
+    """Asks for a leaf's histogram. With a ``look_ahead`` of some splits, its rows are shuffled instead."""
 
-    sapling: Sapling
+    tree: PartialTree
     node: int
     look_ahead: int
 
 
-class Answer(NamedTuple):
+class NodeResult(NamedTuple):
     """A leaf's histogram, and the best split (or none) of it and of any descendants looked at."""
 
     cells: np.ndarray
@@ -104,84 +111,59 @@ class Answer(NamedTuple):
 
 
 class BlockTable:
-    """Binned rows with one margin per model, written to the shared folder and cached from there."""
+    """Binned rows with one margin per model, written to the shared folder and cached from there.
+
+    An executor that is lost takes only its part of the cache with it, which is read again.
+    """
 
     def __init__(self, vectors: DataFrame, label: str, binning: Binning, base_margins: Sequence[float], n_rows: int):
         # Derivatives are rounded to a grid on which no sum of ``n_rows`` of them loses a bit. Sums
         # then do not depend on their order, and the same rows always give the same trees.
         self._grid = 2.0 ** (52 - n_rows.bit_length())
-        self._stored: tuple[Scratch, DataFrame] | None = None
-
-        def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins = binning.bin_numbers(feature_matrix(batch))
-                margins = np.repeat(np.array(base_margins)[:, None], batch.num_rows, axis=1)
-                yield Block(bins, *(batch.column(name).to_numpy() for name in ("label", FOLD, "hash")), margins).pack()
-
-        identity = ", ".join(quoted(name) for name in vectors.columns if name != FEATURES)
-        row_hash = f"xxhash64({identity}, CAST({FEATURES} AS ARRAY<FLOAT>)) AS hash"
-        rows = vectors.selectExpr(FEATURES, f"CAST({quoted(label)} AS INT) AS label", FOLD, row_hash)
-        self._store(rows.mapInArrow(binned, _BLOCK_SCHEMA))
+        identity = ", ".join([*other_columns(vectors), f"CAST({FEATURES} AS ARRAY<FLOAT>)"])
+        rows = vectors.selectExpr(FEATURES, f"CAST({quoted(label)} AS INT)", FOLD, f"xxhash64({identity})")
+        self._store(rows.mapInArrow(partial(_to_blocks, binning, base_margins), _BLOCK_SCHEMA))
 
-    def add_to_margins(self, steps: Sequence[Sequence[Step]]) -> None:
+    def store_margins(self, models: Sequence[ModelState]) -> None:
         """Store the blocks again with each model's recent trees added, which also cuts the lineage."""
-
-        def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                rows = np.arange(len(block.labels))
-                margins = [_margins(block, model, rows, recent) for model, recent in enumerate(steps)]
-                yield block._replace(margins=np.array(margins)).pack()
-
-        self._store(self._blocks.mapInArrow(advanced, _BLOCK_SCHEMA))
-
-    def ask(self, questions: Sequence[Question]) -> list[Answer]:
-        """Answer all questions in one pass over the blocks."""
-        grid = self._grid
-
-        def merged(parts: pa.Table) -> pa.Table:
-            number = parts["question"][0].as_py()
-            return pa.table(_part(number, _merge(questions[number], parts).tobytes()))
-
-        def answered(parts: pa.Table) -> pa.Table:
-            number = parts["question"][0].as_py()
-            cells, splits = _answer(questions[number], _merge(questions[number], parts))
-            return pa.table(_part(number, cells.tobytes()) | {"splits": [splits_to_json(splits)]})
-
-        parts = self._blocks.mapInArrow(lambda batches: _summarize(batches, questions, grid), _PART_SCHEMA)
-        senders = self._n_tasks
-        while senders > FAN_IN:
-            senders = -(-senders // FAN_IN)
-            teams = parts.withColumn("team", F.spark_partition_id() % senders)
-            parts = teams.groupBy("question", "team").applyInArrow(merged, _PART_SCHEMA)
-        n_receivers = min(len(questions), shuffle_partitions(parts.sparkSession))
-        replies = parts.repartitionById(n_receivers, "question").groupBy("question").applyInArrow(answered, _ANSWER_SCHEMA)
+        outdated, its_folder = self._blocks, self._folder
+        self._store(outdated.mapInArrow(partial(_with_new_margins, models), _BLOCK_SCHEMA))
+        outdated.unpersist()
+        its_folder.discard()
+
+    def aggregate(self, requests: Sequence[NodeRequest]) -> list[NodeResult]:
+        """Serve all requests in one pass over the blocks."""
+        parts = self._blocks.mapInArrow(partial(_summarize, requests, self._grid), _PART_SCHEMA)
+        n_senders = self._n_tasks
+        while n_senders > FAN_IN:
+            n_senders = math.ceil(n_senders / FAN_IN)
+            teams = parts.withColumn("team", F.spark_partition_id() % n_senders).groupBy("request", "team")
+            parts = teams.applyInArrow(lambda group: _merged_part(requests, group), _PART_SCHEMA)
+
+        n_receivers = min(len(requests), shuffle_partitions(parts.sparkSession))
+        per_node = parts.repartitionById(n_receivers, "request").groupBy("request")
+        results = per_node.applyInArrow(lambda group: _result(requests, group), _RESULT_SCHEMA).toArrow()
         return [
-            Answer(_as_cells(reply["payload"]), splits_from_json(reply["splits"]))
-            for reply in sorted(replies.toArrow().to_pylist(), key=lambda reply: reply["question"])
+            NodeResult(_as_cells(result["payload"]), growth.splits_from_json(result["splits"]))
+            for result in sorted(results.to_pylist(), key=lambda result: result["request"])
         ]
 
     def close(self) -> None:
         """Drop the cache and the stored blocks."""
-        if self._stored:
-            scratch, blocks = self._stored
-            blocks.unpersist()
-            scratch.discard()
-            self._stored = None
-
-    @property
-    def _blocks(self) -> DataFrame:
-        return self._stored[1]
+        self._blocks.unpersist()
+        self._folder.discard()
 
     def _store(self, blocks: DataFrame) -> None:
-        spark = blocks.sparkSession
-        scratch = Scratch(spark, "blocks")
-        # A row is megabytes long, so Parquet's row counts, which assume short rows, are turned down.
-        options = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
-        blocks.write.options(**options).parquet(scratch.path)
-        self.close()
-        stored = spark.read.schema(_BLOCK_SCHEMA).parquet(scratch.path)
+        folder = Scratch(blocks.sparkSession, "blocks")
+        blocks.write.options(**_BLOCK_OPTIONS).parquet(folder.path)
+        stored = blocks.sparkSession.read.schema(_BLOCK_SCHEMA).parquet(folder.path)
         self._n_tasks = stored.select().rdd.getNumPartitions()
-        self._stored = scratch, stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks, self._folder = stored.cache(), folder
+
+
+def _pack(block: Block) -> pa.RecordBatch:
+    columns = {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _BLOCK_TYPES.items()}
+    return pa.record_batch(columns)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -192,68 +174,77 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield block._replace(bins=block.bins.reshape(shape), margins=block.margins.reshape(shape))
 
 
-def _margins(block: Block, model: int, rows: np.ndarray, recent: Sequence[Step]) -> np.ndarray:
-    margins = block.margins[model].copy()
-    for step in recent:
-        for leaf, reached in rows_by_leaf(block.bins, rows, step.splits).items():
-            margins[reached] += step.leaf_values[leaf]
-    return margins
-
-
-def _training_rows(block: Block, sapling: Sapling) -> np.ndarray:
-    is_drawn = (block.hashes * sapling.draw) / 2.0**64 <= sapling.settings.row_fraction
-    return np.flatnonzero(is_drawn if sapling.held_out is None else is_drawn & (block.folds != sapling.held_out))
-
-
-def _row_type(sapling: Sapling) -> np.dtype:
-    return np.dtype([("derivatives", complex), ("bins", np.uint8, (len(sapling.places),))])
+def _to_blocks(
+    binning: Binning, base_margins: Sequence[float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels, folds, hashes = (column.to_numpy() for column in batch.columns[1:])
+        margins = np.outer(base_margins, np.ones(batch.num_rows))
+        yield _pack(Block(binning.bin_numbers(as_matrix(batch)), labels, folds, hashes, margins))
 
 
-def _part(number: int, payload: bytes) -> dict[str, pa.Array]:
-    return {"question": pa.array([number], pa.int32()), "payload": pa.array([payload], pa.binary())}
+def _with_new_margins(models: Sequence[ModelState], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _unpack(batches):
+        rows = np.arange(len(block.labels))
+        yield _pack(block._replace(margins=np.array([model.margins(block, rows) for model in models])))
 
 
-def _summarize(batches: Iterator[pa.RecordBatch], questions: Sequence[Question], grid: float) -> Iterator[pa.RecordBatch]:
-    """One task's share of every question: a histogram, or the rows of a small node."""
-    asked = defaultdict(list)
-    for number, question in enumerate(questions):
-        asked[question.sapling].append((number, question))
+def _summarize(
+    requests: Sequence[NodeRequest], grid: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's part of every request: a histogram, or the rows of a small node."""
+    by_tree = defaultdict(list)
+    for number, request in enumerate(requests):
+        by_tree[request.tree].append((number, request))
 
     cells, gathered = defaultdict(float), defaultdict(bytearray)
     for block in _unpack(batches):
-        for sapling, its_questions in asked.items():
-            rows = _training_rows(block, sapling)
-            gradients, hessians = log_loss_derivatives(_margins(block, sapling.model, rows, sapling.recent), block.labels)
-            derivatives = (np.rint(gradients * grid) + 1j * np.rint(hessians * grid)) * (1 / grid)
-            reached = rows_by_leaf(block.bins, rows, sapling.splits)
-            usable = block.bins[sapling.places]
-            for number, question in its_questions:
-                inside = reached[question.node]
+        for tree, its_requests in by_tree.items():
+            rows = tree.training_rows(block)
+            gradients, hessians = growth.log_loss_derivatives(tree.model.margins(block, rows), block.labels)
+            derivatives = np.rint(gradients * grid) / grid + 1j * (np.rint(hessians * grid) / grid)
+            reached = growth.rows_by_leaf(block.bins, rows, tree.splits)
+            usable = block.bins[tree.places]
+            for number, request in its_requests:
+                inside = reached[request.node]
                 bins = usable.take(inside, axis=1)
-                if question.look_ahead:
-                    records = np.empty(len(inside), _row_type(sapling))
+                if request.look_ahead:
+                    records = np.empty(len(inside), tree.row_type)
                     records["derivatives"], records["bins"] = derivatives[inside], bins.T
                     gathered[number] += records.tobytes()
                 else:
-                    cells[number] += histogram(bins, derivatives[inside])
+                    cells[number] += growth.histogram(bins, derivatives[inside])
     for number, payload in (cells | gathered).items():
         yield pa.record_batch(_part(number, bytes(payload)))
 
 
-def _merge(question: Question, parts: pa.Table) -> np.ndarray:
+def _merged_part(requests: Sequence[NodeRequest], parts: pa.Table) -> pa.Table:
+    number = parts["request"][0].as_py()
+    return pa.table(_part(number, _merge(requests[number], parts).tobytes()))
+
+
+def _result(requests: Sequence[NodeRequest], parts: pa.Table) -> pa.Table:
+    number = parts["request"][0].as_py()
+    tree, node, look_ahead = requests[number]
+    merged, settings = _merge(requests[number], parts), tree.model.settings
+    if look_ahead:
+        bins, derivatives = np.ascontiguousarray(merged["bins"].T), merged["derivatives"].copy()
+        cells, splits = growth.explore_subtree(node, bins, derivatives, tree.places, look_ahead, settings)
+    else:
+        cells, splits = merged, {node: growth.best_split(merged, tree.places, settings)}
+    return pa.table(_part(number, cells.tobytes()) | {"splits": [growth.splits_to_json(splits)]})
+
+
+def _merge(request: NodeRequest, parts: pa.Table) -> np.ndarray:
     payloads = (payload.as_py() for payload in parts["payload"])
-    if question.look_ahead:
-        return np.frombuffer(b"".join(payloads), _row_type(question.sapling))
+    if request.look_ahead:
+        return np.frombuffer(b"".join(payloads), request.tree.row_type)
     return sum(map(_as_cells, payloads))
 
 
-def _as_cells(payload: bytes) -> np.ndarray:
-    return np.frombuffer(payload).reshape(3, -1, MAX_BINS + 1)
+def _part(number: int, payload: bytes) -> dict[str, pa.Array]:
+    return {"request": pa.array([number], pa.int32()), "payload": pa.array([payload], pa.binary())}
 
 
-def _answer(question: Question, merged: np.ndarray) -> Answer:
-    sapling, node, look_ahead = question
-    if look_ahead:
-        bins, derivatives = np.ascontiguousarray(merged["bins"].T), merged["derivatives"].copy()
-        return Answer(*explore_subtree(node, bins, derivatives, sapling.places, look_ahead, sapling.settings))
-    return Answer(merged, {node: best_split(merged, sapling.places, sapling.settings)})
+def _as_cells(payload: bytes) -> np.ndarray:
+    return np.frombuffer(payload).reshape(3, -1, MAX_BINS + 1)

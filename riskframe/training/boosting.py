@@ -11,7 +11,7 @@ import hashlib
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,29 +20,18 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import quoted
 from riskframe.model.forest import LEAF, NODE, Forest
-from riskframe.operators.features import FEATURES
 from riskframe.operators.folds import FOLD
+from riskframe.operators.vectors import FEATURES
 from riskframe.session import literal_table
 from riskframe.sources.tables import AppendTable
 from riskframe.training.binning import Binning
-from riskframe.training.blocks import Answer, BlockTable, Question, Sapling, Step
-from riskframe.training.growth import (
-    ROOT,
-    Split,
-    Totals,
-    Tree,
-    best_first,
-    best_split,
-    splits_from_json,
-    splits_to_json,
-    totals_of,
-)
+from riskframe.training.blocks import BlockTable, ModelState
+from riskframe.training.frontier import Frontier
+from riskframe.training.growth import Split, Totals, Tree, splits_from_json, splits_to_json
 from riskframe.training.settings import MAX_BINS, Settings
 
 log = logging.getLogger(__name__)
 
-# A node of at most this many rows, about 5 MB, is shuffled as rows instead of as histograms.
-SMALL_NODE_ROWS = 32_768
 # The histograms that one pass may ask of a task; further nodes wait for the next pass.
 PASS_BYTES = 128 * 2**20
 # After this many trees the margins are stored again, and so is the progress.
@@ -53,6 +42,7 @@ AUDIT_SCHEMA = (
     "threshold double, missing_left boolean, leaf_value double, base_margin double"
 )
 _PROGRESS_SCHEMA = "model int, tree_no int, root array<double>, splits string"
+_HISTOGRAM_BYTES_PER_FEATURE = 3 * 8 * (MAX_BINS + 1)
 _SMALLEST_RATE = 1e-15
 
 
@@ -83,7 +73,7 @@ class BoostedModel:
             index = {node: at for at, node in enumerate(tree.totals())}
             for node, at in index.items():
                 if split := tree.splits.get(node):
-                    rest = (split.place, self._threshold(split), split.missing_left, index[2 * node], index[2 * node + 1], 0)
+                    rest = (split.place, *self._rule(split), index[2 * node], index[2 * node + 1], 0)
                 else:
                     rest = (LEAF, 0, False, -1, -1, leaves[node] + (self.base_margin if tree_no == 1 else 0))
                 records.append((self.spec.held_out or 1, tree_no, at, *rest))
@@ -96,16 +86,13 @@ class BoostedModel:
             leaves = tree.leaf_values(self.spec.settings)
             for node, (n_rows, gradient, hessian) in tree.totals().items():
                 split = tree.splits.get(node)
-                rule = (feature_names[split.place], self._threshold(split), split.missing_left) if split else (None,) * 3
+                rule = (feature_names[split.place], *self._rule(split)) if split else (None,) * 3
                 rows.append((tree_no, node, int(n_rows), gradient, hessian, *rule, leaves.get(node), self.base_margin))
         return literal_table(spark, rows, AUDIT_SCHEMA)
 
-    def steps(self, after: int) -> list[Step]:
-        """What the trees beyond the first ``after`` add to the margins."""
-        return [Step(tree.splits, tree.leaf_values(self.spec.settings)) for tree in self.trees[after:]]
-
-    def _threshold(self, split: Split) -> float:
-        return float(self.binning.edges[split.place][split.bin_no - 1])
+    def _rule(self, split: Split) -> tuple[float, bool]:
+        """A split's threshold on the raw value, and its side for missing values."""
+        return float(self.binning.edges[split.place][split.bin_no - 1]), split.missing_left
 
 
 class Booster:
@@ -154,26 +141,32 @@ class Booster:
         while self.n_trees < target:
             if self.n_trees - self._n_in_margins >= SAVE_EVERY:
                 self._save_progress()
-                self._blocks.add_to_margins([model.steps(self._n_in_margins) for model in self.models])
+                self._blocks.store_margins(self._states())
                 self._n_in_margins = self.n_trees
                 log.info("Grown %d trees per model", self.n_trees)
             self._grow_one_tree_each()
         self._save_progress()
         return self.models
 
-    def _grow_one_tree_each(self) -> None:
-        growing = {
-            number: _GrowingTree(number, model, model.steps(self._n_in_margins))
+    def _states(self) -> list[ModelState]:
+        return [
+            ModelState(number, model.spec.held_out, model.spec.settings, model.trees[self._n_in_margins :])
             for number, model in enumerate(self.models)
+        ]
+
+    def _grow_one_tree_each(self) -> None:
+        all_places = range(len(self.models[0].binning.edges))
+        frontiers = {
+            state.number: Frontier(state, len(model.trees) + 1, model.spec.places or all_places, model.n_rows)
+            for state, model in zip(self._states(), self.models, strict=True)
             if len(model.trees) < model.spec.settings.rounds
         }
-        histogram_bytes = 3 * 8 * (MAX_BINS + 1) * len(self.models[0].binning.edges)
-        while questions := [question for tree in growing.values() for question in tree.questions()]:
-            questions = questions[: max(PASS_BYTES // histogram_bytes, 1)]
-            for question, answer in zip(questions, self._blocks.ask(questions), strict=True):
-                growing[question.sapling.model].learn(question.node, answer)
-        for number, tree in growing.items():
-            self.models[number].trees.append(tree.result())
+        per_pass = max(PASS_BYTES // (_HISTOGRAM_BYTES_PER_FEATURE * len(all_places)), 1)
+        while requests := [request for frontier in frontiers.values() for request in frontier.requests()][:per_pass]:
+            for request, result in zip(requests, self._blocks.aggregate(requests), strict=True):
+                frontiers[request.tree.model.number].learn(request.node, result)
+        for number, frontier in frontiers.items():
+            self.models[number].trees.append(frontier.tree())
 
     def _save_progress(self) -> None:
         if self._progress and self.n_trees > self._n_saved:
@@ -198,71 +191,6 @@ def fit_models(vectors: DataFrame, label: str, binning: Binning, specs: Sequence
         return booster.grow()
 
 
-class _GrowingTree:
-    """Grows a best-first tree with about one pass per level instead of one per leaf.
-
-    Before each pass, best-first growth is replayed on the splits known so far, and all leaves it
-    finds unexplored are asked about together. When it finds none, the replay is the tree.
-    """
-
-    def __init__(self, number: int, model: BoostedModel, recent: Sequence[Step]):
-        settings = self._settings = model.spec.settings
-        random = np.random.default_rng([settings.seed, len(model.trees)])
-        offered = model.spec.places or range(len(model.binning.edges))
-        n_chosen = max(round(settings.feature_fraction * len(offered)), 1)
-        places = np.sort(random.choice(offered, n_chosen, replace=False))
-        draw = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self._sapling = Sapling(number, model.spec.held_out, settings, recent, places, draw, {})
-        self._n_rows = model.n_rows
-        self._root: Totals | None = None
-        self._cells: dict[int, np.ndarray] = {}
-        self._known: dict[int, Split | None] = {}
-
-    def questions(self) -> list[Question]:
-        if self._root is None:
-            return [self._question(ROOT, self._n_rows)]
-        unexplored: dict[int, float] = {}
-
-        def split_of(node: int, n_rows: float) -> Split | None:
-            if node not in self._known and not self._derive(node):
-                unexplored[node] = n_rows
-            return self._known.get(node)
-
-        splits = best_first(ROOT, self._root.n_rows, split_of, self._settings.max_leaves - 1, self._settings)
-        self._sapling = replace(self._sapling, splits=splits)
-        parents = {node // 2 for node in unexplored}
-        self._cells = {node: cells for node, cells in self._cells.items() if node in parents}
-
-        def follows_from_sibling(node: int) -> bool:
-            is_larger = (unexplored[node], node) > (unexplored.get(node ^ 1, math.inf), node ^ 1)
-            return is_larger and unexplored[node] > SMALL_NODE_ROWS and node // 2 in self._cells
-
-        return [self._question(node, n_rows) for node, n_rows in unexplored.items() if not follows_from_sibling(node)]
-
-    def learn(self, node: int, answer: Answer) -> None:
-        if node == ROOT:
-            self._root = totals_of(answer.cells)
-        self._cells[node] = answer.cells
-        self._known |= answer.splits
-
-    def result(self) -> Tree:
-        return Tree(self._root, dict(self._sapling.splits))
-
-    def _derive(self, node: int) -> bool:
-        """A node's histogram is its parent's minus its sibling's, so only the smaller child is read."""
-        if node // 2 not in self._cells or node ^ 1 not in self._cells:
-            return False
-        cells = self._cells[node // 2] - self._cells[node ^ 1]
-        self.learn(node, Answer(cells, {node: best_split(cells, self._sapling.places, self._settings)}))
-        return True
-
-    def _question(self, node: int, n_rows: float) -> Question:
-        """A small node looks ahead by twice its share of the splits; a further pass fetches any more."""
-        max_splits = self._settings.max_leaves - 1
-        share = min(1 + int(2 * max_splits * n_rows / max(self._n_rows, 1)), max_splits)
-        return Question(self._sapling, node, share if n_rows <= SMALL_NODE_ROWS else 0)
-
-
 def _fold_sizes(vectors: DataFrame, label: str) -> dict[int, Row]:
     """Per fold: its rows, its positives, and a checksum of all but their features."""
     others = ", ".join(quoted(name) for name in vectors.columns if name != FEATURES)

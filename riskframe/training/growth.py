@@ -68,7 +68,7 @@ def splits_to_json(splits: Mapping[int, Split | None]) -> str:
 
 def splits_from_json(text: str) -> dict[int, Split | None]:
     """The inverse of ``splits_to_json``."""
-    return {node: fields and Split(*fields[:-2], Totals(*fields[-2]), Totals(*fields[-1])) for node, fields in json.loads(text)}
+    return {node: fields and Split(*fields[:-2], *map(Totals._make, fields[-2:])) for node, fields in json.loads(text)}
 
 
 def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

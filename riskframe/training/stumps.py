@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import double_literal, quoted
-from riskframe.operators.features import as_cells
 from riskframe.operators.ordering import running_totals
+from riskframe.operators.vectors import as_cells
 from riskframe.session import materialize
 from riskframe.training.growth import GAIN_TIE
 from riskframe.training.settings import Settings
@@ -61,6 +61,7 @@ class _Side:
         gradient, hessian = f"({n_rows} * {rate} - {n_positive})", f"({n_rows} * {rate} * (1 - {rate}))"
         shrunk = f"(signum({gradient}) * greatest(abs({gradient}) - {double_literal(settings.l1)}, 0D))"
         step = f"try_divide({shrunk}, {hessian} + {double_literal(settings.l2)})"
-        self.is_allowed = f"{n_rows} >= {settings.min_leaf_rows} AND {hessian} >= {double_literal(settings.min_leaf_hessian)}"
+        has_weight = f"{hessian} >= {double_literal(settings.min_leaf_hessian)}"
+        self.is_allowed = f"{n_rows} >= {settings.min_leaf_rows} AND {has_weight}"
         self.worth = f"{shrunk} * {step}"
         self.value = f"{double_literal(-settings.learning_rate)} * {step}"

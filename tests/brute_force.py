@@ -26,7 +26,9 @@ def profile(rows, n_keys):
     for row in rows:
         if None not in row[:n_keys]:
             groups[row[:n_keys]].append(row[n_keys:])
-    return [(*key, *(value for column in zip(*group) for value in four_statistics(column))) for key, group in groups.items()]
+    return [
+        (*key, *(value for column in zip(*group) for value in four_statistics(column))) for key, group in groups.items()
+    ]
 
 
 def nested_profile(rows):
@@ -86,7 +88,10 @@ def grow_tree(matrix, gradients, hessians, settings):
         del leaves[node], best[node]
         for child, rows in zip((2 * node, 2 * node + 1), sides):
             leaves[child], best[child] = rows, first_best(list(options(child, rows)))
-    values = {node: -settings.learning_rate * shrunk(rows) / (hessians[rows].sum() + settings.l2) for node, rows in leaves.items()}
+    values = {
+        node: -settings.learning_rate * shrunk(rows) / (hessians[rows].sum() + settings.l2)
+        for node, rows in leaves.items()
+    }
     return splits, {node: (leaves[node], value) for node, value in values.items()}
 
 

@@ -1,10 +1,13 @@
 """Small tables that are made up for the tests."""
 
 import random
+from datetime import datetime
 
 import numpy as np
 
 from riskframe.operators.features import History
+from riskframe.sources.deliveries import LINE_SCHEMA
+from riskframe.sources.lending import Layout, Table
 
 NAN = float("nan")
 
@@ -58,10 +61,26 @@ def statements(n_rows, seed=1):
     return rows + rows[:10]
 
 
+DELIVERY_SCHEMA = "id bigint, target bigint, note string, amount double, owner boolean"
+DELIVERY_LAYOUT = Layout("id", "target", Table("train", DELIVERY_SCHEMA))
+
+
+def delivered(spark, *files):
+    """Lines of made-up files, each given as its day of arrival and its records."""
+    rows = [
+        (day * 100_000 + line_no, day, line_no, text, datetime(2025, 1, day))
+        for day, records in files
+        for line_no, text in enumerate(records, 1)
+    ]
+    return spark.createDataFrame(rows, LINE_SCHEMA)
+
+
 def labelled_matrix(n_rows, seed=1):
     """Rows by features with gaps, ties, a copy, a constant and an empty column, and labels that follow them."""
     generator = np.random.default_rng(seed)
-    smooth, steps, noise = generator.normal(size=n_rows), generator.integers(0, 5, n_rows), generator.normal(size=n_rows)
+    smooth = generator.normal(size=n_rows)
+    steps = generator.integers(0, 5, n_rows)
+    noise = generator.normal(size=n_rows)
     gappy = np.where(generator.random(n_rows) < 0.3, np.nan, generator.normal(size=n_rows).round(1))
     margins = 1.5 * smooth + (steps == 2) * 2 - np.isnan(gappy) * 1.5 - 0.5
     labels = (generator.random(n_rows) < 1 / (1 + np.exp(-margins))).astype(int)

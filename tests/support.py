@@ -40,7 +40,8 @@ def _order(row):
 def assert_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order. Either side may be a DataFrame or a list of tuples."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order) for rows in (actual, expected)
+        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order)
+        for rows in (actual, expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):

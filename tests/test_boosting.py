@@ -35,7 +35,9 @@ def scores_of(vectors, forest):
 
 
 def rules_of(model, tree):
-    return {node: (at, model.binning.edges[at][bin_no - 1], side) for node, (_, at, bin_no, side, *_) in tree.splits.items()}
+    return {
+        node: (at, model.binning.edges[at][bin_no - 1], side) for node, (_, at, bin_no, side, *_) in tree.splits.items()
+    }
 
 
 def test_edges_lie_at_exact_sorted_positions(vectors, as_if_huge):
@@ -65,11 +67,13 @@ def test_one_stump_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize("small_node_rows", [0, 200, 10**6])
-@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, rounds=2, max_leaves=20, max_depth=6, l1=0, l2=5, leftmost_first=True)])
+@pytest.mark.parametrize(
+    "settings", [SMALL, replace(SMALL, rounds=2, max_leaves=20, max_depth=6, l1=0, l2=5, leftmost_first=True)]
+)
 def test_trees_equal_brute_force_whether_histograms_or_rows_are_shuffled(
     vectors, binning, as_if_huge, monkeypatch, settings, small_node_rows
 ):
-    monkeypatch.setattr("riskframe.training.boosting.SMALL_NODE_ROWS", small_node_rows)
+    monkeypatch.setattr("riskframe.training.frontier.SMALL_NODE_ROWS", small_node_rows)
     (model,) = fit_models(vectors, "target", binning, [ModelSpec(settings)])
     expected_trees, expected_scores = brute_force.boost(MATRIX, LABELS, settings)
     assert [rules_of(model, tree) for tree in model.trees] == [splits for splits, _ in expected_trees]
@@ -79,9 +83,11 @@ def test_trees_equal_brute_force_whether_histograms_or_rows_are_shuffled(
 def test_nodes_that_do_not_fit_into_one_pass_wait_for_the_next(vectors, binning, monkeypatch):
     specs = [ModelSpec(replace(SMALL, rounds=1), fold) for fold in (1, 2)]
     expected = fit_models(vectors, "target", binning, specs)
-    monkeypatch.setattr("riskframe.training.boosting.SMALL_NODE_ROWS", 0)
+    monkeypatch.setattr("riskframe.training.frontier.SMALL_NODE_ROWS", 0)
     monkeypatch.setattr("riskframe.training.boosting.PASS_BYTES", 1)
-    assert [model.trees for model in fit_models(vectors, "target", binning, specs)] == [model.trees for model in expected]
+    assert [model.trees for model in fit_models(vectors, "target", binning, specs)] == [
+        model.trees for model in expected
+    ]
 
 
 def test_a_model_depends_neither_on_its_companions_nor_on_partitioning(vectors, binning):
@@ -98,7 +104,9 @@ def test_a_model_depends_neither_on_its_companions_nor_on_partitioning(vectors,
 
 def test_held_out_labels_have_no_influence(vectors, binning):
     flipped = vectors.selectExpr("id", "IF(fold = 3, 1 - target, target) AS target", "fold", "features")
-    (first,), (second,) = (fit_models(rows, "target", binning, [ModelSpec(SMALL, held_out=3)]) for rows in (vectors, flipped))
+    (first,), (second,) = (
+        fit_models(rows, "target", binning, [ModelSpec(SMALL, held_out=3)]) for rows in (vectors, flipped)
+    )
     assert first.trees == second.trees and first.base_margin == second.base_margin
 
 
@@ -147,7 +155,8 @@ def test_mllib_learns_the_signal_and_refuses_what_it_cannot_honour(vectors):
 def stored_features(spark, data_dir, duck):
     rows = features.feature_matrix(spark, data_dir).where("origin = 'train'").collect()
     names = [name for (name,) in duck.sql("SELECT feature FROM model_features ORDER BY feature_no").fetchall()]
-    return names, np.array([row.features for row in rows], np.float32).astype(float), np.array([row.target for row in rows])
+    matrix = np.array([row.features for row in rows], np.float32).astype(float)
+    return names, matrix, np.array([row.target for row in rows])
 
 
 def test_feature_bins_equal_brute_force(spark, data_dir, stored_features):
@@ -155,7 +164,9 @@ def test_feature_bins_equal_brute_force(spark, data_dir, stored_features):
     for name, column in zip(stored_features[0], stored_features[1].T):
         edges = brute_force.edges(column)
         counts = np.diff([0, *((column <= edge).sum() for edge in edges)])
-        expected += [(name, number, float(edge), int(count)) for number, (edge, count) in enumerate(zip(edges, counts), 1)]
+        expected += [
+            (name, number, float(edge), int(count)) for number, (edge, count) in enumerate(zip(edges, counts), 1)
+        ]
         expected += [(name, 0, None, int(np.isnan(column).sum()))] * bool(np.isnan(column).any())
     assert_rows(trees.feature_bins(spark, data_dir), expected)
 
@@ -171,7 +182,10 @@ def test_the_tree_on_all_features_equals_brute_force(spark, data_dir, stored_fea
 
 
 def test_boosting_on_application_numbers_equals_brute_force(spark, data_dir, duck):
-    table = duck.sql("SELECT * FROM application_train").to_arrow_table().to_pandas().select_dtypes("number").fillna(-999)
+    table = duck.sql("SELECT * FROM application_train").to_arrow_table().to_pandas()
+    table = table.select_dtypes("number").fillna(-999)
     keys, labels = table.pop("sk_id_curr"), table.pop("target")
-    _, expected = brute_force.boost(table.to_numpy(float), labels.to_numpy(), replace(FULL_RUN, rounds=10, leftmost_first=True))
+    _, expected = brute_force.boost(
+        table.to_numpy(float), labels.to_numpy(), replace(FULL_RUN, rounds=10, leftmost_first=True)
+    )
     assert_rows(trees.regularized_boosting(spark, data_dir), list(zip(keys, labels, expected.tolist())))

@@ -9,7 +9,9 @@ from tests.support import assert_rows
 
 def test_booleans_are_neither_text_nor_number(spark):
     rows = spark.createDataFrame([], "a string, b int, c boolean, d decimal(5, 2)")
-    assert (text_columns(rows), number_columns(rows), feature_columns(rows)) == (["a"], ["b", "d"], ["a", "b", "c", "d"])
+    assert text_columns(rows) == ["a"]
+    assert number_columns(rows) == ["b", "d"]
+    assert feature_columns(rows) == ["a", "b", "c", "d"]
 
 
 def test_nested_and_temporal_features_are_refused(spark):

@@ -53,8 +53,12 @@ def test_a_large_file_without_broken_lines_is_split_over_tasks(spark, tmp_path):
 def test_text_survives_a_round_trip(spark, tmp_path, alphabet):
     texts = ["".join(letters) for size in range(5) for letters in itertools.product(alphabet, repeat=size)]
     texts += [text for text in samples.ODD_TEXTS if "\n" not in (text or "")] + ["x" * 50_000]
-    table = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, id int, b string")
-    expected = [(None, number, None) if text in MISSING_TOKENS else (text, number, text) for number, text in enumerate(texts)]
+    table = spark.createDataFrame(
+        [(text, number, text) for number, text in enumerate(texts)], "a string, id int, b string"
+    )
+    expected = [
+        (None, number, None) if text in MISSING_TOKENS else (text, number, text) for number, text in enumerate(texts)
+    ]
     assert_rows(read_csv(spark, write_csv(table, str(tmp_path)), table.schema), expected)
 
 

@@ -1,26 +1,12 @@
 import itertools
-from datetime import datetime
 
 from riskframe.plans.deliveries import ApplicationTable, ingest
-from riskframe.sources.deliveries import LINE_SCHEMA, infer_file_schemas, parse_lines, scan_columns
-from riskframe.sources.lending import Layout, Table
+from riskframe.sources.deliveries import infer_file_schemas, parse_lines, scan_columns
 from riskframe.sources.tables import read_table
 from tests import brute_force
+from tests.samples import DELIVERY_LAYOUT, DELIVERY_SCHEMA, delivered
 from tests.support import assert_rows
 
-SCHEMA = "id bigint, target bigint, note string, amount double, owner boolean"
-LAYOUT = Layout("id", "target", Table("train", SCHEMA))
-
-
-def delivered(spark, *files):
-    """Lines of made-up files, each given as its day of arrival and its records."""
-    rows = [
-        (day * 100_000 + line_no, day, line_no, text, datetime(2025, 1, day))
-        for day, records in files
-        for line_no, text in enumerate(records, 1)
-    ]
-    return spark.createDataFrame(rows, LINE_SCHEMA)
-
 
 def test_records_split_as_a_character_by_character_parser_splits_them(spark):
     tails = ["".join(letters) for size in range(7) for letters in itertools.product('a",\n', repeat=size)]
@@ -53,19 +39,26 @@ def test_the_first_problem_of_a_line_is_reported(spark):
         '+1,"NA",.5E-3,TRUE': None,
         "1": None,
     }
-    parsed = parse_lines(delivered(spark, (1, ["id,target,amount,owner", "", *verdicts])), SCHEMA, "id", "target")
+    parsed = parse_lines(
+        delivered(spark, (1, ["id,target,amount,owner", "", *verdicts])), DELIVERY_SCHEMA, "id", "target"
+    )
     assert dict(parsed.select("line_text", "problem").collect()) == verdicts
-    assert_rows(parsed.select("id", "target", "amount", "owner").distinct(), [(None,) * 4, (1, None, None, None), (1, None, 0.0005, True)])
+    assert_rows(
+        parsed.select("id", "target", "amount", "owner").distinct(),
+        [(None,) * 4, (1, None, None, None), (1, None, 0.0005, True)],
+    )
 
 
 def test_very_long_fields_are_read_whole(spark):
     note = 'a ""quoted"" \\ word,\n' * 20_000
-    (row,) = parse_lines(delivered(spark, (1, ['"note",id', f'"{note}",1'])), SCHEMA, "id", "target").collect()
+    (row,) = parse_lines(delivered(spark, (1, ['"note",id', f'"{note}",1'])), DELIVERY_SCHEMA, "id", "target").collect()
     assert row.note == note.replace('""', '"')
 
 
 def test_types_are_inferred_per_file_also_without_data(spark):
-    lines = delivered(spark, (1, ["id,a,b", "1,2,true", "2,2.5", "x,y,z,surplus"]), (2, ["a,id", "1,true", "NA,1"]), (3, ["id"]))
+    lines = delivered(
+        spark, (1, ["id,a,b", "1,2,true", "2,2.5", "x,y,z,surplus"]), (2, ["a,id", "1,true", "NA,1"]), (3, ["id"])
+    )
     assert_rows(
         infer_file_schemas(lines),
         [
@@ -86,14 +79,14 @@ def test_a_column_scan_ignores_the_other_columns(spark):
 
 def test_ingesting_again_adds_no_rows(spark, tmp_path):
     for _ in range(2):
-        ingest(delivered(spark, (1, ["id,target", "1,0", "2,9"])), str(tmp_path), LAYOUT)
+        ingest(delivered(spark, (1, ["id,target", "1,0", "2,9"])), str(tmp_path), DELIVERY_LAYOUT)
     assert_rows(read_table(spark, f"{tmp_path}/applications").select("id"), [(1,)])
     assert_rows(read_table(spark, f"{tmp_path}/quarantine").select("line_text", "problem"), [("2,9", "label")])
 
 
 def test_the_latest_delivery_wins_in_whatever_order_it_is_merged(spark, tmp_path):
-    stored = spark.createDataFrame([(1, 0, "old", 1.0, True), (2, 0, "old", 2.0, True)], SCHEMA)
-    table = ApplicationTable(stored, str(tmp_path), LAYOUT)
+    stored = spark.createDataFrame([(1, 0, "old", 1.0, True), (2, 0, "old", 2.0, True)], DELIVERY_SCHEMA)
+    table = ApplicationTable(stored, str(tmp_path), DELIVERY_LAYOUT)
     newer = delivered(spark, (9, ["id,target,note", "1,1,first", "1,1,second", "3,0,new", "2,,unlabelled"]))
     older = delivered(spark, (5, ["id,target,note", "1,0,late", "3,1,late"]))
     for lines, name in [(newer, "a"), (older, "b"), (newer, "a"), (newer, "resent")]:

@@ -6,6 +6,7 @@ from riskframe.errors import InputError
 from riskframe.operators.columns import stack
 from riskframe.operators.features import FeatureSet, histories_of
 from riskframe.operators.profiles import STATISTICS
+from riskframe.operators.vectors import as_columns
 from riskframe.plans.features import build_feature_table
 from riskframe.queries.features import feature_table_job
 from riskframe.queries.shared_sql import feature_values, query, ranked
@@ -43,7 +44,7 @@ def test_the_wide_table_holds_the_same_values_as_the_vectors(fitted):
     feature_set, applications, histories = fitted
     wide = build_feature_table(applications, histories, "id", ASIDE).drop(*ASIDE)
     assert wide.columns == ["id", *feature_set.names]
-    assert_rows(feature_set.as_columns(feature_set.vectors(applications, histories, ["id"])), wide)
+    assert_rows(as_columns(feature_set.vectors(applications, histories, ["id"]), feature_set.names), wide)
 
 
 @pytest.mark.parametrize("places", [[29, 0, 7, 3, 20, 1, 4], [6]])

@@ -23,7 +23,9 @@ def test_pooled_auc_is_not_the_mean_of_the_folds(spark):
 def test_auc_equals_comparing_all_pairs(spark, many_partitions):
     pick = random.Random(3)
     odd = [None, NAN, 0.0, -0.0, float("inf"), float("-inf"), 0.5]
-    rows = [(pick.choice([None, 1, 1, 2]), pick.randint(0, 1), pick.choice([*odd, pick.gauss(0, 1)])) for _ in range(900)]
+    rows = [
+        (pick.choice([None, 1, 1, 2]), pick.randint(0, 1), pick.choice([*odd, pick.gauss(0, 1)])) for _ in range(900)
+    ]
     rows.append((3, 1, 0.5))
     result = roc_auc(spark.createDataFrame(rows, SCHEMA), "target", "score", ["fold"])
     assert_rows(result.select("fold", "auc"), expected_aucs(rows))
@@ -42,7 +44,11 @@ def test_approximate_auc_needs_no_ordering_where_the_histogram_is_fine_enough(sp
 
 
 def test_approximate_auc_keeps_its_promise_where_all_scores_share_a_cell(spark):
-    rows = [(None, number // 50, 0.5 + number * 1e-12) for number in range(100)] + [(2, 0, 0.1), (2, 1, 0.9), (3, 1, 0.2)]
+    rows = [(None, number // 50, 0.5 + number * 1e-12) for number in range(100)] + [
+        (2, 0, 0.1),
+        (2, 1, 0.9),
+        (3, 1, 0.2),
+    ]
     result = approximate_auc(spark.createDataFrame(rows, SCHEMA), "target", "score", ["fold"])
     assert_rows(result.select("fold", "approx_auc"), [(None, 1.0), (2, 1.0), (3, None)])
 
@@ -55,4 +61,6 @@ def test_roc_curve_counts_at_or_above_each_threshold(spark, many_partitions):
 
 def test_risk_bands_break_ties_by_key(spark, many_partitions):
     rows = spark.createDataFrame([(3, 0, 0.5), (1, 1, 0.5), (2, 1, 0.5)], "id int, target int, score double")
-    assert_rows(risk_bands(rows, "id", "target", "score", 2), [(1, 2, 2, 0.5, 0.5, 0.5, 1.0), (2, 1, 0, 0.5, 0.5, 0.5, 1.0)])
+    assert_rows(
+        risk_bands(rows, "id", "target", "score", 2), [(1, 2, 2, 0.5, 0.5, 0.5, 1.0), (2, 1, 0, 0.5, 0.5, 0.5, 1.0)]
+    )

@@ -10,6 +10,7 @@ from riskframe.model.importance import describe_trees, importance_report, split_
 from riskframe.model.scoring import fold_margins, leaf_counts, predict, predict_out_of_fold, staged_margins
 from riskframe.model.store import RiskModel, feature_table, load_model, save_feature_set, save_model
 from riskframe.operators.features import FeatureSet
+from riskframe.operators.vectors import as_columns
 from tests import samples
 from tests.support import assert_rows, plan_of
 
@@ -26,7 +27,13 @@ def leaf(node_no, value):
 
 
 TREES = {
-    (1, 1): [split(0, "kind", 1.0, True, 9, 4), leaf(9, -1.0), split(4, "income", THRESHOLD, False, 2, 3), leaf(2, 2.0), leaf(3, 3.0)],
+    (1, 1): [
+        split(0, "kind", 1.0, True, 9, 4),
+        leaf(9, -1.0),
+        split(4, "income", THRESHOLD, False, 2, 3),
+        leaf(2, 2.0),
+        leaf(3, 3.0),
+    ],
     (1, 2): [leaf(0, 0.25)],
     (2, 1): [split(0, "kind", 0.0, False, 1, 2), leaf(1, -2.0), leaf(2, 0.5)],
 }
@@ -84,7 +91,9 @@ def test_saving_and_loading_change_nothing(spark, model, tmp_path):
     loaded = load_model(spark, str(tmp_path), "id")
     assert loaded.feature_set.features == model.feature_set.features
     assert_rows(loaded.feature_set.vocabulary.entries, model.feature_set.vocabulary.entries)
-    assert set(loaded.node_table().select(NODE_COLUMNS).collect()) == set(node_table(spark).select(NODE_COLUMNS).collect())
+    assert set(loaded.node_table().select(NODE_COLUMNS).collect()) == set(
+        node_table(spark).select(NODE_COLUMNS).collect()
+    )
 
 
 def test_a_model_without_trees_is_refused(spark, model, tmp_path):
@@ -112,12 +121,17 @@ def test_broken_trees_are_refused(spark, nodes, reason):
 
 
 def test_trees_are_described(spark, model):
-    described = describe_trees(node_table(spark), feature_table(model.feature_set), model.feature_set.vocabulary.entries)
-    assert_rows(described, [(1, 1, 5, 3, 2, 2, 1, -1, 3), (1, 2, 1, 1, 0, 0, 0, 0.25, 0.25), (2, 1, 3, 2, 1, 1, 1, -2, 0.5)])
+    described = describe_trees(
+        node_table(spark), feature_table(model.feature_set), model.feature_set.vocabulary.entries
+    )
+    assert_rows(
+        described, [(1, 1, 5, 3, 2, 2, 1, -1, 3), (1, 2, 1, 1, 0, 0, 0, 0.25, 0.25), (2, 1, 3, 2, 1, 1, 1, -2, 0.5)]
+    )
 
 
 def test_the_sql_export_scores_alike_in_spark_and_in_another_engine(spark, model, vectors, tmp_path):
-    columns, expected = model.feature_set.as_columns(vectors), [(at, both[0], logistic(both[0])) for at, both in enumerate(MARGINS)]
+    columns = as_columns(vectors, NAMES)
+    expected = [(at, both[0], logistic(both[0])) for at, both in enumerate(MARGINS)]
     write_export(spark, to_sql(model.forest.fold(1), NAMES), str(tmp_path))
     assert_rows(score_with_sql(columns, read_export(spark, str(tmp_path))).drop(*NAMES), expected)
 
@@ -126,9 +140,9 @@ def test_the_sql_export_scores_alike_in_spark_and_in_another_engine(spark, model
     assert_rows(scored.select("id, margin, probability").fetchall(), expected)
 
 
-def test_the_export_of_thousands_of_trees_can_be_run(spark, model, vectors):
+def test_the_export_of_thousands_of_trees_can_be_run(spark, vectors):
     forest = Forest.from_table(node_table(spark, {(1, tree_no): TREES[2, 1] for tree_no in range(1, 3001)}), NAMES)
-    scored = score_with_sql(model.feature_set.as_columns(vectors), to_sql(forest, NAMES))
+    scored = score_with_sql(as_columns(vectors, NAMES), to_sql(forest, NAMES))
     assert_rows(scored.select("id", "margin"), [(at, 3000 * both[1]) for at, both in enumerate(MARGINS)])
 
 
@@ -140,6 +154,8 @@ def test_unused_features_have_importance_zero(spark, model):
 def test_features_rank_by_their_mean_and_bars_by_their_best_fold(spark):
     rows = [("a", 10, 1), ("a", 0, 2), ("b", 6, 1), ("b", 6, 2), ("c", 0, 1), ("c", 0, 2)]
     importances = spark.createDataFrame(rows, "feature string, importance bigint, fold int")
-    assert_rows(importance_report(importances, 2).select("feature", "mean_importance", "bar_no"), [("a", 5, 1), ("b", 6, 2)])
+    assert_rows(
+        importance_report(importances, 2).select("feature", "mean_importance", "bar_no"), [("a", 5, 1), ("b", 6, 2)]
+    )
     details = top_feature_details(importances, 2).select("feature", "fold", "feature_rank", "row_no")
     assert_rows(details, [("a", 1, 2, 1), ("b", 1, 1, 2), ("b", 2, 1, 3), ("a", 2, 2, 4)])

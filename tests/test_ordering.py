@@ -6,12 +6,16 @@ from tests.support import assert_rows
 
 
 def skewed(spark):
-    return spark.range(500).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN id % 30 END AS part", "id", "id % 7 AS n")
+    return spark.range(500).selectExpr(
+        "CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN id % 30 END AS part", "id", "id % 7 AS n"
+    )
 
 
 def test_running_totals_equal_a_plain_window(spark, many_partitions):
     rows = skewed(spark)
-    expected = rows.selectExpr("*", "sum(n) OVER (PARTITION BY part ORDER BY id DESC)", "sum(n) OVER (PARTITION BY part)")
+    expected = rows.selectExpr(
+        "*", "sum(n) OVER (PARTITION BY part ORDER BY id DESC)", "sum(n) OVER (PARTITION BY part)"
+    )
     assert_rows(running_totals(rows, ["part"], [F.desc("id")], ["n"]), expected)
 
 

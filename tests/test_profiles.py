@@ -58,7 +58,9 @@ def test_statistics_come_in_the_order_asked_for(statements):
 
 @pytest.mark.parametrize("n_rows", [250_000, 250_001])
 def test_median_of_a_really_hot_key_is_exact(spark, n_rows):
-    rows = spark.range(n_rows).selectExpr("7 + id div 1000000 AS key", "id * id AS square", "IF(id < 2, id, NULL) AS rare")
+    rows = spark.range(n_rows).selectExpr(
+        "7 + id div 1000000 AS key", "id * id AS square", "IF(id < 2, id, NULL) AS rare"
+    )
     result = profile(rows, ["key"], ["median"])
     assert "Union" in plan_of(result)
     assert_rows(result, [(7, (((n_rows - 1) // 2) ** 2 + (n_rows // 2) ** 2) / 2, 0.5)])

@@ -12,7 +12,7 @@ from riskframe.operators.profiles import nested_profile, profile
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans.refresh import NestedProfileTable, ScoreTable
 from riskframe.plans.scoring import score_applications
-from riskframe.queries.scoring import inputs_and_model
+from riskframe.queries.stored import inputs_and_model
 from riskframe.sources import folders
 from riskframe.sources.lending import KEY, LABEL
 from riskframe.sources.tables import AppendTable
@@ -23,7 +23,6 @@ from riskframe.streaming.profiles import running_nested_profile, running_profile
 from riskframe.streaming.scoring import rescore_on_reports, score_arrivals
 from tests import samples
 from tests.support import assert_rows
-from tests.test_deliveries import LAYOUT, delivered
 
 
 def thirds(rows):
@@ -61,7 +60,9 @@ def lending(spark, tiny_dir):
 
 def test_running_profile(statements, tmp_path):
     rows, vocabulary = statements
-    result = stream_with_a_crash(thirds(rows), partial(running_profile, table="loans", key="id", vocabulary=vocabulary), tmp_path)
+    result = stream_with_a_crash(
+        thirds(rows), partial(running_profile, table="loans", key="id", vocabulary=vocabulary), tmp_path
+    )
     assert_rows(result, profile(rows, ["id"], ["mean", "count", "max"], partial(vocabulary.encode, table="loans")))
 
 
@@ -90,7 +91,10 @@ def test_a_delivery_that_failed_between_two_tables_is_completed(spark, statement
     for _ in range(2):
         table.apply(new, "new")
     assert_rows(table.read(), nested_profile(rows, "loan", "id", encode=partial(vocabulary.encode, table="loans")))
-    assert_rows(table.read(outcome_of="new").where("outcome <> 'kept'").select("id", "outcome"), [(1, "inserted"), (2, "updated")])
+    assert_rows(
+        table.read(outcome_of="new").where("outcome <> 'kept'").select("id", "outcome"),
+        [(1, "inserted"), (2, "updated")],
+    )
 
 
 def test_arriving_applications_score_as_in_one_batch(lending, tmp_path):
@@ -118,20 +122,40 @@ def test_deliveries_to_different_histories_add_up(lending, tmp_path):
     table = ScoreTable(str(tmp_path), inputs.test, [*inputs.histories[:2], *emptied], model)
     for history in inputs.histories[2:] * 2:
         table.apply({history.name: history.rows}, history.name)
-    assert_rows(table.read().select(KEY, "score"), score_applications(inputs.test, inputs.histories, model, "score", [KEY]))
+    assert_rows(
+        table.read().select(KEY, "score"), score_applications(inputs.test, inputs.histories, model, "score", [KEY])
+    )
 
 
 def test_a_late_file_does_not_overwrite_a_newer_one(spark, tmp_path):
-    files = [(9, ["id,note", "1,newest"]), (2, ["note,id", "oldest,1", "only,2", "keyless,"]), (5, ["id,note", "1,middle"])]
-    result = stream_with_a_crash([delivered(spark, file) for file in files], partial(keep_latest_applications, layout=LAYOUT), tmp_path)
+    files = [
+        (9, ["id,note", "1,newest"]),
+        (2, ["note,id", "oldest,1", "only,2", "keyless,"]),
+        (5, ["id,note", "1,middle"]),
+    ]
+    result = stream_with_a_crash(
+        [samples.delivered(spark, file) for file in files],
+        partial(keep_latest_applications, layout=samples.DELIVERY_LAYOUT),
+        tmp_path,
+    )
     assert_rows(result.select("id", "note", "n_lines"), [(1, "newest", 3), (2, "only", 1)])
-    assert_rows(AppendTable(spark, f"{tmp_path}/job/quarantine").read().select("line_text", "problem"), [("keyless,", "key")])
+    assert_rows(
+        AppendTable(spark, f"{tmp_path}/job/quarantine").read().select("line_text", "problem"), [("keyless,", "key")]
+    )
 
 
 def test_unseen_categories_are_counted_per_month(spark, tmp_path):
-    batches = [spark.createDataFrame([row], "day string, kind string") for row in [("2025-03-01", "a"), (None, "a"), ("2025-03-01", "A")]]
+    batches = [
+        spark.createDataFrame([row], "day string, kind string")
+        for row in [("2025-03-01", "a"), (None, "a"), ("2025-03-01", "A")]
+    ]
     job = partial(watch_unseen_categories, date="day", vocabulary=Vocabulary.fit({"application": batches[0]}))
-    expected = [("2025-03", "day", 2, 0, 0), ("2025-03", "kind", 2, 1, 0.5), ("nan", "day", 1, 1, 1), ("nan", "kind", 1, 0, 0)]
+    expected = [
+        ("2025-03", "day", 2, 0, 0),
+        ("2025-03", "kind", 2, 1, 0.5),
+        ("nan", "day", 1, 1, 1),
+        ("nan", "kind", 1, 0, 0),
+    ]
     assert_rows(stream_with_a_crash(batches, job, tmp_path), expected)
 
 
@@ -139,5 +163,7 @@ def test_monthly_auc_is_within_its_tolerance(lending, tmp_path):
     inputs, model = lending
     job = partial(watch_monthly_auc, date="applied_on", label=LABEL, histories=inputs.histories, model=model)
     scores = score_applications(inputs.train, inputs.histories, model, "score")
-    exact = roc_auc(scores.withColumn("month", F.expr("coalesce(left(applied_on, 7), 'nan')")), LABEL, "score", ["month"])
+    exact = roc_auc(
+        scores.withColumn("month", F.expr("coalesce(left(applied_on, 7), 'nan')")), LABEL, "score", ["month"]
+    )
     assert_rows(stream_with_a_crash(thirds(inputs.train), job, tmp_path), exact.drop("n_distinct"), tolerance=0.002)

@@ -69,7 +69,9 @@ def test_scores_are_delivered_by_key(spark, run):
     assert_rows(oof, scores.where("origin = 'train'").select("ID", "TARGET", "score"))
     matched = scores.where("ID > 300").select("ID", "score").collect()
     assert_rows(read_csv(spark, f"{path}/submission"), [*matched, (330, None), (331, None)])
-    assert_rows(read_table(spark, f"{path}/submission_unmatched"), [(300, "applications"), (330, "template"), (331, "template")])
+    assert_rows(
+        read_table(spark, f"{path}/submission_unmatched"), [(300, "applications"), (330, "template"), (331, "template")]
+    )
 
 
 def test_the_scoring_job_reproduces_the_scores_from_the_stored_model(spark, input_folder, run, tmp_path):
@@ -96,7 +98,9 @@ def test_a_restart_keeps_finished_folds_and_redoes_a_half_written_one(spark, inp
 
 def test_other_settings_start_a_run_of_their_own(spark, input_folder, tmp_path):
     inputs = Inputs(spark, input_folder, LAYOUT)
-    paths = [TrainingRun(inputs, str(tmp_path), settings).path for settings in (SETTINGS, SETTINGS, replace(SETTINGS, l1=0))]
+    paths = [
+        TrainingRun(inputs, str(tmp_path), settings).path for settings in (SETTINGS, SETTINGS, replace(SETTINGS, l1=0))
+    ]
     assert paths[0] == paths[1] != paths[2]
 
 
@@ -109,7 +113,17 @@ def test_both_jobs_refuse_repeated_keys(spark, run, tmp_path):
 
 
 def test_the_command_line_trains_scores_and_exports(spark, input_folder, tmp_path, capsys):
-    tables = ["--input", input_folder, "--key", "ID", "--label", "TARGET", "--history", "payments:LOAN", "--infer-types"]
+    tables = [
+        "--input",
+        input_folder,
+        "--key",
+        "ID",
+        "--label",
+        "TARGET",
+        "--history",
+        "payments:LOAN",
+        "--infer-types",
+    ]
     main(["train", *tables, "--output", f"{tmp_path}/run", "--rounds", "2", "--folds", "2", "--min-leaf-rows", "10"])
     main(["score", *tables, "--model", f"{tmp_path}/run", "--output", f"{tmp_path}/scored"])
     main(["export", "--model", f"{tmp_path}/run", "--output", f"{tmp_path}/sql"])
@@ -125,4 +139,6 @@ def test_the_estimator_works_as_a_pipeline_stage(spark, input_folder):
     classifier = RiskClassifier("ID", inputs.histories, labelCol="TARGET", probabilityCol="risk", min_leaf_rows=10)
     fitted = Pipeline(stages=[classifier]).fit(inputs.train.where("ID < 200"), {classifier.rounds: 2})
     assert fitted.stages[0].model.forest.n_trees == 2
-    assert pairwise_auc(*zip(*fitted.transform(inputs.train.where("ID >= 200")).select("TARGET", "risk").collect())) > 0.98
+    assert pairwise_auc(
+        *zip(*fitted.transform(inputs.train.where("ID >= 200")).select("TARGET", "risk").collect())
+    ) > 0.98

@@ -14,7 +14,9 @@ from tests.support import pairwise_auc
 @pytest.fixture(scope="module")
 def applicants(duck):
     table = duck.sql("SELECT sk_id_curr, target, ext_risk_2 FROM application_train").df().set_index("sk_id_curr")
-    return table.assign(fold=table.index.map(brute_force.folds(table.index.tolist())), outside=table.ext_risk_2.fillna(-1))
+    return table.assign(
+        fold=table.index.map(brute_force.folds(table.index.tolist())), outside=table.ext_risk_2.fillna(-1)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +87,12 @@ def test_fifty_features_do_about_as_well_as_all(result_of, job_scores, applicant
 def test_each_history_is_tried_alone(result_of, job_scores, applicants):
     sets = dict(list(result_of(training.history_ablation).groupby("feature_set")))
     assert {name: rows.n_features.max() for name, rows in sets.items()} == {
-        "application": 24, "bureau": 68, "credit_card_balance": 64, "pos_cash_balance": 52, "previous_application": 68, "all": 180,
+        "application": 24,
+        "bureau": 68,
+        "credit_card_balance": 64,
+        "pos_cash_balance": 52,
+        "previous_application": 68,
+        "all": 180,
     }
     assert all(lead_over_outside_score(rows, "score", applicants) > -0.05 for rows in sets.values())
     assert_same_scores(sets["all"], "score", job_scores)
@@ -109,10 +116,14 @@ def test_the_audit_table_is_borne_out_by_the_training_rows(result_of):
         for node in tree.itertuples():
             inside = members[node.node_no]
             gradient, hessian = (p - labels)[inside].sum(), (p * (1 - p))[inside].sum()
-            assert (node.n_rows, node.sum_gradient, node.sum_hessian) == pytest.approx((inside.sum(), gradient, hessian), abs=1e-8)
+            assert (node.n_rows, node.sum_gradient, node.sum_hessian) == pytest.approx(
+                (inside.sum(), gradient, hessian), abs=1e-8
+            )
             assert node.n_rows >= 100 and hessian >= 2
             if node.feature is None:
-                assert node.leaf_value == pytest.approx(-0.025 * np.sign(gradient) * max(abs(gradient) - 1, 0) / (hessian + 1))
+                assert node.leaf_value == pytest.approx(
+                    -0.025 * np.sign(gradient) * max(abs(gradient) - 1, 0) / (hessian + 1)
+                )
                 margins[inside] += node.leaf_value
             else:
                 values = rows[node.feature].to_numpy(float)
