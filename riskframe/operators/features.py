@@ -16,7 +16,7 @@ from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import all_present, measure_array
 from riskframe.operators.columns import feature_columns, fill_numbers
-from riskframe.operators.joins import fits_broadcast, join_features, joined_names, salted_join
+from riskframe.operators.joins import is_broadcastable, join_features, joined_names, salted_join
 from riskframe.operators.profiles import STATISTICS, Profile, statistic_name
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.validation import require_columns
@@ -179,7 +179,7 @@ def histories_of(applications: DataFrame, histories: Sequence[History], key: str
 
     Other applicants' rows change no feature; dropping them at the scan only saves profiling them.
     """
-    if not fits_broadcast(applications.count()):
+    ids = applications.select(quoted(key))
+    if not is_broadcastable(ids):
         return list(histories)
-    wanted = F.broadcast(applications.select(quoted(key)))
-    return [replace(history, rows=history.rows.join(wanted, key, "left_semi")) for history in histories]
+    return [replace(history, rows=history.rows.join(F.broadcast(ids), key, "left_semi")) for history in histories]

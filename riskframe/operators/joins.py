@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted, quoted
+from riskframe.operators.columns import text_columns
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.session import literal_table, shuffle_partitions
 
@@ -26,6 +27,13 @@ def fits_broadcast(n_rows: int, text_bytes: int = 0) -> bool:
     return n_rows * ROW_BYTES + text_bytes <= BROADCAST_BYTES
 
 
+def is_broadcastable(ids: DataFrame) -> bool:
+    """Measure whether a table of key columns may go to every executor."""
+    lengths = [f"coalesce(sum(octet_length({name})), 0)" for name in all_quoted(text_columns(ids))]
+    ((n_rows, *text_bytes),) = ids.selectExpr("count(*)", *lengths).collect()
+    return fits_broadcast(n_rows, sum(text_bytes))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -49,7 +57,7 @@ def salted_join(
 def keep_members(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose id columns ``on`` occur in ``members``. Null ids match nothing."""
     ids = members.select(*all_quoted(on)).distinct()
-    if fits_broadcast(ids.count()):
+    if is_broadcastable(ids):
         kept = rows.join(F.broadcast(ids), list(on), "left_semi")
     else:
         kept = salted_join(rows, ids, on, "left_semi")
