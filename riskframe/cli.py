@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from riskframe.errors import InputError, ModelError
 from riskframe.model.store import load_model
 from riskframe.operators.folds import N_FOLDS
-from riskframe.plans.scoring import export_model, score
+from riskframe.plans.export import export_model
+from riskframe.plans.scoring import score
 from riskframe.plans.training import train
 from riskframe.session import build_session
 from riskframe.sources.folders import current_path
@@ -96,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     scoring.set_defaults(run=_score)
     scoring.add_argument("--all-folds", action="store_true", help="average all fold models instead of using the last")
 
-    export = jobs.add_parser("export", parents=[model, output], help="write the last fold's model as SQL")
+    export = jobs.add_parser("export", parents=[model, output], help="write the last fold's model as PMML and SQL")
     export.set_defaults(run=_export)
-    export.add_argument("--quote", default="`", help="identifier quote of the target engine (default: %(default)s)")
+    export.add_argument("--quote", default="`", help="identifier quote of the SQL engine (default: %(default)s)")
     return parser

@@ -42,7 +42,11 @@ class Forest:
     @classmethod
     def from_table(cls, nodes: DataFrame, feature_names: Sequence[str]) -> Forest:
         """Load and check a node table."""
-        table = nodes.select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow().to_pandas()
+        return cls.from_frame(nodes.select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow().to_pandas(), feature_names)
+
+    @classmethod
+    def from_frame(cls, table: pd.DataFrame, feature_names: Sequence[str]) -> Forest:
+        """Check that ``NODE_COLUMNS`` describe whole trees on known features, and index them."""
         if not 0 < len(table) <= MAX_NODES:
             raise ModelError(f"A model must have between 1 and {MAX_NODES} nodes")
         _refuse(table, table.isna().any(axis=1), "has an empty field")
@@ -109,6 +113,11 @@ class Forest:
         """The model of the highest fold, which scores where a single model is asked for."""
         return self.fold(self.folds[-1])
 
+    def require_single_fold(self) -> None:
+        """Refuse to treat the trees of several fold models as one sum."""
+        if len(self.folds) != 1:
+            raise ModelError(f"Expected the model of one fold, not of the folds {self.folds}")
+
     def between(self, after: int, through: int) -> Forest:
         """The trees with ``after < tree_no <= through``."""
         return Forest(self.nodes[(self.nodes["tree_no"] > after) & (self.nodes["tree_no"] <= through)])

@@ -34,6 +34,13 @@ def predict(vectors: DataFrame, forest: Forest, name: str = "score", keep_featur
     return scored.withColumn(name, F.expr(mean_probability("_margins"))).drop("_margins")
 
 
+def predict_with_margin(vectors: DataFrame, model: Forest) -> DataFrame:
+    """Replace ``features`` by the ``margin`` and the ``probability`` of a single-fold model."""
+    model.require_single_fold()
+    results = ("_margins[0] AS margin", f"{logistic('_margins[0]')} AS probability")
+    return fold_margins(vectors, model).selectExpr(*other_columns(vectors), *results)
+
+
 def predict_per_fold(vectors: DataFrame, forest: Forest) -> DataFrame:
     """One row per input row and fold, with ``margin``, ``probability`` and ``ensemble_probability``."""
     kept = other_columns(vectors)

@@ -12,12 +12,9 @@ import textwrap
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from riskframe.errors import ModelError
 from riskframe.model.forest import LEAF, Forest
-from riskframe.session import literal_table
-from riskframe.sources.folders import current_path, new_version
 
 INPUT_RELATION = "model_input"
 _INPUT_CLAUSE = re.compile(rf"^  FROM {INPUT_RELATION}$", re.MULTILINE)
@@ -26,8 +23,7 @@ _TERMS_PER_SUM = 10
 
 def to_sql(model: Forest, feature_names: Sequence[str], quote: str = "`") -> str:
     """The statement for a single-fold model. ``quote`` is the target engine's identifier quote."""
-    if len(model.folds) != 1:
-        raise ModelError("Export one fold at a time")
+    model.require_single_fold()
     names = [quote + name.replace(quote, 2 * quote) + quote for name in feature_names]
     heading = f"Boosted-tree model of {model.n_trees} trees. Columns of {INPUT_RELATION}: {', '.join(feature_names)}"
     lines = [
@@ -42,18 +38,6 @@ def to_sql(model: Forest, feature_names: Sequence[str], quote: str = "`") -> str
     return "\n".join(lines)
 
 
-def write_export(spark: SparkSession, statement: str, folder: str) -> str:
-    """Publish a statement as one text file in the next version of a folder; returns that version's path."""
-    with new_version(spark, folder) as version:
-        literal_table(spark, [(statement,)], "value string").coalesce(1).write.text(version.path)
-    return version.path
-
-
-def read_export(spark: SparkSession, folder: str) -> str:
-    """The statement last published to a folder."""
-    return spark.read.text(current_path(spark, folder), wholetext=True).first().value
-
-
 def score_with_sql(feature_columns: DataFrame, statement: str) -> DataFrame:
     """Run an exported statement over a table of named features. No Python runs on the executors."""
     template = _INPUT_CLAUSE.sub("  FROM {rows}", statement.replace("{", "{{").replace("}", "}}"))

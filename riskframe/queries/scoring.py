@@ -10,8 +10,9 @@ from riskframe.model.store import NODES, read_model_table
 from riskframe.operators.columns import ORIGIN
 from riskframe.operators.features import histories_of
 from riskframe.plans import scoring
+from riskframe.plans.export import export_model, score_from_pmml, score_from_sql
 from riskframe.queries.stored import inputs_and_model
-from riskframe.session import scratch_folder
+from riskframe.session import scratch_folder, together
 from riskframe.sources.lending import KEY, LABEL
 
 
@@ -30,12 +31,24 @@ def oof_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.deliver_oof_scores(*inputs_and_model(spark, data_dir), scratch_folder(spark, "oof-scores"))
 
 
-def portable_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All applicants, scored by the SQL text that the model was exported to."""
+def _exported_model_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], str]:
     inputs, model = inputs_and_model(spark, data_dir)
-    export = scoring.export_model(model, scratch_folder(spark, "export"))
-    vectors = model.feature_set.vectors(inputs.applications, inputs.histories, [ORIGIN, KEY])
-    return scoring.score_from_export(vectors, model.feature_set, export)
+    vectors, export = together(
+        spark,
+        lambda: model.feature_set.vectors(inputs.applications, inputs.histories, [ORIGIN, KEY]),
+        lambda: export_model(model, scratch_folder(spark, "export")),
+    )
+    return vectors, model.feature_set.names, export
+
+
+def portable_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All applicants, scored with the trees as read back from the model's PMML export."""
+    return score_from_pmml(*_exported_model_and_vectors(spark, data_dir))
+
+
+def sql_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All applicants, scored by running the model's SQL export."""
+    return score_from_sql(*_exported_model_and_vectors(spark, data_dir))
 
 
 def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:

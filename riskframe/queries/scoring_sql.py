@@ -32,7 +32,7 @@ OOF_OUTPUT_JOB = query(
     "SELECT sk_id_curr, target, fold, score AS target_oof FROM scores JOIN folds USING (sk_id_curr, fold)",
 )
 
-PORTABLE_MODEL_JOB = query(
+LAST_FOLD_MARGINS = query(
     feature_values(), tree_walk(5), "SELECT origin, sk_id_curr, margin, score AS probability FROM scores"
 )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -44,6 +44,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one new UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one UTF-8 file."""
+    return spark.read.text(path, wholetext=True).first().value
+
+
 def started_versions(spark: SparkSession, folder: str) -> list[Version]:
     """All versions, complete or not, oldest first."""
     file_system, location = _locate(spark, folder)

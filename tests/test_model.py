@@ -1,16 +1,20 @@
 import math
+import operator
+from xml.etree import ElementTree
 
 import duckdb
 import pytest
 
 from riskframe.errors import ModelError
-from riskframe.model.export import read_export, score_with_sql, to_sql, write_export
 from riskframe.model.forest import NODE_COLUMNS, NODE_SCHEMA, Forest
 from riskframe.model.importance import describe_trees, importance_report, split_importance, top_feature_details
+from riskframe.model.pmml import to_pmml
 from riskframe.model.scoring import fold_margins, leaf_counts, predict, predict_out_of_fold, staged_margins
+from riskframe.model.sql_export import score_with_sql, to_sql
 from riskframe.model.store import RiskModel, feature_table, load_model, save_feature_set, save_model
 from riskframe.operators.features import FeatureSet
 from riskframe.operators.vectors import as_columns
+from riskframe.plans.export import export_model, score_from_pmml, score_from_sql
 from tests import samples
 from tests.support import assert_rows, plan_of
 
@@ -45,6 +49,9 @@ def logistic(margin):
     return 1 / (1 + math.exp(-margin))
 
 
+FIRST_FOLD_SCORES = [(number, first, logistic(first)) for number, (first, _) in enumerate(MARGINS)]
+
+
 def node_table(spark, trees=TREES):
     return spark.createDataFrame([(0, *tree, *node) for tree, nodes in trees.items() for node in nodes], NODE_SCHEMA)
 
@@ -129,18 +136,42 @@ def test_trees_are_described(spark, model):
     )
 
 
-def test_the_sql_export_scores_alike_in_spark_and_in_another_engine(spark, model, vectors, tmp_path):
-    columns = as_columns(vectors, NAMES)
-    expected = [(at, both[0], logistic(both[0])) for at, both in enumerate(MARGINS)]
-    write_export(spark, to_sql(model.forest.fold(1), NAMES), str(tmp_path))
-    assert_rows(score_with_sql(columns, read_export(spark, str(tmp_path))).drop(*NAMES), expected)
+@pytest.mark.parametrize("score_from_export", [score_from_pmml, score_from_sql])
+def test_an_export_loses_nothing(model, vectors, tmp_path, score_from_export):
+    export_model(RiskModel(model.feature_set, model.forest.fold(1)), str(tmp_path))
+    assert_rows(score_from_export(vectors, NAMES, str(tmp_path)), FIRST_FOLD_SCORES)
+
 
-    other = duckdb.connect().register("model_input", columns.toArrow())
+def test_the_sql_export_runs_in_another_engine(model, vectors):
+    other = duckdb.connect().register("model_input", as_columns(vectors, NAMES).toArrow())
     scored = other.sql(to_sql(model.forest.fold(1), NAMES, quote='"'))
-    assert_rows(scored.select("id, margin, probability").fetchall(), expected)
+    assert_rows(scored.select("id, margin, probability").fetchall(), FIRST_FOLD_SCORES)
+
+
+def test_the_pmml_export_means_the_same_under_the_rules_of_the_standard(model):
+    comparisons = {"lessOrEqual": operator.le, "greaterThan": operator.gt}
+
+    def leaf_score(node, inputs):
+        for child in node.findall("{*}Node"):
+            test, value = child[0].attrib, inputs[child[0].get("field")]
+            if value is None:
+                if child.get("id") == node.get("defaultChild"):
+                    return leaf_score(child, inputs)
+            elif comparisons[test["operator"]](value, float(test["value"])):
+                return leaf_score(child, inputs)
+        return float(node.get("score"))
+
+    roots = ElementTree.fromstring(to_pmml(model.forest.fold(1), NAMES)).findall(".//{*}TreeModel/{*}Node")
+    margins = [sum(leaf_score(root, dict(zip(NAMES, vector))) for root in roots) for vector in VECTORS]
+    assert margins == [first for first, _ in MARGINS]
+
+
+def test_several_folds_are_not_exported_as_one_sum(model):
+    with pytest.raises(ModelError, match="one fold"):
+        to_pmml(model.forest, NAMES)
 
 
-def test_the_export_of_thousands_of_trees_can_be_run(spark, vectors):
+def test_a_sum_of_thousands_of_stumps_is_shallow_enough_to_parse(spark, vectors):
     forest = Forest.from_table(node_table(spark, {(1, tree_no): TREES[2, 1] for tree_no in range(1, 3001)}), NAMES)
     scored = score_with_sql(as_columns(vectors, NAMES), to_sql(forest, NAMES))
     assert_rows(scored.select("id", "margin"), [(at, 3000 * both[1]) for at, both in enumerate(MARGINS)])

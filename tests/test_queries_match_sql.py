@@ -26,7 +26,8 @@ from tests.support import assert_matches_sql
 
 EXPECTED = {
     scoring.score_job: scoring_sql.SCORE_JOB,
-    scoring.portable_model_job: scoring_sql.PORTABLE_MODEL_JOB,
+    scoring.portable_model_job: scoring_sql.LAST_FOLD_MARGINS,
+    scoring.sql_model_scoring: scoring_sql.LAST_FOLD_MARGINS,
     scoring.submission_job: scoring_sql.SUBMISSION_JOB,
     scoring.oof_output_job: scoring_sql.OOF_OUTPUT_JOB,
     scoring.fold_scores: scoring_sql.FOLD_SCORES,

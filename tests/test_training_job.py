@@ -7,7 +7,6 @@ from pyspark.ml import Pipeline
 
 from riskframe.cli import main
 from riskframe.errors import InputError
-from riskframe.model.export import read_export
 from riskframe.plans.estimator import RiskClassifier
 from riskframe.plans.scoring import score
 from riskframe.plans.training import TrainingRun, train
@@ -126,11 +125,11 @@ def test_the_command_line_trains_scores_and_exports(spark, input_folder, tmp_pat
     ]
     main(["train", *tables, "--output", f"{tmp_path}/run", "--rounds", "2", "--folds", "2", "--min-leaf-rows", "10"])
     main(["score", *tables, "--model", f"{tmp_path}/run", "--output", f"{tmp_path}/scored"])
-    main(["export", "--model", f"{tmp_path}/run", "--output", f"{tmp_path}/sql"])
+    main(["export", "--model", f"{tmp_path}/run", "--output", f"{tmp_path}/export"])
     assert read_csv(spark, f"{tmp_path}/scored").where("TARGET_oof BETWEEN 0 AND 1").count() == 30
-    assert "model of 2 trees" in read_export(spark, f"{tmp_path}/sql")
+    assert "model of 2 trees" in (tmp_path / "export" / "v000001" / "model.pmml").read_text()
     with pytest.raises(SystemExit):
-        main(["export", "--model", f"{tmp_path}/nowhere", "--output", f"{tmp_path}/sql"])
+        main(["export", "--model", f"{tmp_path}/nowhere", "--output", f"{tmp_path}/export"])
     assert "is incomplete" in capsys.readouterr().err
 
 
