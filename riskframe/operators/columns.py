@@ -71,6 +71,8 @@ def stack(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
     Columns are matched by name, ``origin`` says where a row came from, and test rows have no label.
     A column that is text on one side becomes text on both: an all-empty CSV column reads as numbers.
     """
+    if ORIGIN in (*train.columns, *test.columns):
+        raise InputError(f"Rename the column {ORIGIN}: stacking adds one of that name")
     texts = {*text_columns(train), *text_columns(test)}
 
     def aligned(rows: DataFrame, origin: str) -> DataFrame:

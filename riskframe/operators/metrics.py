@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import equal_part
+from riskframe.operators.joins import is_broadcastable
 from riskframe.operators.ordering import RANGE, cut_into_ranges, positions, running_totals
-from riskframe.session import materialize
+from riskframe.session import materialize, shuffle_partitions
 
 # The column of a histogram that holds a score, or its cell on the grid.
 CELL = "_cell"
-# Beyond this many groups that miss their tolerance, all groups are computed exactly.
-_MAX_REFINED_GROUPS = 10_000
 
 
 def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +29,8 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     """
     groups = all_quoted(by)
     ranged = cut_into_ranges(_tallies(rows, label, score, by), [*groups, CELL])
-    per_range = _merge_in_order(ranged, [RANGE, *groups], CELL)
+    one_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
+    per_range = _merge_in_order(one_per_task, [RANGE, *groups], CELL)
     return _auc_report(_merge_in_order(per_range, groups, RANGE), groups)
 
 
@@ -66,16 +66,15 @@ def approximate_auc(
     histogram = score_histogram(rows, label, score, by) if histogram is None else histogram
     merged = materialize(_merge_in_order(histogram, groups, CELL))
     too_coarse = F.expr(f"ties / 2 > {tolerance}D * positives * negatives")
-    n_coarse = merged.where(too_coarse).count()
-    if n_coarse > _MAX_REFINED_GROUPS:
-        report = roc_auc(rows, label, score, by)
+    coarse = merged.where(too_coarse).select(*groups)
+    if coarse.isEmpty():
+        report = _auc_report(merged, groups)
+    elif is_broadcastable(coarse):
+        wanted = F.broadcast(coarse.select(F.struct(*groups).alias("_group")))
+        refined = roc_auc(rows.join(wanted, F.struct(*groups) == F.col("_group"), "left_semi"), label, score, by)
+        report = _auc_report(merged.where(~too_coarse), groups).unionByName(refined)
     else:
-        report = _auc_report(merged.where(~too_coarse), groups)
-        if n_coarse:
-            group = f"struct({', '.join(groups)})"
-            coarse = F.broadcast(merged.where(too_coarse).selectExpr(f"{group} AS _group"))
-            refined = rows.join(coarse, F.expr(f"{group} = _group"), "left_semi")
-            report = report.unionByName(roc_auc(refined, label, score, by))
+        report = roc_auc(rows, label, score, by)
     return report.drop("n_distinct").withColumnRenamed("auc", "approx_auc")
 
 

@@ -35,28 +35,15 @@ def running_totals(
     """
     groups = all_quoted(by)
     ranged = materialize(cut_into_ranges(rows, [*groups, *order]))
-    piece = f"struct({', '.join([RANGE, *groups])})"
-
+    n_ranges = ranged.rdd.getNumPartitions()
     # Only a group that crosses a boundary needs an offset, so there are at most two per range.
-    across = Window.partitionBy(*groups).orderBy(RANGE)
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(RANGE, *groups)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            F.expr(f"{piece} AS _piece"),
-            F.count("*").over(whole).alias("_pieces"),
-            *(F.sum(name).over(before).alias(f"_{name}_before") for name in measures),
-            *(F.sum(name).over(whole).alias(f"_{name}_total") for name in measures),
-        )
-        .where("_pieces > 1")
-    )
+    offsets = F.broadcast(_offsets(ranged, groups, measures).where(F.lit(n_ranges > 1)))
+    shifted = ranged.repartitionById(max(n_ranges, 1), RANGE).join(offsets, _piece(groups) == F.col("_piece"), "left")
 
     within = Window.partitionBy(RANGE, *groups).orderBy(*order)
     through = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranged.join(F.broadcast(offsets), F.expr(f"{piece} = _piece"), "left").select(
+    return shifted.select(
         *all_quoted(rows.columns),
         *((F.sum(name).over(through) + F.zeroifnull(f"_{name}_before")).alias(f"{name}_through") for name in measures),
         *(F.coalesce(f"_{name}_total", F.sum(name).over(inside)).alias(f"{name}_total") for name in measures),
@@ -67,3 +54,22 @@ def positions(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     """Add ``position``, a row's place from 1 in the order of its group, and ``group_size``."""
     counted = running_totals(rows.withColumn("_rows", F.lit(1)), by, order, ["_rows"]).drop("_rows")
     return counted.withColumnsRenamed({"_rows_through": "position", "_rows_total": "group_size"})
+
+
+def _piece(groups: Sequence[str]) -> Column:
+    """The part of a group that lies in one range. As a struct, it matches on null group values too."""
+    return F.struct(RANGE, *groups)
+
+
+def _offsets(ranged: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For each piece of a group that has several: the totals of the pieces before it, and of all."""
+    across = Window.partitionBy(*groups).orderBy(RANGE)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    subtotals = ranged.groupBy(RANGE, *groups).agg(*(F.sum(name).alias(name) for name in measures))
+    return subtotals.select(
+        _piece(groups).alias("_piece"),
+        F.count("*").over(whole).alias("_pieces"),
+        *(F.sum(name).over(before).alias(f"_{name}_before") for name in measures),
+        *(F.sum(name).over(whole).alias(f"_{name}_total") for name in measures),
+    ).where("_pieces > 1")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import all_present, double_array, mean_of, measure
 from riskframe.operators.columns import feature_columns
+from riskframe.operators.joins import fits_broadcast
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.vocabulary import label_encode
@@ -34,10 +35,12 @@ _OF_SORTED_VALUES = {
     "median": "(get(sorted, shiftright(size(sorted) - 1, 1)) + get(sorted, shiftright(size(sorted), 1))) / 2",
     "max": "get(sorted, size(sorted) - 1)",
 }
+_IS_MIDDLE = "2 * _n_through >= _n_total AND 2 * (_n_through - _n) <= _n_total"
+_CHECKED_CELL = "IF(_cell <> _max, raise_error('A median lies outside its bracket'), _cell)"
 _OF_COUNTED_VALUES = {
     "mean": "try_divide(sum(_sum), sum(_n))",
     "count": "sum(_n)",
-    "median": "avg(IF(2 * _n_through >= _n_total AND 2 * (_n_through - _n) <= _n_total, _cell, NULL))",
+    "median": f"avg(IF({_IS_MIDDLE}, {_CHECKED_CELL}, NULL))",
     "max": "max(_max)",
 }
 # The sketch errs by at most 0.1% in rank, so these percentiles always enclose the middle values.
@@ -150,7 +153,8 @@ def _with_medians(
         return _by_counting(values, keys, names, statistics, few_groups=False)
     is_hot = F.expr(hot.condition(groups))
     ordinary = _by_sorting(values.where(~is_hot), groups, names, statistics)
-    return ordinary.union(_by_counting(values.where(is_hot), keys, names, statistics, few_groups=True))
+    few_groups = fits_broadcast(len(hot.fingerprints) * len(names))
+    return ordinary.union(_by_counting(values.where(is_hot), keys, names, statistics, few_groups))
 
 
 def _by_sorting(values: DataFrame, groups: Sequence[str], names: Sequence[str], statistics: Sequence[str]) -> DataFrame:
@@ -170,16 +174,18 @@ def _by_counting(
 ) -> DataFrame:
     """Profile groups of any size.
 
-    Where the groups are few enough to broadcast, a sketch first brackets each median. Clamping the
-    values to that bracket leaves the median where it is, and lets 99% of them collapse into two
-    counts before the shuffle.
+    Where the groups are few enough to broadcast, a sketch first brackets each median. The 99% of the
+    values that lie outside it only matter by their number, and collapse into two counts before the shuffle.
     """
     groups = all_quoted(keys)
     cell = "_value"
     if few_groups:
         brackets = f"array({', '.join(map(_MIDDLE_BRACKET.format, names))}) AS _brackets"
         values = values.join(F.broadcast(values.groupBy(*groups).agg(F.expr(brackets))), list(keys), "left")
-        cell = "IF(_value IS NULL, NULL, least(greatest(_value, _brackets[_column][0]), _brackets[_column][1]))"
+        cell = (
+            "CASE WHEN _value < _brackets[_column][0] THEN DOUBLE('-inf') "
+            "WHEN _value > _brackets[_column][1] THEN DOUBLE('inf') ELSE _value END"
+        )
     counts = (
         values.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (_column, _value)")
         .groupBy(*groups, "_column", F.expr(f"{cell} AS _cell"))

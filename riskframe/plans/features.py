@@ -15,9 +15,8 @@ from riskframe.operators.joins import join_features
 from riskframe.operators.profiles import nested_profile, profile
 from riskframe.operators.vectors import as_cells, name_places
 from riskframe.operators.vocabulary import Vocabulary
-from riskframe.session import each_together, scratch_folder
-from riskframe.sources.csv_files import read_csv
-from riskframe.sources.tables import write_table
+from riskframe.session import each_together
+from riskframe.sources.tables import load_csv, write_table
 
 
 def build_feature_table(
@@ -42,8 +41,7 @@ def profile_csv_history(
     spark: SparkSession, csv_path: str, key: str, inner_key: str | None, output_folder: str
 ) -> DataFrame:
     """Publish the profile of a history that is given as headed CSV files without a schema."""
-    # Parsing text is the costly part, and coding and profiling scan the rows several times.
-    rows = write_table(read_csv(spark, csv_path), scratch_folder(spark, "typed"))
+    rows = load_csv(spark, csv_path)
     return write_table(nested_profile(rows, inner_key, key) if inner_key else profile(rows, [key]), output_folder)
 
 

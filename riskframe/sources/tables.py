@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted
 from riskframe.operators.joins import keep_members
+from riskframe.session import scratch_folder
 from riskframe.sources import folders
 from riskframe.sources.csv_files import read_csv
 
@@ -23,12 +24,17 @@ def read_input(spark: SparkSession, folder: str, name: str, csv_schema: str | No
     if folders.exists(spark, f"{path}.parquet"):
         return spark.read.parquet(f"{path}.parquet")
     if folders.exists(spark, f"{path}.csv"):
-        return read_csv(spark, f"{path}.csv", csv_schema)
+        return load_csv(spark, f"{path}.csv", csv_schema)
     if folders.exists(spark, path):
         return read_table(spark, path)
     raise InputError(f"No table {name} in {folder}")
 
 
+def load_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Headed CSV, parsed once into a table in the shared folder, for jobs that scan it several times."""
+    return write_table(read_csv(spark, path, schema), scratch_folder(spark, "parsed-csv"))
+
+
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of a table."""
     return spark.read.parquet(folders.current_path(spark, folder))
