@@ -160,13 +160,14 @@ def _with_medians(
 def _by_sorting(values: DataFrame, groups: Sequence[str], names: Sequence[str], statistics: Sequence[str]) -> DataFrame:
     """Profile groups that are known to be small, from each column's sorted values.
 
-    Gathering lists before the shuffle would save no bytes, so plain rows are shuffled first. Adding
-    in sorted order also makes a mean independent of the order in which rows arrive.
+    Gathering lists before the shuffle would save no bytes, so plain rows are shuffled first. Spark
+    gathers them by a slow sort, which a radix sort on the first key leaves little to do. Adding in
+    sorted order makes a mean independent of the order in which rows arrive.
     """
     lists = ", ".join(f"sort_array(collect_list({name}))" for name in names)
     per_column = double_array(_OF_SORTED_VALUES[statistic] for statistic in statistics)
     packed = f"flatten(transform(array({lists}), sorted -> {per_column})) AS {_PACKED}"
-    return values.repartition(*groups).groupBy(*groups).agg(F.expr(packed))
+    return values.repartition(*groups).sortWithinPartitions(groups[0]).groupBy(*groups).agg(F.expr(packed))
 
 
 def _by_counting(
@@ -196,6 +197,7 @@ def _by_counting(
         running_totals(counts, [*keys, "_column"], ["_cell"], ["_n"])
         .groupBy(*groups, "_column")
         .agg(F.expr(f"{per_column} AS _results"))
+        .repartition(*groups)
         .groupBy(*groups)
         .agg(F.expr(f"flatten(sort_array(collect_list(struct(_column, _results)))._results) AS {_PACKED}"))
     )
