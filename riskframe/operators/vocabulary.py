@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from threading import Lock
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from riskframe.operators.ordering import positions
 from riskframe.operators.skew import find_hot_keys
 from riskframe.session import literal_table, materialize
 
+log = logging.getLogger(__name__)
+
 COLUMN_KEY = ["source_table", "source_column"]
 ENTRY_KEY = [*COLUMN_KEY, "category"]
 
@@ -82,6 +85,8 @@ class Vocabulary:
                 selected.append(quoted(name))
                 continue
             category = category_text(quoted(name))
+            if (table, name) not in known:
+                log.warning("%s.%s holds text but has no codes, so all its values count as unseen", table, name)
             codes = known.get((table, name), _ColumnCodes(0, 0, {}))
             if len(codes.inline) == codes.n_codes:
                 code = _inline_lookup(codes.inline, category)

@@ -2,7 +2,8 @@
 
 No job overwrites or deletes an earlier output. Each write goes to ``<folder>/v000001``,
 ``v000002``, ... and is marked complete last. Readers take the newest complete version, so a rerun
-replaces the output in one step and a failed run leaves the previous one in force.
+replaces the output in one step and a failed run leaves the previous one in force. A folder has one
+writer at a time.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ FAN_IN = 64
 _BLOCK_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int32, "hashes": np.uint64, "margins": np.float64}
 _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 # A block is megabytes long, where Parquet's defaults expect short rows.
-_BLOCK_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+_BLOCK_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1, "parquet.block.size": 2**24}
 _PART_SCHEMA = "request int, payload binary"
 _RESULT_SCHEMA = f"{_PART_SCHEMA}, splits string"
 

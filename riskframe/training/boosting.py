@@ -21,7 +21,7 @@ from riskframe.errors import InputError
 from riskframe.functions.sql_text import quoted
 from riskframe.model.forest import LEAF, NODE, Forest
 from riskframe.operators.folds import FOLD
-from riskframe.operators.vectors import FEATURES
+from riskframe.operators.vectors import other_columns
 from riskframe.session import literal_table
 from riskframe.sources.tables import AppendTable
 from riskframe.training.binning import Binning
@@ -193,7 +193,7 @@ def fit_models(vectors: DataFrame, label: str, binning: Binning, specs: Sequence
 
 def _fold_sizes(vectors: DataFrame, label: str) -> dict[int, Row]:
     """Per fold: its rows, its positives, and a checksum of all but their features."""
-    others = ", ".join(quoted(name) for name in vectors.columns if name != FEATURES)
+    others = ", ".join(other_columns(vectors))
     sizes = vectors.groupBy(FOLD).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count_if({quoted(label)} = 1) AS n_positive"),

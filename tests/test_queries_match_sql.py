@@ -1,5 +1,7 @@
 """Every query with an exactly defined result equals its DuckDB SQL, in names, types and values."""
 
+import re
+
 import pytest
 
 from riskframe.queries import (
@@ -22,7 +24,7 @@ from riskframe.queries import (
     trees,
     trees_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXPECTED = {
     scoring.score_job: scoring_sql.SCORE_JOB,
@@ -89,7 +91,9 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, data_dir, duck, query):
-    assert_matches_sql(query(spark, data_dir), duck, EXPECTED[query])
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, duck, EXPECTED[query])
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
