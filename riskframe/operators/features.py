@@ -114,9 +114,6 @@ class FeatureSet:
 
     def vectors(self, applications: DataFrame, histories: Sequence[History], keep: Sequence[str]) -> DataFrame:
         """The raw columns ``keep`` and ``features``, an array of doubles in which null is missing."""
-        given = {APPLICATION, *(history.name for history in histories)}
-        if absent := sorted({feature.table for feature in self.features} - given):
-            raise InputError(f"The features need the histories {', '.join(absent)}")
         return self.assemble(applications, self.profiles(histories), keep)
 
     def profiles(self, histories: Sequence[History]) -> list[DataFrame]:
@@ -124,8 +121,10 @@ class FeatureSet:
 
         Packing keeps the later joins a few columns wide, however many features there are.
         """
-        used = [history for history in histories if self.of_table(history.name)]
-        return each_together(self.spark, self._packed_profile, used)
+        given = {APPLICATION, *(history.name for history in histories)}
+        if absent := sorted({feature.table for feature in self.features} - given):
+            raise InputError(f"The features need the histories {', '.join(absent)}")
+        return self._packed_profiles(histories)
 
     def assemble(
         self, applications: DataFrame, profiles: Sequence[DataFrame], keep: Sequence[str], repeated_keys: bool = False
@@ -148,7 +147,7 @@ class FeatureSet:
 
     def update(self, vectors: DataFrame, histories: Sequence[History]) -> DataFrame:
         """Vectors with the features of these histories computed anew, and all others as they were."""
-        joined = join_features(vectors, self.profiles(histories), self.key)
+        joined = join_features(vectors, self._packed_profiles(histories), self.key)
         vector = self._vector([history.name for history in histories], otherwise=FEATURES)
         return joined.withColumn(FEATURES, F.expr(vector)).selectExpr(*all_quoted(vectors.columns))
 
@@ -165,6 +164,10 @@ class FeatureSet:
             taken[table] += width
         return f"concat({', '.join(stretches)})"
 
+    def _packed_profiles(self, histories: Sequence[History]) -> list[DataFrame]:
+        used = [history for history in histories if self.of_table(history.name)]
+        return each_together(self.spark, self._packed_profile, used)
+
     def _packed_profile(self, history: History) -> DataFrame:
         features = self.of_table(history.name)
         needed = list(dict.fromkeys([*history.keys(self.key), *(feature.column for feature in features)]))

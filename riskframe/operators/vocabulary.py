@@ -101,6 +101,10 @@ class Vocabulary:
             selected.append(f"CAST(coalesce({code}, {UNSEEN_CODE}) AS BIGINT) AS {quoted(name)}")
         return coded.selectExpr(*selected)
 
+    def columns(self, table: str) -> list[str]:
+        """The columns of a table that have codes."""
+        return [column for source, column in self._column_codes() if source == table]
+
     def new_entries(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Entries for the categories that have no code yet, numbered on from each column's highest."""
         unseen = category_counts(tables).drop("n_rows").join(self.entries, ENTRY_KEY, "left_anti")

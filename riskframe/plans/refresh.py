@@ -31,7 +31,7 @@ class NestedProfileTable:
 
     A median cannot be updated from a summary, so the coded statements are kept. A delivery has its
     own loans profiled again, and their applicants averaged again from the stored loan profiles: one
-    new statement of a dealer does not cost a pass over all the dealer's other loans.
+    new statement of a dealer does not have the dealer's other loans profiled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, inner_key: str, key: str, vocabulary: Vocabulary):

@@ -41,7 +41,7 @@ from riskframe.model.store import (
 )
 from riskframe.operators.columns import ORIGIN, unstack
 from riskframe.operators.features import FeatureSet
-from riskframe.operators.folds import FOLD, N_FOLDS, SEED, fold_rule
+from riskframe.operators.folds import FOLD, N_FOLDS, fold_rule
 from riskframe.operators.validation import require_valid_applications
 from riskframe.operators.vectors import FEATURES
 from riskframe.plans.outputs import write_oof_scores, write_submission
@@ -99,18 +99,18 @@ class TrainingData:
         return fit_models(self.labelled, self.label, self.binning, specs)
 
 
-def prepare(inputs: Inputs, n_folds: int = N_FOLDS, seed: int = SEED) -> TrainingData:
+def prepare(inputs: Inputs, n_folds: int = N_FOLDS) -> TrainingData:
     """Validate the applications, fit the category codes, and compute features and folds once."""
-    feature_set, vectors = _plan_vectors(inputs, n_folds, seed)
+    feature_set, vectors = _plan_vectors(inputs, n_folds)
     return TrainingData(feature_set, materialize(vectors), inputs.layout.label, n_folds)
 
 
-def _plan_vectors(inputs: Inputs, n_folds: int, seed: int) -> tuple[FeatureSet, DataFrame]:
+def _plan_vectors(inputs: Inputs, n_folds: int) -> tuple[FeatureSet, DataFrame]:
     layout, applications = inputs.layout, inputs.applications
     feature_set, fold, _, _ = together(
         inputs.spark,
         lambda: FeatureSet.fit(applications, inputs.histories, layout.key, [ORIGIN, layout.label]),
-        lambda: fold_rule(inputs.train, layout.key, n_folds, seed),
+        lambda: fold_rule(inputs.train, layout.key, n_folds),
         lambda: require_valid_applications(inputs.train, layout.train.name, layout.key, layout.label),
         lambda: require_valid_applications(inputs.test, layout.test.name, layout.key),
     )
@@ -159,7 +159,7 @@ class TrainingRun:
         """The features and folds, which the first attempt stores for all later ones."""
         spark, layout, folder = self._spark, self.inputs.layout, f"{self.path}/work/features"
         if folders.latest_version(spark, folder) is None:
-            feature_set, vectors = _plan_vectors(self.inputs, self.n_folds, self.settings.seed)
+            feature_set, vectors = _plan_vectors(self.inputs, self.n_folds)
             with folders.new_version(spark, folder) as version:
                 together(
                     spark,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.functions.sql_text import quoted
 from riskframe.operators.columns import ORIGIN, stack
 from riskframe.operators.features import APPLICATION, History
 from riskframe.session import each_together
@@ -55,6 +57,11 @@ class Table(NamedTuple):
     schema: str | None = None
     inner_key: str | None = None
 
+    def with_text(self, columns: Sequence[str]) -> Table:
+        """The same table with these columns declared as text."""
+        declarations = [self.schema, *(f"{quoted(name)} string" for name in columns)]
+        return self._replace(schema=", ".join(filter(None, declarations)) or None)
+
 
 BUREAU = Table("bureau", BUREAU_SCHEMA)
 CARD = Table("credit_card_balance", CARD_SCHEMA)

@@ -66,13 +66,14 @@ def grow_tree(matrix, gradients, hessians, settings):
     def options(node, rows):
         if node >= 2**settings.max_depth:
             return
+        unsplit = worth(rows)
         for place, column in enumerate(matrix[rows].T):
             for threshold in thresholds[place]:
                 for missing_left in (False, True):
                     goes_left = (column <= threshold) | (np.isnan(column) & missing_left)
                     left, right = rows[goes_left], rows[~goes_left]
                     if is_allowed(left) and is_allowed(right):
-                        gain = worth(left) + worth(right) - worth(rows)
+                        gain = worth(left) + worth(right) - unsplit
                         if gain > settings.min_gain:
                             yield gain, node, (place, threshold, missing_left), left, right
 

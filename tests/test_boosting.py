@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -30,6 +31,11 @@ def binning(vectors):
     return Binning.exact(vectors, MATRIX.shape[1])
 
 
+@cache
+def brute_force_fit(settings):
+    return brute_force.boost(MATRIX, LABELS, settings)
+
+
 def scores_of(vectors, forest):
     return np.array([row.score for row in predict(vectors, forest).orderBy("id").collect()])
 
@@ -75,7 +81,7 @@ def test_trees_equal_brute_force_whether_histograms_or_rows_are_shuffled(
 ):
     monkeypatch.setattr("riskframe.training.frontier.SMALL_NODE_ROWS", small_node_rows)
     (model,) = fit_models(vectors, "target", binning, [ModelSpec(settings)])
-    expected_trees, expected_scores = brute_force.boost(MATRIX, LABELS, settings)
+    expected_trees, expected_scores = brute_force_fit(settings)
     assert [rules_of(model, tree) for tree in model.trees] == [splits for splits, _ in expected_trees]
     np.testing.assert_allclose(scores_of(vectors, model.forest()), expected_scores, atol=1e-9)
 

@@ -64,7 +64,7 @@ def test_a_vector_does_not_depend_on_the_other_applicants(fitted):
 
 def test_updating_one_history_leaves_the_other_features(fitted):
     feature_set, applications, histories = fitted
-    stale = feature_set.assemble(applications, feature_set.profiles(histories[1:]), ["id"])
+    stale = feature_set.assemble(applications, feature_set.profiles(histories)[1:], ["id"])
     assert_rows(feature_set.update(stale, histories[:1]), feature_set.vectors(applications, histories, ["id"]))
 
 

@@ -81,6 +81,12 @@ def test_the_scoring_job_reproduces_the_scores_from_the_stored_model(spark, inpu
     assert_rows(read_csv(spark, str(tmp_path)), expected)
 
 
+def test_text_that_looks_numeric_in_one_file_is_still_read_as_text(spark, run, tmp_path):
+    folder = write_files(tmp_path)
+    (tmp_path / "application_test.csv").write_text("KIND,ID\n007,300\n")
+    assert_rows(score(spark, folder, run[1], f"{tmp_path}/out", LAYOUT).select("KIND", "ID"), [("007", 300)])
+
+
 def test_a_restart_keeps_finished_folds_and_redoes_a_half_written_one(spark, input_folder, run, tmp_path):
     stopped = TrainingRun(Inputs(spark, input_folder, LAYOUT), str(tmp_path), SETTINGS)
     stopped.fit([2])
