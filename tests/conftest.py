@@ -22,14 +22,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _test_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _test_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +48,25 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """A function that lists the operator trees of all that the test has run, checkpoints and writes included."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    def plans(in_full=False):
+        newest_first, found = executions(), []
+        while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+            found.append(execution.physicalPlanDescription())
+        return found if in_full else [plan.partition("\n\n")[0] for plan in found]
+
+    earlier = executions()
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+    return plans
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that a few rows cross partition boundaries."""

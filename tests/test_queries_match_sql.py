@@ -24,7 +24,10 @@ from riskframe.queries import (
     trees,
     trees_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from riskframe.session import materialize
+from tests.support import assert_matches_sql
+
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 EXPECTED = {
     scoring.score_job: scoring_sql.SCORE_JOB,
@@ -90,10 +93,14 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, data_dir, duck, query):
-    result = query(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, duck, EXPECTED[query])
+def test_query_matches_its_sql(spark, data_dir, duck, executed_plans, query):
+    assert_matches_sql(query(spark, data_dir), duck, EXPECTED[query])
+    assert not SLOW_OPERATORS.search("".join(executed_plans()))
+
+
+def test_the_check_of_plans_sees_behind_a_checkpoint(spark, executed_plans):
+    materialize(spark.range(2).crossJoin(spark.range(2))).collect()
+    assert SLOW_OPERATORS.search("".join(executed_plans()))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
