@@ -9,7 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -57,15 +57,32 @@ def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first().value
 
 
-def started_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """All versions, complete or not, oldest first."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def files_signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the name, size and modification time of every file under some paths."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that this library wrote; none if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     # The listing leaves the JVM as one string, however many versions a long-running stream has written.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths).strip("{}")
-    matches = (_VERSION_NAME.fullmatch(path.rpartition("/")[2]) for path in listing.split(","))
+    return [path.rpartition("/")[2] for path in listing.split(",")]
+
+
+def started_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """All versions, complete or not, oldest first."""
+    matches = map(_VERSION_NAME.fullmatch, names_in(spark, folder))
     return sorted(Version(int(match[1]), match[2] or "", f"{folder}/{match[0]}") for match in matches if match)
 
 
@@ -116,12 +133,18 @@ def new_version(spark: SparkSession, folder: str, tag: str = "") -> Iterator[Ver
 
 
 class Scratch:
-    """A fresh folder for intermediate data. It is the only kind of path the library removes."""
+    """A fresh folder for intermediate data, removed when a ``with`` block ends. The library removes no other path."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self.path = scratch_folder(spark, purpose)
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder and all that was written to it."""
         file_system, location = _locate(self._spark, self.path)
