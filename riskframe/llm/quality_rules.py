@@ -25,7 +25,7 @@ N_BUCKETS = 2**16
 PRIOR_COUNT = 3.0
 
 _LETTERS_OR_MARKS = byte_classes(lambda byte: 0 if byte in WHITE_SPACE else 1 + (byte >= 0x80 or chr(byte).isalnum()))
-_DITTO = 1
+_STUTTER_BUCKET = 0
 
 
 @dataclass(frozen=True)
@@ -89,12 +89,14 @@ def _verdict(text: str, log_ratios: np.ndarray, rules: QualityRules) -> Column:
 def _hashed_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The bucket and the text's number for every unigram and bigram of words and runs of punctuation.
 
-    A token that repeats the one before it becomes a ditto mark, so all stuttering shares its evidence.
+    All n-grams with a token that repeats the one before it share a bucket, so all stuttering pools its evidence.
     """
     tokens = texts.lowered().tokens(_LETTERS_OR_MARKS)
-    tokens.hashes[1:][(np.diff(tokens.hashes) == 0) & (np.diff(tokens.rows) == 0)] = _DITTO
     pairs = tokens.grams(2)
+    stutters = np.zeros(len(tokens.rows), bool)
+    stutters[1:] = (np.diff(tokens.hashes) == 0) & (np.diff(tokens.rows) == 0)
     buckets = np.concatenate([tokens.hashes, pairs.hashes]) & (N_BUCKETS - 1)
+    buckets[np.concatenate([stutters, (stutters[:-1] | stutters[1:])[pairs.places]])] = _STUTTER_BUCKET
     return buckets.view(np.int64), np.concatenate([tokens.rows, pairs.rows])
 
 
