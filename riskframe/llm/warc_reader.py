@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -46,8 +47,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
 
 
 @contextmanager
-def _open(uri: str) -> Iterator[Archive]:
-    file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _open(hadoop_path: str) -> Iterator[Archive]:
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_path), safe="/:@"))
     with file_system.open_input_file(path) as file:
         yield Archive(file)
 
@@ -57,7 +58,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
-    """The ``offset`` of whatever looks like a record, and the ``target`` at which its chain leaves the split or ends."""
+    """The ``offset`` of whatever looks like a record, and the ``target`` where its chain leaves the split or ends."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, split in _rows(batches):
