@@ -74,8 +74,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
         rated = salted_join(sizes, named, ["named"], "inner")
     rated = rated.withColumn("rate", F.expr("IF(size > 0, target / source_size, 0)"))
 
-    players = rated.where("rate > floor(rate)").groupBy("document", "n_documents", "rate").agg(F.sum("size").alias("mass"))
-    undecided = players.selectExpr(
+    players = rated.where("rate > floor(rate)").groupBy("document", "n_documents", "rate")
+    undecided = players.agg(F.sum("size").alias("mass")).selectExpr(
         f"pmod(xxhash64({seed:d}L, document), ceil(n_documents / {FAN_IN})) AS node",
         "document",
         "double(mass) AS mass",
@@ -121,12 +121,16 @@ def _coin(seed: int, level: int) -> Column:
 
 
 def _play_nodes(undecided: DataFrame, coin: Column) -> DataFrame:
-    """For each node: the ``winners`` of an extra copy, and the one document left undecided, its ``pivot``."""
-    entrant = F.struct("document", "mass", "chance", coin.alias("coin"))
-    nodes = undecided.groupBy("document.source", "node").agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
+    """For each node: the ``winners`` of an extra copy, and the one document left undecided, its ``pivot``.
+
+    The longest play first. The pivot then tends to be short, and so does the error of the very last coin.
+    """
+    entrants = F.sort_array(F.collect_list(F.struct("mass", "document", "chance", coin.alias("coin"))), asc=False)
+    nodes = undecided.groupBy("document.source", "node").agg(entrants.alias("entrants"))
     document_type = undecided.schema["document"].dataType.simpleString()
     entrant_type = nodes.schema["entrants"].dataType.elementType.simpleString()
-    opening = F.struct(F.array(), F.col("entrants")[0]).cast(f"struct<winners: array<{document_type}>, pivot: {entrant_type}>")
+    state_type = f"struct<winners: array<{document_type}>, pivot: {entrant_type}>"
+    opening = F.struct(F.array(), F.col("entrants")[0]).cast(state_type)
     outcome = F.aggregate(F.slice("entrants", 2, F.size("entrants")), opening, _duel)
     return nodes.select("node", outcome.alias("outcome")).select("node", "outcome.*")
 
