@@ -92,11 +92,12 @@ def _zone_of(name: str, attributes: str, around: str) -> str:
     if around in (FURNITURE, INSET):
         return around
     is_headline = name == "header" and around == ARTICLE
-    if (name in _FURNITURE_TAGS and not is_headline) or (attributes and _is_named_furniture(attributes.lower())):
+    if (name in _FURNITURE_TAGS and not is_headline) or (attributes and _is_named_furniture(name, attributes)):
         return INSET if around == ARTICLE else FURNITURE
     return ARTICLE if name == "article" else around
 
 
-def _is_named_furniture(attributes: str) -> bool:
-    names = _NAME.findall(" ".join(_NAMING.findall(attributes)))
-    return any(not _FURNITURE_WORDS.isdisjoint(re.split(r"[-_\d]", name)) for name in names)
+def _is_named_furniture(element: str, attributes: str) -> bool:
+    """A part of a name is enough, except on an article, whose names tell its state, as in "comments-open"."""
+    names = _NAME.findall(" ".join(_NAMING.findall(attributes.lower())))
+    return not _FURNITURE_WORDS.isdisjoint(names if element == "article" else re.findall("[a-z]+", " ".join(names)))
