@@ -59,8 +59,8 @@ def benchmark_matches(
     passages = passages.withColumn("words", F.expr("slice(words, first_word + 1, n_words)")).drop("places")
     passages = passages.withColumn("found", _shingles(F.col("words"), shingle_words)).drop("words")
 
-    held = "aggregate(weighted, 0D, (total, entry) -> total + IF(array_contains(found, entry.shingle), entry.weight, 0))"
-    whole = "aggregate(weighted, 0D, (total, entry) -> total + entry.weight)"
+    held = "aggregate(weighted, 0D, (sum, entry) -> sum + IF(array_contains(found, entry.shingle), entry.weight, 0))"
+    whole = "aggregate(weighted, 0D, (sum, entry) -> sum + entry.weight)"
     scored = passages.join(_weighted_shingles(distinct_items, shingle_words), "item")
     best = scored.groupBy("document", "item", "n_words").agg(
         F.expr(f"max(named_struct('similarity', {held} / {whole}, 'earliness', -first_word)) AS best")

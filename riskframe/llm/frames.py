@@ -100,7 +100,5 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
             spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
-    try:
+    with scratch:
         yield store
-    finally:
-        scratch.discard()

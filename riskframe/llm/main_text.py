@@ -55,7 +55,7 @@ def fit_token_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, htm
                 for feature, is_content, n_tokens in _labelled(tokenize(page.as_py())):
                     content[feature] += is_content * n_tokens
                     seen[feature] += n_tokens
-        rows = [{"name": name, "zone": zone, "content": content[name, zone], "seen": n} for (name, zone), n in seen.items()]
+        rows = [dict(name=name, zone=zone, content=content[name, zone], seen=n) for (name, zone), n in seen.items()]
         yield from pa.Table.from_pylist(rows).to_batches()
 
     sample = pages.select(text_of(html).alias("html"))

@@ -11,7 +11,7 @@ import math
 import string
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quoted
@@ -50,10 +50,13 @@ def text_features(texts: Texts) -> np.ndarray:
     stutters = texts.tally(words.rows[1:][(np.diff(words.hashes) == 0) & (np.diff(words.rows) == 0)])
     per_word = np.column_stack([lengths, stutters, counts.n_repeat_words, counts.n_dup_lines, counts.n_symbols])
     shares = np.hstack([kinds / np.maximum(n_bytes, 1)[:, None], per_word / np.maximum(counts.n_words, 1)[:, None]])
-    return np.column_stack([np.sqrt(np.minimum(shares, 1)), np.log1p(counts.n_words) / 10, 1 / np.sqrt(1 + counts.n_words)])
+    length, brevity = np.log1p(counts.n_words) / 10, 1 / np.sqrt(1 + counts.n_words)
+    return np.column_stack([np.sqrt(np.minimum(shares, 1)), length, brevity])
 
 
-def labelled_examples(labels: DataFrame, label: str, key: str = "doc_id", max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def labelled_examples(
+    labels: DataFrame, label: str, key: str = "doc_id", max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """The ``id`` and ``label`` of up to ``max_examples`` rows of each of the classes 0 and 1, picked by a hash."""
     known = labels.select(F.col(quoted(key)).alias("id"), F.col(quoted(label)).cast("int").alias("label")).dropna()
     poor, good = (known.where(F.col("label") == n).orderBy(F.xxhash64("id")).limit(max_examples) for n in (0, 1))
@@ -61,7 +64,7 @@ def labelled_examples(labels: DataFrame, label: str, key: str = "doc_id", max_ex
 
 
 def preferences_from(examples: DataFrame) -> DataFrame:
-    """Pairs ``winner``, ``loser`` from ``labelled_examples``: each example meets at least ``RIVALS`` of the other class."""
+    """Pairs ``winner``, ``loser`` in which each of the ``labelled_examples`` meets ``RIVALS`` of the other class."""
     rows = examples.orderBy(F.xxhash64("id")).collect()
     poor, good = ([row.id for row in rows if row.label == n] for n in (0, 1))
     turns = range(max(len(poor), len(good)) if poor and good else 0)
@@ -85,7 +88,8 @@ def fit_ranker(
     """
     pairs = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
     ids = pairs.select(F.explode(F.array("winner", "loser")).alias("id"))
-    named = docs.select(F.col(quoted(key)).alias("id"), text_of(text).alias("text")).join(F.broadcast(ids), "id", "left_semi")
+    named = docs.select(F.col(quoted(key)).alias("id"), text_of(text).alias("text"))
+    named = named.join(F.broadcast(ids), "id", "left_semi")
     features = text_measures(F.col("text"), lambda texts: [list(text_features(texts))], "features array<double>")
     n_features = text_features(Texts(b"", np.zeros(1, int))).shape[1]
     means = with_fields(named, features).groupBy("id").agg(*(F.avg(F.col("features")[n]) for n in range(n_features)))

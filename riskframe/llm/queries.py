@@ -79,12 +79,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC files, and list what reading them back finds."""
-    scratch = Scratch(spark, "warc")
-    try:
+    with Scratch(spark, "warc") as scratch:
         write_warc(read_input(spark, data_dir, "pages"), scratch.path)
         listed = archived_pages(read_warc(spark, scratch.path))
-    finally:
-        scratch.discard()
     return listed.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")}).drop("url")
 
 
