@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and only the last is left there."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder, where only the last stays."""
     *cleaning, (_, last_stage) = STAGES
     with working_tables(spark, "corpus-stages") as store:
         docs = read_input(spark, sf_dir, "documents")
