@@ -50,7 +50,8 @@ def similarity_components(
         details = [F.first(name).alias(name) for name in ("size", "commonness", "signatures", "tokens")]
         linkable = documents.dropna(subset=["id", "digest"])
         sets = store(linkable.groupBy("digest").agg(F.min("id").alias("id"), *details))
-        families = store(_with_groups(store(_families(sets, rule))))
+        offers = store(_offers(sets, store(_band_leaders(sets))))
+        families = store(_with_groups(store(_families(sets, offers, rule))))
         candidates = store(_candidate_families(sets, families, rule))
         between = store(_open_groups(sets, families, candidates, rule))
         originals = sets.select("digest", F.col("id").alias("original"))
@@ -101,12 +102,24 @@ class _Threshold:
         return F.slice(tokens, 1, (F.size(tokens) - least_overlap + 1).cast("int"))
 
 
-def _families(sets: DataFrame, rule: _Threshold) -> DataFrame:
-    """Each set's ``family``: the most central set that leads one of its bands and links with it, or itself."""
-    banded = sets.select("id", "commonness", F.explode("signatures").alias("signature"))
-    leaders = banded.groupBy("signature").agg(F.max(F.struct("commonness", "id"))["id"].alias("leader"))
-    offers = salted_join(banded.drop("commonness"), leaders, ["signature"], "inner")
-    offers = offers.where("id != leader").select("id", "leader").distinct()
+def _bands(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "commonness", F.explode("signatures").alias("signature"))
+
+
+def _band_leaders(sets: DataFrame) -> DataFrame:
+    """For each ``signature`` that several sets have, the most central of them."""
+    most_central = F.max(F.struct("commonness", "id"))["id"].alias("leader")
+    return _bands(sets).groupBy("signature").agg(most_central, F.count("*").alias("n")).where("n > 1").drop("n")
+
+
+def _offers(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each set's ``id`` with the ``leader`` of each of its bands."""
+    led = salted_join(_bands(sets), leaders, ["signature"], "inner")
+    return led.where("id != leader").select("id", "leader").distinct()
+
+
+def _families(sets: DataFrame, offers: DataFrame, rule: _Threshold) -> DataFrame:
+    """Each set's ``family``: the most central of the offered leaders that it links with, or itself."""
     own = sets.select("id", "commonness", "size", "tokens")
     pairs = offers.join(own, "id").drop("commonness")
     pairs = salted_join(pairs, own.toDF("leader", "commonness", "leader_size", "leader_tokens"), ["leader"], "inner")
