@@ -16,6 +16,7 @@ from riskframe.operators.profiles import nested_profile, profile
 from riskframe.operators.vectors import as_cells, name_places
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together
+from riskframe.sources.folders import Scratch
 from riskframe.sources.tables import load_csv, write_table
 
 
@@ -41,8 +42,9 @@ def profile_csv_history(
     spark: SparkSession, csv_path: str, key: str, inner_key: str | None, output_folder: str
 ) -> DataFrame:
     """Publish the profile of a history that is given as headed CSV files without a schema."""
-    rows = load_csv(spark, csv_path)
-    return write_table(nested_profile(rows, inner_key, key) if inner_key else profile(rows, [key]), output_folder)
+    with Scratch(spark, "parsed-csv") as copy:
+        rows = load_csv(spark, csv_path, copy.path)
+        return write_table(nested_profile(rows, inner_key, key) if inner_key else profile(rows, [key]), output_folder)
 
 
 def summarize_features(vectors: DataFrame, feature_set: FeatureSet, by: Sequence[str]) -> DataFrame:

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.functions.csv_text import inferred_type, null_if_missing
+from riskframe.errors import InputError
+from riskframe.functions.csv_text import inferred_type, null_if_missing, parse_value
 from riskframe.functions.sql_text import quoted, text_literal
 from riskframe.operators.columns import replace_columns
+from riskframe.sources.csv_records import failure, read_records
 from riskframe.sources.folders import current_path, new_version
 
 # Quotes are doubled, and backslashes and spaces are plain text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITTEN_AS = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
 
 def read_csv(
@@ -21,39 +24,32 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed file, or a folder of files with one header. Missing tokens become null.
 
-    ``schema`` declares types by column name, and a value that does not fit fails the read. The types
-    of undeclared columns are inferred from all their values, which costs one more scan. ``columns``
-    narrows the read.
+    ``schema`` declares types by column name, in any case, and a value that is not in its type's written
+    form fails the read, as does whatever ``read_records`` refuses. The types of undeclared columns are
+    inferred from all their values, which costs one more scan. ``columns`` narrows the read.
     """
-    path = current_path(spark, path)
-    fields = spark.read.options(**_DIALECT, multiLine=_has_broken_lines(spark, path), enforceSchema=False).csv(path)
-    names = list(columns or fields.columns)
-    texts = fields.selectExpr(*(f"{null_if_missing(quoted(name))} AS {quoted(name)}" for name in names))
+    header, records = read_records(spark, current_path(spark, path))
+    places = {name.lower(): place for place, name in enumerate(header)}
+    if absent := [name for name in columns or () if name.lower() not in places]:
+        raise InputError(f"{path} lacks the columns {', '.join(absent)}")
+    records = records.selectExpr("file", *(f"{null_if_missing(f'fields[{n}]')} AS text_{n}" for n in places.values()))
+    texts = {name: f"text_{places[name.lower()]}" for name in columns or header}
 
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
-    types = {field.name: field.dataType.simpleString() for field in declared}
-    types |= infer_types(texts, [name for name in names if name not in types])
-    return replace_columns(texts, {name: _strict_cast(name, types[name]) for name in names if types[name] != "string"})
-
-
-def _has_broken_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field runs over a line end. If none does, one large file can feed many tasks."""
-    n_quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
-
-
-def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest of bigint, double, boolean and string for each text column, in one aggregation."""
-    if not columns:
-        return {}
-    (types,) = texts.selectExpr(*(inferred_type(quoted(name)) for name in columns)).collect()
-    return dict(zip(columns, types, strict=True))
-
-
-def _strict_cast(name: str, type_name: str) -> str:
-    text = quoted(name)
-    failure = f"raise_error(concat({text_literal(f'Not a {type_name} in column {name}: ')}, {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce(try_cast({text} AS {type_name}), {failure}))"
+    types = {field.name.lower(): field.dataType.simpleString() for field in declared}
+    if undeclared := [name for name in texts if name.lower() not in types]:
+        inferred = records.selectExpr(*(inferred_type(texts[name]) for name in undeclared)).first()
+        types |= dict(zip(map(str.lower, undeclared), inferred, strict=True))
+    return records.selectExpr(*(_strict_cast(name, text, types[name.lower()]) for name, text in texts.items()))
+
+
+def _strict_cast(name: str, text: str, type_name: str) -> str:
+    """Besides the written forms, a floating-point column takes the infinities that ``write_csv`` emits."""
+    value = parse_value(text, _WRITTEN_AS.get(type_name, type_name))
+    if type_name in ("float", "double"):
+        value = f"IF({text} IN ('Infinity', '-Infinity'), CAST({text} AS DOUBLE), {value})"
+    refusal = f"IF({text} IS NULL, NULL, {failure(f'Not a {type_name} in column {name}', text)})"
+    return f"coalesce(try_cast({value} AS {type_name}), {refusal}) AS {quoted(name)}"
 
 
 def write_csv(rows: DataFrame, folder: str, nan_text: str | None = None) -> str:

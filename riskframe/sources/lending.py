@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskframe.functions.sql_text import quoted
 from riskframe.operators.columns import ORIGIN, stack
 from riskframe.operators.features import APPLICATION, History
 from riskframe.session import each_together
 from riskframe.sources.deliveries import LINE_SCHEMA
-from riskframe.sources.tables import read_input
+from riskframe.sources.folders import Scratch, files_signature
+from riskframe.sources.tables import find_input, load_csv, read_table
 
 # Column types of the standard tables, for CSV files and streams. Parquet tables bring their own.
 APPLICATION_SCHEMA = (
@@ -51,21 +53,27 @@ LABEL = "target"
 
 
 class Table(NamedTuple):
-    """An input table. CSV types that ``schema`` leaves out are inferred; see ``History`` for the key."""
+    """An input table, which may also be filed under ``other_names``.
+
+    CSV types that ``schema`` leaves out are inferred. Columns that it or ``columns`` names get that
+    spelling, whatever their case in the files. See ``History`` for the key.
+    """
 
     name: str
     schema: str | None = None
     inner_key: str | None = None
+    other_names: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()
 
-    def with_text(self, columns: Sequence[str]) -> Table:
-        """The same table with these columns declared as text."""
-        declarations = [self.schema, *(f"{quoted(name)} string" for name in columns)]
-        return self._replace(schema=", ".join(filter(None, declarations)) or None)
+    def declaring(self, types: Mapping[str, str | None]) -> Table:
+        """The same table with these columns, of these types where one is given."""
+        declarations = [self.schema, *(f"{quoted(name)} {kind}" for name, kind in types.items() if kind)]
+        return self._replace(schema=", ".join(filter(None, declarations)) or None, columns=(*self.columns, *types))
 
 
 BUREAU = Table("bureau", BUREAU_SCHEMA)
 CARD = Table("credit_card_balance", CARD_SCHEMA)
-POS = Table("pos_cash_balance", POS_SCHEMA, LOAN_KEY)
+POS = Table("pos_cash_balance", POS_SCHEMA, LOAN_KEY, ("posCashBalance", "POS_CASH_balance"))
 PREVIOUS = Table("previous_application", PREVIOUS_SCHEMA)
 DELIVERED_LINES = Table("application_csv", LINE_SCHEMA)
 
@@ -81,6 +89,11 @@ class Layout:
     template: Table = Table("sample_submission", TEMPLATE_SCHEMA)
     histories: tuple[Table, ...] = (BUREAU, CARD, POS, PREVIOUS)
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        """Every table."""
+        return self.train, self.test, self.template, *self.histories
+
     @property
     def score(self) -> str:
         """The name of the score column in delivered files."""
@@ -92,15 +105,43 @@ STANDARD_LAYOUT = Layout()
 
 @dataclass
 class Inputs:
-    """The tables of one folder, as Parquet or headed CSV. Each is opened when first asked for."""
+    """The tables of one folder, as Parquet or headed CSV. Each is opened when first asked for.
+
+    CSV tables are parsed once into the shared folder. In a ``with`` block, those copies last until it ends.
+    """
 
     spark: SparkSession
     folder: str
     layout: Layout = STANDARD_LAYOUT
+    _opened: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _copies: list[Scratch] = field(default_factory=list, init=False, repr=False)
+
+    def __enter__(self) -> Inputs:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for copy in self._copies:
+            copy.discard()
 
     def read(self, table: Table) -> DataFrame:
-        """Any table of the folder."""
-        return read_input(self.spark, self.folder, table.name, table.schema)
+        """Any table of the folder, with the columns that the layout knows under the layout's spelling."""
+        declared = StructType.fromDDL(table.schema).names if table.schema else []
+        known = [*declared, *table.columns, table.inner_key, self.layout.key, self.layout.label]
+        spelling, rows = {name.lower(): name for name in known if name}, self._open(table)
+        names = [spelling.get(name.lower(), name) for name in rows.columns]
+        return rows if names == rows.columns else rows.toDF(*names)
+
+    def as_spelled_in(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rename result columns to the header of an input table. Under an upper-case key, the label is upper-case."""
+        key, label = self.layout.key, self.layout.label
+        spelling = {name.lower(): name for name in self._open(table).columns}
+        label = spelling.setdefault(label.lower(), label.upper() if spelling[key.lower()].isupper() else label)
+        spelling.setdefault(self.layout.score.lower(), Layout(label=label).score)
+        return rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+
+    def signature(self) -> int | None:
+        """A value that changes whenever a file of any table is added, removed or rewritten."""
+        return files_signature(self.spark, [self._path(table) for table in self.layout.tables])
 
     def history(self, table: Table) -> History:
         """One history."""
@@ -135,3 +176,16 @@ class Inputs:
         """Applications and histories, under the names that a vocabulary knows them by."""
         histories = {history.name: history.rows for history in self.histories}
         return {APPLICATION: self.applications.drop(ORIGIN), **histories}
+
+    def _path(self, table: Table) -> str:
+        return find_input(self.spark, self.folder, [table.name, *table.other_names])
+
+    def _open(self, table: Table) -> DataFrame:
+        if table not in self._opened:
+            path = self._path(table)
+            if path.endswith(".csv"):
+                self._copies.append(copy := Scratch(self.spark, "parsed-csv"))
+                self._opened[table] = load_csv(self.spark, path, copy.path, table.schema)
+            else:
+                self._opened[table] = read_table(self.spark, path)
+        return self._opened[table]

@@ -1,38 +1,43 @@
-"""Parquet tables: replaced as a whole, appended to, or upserted by key."""
+"""Input tables, and Parquet tables that are replaced as a whole."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted
-from riskframe.operators.joins import keep_members
-from riskframe.session import scratch_folder
 from riskframe.sources import folders
 from riskframe.sources.csv_files import read_csv
 
-_VERSION = "_version"
-_SNAPSHOT = "snapshot"
+_REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", re.DOTALL)
 
 
-def read_input(spark: SparkSession, folder: str, name: str, csv_schema: str | None = None) -> DataFrame:
-    """The table ``name`` of a folder: ``name.parquet``, ``name.csv``, or a Parquet table ``name``."""
-    path = f"{folder}/{name}"
-    if folders.exists(spark, f"{path}.parquet"):
-        return spark.read.parquet(f"{path}.parquet")
-    if folders.exists(spark, f"{path}.csv"):
-        return load_csv(spark, f"{path}.csv", csv_schema)
-    if folders.exists(spark, path):
-        return read_table(spark, path)
-    raise InputError(f"No table {name} in {folder}")
+def find_input(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """The path of a table that goes by one of these names: ``name.parquet``, ``name.csv``, or Parquet in ``name``."""
+    for path in (f"{folder}/{name}{suffix}" for name in names for suffix in (".parquet", ".csv", "")):
+        if folders.exists(spark, path):
+            return path
+    raise InputError(f"No table {names[0]} in {folder}")
 
 
-def load_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Headed CSV, parsed once into a table in the shared folder, for jobs that scan it several times."""
-    return write_table(read_csv(spark, path, schema), scratch_folder(spark, "parsed-csv"))
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, in any form that ``find_input`` knows."""
+    path = find_input(spark, folder, [name])
+    return read_csv(spark, path) if path.endswith(".csv") else read_table(spark, path)
+
+
+def load_csv(spark: SparkSession, path: str, folder: str, schema: str | None = None) -> DataFrame:
+    """Headed CSV, parsed once into a table in ``folder``, for jobs that scan it several times."""
+    try:
+        return write_table(read_csv(spark, path, schema), folder)
+    except PySparkException as error:
+        if refusal := _REFUSAL.search(str(error)):
+            raise InputError(refusal[1]) from error
+        raise
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,86 +50,3 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     with folders.new_version(rows.sparkSession, folder) as version:
         rows.write.parquet(version.path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(version.path).selectExpr(*all_quoted(rows.columns))
-
-
-class AppendTable:
-    """A table that grows by named deliveries. Storing a delivery a second time changes nothing."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def exists(self) -> bool:
-        """Whether any delivery is stored."""
-        return folders.latest_version(self.spark, self.folder) is not None
-
-    def holds(self, delivery: str) -> bool:
-        """Whether a delivery is stored in full."""
-        return folders.latest_version(self.spark, self.folder, _tag(delivery)) is not None
-
-    def add(self, rows: DataFrame, delivery: str) -> DataFrame:
-        """Store a delivery's rows, unless they are stored already. Returns them as stored."""
-        version = folders.latest_version(self.spark, self.folder, _tag(delivery)) or self._write(rows, _tag(delivery))
-        return self.spark.read.schema(rows.schema).parquet(version.path)
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._scan().drop(_VERSION)
-
-    def _write(self, rows: DataFrame, tag: str) -> folders.Version:
-        with folders.new_version(self.spark, self.folder, tag) as version:
-            rows.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
-        return version
-
-    def _live_paths(self) -> list[str]:
-        """The complete versions back to the newest snapshot, which stands for all before it."""
-        paths = []
-        for version in folders.complete_versions(self.spark, self.folder):
-            paths.append(version.path)
-            if version.tag == _SNAPSHOT:
-                break
-        return paths
-
-    def _scan(self) -> DataFrame:
-        paths = self._live_paths()
-        if not paths:
-            raise InputError(f"Nothing is stored in {self.folder}")
-        return self.spark.read.parquet(*paths)
-
-
-class KeyedTable(AppendTable):
-    """A table with one row per key, where a delivery's rows replace those stored under their keys.
-
-    An upsert writes only the changed rows, and readers keep each key's newest one. Every
-    ``snapshot_every`` deliveries the merged table is written out, so no key ever has more versions
-    to choose from than that.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 32):
-        super().__init__(spark, folder)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def add(self, rows: DataFrame, delivery: str) -> DataFrame:
-        """Upsert a delivery that has at most one row per key, unless it is stored already."""
-        stored = super().add(rows, delivery)
-        if len(self._live_paths()) > self.snapshot_every:
-            self._write(self.read(), _SNAPSHOT)
-        return stored
-
-    def merge(self, rows: DataFrame, delivery: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of a delivery stacked on the rows stored under its keys."""
-        if not self.holds(delivery):
-            self.add(combine(rows.unionByName(self.read(matching=rows)) if self.exists() else rows), delivery)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``matching`` on the key columns it has."""
-        versions = self._scan()
-        if matching is not None:
-            versions = keep_members(versions, matching, [key for key in self.keys if key in matching.columns])
-        newest_first = Window.partitionBy(*all_quoted(self.keys)).orderBy(F.desc(_VERSION))
-        return versions.withColumn(_VERSION, F.row_number().over(newest_first)).where(f"{_VERSION} = 1").drop(_VERSION)
-
-
-def _tag(delivery: str) -> str:
-    return f"delivery-{delivery}"

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from riskframe.errors import InputError
 from riskframe.functions.csv_text import MISSING_TOKENS
 from riskframe.plans.features import profile_csv_history
 from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.sources.tables import load_csv
 from tests import samples
 from tests.support import assert_rows, plan_of
 
@@ -32,12 +34,41 @@ def test_declared_types_are_matched_by_name_and_enforced(spark, tmp_path):
         read_csv(spark, path, "a double").collect()
 
 
-def test_only_the_wanted_columns_are_scanned(spark, tmp_path):
-    table = read_csv(spark, csv_file(tmp_path, "id,note,target\n1,x,0\n"), columns=["id", "target"])
-    assert "ReadSchema: struct<id:string,target:string>" in plan_of(table)
+def test_only_the_wanted_columns_are_converted(spark, tmp_path):
+    table = read_csv(spark, csv_file(tmp_path, "ID,note,TARGET\n1,x,0\n"), "note double", columns=["id", "target"])
+    assert table.columns == ["id", "target"] and "column note" not in plan_of(table)
     assert_rows(table, [(1, 0)])
 
 
+# Each of these made-up records is corrupted on purpose.
+@pytest.mark.parametrize(
+    "record, problem",
+    [
+        ('2,"open,2,true', "Broken quoting"),
+        ('2,"open,2,true\n3,"again,3,true', "Broken quoting"),
+        ('2,5" by 7",2,true', "Broken quoting"),
+        ("2,Smith, John,2,true", "Not 4 fields"),
+        ("2,short", "Not 4 fields"),
+        (" 2 ,x,2,true", "Not a bigint in column ID"),
+        ("2,x,12d,true", "Not a double in column AMOUNT"),
+        ("2,x,2,yes", "Not a boolean in column OWNER"),
+    ],
+)
+def test_a_corrupt_record_fails_the_read_and_names_its_file(spark, tmp_path, record, problem):
+    path = csv_file(tmp_path, f"ID,NOTE,AMOUNT,OWNER\n1,a,1,true\n{record}\n9,z,9,false\n")
+    with pytest.raises(InputError, match=f"(?s){problem}.*table.csv"):
+        load_csv(spark, path, str(tmp_path / "parsed"), "id bigint, note string, amount double, owner boolean")
+
+
+def test_files_must_share_one_header_and_only_their_first_line_is_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n\nx,y\n")
+    (tmp_path / "b.csv").write_text("\ufeffx,y\r\np,q")
+    assert_rows(read_csv(spark, str(tmp_path)), [("x", "y"), ("p", "q")])
+    (tmp_path / "c.csv").write_text("y,x\n")
+    with pytest.raises(InputError, match="same header"):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 @pytest.mark.parametrize("note", ["plain", "two\nlines"])
 def test_either_line_end_is_read(spark, tmp_path, end, note):
@@ -49,6 +80,19 @@ def test_a_large_file_without_broken_lines_is_split_over_tasks(spark, tmp_path):
     assert read_csv(spark, path, "id bigint, note string").rdd.getNumPartitions() > 1
 
 
+def test_a_file_with_quoted_line_feeds_is_split_over_tasks_too(spark, tmp_path, many_partitions):
+    rows = [(number, '1,"\n' * (number % 4) + "x" + "\n2,y" * 2000 * (number == 500)) for number in range(2000)]
+    text = "id,note\n" + "".join('{},"{}"\n'.format(number, note.replace('"', '""')) for number, note in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        table = read_csv(spark, csv_file(tmp_path, text), "id bigint, note string")
+        found = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows([row[:2] for row in found], rows)
+    assert len({row.task for row in found}) > 8
+
+
 @pytest.mark.parametrize("alphabet", ['a",\\ #', 'a",\\ \n\r'])
 def test_text_survives_a_round_trip(spark, tmp_path, alphabet):
     texts = ["".join(letters) for size in range(5) for letters in itertools.product(alphabet, repeat=size)]
