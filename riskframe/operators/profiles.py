@@ -24,6 +24,7 @@ from riskframe.operators.vocabulary import label_encode
 from riskframe.session import together
 
 STATISTICS = ("mean", "count", "median", "max")
+MERGEABLE_STATISTICS = ("mean", "count", "max")
 
 Encoder = Callable[[DataFrame], DataFrame]
 
@@ -116,11 +117,23 @@ def profile(
 
     Text is coded first: by ``encode``, or else by its rank over the whole table. Rows with a null key
     are then dropped. Null and NaN are skipped; without a value, the count is 0 and the rest null.
-    Without the median, ``rows`` may be a stream.
     """
     return Profile.of(rows, keys, statistics, encode).as_columns()
 
 
+def merge_profiles(profiles: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One profile per key from the stacked ``MERGEABLE_STATISTICS`` of several batches."""
+    merged = []
+    for column in columns:
+        mean, count, largest = (quoted(statistic_name(column, statistic)) for statistic in MERGEABLE_STATISTICS)
+        merged += [
+            f"try_divide(sum({mean} * {count}), sum({count})) AS {mean}",
+            f"sum({count}) AS {count}",
+            f"max({largest}) AS {largest}",
+        ]
+    return profiles.groupBy(*all_quoted(keys)).agg(*map(F.expr, merged))
+
+
 def nested_profile(
     rows: DataFrame, inner_key: str, key: str, statistics: Sequence[str] = STATISTICS, encode: Encoder | None = None
 ) -> DataFrame:

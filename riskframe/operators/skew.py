@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 20_000
+# How often a key at the limit is expected among the rows that are counted.
+_SIGHTINGS = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,15 +34,15 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The values of the SQL expressions ``keys`` that occur more than ``HOT_KEY_ROWS`` times.
+    """The values of the SQL expressions ``keys`` that occur more than about ``HOT_KEY_ROWS`` times.
 
-    It scans the key columns only and counts before it shuffles. A stream cannot be counted ahead,
-    and the size of its batches is the limit there.
+    The answer only picks a plan, so it is estimated to within a few percent from a fraction of the rows.
+    That spares shuffling every distinct key. Streams are measured batch by batch.
     """
-    if rows.isStreaming:
-        return HotKeys()
-    sizes = rows.groupBy(F.expr(f"{_fingerprint(keys)} AS fingerprint")).count()
-    busiest = sizes.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
+    fraction = min(_SIGHTINGS / HOT_KEY_ROWS, 1.0)
+    seen = rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint").sample(fraction, seed=0)
+    frequent = seen.groupBy("fingerprint").count().where(F.col("count") > HOT_KEY_ROWS * fraction)
+    busiest = frequent.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
     return HotKeys(tuple(row.fingerprint for row in busiest), complete=len(busiest) < MAX_LISTED_KEYS)
 
 

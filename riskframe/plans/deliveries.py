@@ -17,8 +17,9 @@ from riskframe.operators.features import History, histories_of
 from riskframe.session import materialize, together
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.deliveries import LINE_COLUMNS, parse_lines
+from riskframe.sources.incremental import AppendTable, KeyedTable
 from riskframe.sources.lending import STANDARD_LAYOUT, Layout
-from riskframe.sources.tables import AppendTable, KeyedTable, write_table
+from riskframe.sources.tables import write_table
 
 
 def read_lines(lines: DataFrame, layout: Layout) -> DataFrame:

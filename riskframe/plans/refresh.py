@@ -23,7 +23,9 @@ from riskframe.operators.profiles import Profile
 from riskframe.operators.vectors import FEATURES
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
-from riskframe.sources.tables import AppendTable, KeyedTable
+from riskframe.sources.incremental import AppendTable, KeyedTable
+
+_FIRST_LOAD = "first-load"
 
 
 class NestedProfileTable:
@@ -36,7 +38,7 @@ class NestedProfileTable:
 
     def __init__(self, spark: SparkSession, folder: str, table: str, inner_key: str, key: str, vocabulary: Vocabulary):
         self._table, self._keys, self._vocabulary = table, [inner_key, key], vocabulary
-        self._statements = AppendTable(spark, f"{folder}/statements")
+        self._statements = AppendTable(spark, f"{folder}/statements", self._keys)
         self._loans = KeyedTable(spark, f"{folder}/loan_profiles", self._keys)
         self._profiles = KeyedTable(spark, f"{folder}/profiles", [key])
 
@@ -48,7 +50,7 @@ class NestedProfileTable:
         keyed = History(self._table, rows, inner_key).keyed_rows(key)
         new_rows = self._statements.add(self._vocabulary.encode(keyed, self._table, self._keys), delivery)
         is_first = not self._profiles.exists()
-        touched = new_rows if is_first else keep_members(self._statements.read(), new_rows, self._keys)
+        touched = new_rows if is_first else self._statements.read(matching=new_rows)
         loans = Profile.of(touched, self._keys)
         stored = self._loans.add(loans.rows, delivery)
         all_loans = stored if is_first else self._loans.read(matching=new_rows.select(quoted(key)))
@@ -77,7 +79,8 @@ class ScoreTable:
     """The scores of open applications, kept current as rows are delivered on top of standing histories.
 
     Each applicant's feature vector is stored beside the score. A delivery recomputes only its own
-    tables' features, and only for the applicants that it names.
+    tables' features, and only for the applicants that it names. The first delivery to a history copies
+    these applicants' standing rows into the table, so later ones read just their own buckets.
     """
 
     def __init__(self, folder: str, applications: DataFrame, histories: Sequence[History], model: RiskModel):
@@ -85,12 +88,12 @@ class ScoreTable:
         spark, key = applications.sparkSession, model.feature_set.key
         self._feature_set, self._forest = model.feature_set, model.forest.last_fold()
         self._standing = {history.name: history for history in histories}
-        self._delivered = {name: AppendTable(spark, f"{folder}/delivered/{name}") for name in self._standing}
+        self._histories = {name: AppendTable(spark, f"{folder}/histories/{name}", [key]) for name in self._standing}
         self._scores = KeyedTable(spark, f"{folder}/scores", [key])
         if not self._scores.exists():
             vectors = self._feature_set.vectors(applications, histories_of(applications, histories, key), [key])
             scored = predict(vectors.withColumn("n_new_rows", F.expr("0L")), self._forest, keep_features=True)
-            self._store(scored.withColumn("initial_score", F.col("score")), "first-load")
+            self._store(scored.withColumn("initial_score", F.col("score")), _FIRST_LOAD)
 
     def apply(self, new_rows: Mapping[str, DataFrame], delivery: str) -> None:
         """Take in a delivery of raw rows, by history name. Rows of unknown applicants change nothing."""
@@ -99,17 +102,17 @@ class ScoreTable:
         spark, key = self._scores.spark, self._feature_set.key
 
         def store(name: str) -> DataFrame:
-            keyed = replace(self._standing[name], rows=new_rows[name]).keyed_rows(key)
-            return self._delivered[name].add(keyed, delivery).select(quoted(key))
+            standing, table = self._standing[name], self._histories[name]
+            if not table.exists():
+                table.add(keep_members(standing.rows, self._scores.read(), [key]), _FIRST_LOAD)
+            keyed = replace(standing, rows=new_rows[name].to(standing.rows.schema.toNullable())).keyed_rows(key)
+            return table.add(keyed, delivery).select(quoted(key))
 
         counts = union_all(each_together(spark, store, new_rows)).groupBy(quoted(key)).agg(F.expr("count(*) AS _added"))
         named = self._scores.read(matching=counts).join(counts, key)
         touched = materialize(named.withColumn("n_new_rows", F.expr("n_new_rows + _added")).drop("_added", "score"))
-        whole = [
-            replace(self._standing[name], rows=self._standing[name].rows.unionByName(self._delivered[name].read()))
-            for name in new_rows
-        ]
-        vectors = self._feature_set.update(touched, histories_of(touched, whole, key))
+        whole = [replace(self._standing[name], rows=self._histories[name].read(matching=touched)) for name in new_rows]
+        vectors = self._feature_set.update(touched, whole)
         self._store(predict(vectors, self._forest, keep_features=True), delivery)
 
     def read(self) -> DataFrame:

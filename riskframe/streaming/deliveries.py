@@ -9,8 +9,8 @@ from riskframe.functions.sql_text import all_quoted
 from riskframe.plans.deliveries import accepted, latest_lines, read_lines, rejected
 from riskframe.session import together
 from riskframe.sources.deliveries import LINE_COLUMNS
+from riskframe.sources.incremental import AppendTable, KeyedTable
 from riskframe.sources.lending import STANDARD_LAYOUT, Layout
-from riskframe.sources.tables import AppendTable, KeyedTable
 from riskframe.streaming.job import StreamJob
 
 

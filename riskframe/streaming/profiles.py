@@ -6,16 +6,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskframe.operators.profiles import profile
+from riskframe.operators.profiles import MERGEABLE_STATISTICS, merge_profiles, profile
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans.refresh import NestedProfileTable
-from riskframe.streaming.job import StreamJob, keep_aggregate
+from riskframe.sources.incremental import KeyedTable
+from riskframe.streaming.job import StreamJob
 
 
 def running_profile(statements: DataFrame, table: str, key: str, vocabulary: Vocabulary, folder: str) -> StreamJob:
-    """Keep each applicant's mean, count and maximum of every column. The state is one row per applicant."""
+    """Keep each applicant's mean, count and maximum of every column. The state is one row per applicant.
+
+    Each batch is coded as a table of its own, so its hot categories are found and spread over tasks.
+    """
     encode = partial(vocabulary.encode, table=table, exclude=[key])
-    return keep_aggregate(profile(statements, [key], ("mean", "count", "max"), encode), [key], folder)
+    profiles = KeyedTable(statements.sparkSession, f"{folder}/result", [key])
+    combine = partial(merge_profiles, keys=[key], columns=statements.drop(key).columns)
+
+    def handle(batch: DataFrame, delivery: str) -> None:
+        profiles.merge(profile(batch, [key], MERGEABLE_STATISTICS, encode), delivery, combine)
+
+    return StreamJob(statements, folder, handle, profiles.read)
 
 
 def running_nested_profile(

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from riskframe.model.scoring import predict
 from riskframe.model.store import RiskModel
 from riskframe.operators.features import History
-from riskframe.operators.joins import keep_members
 from riskframe.plans.refresh import ScoreTable
-from riskframe.sources.folders import latest_version
-from riskframe.sources.tables import AppendTable, read_table, write_table
+from riskframe.sources.incremental import AppendTable
 from riskframe.streaming.job import StreamJob
 
 
@@ -23,13 +21,13 @@ class StandingScorer:
     def __init__(self, histories: Sequence[History], model: RiskModel, folder: str):
         self._feature_set, self._forest = model.feature_set, model.forest.last_fold()
         spark, key = model.feature_set.spark, model.feature_set.key
-        if latest_version(spark, folder) is None and (profiles := model.feature_set.profiles(histories)):
-            write_table(reduce(lambda left, right: left.join(right, key, "full"), profiles), folder)
-        self._profiles = [read_table(spark, folder)] if latest_version(spark, folder) else []
+        self._profiles = AppendTable(spark, folder, [key])
+        if not self._profiles.exists() and (profiles := model.feature_set.profiles(histories)):
+            self._profiles.add(reduce(lambda left, right: left.join(right, key, "full"), profiles), "first-load")
 
     def score(self, batch: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
-        """The raw columns ``keep`` and the score. Profiles are filtered at the scan, not shuffled whole."""
-        profiles = [keep_members(stored, batch, [self._feature_set.key]) for stored in self._profiles]
+        """The raw columns ``keep`` and the score. Only the profiles in the batch's buckets are read."""
+        profiles = [self._profiles.read(matching=batch)] if self._profiles.exists() else []
         return predict(self._feature_set.assemble(batch, profiles, keep), self._forest, name)
 
 

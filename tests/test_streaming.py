@@ -14,8 +14,8 @@ from riskframe.plans.refresh import NestedProfileTable, ScoreTable
 from riskframe.plans.scoring import score_applications
 from riskframe.queries.stored import inputs_and_model
 from riskframe.sources import folders
+from riskframe.sources.incremental import AppendTable
 from riskframe.sources.lending import KEY, LABEL
-from riskframe.sources.tables import AppendTable
 from riskframe.streaming.deliveries import keep_latest_applications
 from riskframe.streaming.job import arriving_files
 from riskframe.streaming.monitoring import watch_monthly_auc, watch_unseen_categories
@@ -66,6 +66,15 @@ def test_running_profile(statements, tmp_path):
     assert_rows(result, profile(rows, ["id"], ["mean", "count", "max"], partial(vocabulary.encode, table="loans")))
 
 
+def test_a_hot_category_of_a_stream_is_spread_over_tasks(spark, tmp_path, as_if_huge, executed_plans):
+    rows = spark.range(300).selectExpr("id % 7 AS id", "IF(id % 3 = 0, 'hot', CAST(id AS STRING)) AS seller")
+    vocabulary = Vocabulary.fit({"sales": rows})
+    job = partial(running_profile, table="sales", key="id", vocabulary=vocabulary)
+    result = stream_with_a_crash([rows], job, tmp_path)
+    assert any("SPARK_PARTITION_ID() % 8" in plan for plan in executed_plans(in_full=True))
+    assert_rows(result, profile(rows, ["id"], ["mean", "count", "max"]))
+
+
 def test_running_nested_profile(statements, tmp_path):
     rows, vocabulary = statements
     job = partial(running_nested_profile, table="loans", inner_key="loan", key="id", vocabulary=vocabulary)
@@ -74,6 +83,7 @@ def test_running_nested_profile(statements, tmp_path):
 
 
 def test_a_delivery_that_failed_between_two_tables_is_completed(spark, statements, tmp_path, monkeypatch, as_if_huge):
+    monkeypatch.setattr("riskframe.sources.incremental.BUCKET_BYTES", 8_000)
     rows, vocabulary = statements
     old, new = rows.where("id <> 1 AND loan <> 2"), rows.where("id = 1 OR loan = 2")
     table = NestedProfileTable(spark, str(tmp_path), "loans", "loan", "id", vocabulary)

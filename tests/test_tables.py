@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.errors import PySparkException
 
 from riskframe.errors import InputError
 from riskframe.session import materialize, scratch_folder, shared_folder
-from riskframe.sources.tables import AppendTable, KeyedTable, read_input, read_table, write_table
+from riskframe.sources.incremental import AppendTable, KeyedTable
+from riskframe.sources.tables import read_input, read_table, write_table
 from tests.support import assert_rows, plan_of
 
 
@@ -13,6 +15,10 @@ def failing(spark):
     return spark.range(3).selectExpr("IF(id = 2, raise_error('lost'), id) AS id")
 
 
+def versions_read(rows):
+    return {re.search(r"/(v\d{6})", path)[1] for path in rows.inputFiles()}
+
+
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     write_table(spark.range(1), str(tmp_path))
     with pytest.raises(PySparkException):
@@ -48,13 +54,34 @@ def test_a_delivery_name_cannot_leave_the_folder(spark, tmp_path):
         AppendTable(spark, str(tmp_path)).add(spark.range(1), "../elsewhere")
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
+def test_upserts_keep_the_newest_row_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_versions=2)
     for number in [0, 1, 2, 3, 1]:
         table.add(spark.range(number, number + 2).selectExpr("id", f"{number} AS delivery"), str(number))
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
     assert_rows(table.read(matching=spark.range(1, 3)), [(1, 1), (2, 2)])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert len(versions_read(table.read())) == 2
+
+
+def test_versions_stay_few_and_small_deliveries_leave_a_large_one_alone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), max_versions=3)
+    table.add(spark.range(20_000), "large")
+    for number in range(7):
+        table.add(spark.range(max(number - 3, 0), numPartitions=1), str(number))
+        assert "v000001" in versions_read(table.read()) and len(versions_read(table.read())) <= 3
+    assert table.holds("0") and table.read().count() == 20_006
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskframe.sources.incremental.BUCKET_BYTES", 8_000)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.add(spark.range(20_000).selectExpr("id", "'old' AS state"), "large")
+    table.add(spark.range(7, 8, numPartitions=1).selectExpr("id", "'new' AS state"), "small")
+    found = table.read(matching=spark.range(6, 8).selectExpr("CAST(id AS INT) AS id"))
+    assert_rows(found, [(6, "old"), (7, "new")])
+    assert len(found.inputFiles()) <= 3 and len(table.read().inputFiles()) > 16
+    assert "PushedFilters: [In(id, [6,7])" in plan_of(found)
+    assert table.read(matching=spark.range(0)).isEmpty()
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
