@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,27 +41,37 @@ def salted_join(
 
     The rows of a hot key are spread over all tasks, and only that key's lookup rows are copied to
     meet them. The salt is the input partition: it parts identical rows too, and a retried task
-    gives each row the same salt again.
+    gives each row the same salt again. If there are more hot keys than can be listed, all keys are salted.
     """
     hot = find_hot_keys(rows, all_quoted(on)) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
-    is_hot = hot.condition([f"try_cast({quoted(key)} AS {types[key]})" for key in on])
+    is_hot = hot.condition([f"try_cast({quoted(key)} AS {types[key]})" for key in on]) if hot.complete else "true"
     spread = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS {_SALT}")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}")
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def member_filter(members: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """``keep_members`` for any number of tables. The size of the ids is measured once, and picks only the plan."""
+    ids = members.select(*all_quoted(on))
+    is_small = is_broadcastable(ids)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if is_small:
+            kept = rows.join(F.broadcast(ids), list(on), "left_semi")
+        else:
+            kept = salted_join(rows, ids.distinct(), on, "left_semi")
+        return kept.selectExpr(*all_quoted(rows.columns))
+
+    return keep
+
+
 def keep_members(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose id columns ``on`` occur in ``members``. Null ids match nothing."""
-    ids = members.select(*all_quoted(on)).distinct()
-    if is_broadcastable(ids):
-        kept = rows.join(F.broadcast(ids), list(on), "left_semi")
-    else:
-        kept = salted_join(rows, ids, on, "left_semi")
-    return kept.selectExpr(*all_quoted(rows.columns))
+    return member_filter(members.select(*all_quoted(on)).distinct(), on)(rows)
 
 
 def joined_names(left: Sequence[str], right: Sequence[str], suffixes: tuple[str, str] = SUFFIXES) -> list[str]:

@@ -65,16 +65,14 @@ def approximate_auc(
     groups = all_quoted(by)
     histogram = score_histogram(rows, label, score, by) if histogram is None else histogram
     merged = materialize(_merge_in_order(histogram, groups, CELL))
-    too_coarse = F.expr(f"ties / 2 > {tolerance}D * positives * negatives")
+    too_coarse = F.expr(f"(ties / 2 > {tolerance}D * positives * negatives) IS TRUE")
     coarse = merged.where(too_coarse).select(*groups)
-    if coarse.isEmpty():
-        report = _auc_report(merged, groups)
-    elif is_broadcastable(coarse):
-        wanted = F.broadcast(coarse.select(F.struct(*groups).alias("_group")))
+    report = _auc_report(merged.where(~too_coarse), groups)
+    if not coarse.isEmpty():
+        wanted = coarse.select(F.struct(*groups).alias("_group"))
+        wanted = F.broadcast(wanted) if is_broadcastable(coarse) else wanted
         refined = roc_auc(rows.join(wanted, F.struct(*groups) == F.col("_group"), "left_semi"), label, score, by)
-        report = _auc_report(merged.where(~too_coarse), groups).unionByName(refined)
-    else:
-        report = roc_auc(rows, label, score, by)
+        report = report.unionByName(refined)
     return report.drop("n_distinct").withColumnRenamed("auc", "approx_auc")
 
 

@@ -75,11 +75,13 @@ class Vocabulary:
         """Replace each text column by its codes, with -1 for a category that has none.
 
         The measured size of a column's vocabulary decides how: by a map in the plan, by a broadcast
-        join, or by a salted join. A row's codes never depend on other rows, so streams work too.
+        join, or by a salted join. All columns share one budget for broadcasts. A row's codes never
+        depend on other rows.
         """
         known = self._column_codes()
         texts = text_columns(rows)
         coded, selected = rows, []
+        sent_codes = sent_bytes = 0
         for number, name in enumerate(rows.columns):
             if name in exclude or (name not in texts and (table, name) not in known):
                 selected.append(quoted(name))
@@ -94,7 +96,8 @@ class Vocabulary:
                 link, code = f"_category_{number}", f"_code_{number}"
                 coded = coded.withColumn(link, F.expr(category))
                 lookup = self._entries_of(table, name).toDF(link, code)
-                if fits_broadcast(codes.n_codes, codes.text_bytes):
+                if fits_broadcast(sent_codes + codes.n_codes, sent_bytes + codes.text_bytes):
+                    sent_codes, sent_bytes = sent_codes + codes.n_codes, sent_bytes + codes.text_bytes
                     coded = coded.join(F.broadcast(lookup), link, "left")
                 else:
                     coded = salted_join(coded, lookup, [link], "left", find_hot_keys(rows, [category]))

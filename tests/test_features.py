@@ -62,6 +62,12 @@ def test_a_vector_does_not_depend_on_the_other_applicants(fitted):
     assert_rows(feature_set.vectors(alone, histories_of(alone, histories, "id"), ["id"]), together)
 
 
+def test_histories_are_cut_down_to_any_number_of_applicants(fitted, as_if_huge):
+    _, applications, histories = fitted
+    (bureau,) = histories_of(applications.where("id = 5"), histories[:1], "id")
+    assert_rows(bureau.rows, histories[0].rows.where("id = 5"))
+
+
 def test_updating_one_history_leaves_the_other_features(fitted):
     feature_set, applications, histories = fitted
     stale = feature_set.assemble(applications, feature_set.profiles(histories)[1:], ["id"])

@@ -53,6 +53,15 @@ def test_approximate_auc_keeps_its_promise_where_all_scores_share_a_cell(spark):
     assert_rows(result.select("fold", "approx_auc"), [(None, 1.0), (2, 1.0), (3, None)])
 
 
+def test_approximate_auc_is_the_same_whether_or_not_the_coarse_groups_fit_a_broadcast(spark, request):
+    pick = random.Random(4)
+    fine = [(1, label, pick.gauss(label, 1)) for label in [0, 1] * 2000]
+    rows = spark.createDataFrame([*fine, *((2, number % 2, 0.5 + number * 1e-12) for number in range(10))], SCHEMA)
+    expected = approximate_auc(rows, "target", "score", ["fold"]).collect()
+    request.getfixturevalue("as_if_huge")
+    assert_rows(approximate_auc(rows, "target", "score", ["fold"]), expected)
+
+
 def test_roc_curve_counts_at_or_above_each_threshold(spark, many_partitions):
     rows = spark.createDataFrame([*TWO_FOLDS[:4], (1, 1, NAN), (2, 0, 0.3)], SCHEMA)
     expected = [(1, 0.8, 1, 0, 0.5, 0.0), (1, 0.4, 2, 1, 1.0, 0.5), (1, 0.1, 2, 2, 1.0, 1.0), (2, 0.3, 0, 1, None, 1.0)]
