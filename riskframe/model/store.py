@@ -1,6 +1,7 @@
 """The stored model: three tables that hold the trees, the feature order and the category codes.
 
-Codes belong to the model. Refitting them on new rows would shift them under the trees' thresholds.
+Codes and column types belong to the model. Taking them from new rows would shift the values under the
+trees' thresholds.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ VOCABULARY = "model_vocabulary"
 
 # There is one feature per column and statistic, so their number does not grow with the rows.
 MAX_FEATURES = 100_000
-_FEATURE_SCHEMA = "feature string, feature_no int, source_table string, source_column string, statistic string"
+_FEATURE_SCHEMA = (
+    "feature string, feature_no int, source_table string, source_column string, statistic string, source_type string"
+)
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,10 @@ def load_model(spark: SparkSession, folder: str, key: str) -> RiskModel:
 
 def _load_features(spark: SparkSession, folder: str) -> tuple[Feature, ...]:
     table = read_model_table(spark, folder, FEATURE_LIST)
-    rows = table.select("feature_no", "feature", "source_table", "source_column", "statistic").take(MAX_FEATURES + 1)
-    if not 0 < len(rows) <= MAX_FEATURES or any(None in row for row in rows):
+    source_type = "source_type" if "source_type" in table.columns else "NULL"
+    described = table.selectExpr("feature_no", "feature", "source_table", "source_column", "statistic", source_type)
+    rows = described.take(MAX_FEATURES + 1)
+    if not 0 < len(rows) <= MAX_FEATURES or any(None in row[:-1] for row in rows):
         raise ModelError(f"A model must describe between 1 and {MAX_FEATURES} features in full")
     features = tuple(Feature(*row[1:]) for row in sorted(rows))
     if len({feature.name for feature in features}) < len(features):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.functions.values import all_present, measure_array
-from riskframe.operators.columns import feature_columns, fill_numbers
-from riskframe.operators.joins import is_broadcastable, join_features, joined_names, salted_join
+from riskframe.operators.columns import feature_columns, fill_numbers, text_columns
+from riskframe.operators.joins import join_features, joined_names, member_filter, salted_join
 from riskframe.operators.profiles import STATISTICS, Profile, statistic_name
 from riskframe.operators.skew import HotKeys, find_hot_keys
 from riskframe.operators.validation import require_columns
@@ -55,12 +55,16 @@ class History:
 
 
 class Feature(NamedTuple):
-    """A model input: a raw application column, or one statistic of a history column."""
+    """A model input: a raw application column, or one statistic of a history column.
+
+    ``column_type`` is the column's type in training; older stored models do not have it.
+    """
 
     name: str
     table: str
     column: str
     statistic: str
+    column_type: str | None = None
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,11 @@ class FeatureSet:
             added = list(product(feature_columns(tables[history.name]), STATISTICS))
             names = joined_names(names, [statistic_name(*pair) for pair in added])
             sources += [(history.name, *pair) for pair in added]
-        features = tuple(Feature(name, *source) for name, source in zip(names, sources, strict=True))
+        types = {table: dict(rows.dtypes) for table, rows in tables.items()}
+        features = tuple(
+            Feature(name, table, column, statistic, types[table][column])
+            for name, (table, column, statistic) in zip(names, sources, strict=True)
+        )
         return cls(features, Vocabulary.fit(tables), key)
 
     @property
@@ -104,6 +112,14 @@ class FeatureSet:
         """The features that come from one table."""
         return [feature for feature in self.features if feature.table == table]
 
+    def column_types(self, table: str) -> dict[str, str | None]:
+        """The type that each of a table's source columns had in training. None is some type other than text."""
+        coded = self.vocabulary.columns(table)
+        return {
+            feature.column: feature.column_type or ("string" if feature.column in coded else None)
+            for feature in self.of_table(table)
+        }
+
     def places_of(self, tables: Collection[str]) -> tuple[int, ...]:
         """Where in the vector the features of these tables are."""
         return tuple(place for place, feature in enumerate(self.features) if feature.table in tables)
@@ -135,9 +151,10 @@ class FeatureSet:
         With ``repeated_keys``, applicants who fill a large share of the rows are looked for and salted.
         """
         columns = [feature.column for feature in self.of_table(APPLICATION)]
-        require_columns(applications, [self.key, *columns], APPLICATION)
+        self._require_sources(applications, APPLICATION, [self.key])
         kept = f"struct({', '.join(all_quoted(keep))}) AS {_KEPT}"
-        raw = applications.selectExpr(kept, *all_quoted(dict.fromkeys([self.key, *columns])))
+        # The struct comes last: every renamed column after it would double the constraints that Catalyst derives.
+        raw = applications.selectExpr(*all_quoted(dict.fromkeys([self.key, *columns])), kept)
         prepared = fill_numbers(self.vocabulary.encode(raw, APPLICATION, [self.key]), [self.key])
         base = prepared.selectExpr(quoted(self.key), _KEPT, f"{measure_array(all_quoted(columns))} AS {APPLICATION}")
         hot = find_hot_keys(applications, [quoted(self.key)]) if repeated_keys else HotKeys()
@@ -151,6 +168,13 @@ class FeatureSet:
         vector = self._vector([history.name for history in histories], otherwise=FEATURES)
         return joined.withColumn(FEATURES, F.expr(vector)).selectExpr(*all_quoted(vectors.columns))
 
+    def _require_sources(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Refuse text in place of numbers. Coding it would let one odd cell change the features of every row."""
+        require_columns(rows, [*keys, *(feature.column for feature in self.of_table(table))], table)
+        types = self.column_types(table)
+        if wrong := [name for name in text_columns(rows) if types.get(name, "string") != "string"]:
+            raise InputError(f"{table} has text in the model's number columns {', '.join(wrong)}")
+
     def _vector(self, packed_tables: Collection[str], otherwise: str) -> str:
         """SQL that lines up the packed arrays in feature order, and takes the rest from ``otherwise``."""
         taken, stretches = Counter(), []
@@ -171,18 +195,13 @@ class FeatureSet:
     def _packed_profile(self, history: History) -> DataFrame:
         features = self.of_table(history.name)
         needed = list(dict.fromkeys([*history.keys(self.key), *(feature.column for feature in features)]))
-        require_columns(history.rows, needed, history.name)
+        self._require_sources(history.rows, history.name, history.keys(self.key))
         narrowed = replace(history, rows=history.rows.selectExpr(*all_quoted(needed)))
         contents = [(feature.column, feature.statistic) for feature in features]
         return narrowed.profile(self.key, self.vocabulary).as_array(contents, history.name)
 
 
 def histories_of(applications: DataFrame, histories: Sequence[History], key: str) -> list[History]:
-    """The histories, cut down to these applicants where their keys are few enough to broadcast.
-
-    Other applicants' rows change no feature; dropping them at the scan only saves profiling them.
-    """
-    ids = applications.select(quoted(key))
-    if not is_broadcastable(ids):
-        return list(histories)
-    return [replace(history, rows=history.rows.join(F.broadcast(ids), key, "left_semi")) for history in histories]
+    """The histories, cut down to these applicants. Other rows change no feature, and need no profiling."""
+    spark, keep = applications.sparkSession, member_filter(applications, [key])
+    return each_together(spark, lambda history: replace(history, rows=keep(history.rows)), histories)
