@@ -122,6 +122,13 @@ class Forest:
         """The trees with ``after < tree_no <= through``."""
         return Forest(self.nodes[(self.nodes["tree_no"] > after) & (self.nodes["tree_no"] <= through)])
 
+    def followed_by(self, later: Forest) -> Forest:
+        """This single-fold model with the trees of another after its own."""
+        self.require_single_fold()
+        added = later.nodes.copy()
+        added["fold"], added["tree_no"] = self.folds[0], added["tree_no"] + self.nodes["tree_no"].max()
+        return Forest(np.concatenate([self.nodes, added]))
+
     def on_subset(self, places: Sequence[int]) -> Forest:
         """The same trees for a vector that holds only the ascending ``places``, which cover all they use."""
         nodes = self.nodes.copy()

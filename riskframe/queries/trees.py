@@ -66,7 +66,10 @@ def regularized_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regularized_boosting(spark: SparkSession, data_dir: str, rounds: int = 10, stop_after: int = 5) -> DataFrame:
-    """Boost on the applications' number columns, stopping midway and resuming from the stored trees."""
+    """Boost on the applications' number columns, stopping midway and resuming from the stored trees.
+
+    With a single class there are no finite log odds, and the probability is that class.
+    """
     applications = Inputs(spark, data_dir).train
     columns = number_columns(applications, [KEY, LABEL])
     vectors = as_vectors(fill_numbers(applications, [KEY, LABEL]), columns, [KEY, LABEL])
@@ -76,4 +79,5 @@ def regularized_boosting(spark: SparkSession, data_dir: str, rounds: int = 10, s
         stopped.grow(until=stop_after)
     with Booster(vectors, LABEL, bins, specs, progress) as resumed:
         (model,) = resumed.grow()
-    return predict(vectors, model.forest(), "probability")
+    scored = predict(vectors, model.forest(), "probability")
+    return scored.withColumn("probability", F.col(LABEL).cast("double")) if model.rate in (0, 1) else scored

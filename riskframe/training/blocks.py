@@ -2,7 +2,10 @@
 
 One pass serves requests for many tree nodes of many models at once. Every task sums its rows into
 one histogram per node; these are shuffled by node and added up, in stages where tasks are many.
-Only one histogram per node comes back, whatever the number of rows.
+Only one histogram per node comes back, whatever the number of rows, and empty cells never travel.
+
+The bins are written and cached once. Margins and derivatives, which change, are narrow tables that are
+partitioned like the bins, so no join moves the bins.
 
 A small node's rows weigh less than the histograms that the tasks would send for it. As in PLANET
 (Panda et al. 2009), those rows are shuffled instead, and the task that receives them looks several
@@ -13,17 +16,19 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quoted
+from riskframe.model.forest import Forest
 from riskframe.operators.folds import FOLD
 from riskframe.operators.vectors import FEATURES, as_matrix, other_columns
 from riskframe.session import shuffle_partitions
@@ -31,13 +36,14 @@ from riskframe.sources.folders import Scratch
 from riskframe.training import growth
 from riskframe.training.binning import Binning
 from riskframe.training.growth import Split, Tree
-from riskframe.training.settings import MAX_BINS, Settings
+from riskframe.training.settings import Settings
 
 # The most partial results that one task adds up for a node.
 FAN_IN = 64
 
-_BLOCK_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int32, "hashes": np.uint64, "margins": np.float64}
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
+_FIXED_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int32, "hashes": np.uint64}
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in (*_FIXED_TYPES, "state"))
+_BLOCK_KEY = ["task", "block"]
 # A block is megabytes long, where Parquet's defaults expect short rows.
 _BLOCK_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1, "parquet.block.size": 2**24}
 _PART_SCHEMA = "request int, payload binary"
@@ -45,13 +51,13 @@ _RESULT_SCHEMA = f"{_PART_SCHEMA}, splits string"
 
 
 class Block(NamedTuple):
-    """Some thousand rows. ``bins`` is features by rows, and ``margins`` is models by rows."""
+    """Some thousand rows. ``bins`` is features by rows, and ``state`` is the margins or derivatives, models by rows."""
 
     bins: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     hashes: np.ndarray
-    margins: np.ndarray
+    state: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,9 +69,9 @@ class ModelState:
     settings: Settings
     recent: Sequence[Tree]
 
-    def margins(self, block: Block, rows: np.ndarray) -> np.ndarray:
-        """The block's margins, brought up to date for the given rows."""
-        margins = block.margins[self.number].copy()
+    def margins(self, block: Block) -> np.ndarray:
+        """The stored margins of a block, brought up to date."""
+        margins, rows = block.state[self.number].copy(), np.arange(len(block.labels))
         for tree in self.recent:
             values = tree.leaf_values(self.settings)
             for leaf, reached in growth.rows_by_leaf(block.bins, rows, tree.splits).items():
@@ -116,24 +122,57 @@ class BlockTable:
     An executor that is lost takes only its part of the cache with it, which is read again.
     """
 
-    def __init__(self, vectors: DataFrame, label: str, binning: Binning, base_margins: Sequence[float], n_rows: int):
+    def __init__(self, vectors: DataFrame, label: str, binning: Binning, starts: Sequence[float | Forest], n_rows: int):
+        """Each model starts from a constant margin, or from the margins of earlier trees."""
         # Derivatives are rounded to a grid on which no sum of ``n_rows`` of them loses a bit. Sums
         # then do not depend on their order, and the same rows always give the same trees.
         self._grid = 2.0 ** (52 - n_rows.bit_length())
         identity = ", ".join([*other_columns(vectors), f"CAST({FEATURES} AS ARRAY<FLOAT>)"])
         rows = vectors.selectExpr(FEATURES, f"CAST({quoted(label)} AS INT)", FOLD, f"xxhash64({identity})")
-        self._store(rows.mapInArrow(partial(_to_blocks, binning, base_margins), _BLOCK_SCHEMA))
+        blocks = rows.mapInArrow(partial(_to_blocks, binning, starts), _BLOCK_SCHEMA)
+        numbered = blocks.selectExpr("spark_partition_id() AS task", "monotonically_increasing_id() AS block", "*")
+        self._folders: list[Scratch] = []
+        stored = self._write(numbered)
+        self._n_tasks = stored.agg(F.max("task")).first()[0] + 1
+        self._bins, self._margins = self._cache(stored.drop("state")), self._cache(stored.select(*_BLOCK_KEY, "state"))
 
     def store_margins(self, models: Sequence[ModelState]) -> None:
-        """Store the blocks again with each model's recent trees added, which also cuts the lineage."""
-        outdated, its_folder = self._blocks, self._folder
-        self._store(outdated.mapInArrow(partial(_with_new_margins, models), _BLOCK_SCHEMA))
+        """Store the margins with each model's recent trees added."""
+        outdated = self._margins
+        margins = _new_state(lambda block: [model.margins(block) for model in models])
+        self._margins = self._cache(self._write(self._with_bins(outdated).select(*_BLOCK_KEY, margins)))
         outdated.unpersist()
-        its_folder.discard()
+        if len(self._folders) > 2:
+            self._folders.pop(1).discard()
+
+    @contextmanager
+    def next_trees(
+        self, models: Sequence[ModelState], in_one_pass: bool
+    ) -> Iterator[Callable[[Sequence[NodeRequest]], list[NodeResult]]]:
+        """A function that serves requests about the models' next trees, in one pass over the blocks per call.
+
+        The derivatives are computed once, and cached unless a single pass is expected.
+        """
+        computed = _new_state(partial(_derivatives, models, self._grid))
+        blocks = self._with_bins(self._margins).withColumn("state", computed)
+        if in_one_pass:
+            yield partial(self._aggregate, blocks)
+            return
+        derivatives = self._cache(blocks.select(*_BLOCK_KEY, "state"))
+        try:
+            yield partial(self._aggregate, self._with_bins(derivatives))
+        finally:
+            derivatives.unpersist()
+
+    def close(self) -> None:
+        """Drop the cache and the stored blocks."""
+        for cached in (self._bins, self._margins):
+            cached.unpersist()
+        for folder in self._folders:
+            folder.discard()
 
-    def aggregate(self, requests: Sequence[NodeRequest]) -> list[NodeResult]:
-        """Serve all requests in one pass over the blocks."""
-        parts = self._blocks.mapInArrow(partial(_summarize, requests, self._grid), _PART_SCHEMA)
+    def _aggregate(self, blocks: DataFrame, requests: Sequence[NodeRequest]) -> list[NodeResult]:
+        parts = blocks.drop(*_BLOCK_KEY).mapInArrow(partial(_summarize, requests), _PART_SCHEMA)
         n_senders = self._n_tasks
         while n_senders > FAN_IN:
             n_senders = math.ceil(n_senders / FAN_IN)
@@ -144,66 +183,71 @@ class BlockTable:
         per_node = parts.repartitionById(n_receivers, "request").groupBy("request")
         results = per_node.applyInArrow(lambda group: _result(requests, group), _RESULT_SCHEMA).toArrow()
         return [
-            NodeResult(_as_cells(result["payload"]), growth.splits_from_json(result["splits"]))
+            NodeResult(growth.unpack_cells(result["payload"]), growth.splits_from_json(result["splits"]))
             for result in sorted(results.to_pylist(), key=lambda result: result["request"])
         ]
 
-    def close(self) -> None:
-        """Drop the cache and the stored blocks."""
-        self._blocks.unpersist()
-        self._folder.discard()
-
-    def _store(self, blocks: DataFrame) -> None:
-        folder = Scratch(blocks.sparkSession, "blocks")
+    def _write(self, blocks: DataFrame) -> DataFrame:
+        self._folders.append(folder := Scratch(blocks.sparkSession, "blocks"))
         blocks.write.options(**_BLOCK_OPTIONS).parquet(folder.path)
-        stored = blocks.sparkSession.read.schema(_BLOCK_SCHEMA).parquet(folder.path)
-        self._n_tasks = stored.select().rdd.getNumPartitions()
-        self._blocks, self._folder = stored.cache(), folder
+        return blocks.sparkSession.read.schema(blocks.schema).parquet(folder.path)
 
+    def _cache(self, stored: DataFrame) -> DataFrame:
+        """Fill the cache now. Until it is filled, the planner does not know its partitioning and would shuffle."""
+        cached = stored.repartitionById(self._n_tasks, "task").cache()
+        cached.write.format("noop").mode("append").save()
+        return cached
 
-def _pack(block: Block) -> pa.RecordBatch:
-    columns = {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _BLOCK_TYPES.items()}
-    return pa.record_batch(columns)
+    def _with_bins(self, state: DataFrame) -> DataFrame:
+        return self._bins.join(state.hint("shuffle_hash"), _BLOCK_KEY)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block = Block(*(np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _BLOCK_TYPES.items()))
-            shape = (-1, len(block.labels))
-            yield block._replace(bins=block.bins.reshape(shape), margins=block.margins.reshape(shape))
+def _unpack(columns: Sequence[pa.Array], state_type: type) -> Iterator[Block]:
+    for values in zip(*columns):
+        kinds = (*_FIXED_TYPES.values(), state_type)
+        block = Block(*(np.frombuffer(value.as_py(), kind) for value, kind in zip(values, kinds, strict=True)))
+        shape = (-1, len(block.labels))
+        yield block._replace(bins=block.bins.reshape(shape), state=block.state.reshape(shape))
 
 
 def _to_blocks(
-    binning: Binning, base_margins: Sequence[float], batches: Iterator[pa.RecordBatch]
+    binning: Binning, starts: Sequence[float | Forest], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels, folds, hashes = (column.to_numpy() for column in batch.columns[1:])
-        margins = np.outer(base_margins, np.ones(batch.num_rows))
-        yield _pack(Block(binning.bin_numbers(as_matrix(batch)), labels, folds, hashes, margins))
+        matrix = as_matrix(batch)
+        fixed = [binning.bin_numbers(matrix), *(column.to_numpy() for column in batch.columns[1:])]
+        margins = [np.full(len(batch), start) if np.isscalar(start) else start.margins(matrix) for start in starts]
+        arrays = [*(values.astype(kind) for values, kind in zip(fixed, _FIXED_TYPES.values())), np.array(margins)]
+        yield pa.record_batch([[values.tobytes()] for values in arrays], [*_FIXED_TYPES, "state"])
 
 
-def _with_new_margins(models: Sequence[ModelState], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _unpack(batches):
-        rows = np.arange(len(block.labels))
-        yield _pack(block._replace(margins=np.array([model.margins(block, rows) for model in models])))
+def _new_state(compute: Callable[[Block], Sequence[np.ndarray]]) -> Column:
+    """The column ``state`` that a function makes of a block with its margins."""
 
+    @F.arrow_udf("binary")
+    def new_state(*columns: pa.Array) -> pa.Array:
+        return pa.array([np.array(compute(block)).tobytes() for block in _unpack(columns, float)], pa.binary())
 
-def _summarize(
-    requests: Sequence[NodeRequest], grid: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    return new_state(*_FIXED_TYPES, "state").alias("state")
+
+
+def _derivatives(models: Sequence[ModelState], grid: float, block: Block) -> np.ndarray:
+    margins = np.array([model.margins(block) for model in models])
+    gradients, hessians = growth.log_loss_derivatives(margins, block.labels)
+    return np.rint(gradients * grid) / grid + 1j * (np.rint(hessians * grid) / grid)
+
+
+def _summarize(requests: Sequence[NodeRequest], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's part of every request: a histogram, or the rows of a small node."""
     by_tree = defaultdict(list)
     for number, request in enumerate(requests):
         by_tree[request.tree].append((number, request))
 
     cells, gathered = defaultdict(float), defaultdict(bytearray)
-    for block in _unpack(batches):
+    for block in (block for batch in batches for block in _unpack(batch.columns, complex)):
         for tree, its_requests in by_tree.items():
-            rows = tree.training_rows(block)
-            gradients, hessians = growth.log_loss_derivatives(tree.model.margins(block, rows), block.labels)
-            derivatives = np.rint(gradients * grid) / grid + 1j * (np.rint(hessians * grid) / grid)
-            reached = growth.rows_by_leaf(block.bins, rows, tree.splits)
+            derivatives = block.state[tree.model.number]
+            reached = growth.rows_by_leaf(block.bins, tree.training_rows(block), tree.splits)
             usable = block.bins[tree.places]
             for number, request in its_requests:
                 inside = reached[request.node]
@@ -214,13 +258,14 @@ def _summarize(
                     gathered[number] += records.tobytes()
                 else:
                     cells[number] += growth.histogram(bins, derivatives[inside])
-    for number, payload in (cells | gathered).items():
+    for number, payload in ({number: growth.pack_cells(sums) for number, sums in cells.items()} | gathered).items():
         yield pa.record_batch(_part(number, bytes(payload)))
 
 
 def _merged_part(requests: Sequence[NodeRequest], parts: pa.Table) -> pa.Table:
     number = parts["request"][0].as_py()
-    return pa.table(_part(number, _merge(requests[number], parts).tobytes()))
+    merged = _merge(requests[number], parts)
+    return pa.table(_part(number, merged.tobytes() if requests[number].look_ahead else growth.pack_cells(merged)))
 
 
 def _result(requests: Sequence[NodeRequest], parts: pa.Table) -> pa.Table:
@@ -232,19 +277,15 @@ def _result(requests: Sequence[NodeRequest], parts: pa.Table) -> pa.Table:
         cells, splits = growth.explore_subtree(node, bins, derivatives, tree.places, look_ahead, settings)
     else:
         cells, splits = merged, {node: growth.best_split(merged, tree.places, settings)}
-    return pa.table(_part(number, cells.tobytes()) | {"splits": [growth.splits_to_json(splits)]})
+    return pa.table(_part(number, growth.pack_cells(cells)) | {"splits": [growth.splits_to_json(splits)]})
 
 
 def _merge(request: NodeRequest, parts: pa.Table) -> np.ndarray:
     payloads = (payload.as_py() for payload in parts["payload"])
     if request.look_ahead:
         return np.frombuffer(b"".join(payloads), request.tree.row_type)
-    return sum(map(_as_cells, payloads))
+    return sum(map(growth.unpack_cells, payloads))
 
 
 def _part(number: int, payload: bytes) -> dict[str, pa.Array]:
     return {"request": pa.array([number], pa.int32()), "payload": pa.array([payload], pa.binary())}
-
-
-def _as_cells(payload: bytes) -> np.ndarray:
-    return np.frombuffer(payload).reshape(3, -1, MAX_BINS + 1)

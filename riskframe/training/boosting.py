@@ -23,7 +23,7 @@ from riskframe.model.forest import LEAF, NODE, Forest
 from riskframe.operators.folds import FOLD
 from riskframe.operators.vectors import other_columns
 from riskframe.session import literal_table
-from riskframe.sources.tables import AppendTable
+from riskframe.sources.incremental import AppendTable
 from riskframe.training.binning import Binning
 from riskframe.training.blocks import BlockTable, ModelState
 from riskframe.training.frontier import Frontier
@@ -48,23 +48,33 @@ _SMALLEST_RATE = 1e-15
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A model to fit: on all rows but those of the fold ``held_out``, and on all features or ``places``."""
+    """A model to fit: on all rows but those of the fold ``held_out``, and on all features or ``places``.
+
+    With a single-fold forest as ``start``, its trees stay as they are and the new ones follow them.
+    """
 
     settings: Settings
     held_out: int | None = None
     places: tuple[int, ...] | None = None
+    start: Forest | None = field(default=None, repr=False)
 
 
 @dataclass
 class BoostedModel:
-    """The trees fitted so far for one spec."""
+    """The trees fitted so far for one spec, on ``n_rows`` with this ``rate`` of positives."""
 
     spec: ModelSpec
     binning: Binning
     n_rows: int
-    base_margin: float
+    rate: float
     trees: list[Tree] = field(default_factory=list)
 
+    @property
+    def base_margin(self) -> float:
+        """The log odds that the first tree starts from; none if it continues a forest."""
+        rate = min(max(self.rate, _SMALLEST_RATE), 1 - _SMALLEST_RATE)
+        return 0.0 if self.spec.start else math.log(rate / (1 - rate))
+
     def forest(self) -> Forest:
         """The model for scoring, numbered after its held-out fold. The first tree includes the base margin."""
         records = []
@@ -77,7 +87,8 @@ class BoostedModel:
                 else:
                     rest = (LEAF, 0, False, -1, -1, leaves[node] + (self.base_margin if tree_no == 1 else 0))
                 records.append((self.spec.held_out or 1, tree_no, at, *rest))
-        return Forest(np.array(records, NODE))
+        grown = Forest(np.array(records, NODE))
+        return self.spec.start.followed_by(grown) if self.spec.start else grown
 
     def audit_table(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """One row per node, in heap numbering, with the training totals that explain its split or value."""
@@ -122,7 +133,8 @@ class Booster:
         self._n_saved = self.n_trees
         self._n_in_margins = 0
         n_rows = sum(size.n_rows for size in sizes.values())
-        self._blocks = BlockTable(vectors, label, binning, [model.base_margin for model in self.models], n_rows)
+        starts = [model.spec.start or model.base_margin for model in self.models]
+        self._blocks = BlockTable(vectors, label, binning, starts, n_rows)
 
     def __enter__(self) -> Booster:
         return self
@@ -162,9 +174,11 @@ class Booster:
             if len(model.trees) < model.spec.settings.rounds
         }
         per_pass = max(PASS_BYTES // (_HISTOGRAM_BYTES_PER_FEATURE * len(all_places)), 1)
-        while requests := [request for frontier in frontiers.values() for request in frontier.requests()][:per_pass]:
-            for request, result in zip(requests, self._blocks.aggregate(requests), strict=True):
-                frontiers[request.tree.model.number].learn(request.node, result)
+        in_one_pass = len(frontiers) <= per_pass and all(frontier.is_small for frontier in frontiers.values())
+        with self._blocks.next_trees(self._states(), in_one_pass) as aggregate:
+            while requests := [asked for frontier in frontiers.values() for asked in frontier.requests()][:per_pass]:
+                for request, result in zip(requests, aggregate(requests), strict=True):
+                    frontiers[request.tree.model.number].learn(request.node, result)
         for number, frontier in frontiers.items():
             self.models[number].trees.append(frontier.tree())
 
@@ -191,6 +205,12 @@ def fit_models(vectors: DataFrame, label: str, binning: Binning, specs: Sequence
         return booster.grow()
 
 
+def fit_model(vectors: DataFrame, label: str, n_features: int, spec: ModelSpec) -> Forest:
+    """Bin materialized vectors and fit one model on them."""
+    (model,) = fit_models(vectors, label, Binning.tolerant(vectors, n_features), [spec])
+    return model.forest()
+
+
 def _fold_sizes(vectors: DataFrame, label: str) -> dict[int, Row]:
     """Per fold: its rows, its positives, and a checksum of all but their features."""
     others = ", ".join(other_columns(vectors))
@@ -210,12 +230,11 @@ def _unfitted(spec: ModelSpec, binning: Binning, sizes: Mapping[int, Row]) -> Bo
     """A model without trees, which predicts the rate of positives among its training rows."""
     used = [size for fold, size in sizes.items() if fold != spec.held_out]
     n_rows = sum(size.n_rows for size in used)
-    rate = sum(size.n_positive for size in used) / n_rows if n_rows else 0.5
-    rate = min(max(rate, _SMALLEST_RATE), 1 - _SMALLEST_RATE)
-    return BoostedModel(spec, binning, n_rows, math.log(rate / (1 - rate)))
+    return BoostedModel(spec, binning, n_rows, sum(size.n_positive for size in used) / n_rows if n_rows else 0.5)
 
 
 def _fingerprint(specs: Sequence[ModelSpec], binning: Binning, sizes: Mapping[int, Row]) -> str:
     """Names a fit, so that progress is never taken over from other rows or settings."""
     description = repr((list(specs), sorted(map(tuple, sizes.values())), [edges.tolist() for edges in binning.edges]))
-    return hashlib.sha256(description.encode()).hexdigest()[:16]
+    starts = b"".join(spec.start.nodes.tobytes() for spec in specs if spec.start)
+    return hashlib.sha256(description.encode() + starts).hexdigest()[:16]

@@ -33,6 +33,11 @@ class Frontier:
         self._cells: dict[int, np.ndarray] = {}
         self._known: dict[int, Split | None] = {}
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole tree is likely to come out of one pass."""
+        return self._n_rows <= SMALL_NODE_ROWS
+
     def requests(self) -> list[NodeRequest]:
         """What the next pass must find out; nothing once the tree is complete."""
         if self._root is None:

@@ -6,6 +6,7 @@ heap: the root is 1, and node ``i`` has the children ``2i`` and ``2i + 1``.
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -108,6 +109,26 @@ def histogram(bins: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
     return np.array([counts, sums.real, sums.imag])
 
 
+def pack_cells(cells: np.ndarray) -> bytes:
+    """A histogram without its empty cells: a header, a bitmap, counts in as few bytes as hold them, and sums."""
+    filled = cells[0] > 0
+    counts = cells[0][filled]
+    counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    header = np.array([len(filled), counts.itemsize], np.int32)
+    return b"".join(part.tobytes() for part in (header, np.packbits(filled), counts, cells[1:, filled]))
+
+
+def unpack_cells(payload: bytes) -> np.ndarray:
+    """The inverse of ``pack_cells``."""
+    stream = io.BytesIO(payload)
+    n_features, count_bytes = np.frombuffer(stream.read(8), np.int32).tolist()
+    cells = np.zeros((3, n_features * (MAX_BINS + 1)))
+    filled = np.flatnonzero(np.unpackbits(np.frombuffer(stream.read(cells.shape[1] // 8), np.uint8)))
+    cells[0, filled] = np.frombuffer(stream.read(count_bytes * len(filled)), f"u{count_bytes}")
+    cells[1:, filled] = np.frombuffer(stream.read()).reshape(2, -1)
+    return cells.reshape(3, n_features, -1)
+
+
 def totals_of(cells: np.ndarray) -> Totals:
     """The totals of the node that a histogram belongs to."""
     return Totals(*cells[:, 0].sum(axis=1).tolist())

@@ -1,15 +1,19 @@
+import re
 from dataclasses import replace
 from functools import cache
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from riskframe.errors import InputError
 from riskframe.model.scoring import predict
 from riskframe.queries import features, trees
 from riskframe.session import shared_folder
+from riskframe.training import blocks, growth
 from riskframe.training.binning import Binning
 from riskframe.training.boosting import Booster, ModelSpec, fit_models
 from riskframe.training.mllib import fit_standard_model, unregularized
@@ -157,6 +161,52 @@ def test_mllib_learns_the_signal_and_refuses_what_it_cannot_honour(vectors):
     assert pairwise_auc(LABELS[2::3], scores) > 0.75 and abs(scores.mean() - LABELS.mean()) < 0.1
 
 
+def test_the_forest_read_from_mllib_scores_as_the_mllib_model(vectors, monkeypatch):
+    fit, transformed = GBTClassifier.fit, []
+
+    def fit_and_transform(classifier, rows):
+        model = fit(classifier, rows)
+        transformed.extend(row.probability[1] for row in model.transform(rows).collect())
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit_and_transform)
+    forest = fit_standard_model(vectors, "target", list("abcdefg"), unregularized(SMALL))
+    np.testing.assert_allclose(scores_of(vectors, forest), transformed, atol=1e-12)
+
+
+def test_bins_are_written_and_shuffled_once_and_derivatives_computed_once_per_tree(
+    vectors, binning, as_if_huge, monkeypatch, executed_plans
+):
+    monkeypatch.setattr("riskframe.training.boosting.SAVE_EVERY", 1)
+    n_derived, derive = vectors.sparkSession.sparkContext.accumulator(0), blocks._derivatives
+
+    def counting(models, grid, block):
+        n_derived.add(len(block.labels))
+        return derive(models, grid, block)
+
+    monkeypatch.setattr(blocks, "_derivatives", counting)
+    fit_models(vectors, "target", binning, [ModelSpec(replace(SMALL, rounds=2, max_depth=2))])
+    assert n_derived.value == 2 * len(MATRIX)
+    written = re.findall(r"ErrorIfExists, \[(.*)\]", "".join(executed_plans(in_full=True)))
+    assert ["bins" in columns for columns, _ in groupby(written)] == [False, True]
+    final_plans = (plan.partition("== Initial Plan ==")[0] for plan in executed_plans())
+    for plan in final_plans:
+        assert not re.search(r"ShuffledHashJoin.*\n.*(Shuffle|Exchange)", plan), plan
+
+
+def test_a_packed_histogram_holds_only_its_filled_cells():
+    random = np.random.default_rng(0)
+    cells = growth.histogram(random.integers(0, 4, (9, 70_000), np.uint8), random.normal(size=70_000) + 1j)
+    assert np.array_equal(growth.unpack_cells(growth.pack_cells(cells)), cells)
+    assert len(growth.pack_cells(cells)) < cells.nbytes / 50
+
+
+def test_boosting_on_one_class_returns_that_class_exactly(spark, tiny_dir, tmp_path):
+    applications = spark.read.parquet(f"{tiny_dir}/application_train.parquet").where("target = 0")
+    applications.write.parquet(str(tmp_path / "application_train.parquet"))
+    assert {row.probability for row in trees.regularized_boosting(spark, str(tmp_path), 1, 1).collect()} == {0.0}
+
+
 @pytest.fixture(scope="module")
 def stored_features(spark, data_dir, duck):
     rows = features.feature_matrix(spark, data_dir).where("origin = 'train'").collect()
