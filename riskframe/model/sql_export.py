@@ -1,7 +1,11 @@
 """A model as one SQL statement, so that an engine without this library can score with it.
 
-The statement uses only ``CASE``, comparisons, ``+`` and ``exp``. It reads a relation that has one
-column per feature, with null for missing, and adds ``margin`` and ``probability``.
+The portable statement uses only ``CASE``, comparisons, ``+`` and ``exp``. It reads a relation that has
+one column per feature, with null for missing, and adds ``margin`` and ``probability``.
+
+Spark would have to plan and compile every node of that, which ends at a few hundred trees. The
+statement for Spark holds the nodes as constant arrays and walks them, so its plan has one size for
+every model.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskframe.model.forest import LEAF, Forest
+from riskframe.operators.vectors import FEATURES
 
 INPUT_RELATION = "model_input"
 _INPUT_CLAUSE = re.compile(rf"^  FROM {INPUT_RELATION}$", re.MULTILINE)
@@ -26,24 +31,58 @@ def to_sql(model: Forest, feature_names: Sequence[str], quote: str = "`") -> str
     model.require_single_fold()
     names = [quote + name.replace(quote, 2 * quote) + quote for name in feature_names]
     heading = f"Boosted-tree model of {model.n_trees} trees. Columns of {INPUT_RELATION}: {', '.join(feature_names)}"
+    return _statement(heading, _sum([_tree_sql(tree, names) for tree in model.trees()]))
+
+
+def to_spark_sql(model: Forest, feature_names: Sequence[str]) -> str:
+    """The statement for Spark. Its relation has the features in order, as an array column ``features``.
+
+    Each node has three successors: for a value up to its threshold, above it, and missing. A leaf is
+    its own successor, so all rows can take as many steps as the deepest needs.
+    """
+    model.require_single_fold()
+    nodes, here = model.nodes, np.arange(len(model.nodes))
+    roots = np.flatnonzero(nodes["node_no"] == 0)
+    own_root = np.repeat(roots, np.diff(roots, append=len(nodes)))
+    left, right = (np.where(nodes["place"] == LEAF, here, own_root + nodes[side]) for side in ("left", "right"))
+    successors = np.column_stack([left, right, np.where(nodes["missing_left"], left, right)])
+    n_steps, level = 1, successors[roots]
+    while (nodes["place"][level] != LEAF).any():
+        n_steps, level = n_steps + 1, successors[np.unique(level)]
+
+    value = f"{FEATURES}[{_constants(np.maximum(nodes['place'], 0))}[node]]"
+    side = f"coalesce(CAST({value} > {_constants(nodes['threshold'])}[node] AS INT), 2)"
+    step = f"{_constants(successors.ravel())}[3 * node + {side}]"
+    leaf = f"aggregate(array_repeat(0, {n_steps}), root, (node, step) -> {step})"
+    margin = f"aggregate({_constants(roots)}, 0D, (total, root) -> total + {_constants(nodes['leaf_value'])}[{leaf}])"
+    return _statement(f"Boosted-tree model of {model.n_trees} trees. Features: {', '.join(feature_names)}", margin)
+
+
+def score_with_sql(rows: DataFrame, statement: str) -> DataFrame:
+    """Run an exported statement over its input relation. No Python runs on the executors."""
+    template = _INPUT_CLAUSE.sub("  FROM {rows}", statement.replace("{", "{{").replace("}", "}}"))
+    return rows.sparkSession.sql(template, rows=rows)
+
+
+def _constants(values: np.ndarray) -> str:
+    """An array that the parser sees as one string, and the optimizer folds into one value."""
+    element = "DOUBLE" if values.dtype.kind == "f" else "INT"
+    return f"CAST(split('{','.join(map(repr, values.tolist()))}', ',') AS ARRAY<{element}>)"
+
+
+def _statement(heading: str, margin: str) -> str:
     lines = [
         *textwrap.wrap(heading, 100, initial_indent="-- ", subsequent_indent="-- ", break_long_words=False),
         "SELECT *, 1 / (1 + exp(-margin)) AS probability",
         "FROM (",
         "  SELECT *,",
-        f"    {_sum([_tree_sql(tree, names) for tree in model.trees()])} AS margin",
+        f"    {margin} AS margin",
         f"  FROM {INPUT_RELATION}",
         ") AS margins",
     ]
     return "\n".join(lines)
 
 
-def score_with_sql(feature_columns: DataFrame, statement: str) -> DataFrame:
-    """Run an exported statement over a table of named features. No Python runs on the executors."""
-    template = _INPUT_CLAUSE.sub("  FROM {rows}", statement.replace("{", "{{").replace("}", "}}"))
-    return feature_columns.sparkSession.sql(template, rows=feature_columns)
-
-
 def _tree_sql(tree: np.ndarray, names: Sequence[str], index: int = 0) -> str:
     """A comparison with null is never true, so the side for missing values is the one that is not tested."""
     node, branches = tree[index], []

@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 
 from riskframe.model.pmml import from_pmml, to_pmml
 from riskframe.model.scoring import predict_with_margin
-from riskframe.model.sql_export import score_with_sql, to_sql
+from riskframe.model.sql_export import score_with_sql, to_spark_sql, to_sql
 from riskframe.model.store import RiskModel
-from riskframe.operators.vectors import as_columns
+from riskframe.operators.vectors import FEATURES
 from riskframe.sources.folders import current_path, new_version, read_text, write_text
 
 PMML_FILE = "model.pmml"
 SQL_FILE = "model.sql"
+SPARK_SQL_FILE = "model.spark.sql"
 
 
 def export_model(model: RiskModel, output_folder: str, quote: str = "`") -> str:
-    """Publish the model as PMML and as SQL with this identifier quote; returns the version's path."""
+    """Publish the model as PMML, as Spark SQL, and as portable SQL with this identifier quote; returns its path."""
     spark, names, forest = model.feature_set.spark, model.feature_set.names, model.forest.last_fold()
     with new_version(spark, output_folder) as version:
         write_text(spark, f"{version.path}/{PMML_FILE}", to_pmml(forest, names))
         write_text(spark, f"{version.path}/{SQL_FILE}", to_sql(forest, names, quote))
+        write_text(spark, f"{version.path}/{SPARK_SQL_FILE}", to_spark_sql(forest, names))
     return version.path
 
 
@@ -32,13 +34,9 @@ def score_from_pmml(vectors: DataFrame, feature_names: Sequence[str], export_fol
     return predict_with_margin(vectors, forest)
 
 
-def score_from_sql(vectors: DataFrame, feature_names: Sequence[str], export_folder: str) -> DataFrame:
-    """The same by running the exported SQL, with no Python on the executors.
-
-    Spark compiles the statement as one expression, which suits models of up to a few hundred trees.
-    """
-    statement = _exported(vectors, export_folder, SQL_FILE)
-    return score_with_sql(as_columns(vectors, feature_names), statement).drop(*feature_names)
+def score_from_sql(vectors: DataFrame, export_folder: str) -> DataFrame:
+    """The same for vectors in the model's order, by running the exported Spark SQL. No Python runs on the executors."""
+    return score_with_sql(vectors, _exported(vectors, export_folder, SPARK_SQL_FILE)).drop(FEATURES)
 
 
 def _exported(vectors: DataFrame, folder: str, name: str) -> str:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 
+from riskframe.model.forest import LEAF, NODE, Forest
 from riskframe.operators.features import History
 from riskframe.sources.deliveries import LINE_SCHEMA
 from riskframe.sources.lending import Layout, Table
@@ -94,3 +95,14 @@ def vectors_of(spark, matrix, labels):
         for number, (row, label) in enumerate(zip(matrix, labels))
     ]
     return spark.createDataFrame(rows, "id bigint, target bigint, fold int, features array<double>")
+
+
+def random_forest(seed, n_features, n_trees=3, n_splits=15):
+    """Full trees that reuse features, so that some leaves cannot be reached. The last feature is unused."""
+    pick, nodes = np.random.default_rng(seed), []
+    for tree_no in range(1, n_trees + 1):
+        for node in range(n_splits):
+            rule = pick.integers(n_features - 1), pick.normal(), pick.random() < 0.5
+            nodes.append((1, tree_no, node, *rule, 2 * node + 1, 2 * node + 2, 0))
+        nodes += [(1, tree_no, n_splits + n, LEAF, 0, False, -1, -1, pick.normal()) for n in range(n_splits + 1)]
+    return Forest(np.array([*nodes, (1, n_trees + 1, 0, LEAF, 0, False, -1, -1, 0.5)], NODE))

@@ -1,5 +1,6 @@
 import math
 import operator
+from functools import reduce
 from xml.etree import ElementTree
 
 import duckdb
@@ -9,12 +10,21 @@ from riskframe.errors import ModelError
 from riskframe.model.forest import NODE_COLUMNS, NODE_SCHEMA, Forest
 from riskframe.model.importance import describe_trees, importance_report, split_importance, top_feature_details
 from riskframe.model.pmml import to_pmml
-from riskframe.model.scoring import fold_margins, leaf_counts, predict, predict_out_of_fold, staged_margins
-from riskframe.model.sql_export import score_with_sql, to_sql
+from riskframe.model.scoring import (
+    fold_margins,
+    leaf_counts,
+    predict,
+    predict_out_of_fold,
+    predict_with_margin,
+    staged_margins,
+)
+from riskframe.model.sql_export import score_with_sql, to_spark_sql, to_sql
 from riskframe.model.store import RiskModel, feature_table, load_model, save_feature_set, save_model
 from riskframe.operators.features import FeatureSet
 from riskframe.operators.vectors import as_columns
 from riskframe.plans.export import export_model, score_from_pmml, score_from_sql
+from riskframe.queries.stored import inputs_and_model
+from riskframe.session import materialize
 from tests import samples
 from tests.support import assert_rows, plan_of
 
@@ -136,10 +146,24 @@ def test_trees_are_described(spark, model):
     )
 
 
-@pytest.mark.parametrize("score_from_export", [score_from_pmml, score_from_sql])
-def test_an_export_loses_nothing(model, vectors, tmp_path, score_from_export):
+def test_an_export_loses_nothing(model, vectors, tmp_path):
     export_model(RiskModel(model.feature_set, model.forest.fold(1)), str(tmp_path))
-    assert_rows(score_from_export(vectors, NAMES, str(tmp_path)), FIRST_FOLD_SCORES)
+    assert_rows(score_from_pmml(vectors, NAMES, str(tmp_path)), FIRST_FOLD_SCORES)
+    assert_rows(score_from_sql(vectors, str(tmp_path)), FIRST_FOLD_SCORES)
+
+
+def test_sql_scores_a_model_of_release_size_without_a_codegen_fallback(spark, tiny_dir):
+    inputs, model = inputs_and_model(spark, tiny_dir)
+    thirty = samples.random_forest(0, 180, n_trees=30, n_splits=35).between(0, 30)
+    release = reduce(Forest.followed_by, [model.forest.last_fold(), *[thirty] * 98])
+    assert release.n_trees == 3000
+    rows = materialize(model.feature_set.vectors(inputs.test, inputs.histories, ["sk_id_curr"]))
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        scored = score_with_sql(rows, to_spark_sql(release, model.feature_set.names))
+        assert_rows(scored.drop("features"), predict_with_margin(rows, release))
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
 
 
 def test_the_sql_export_runs_in_another_engine(model, vectors):
