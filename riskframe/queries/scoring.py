@@ -48,7 +48,13 @@ def portable_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applicants, scored by running the model's SQL export."""
-    return score_from_sql(*_exported_model_and_vectors(spark, data_dir))
+    vectors, _, export = _exported_model_and_vectors(spark, data_dir)
+    return score_from_sql(vectors, export)
+
+
+def score_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's exact contribution to every new application's margin, and the four that raise it most."""
+    return scoring.explain_scores(*inputs_and_model(spark, data_dir), scratch_folder(spark, "explanations"))
 
 
 def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
