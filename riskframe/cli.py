@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from riskframe.errors import InputError, ModelError
 from riskframe.model.store import load_model
-from riskframe.operators.folds import N_FOLDS
+from riskframe.operators.folds import N_FOLDS, SEED
 from riskframe.plans.export import export_model
 from riskframe.plans.scoring import score
 from riskframe.plans.training import train
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = Settings(**{field.name: getattr(options, field.name) for field in _TUNABLE})
-    train(spark, options.input, options.output, settings, _layout(options), options.folds)
+    train(spark, options.input, options.output, settings, _layout(options), options.folds, options.fold_seed)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,9 +54,7 @@ def _layout(options: argparse.Namespace) -> Layout:
     layout = Layout(options.key, options.label, histories=tuple(options.history or STANDARD_LAYOUT.histories))
     if not options.infer_types:
         return layout
-    train_table, test, template, *histories = (
-        table._replace(schema=None) for table in (layout.train, layout.test, layout.template, *layout.histories)
-    )
+    train_table, test, template, *histories = (table._replace(schema=None) for table in layout.tables)
     return replace(layout, train=train_table, test=test, template=template, histories=tuple(histories))
 
 
@@ -89,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     training = jobs.add_parser("train", parents=[tables, output], help="cross-validate and store a model")
     training.set_defaults(run=_train)
     training.add_argument("--folds", type=int, default=N_FOLDS, help="default: %(default)s")
+    training.add_argument("--fold-seed", type=int, default=SEED, help="shuffles the folds (default: %(default)s)")
     for field in _TUNABLE:
         flag = f"--{field.name.replace('_', '-')}"
         training.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param
 from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
-from riskframe.model.store import RiskModel
+from riskframe.model.scoring import predict
+from riskframe.model.store import RiskModel, load_model, write_model_tables
 from riskframe.operators.features import FeatureSet, History
 from riskframe.operators.validation import require_valid_applications
 from riskframe.plans.scoring import score_applications
-from riskframe.session import materialize
-from riskframe.training.binning import Binning
-from riskframe.training.boosting import ModelSpec, fit_models
+from riskframe.session import materialize, together
+from riskframe.training.boosting import ModelSpec, fit_model
 from riskframe.training.settings import Settings
 
 
@@ -40,16 +42,63 @@ class RiskClassifier(Estimator, HasLabelCol, HasProbabilityCol):
         require_valid_applications(dataset, "The training table", self._key, label)
         feature_set = FeatureSet.fit(dataset, self._histories, self._key, [label])
         vectors = materialize(feature_set.vectors(dataset, self._histories, [self._key, label]))
-        (model,) = fit_models(vectors, label, Binning.tolerant(vectors, len(feature_set.names)), [ModelSpec(settings)])
-        return self._copyValues(RiskClassificationModel(RiskModel(feature_set, model.forest()), self._histories))
+        forest = fit_model(vectors, label, len(feature_set.names), ModelSpec(settings))
+        return self._copyValues(RiskClassificationModel(RiskModel(feature_set, forest), self._histories))
 
 
-class RiskClassificationModel(Model, HasProbabilityCol):
-    """Adds the probability of label 1 to raw applications. Store its ``model`` with ``save_model``."""
+class RiskClassificationModel(Model, HasProbabilityCol, MLReadable, MLWritable):
+    """Adds the probability of label 1 to raw applications. It is saved and loaded like any other stage.
 
-    def __init__(self, model: RiskModel, histories: Sequence[History] = ()):
+    The saved folder holds the profiles of the histories too, so the loaded stage needs nothing else.
+    """
+
+    def __init__(self, model: RiskModel, histories: Sequence[History] = (), profiles: Sequence[DataFrame] = ()):
         super().__init__()
-        self.model, self._histories = model, histories
+        self.model, self._histories, self._profiles = model, histories, profiles
+
+    def with_histories(self, histories: Sequence[History]) -> RiskClassificationModel:
+        """The same trees and codes on newer histories."""
+        return self._copyValues(RiskClassificationModel(self.model, histories))
+
+    def profiles(self) -> Sequence[DataFrame]:
+        """The packed profile of each history."""
+        return self._profiles or self.model.feature_set.profiles(self._histories)
+
+    def write(self) -> MLWriter:
+        """A writer for this stage."""
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader for such stages."""
+        return _StageReader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return score_applications(dataset, self._histories, self.model, self.getProbabilityCol(), all_folds=True)
+        name = self.getProbabilityCol()
+        if not self._profiles:
+            return score_applications(dataset, self._histories, self.model, name, all_folds=True)
+        vectors = self.model.feature_set.assemble(dataset, self._profiles, dataset.columns)
+        return predict(vectors, self.model.forest, name)
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: RiskClassificationModel):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        model, profiles = self._stage.model, self._stage.profiles()
+        details = {"key": model.feature_set.key, "n_profiles": len(profiles)}
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, details)
+        writes = (partial(rows.write.parquet, f"{path}/profile_{number}") for number, rows in enumerate(profiles))
+        together(self.sparkSession, partial(write_model_tables, model, path), *writes)
+
+
+class _StageReader(MLReader):
+    def load(self, path: str) -> RiskClassificationModel:
+        spark = self.sparkSession
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        profiles = [spark.read.parquet(f"{path}/profile_{number}") for number in range(metadata["n_profiles"])]
+        stage = RiskClassificationModel(load_model(spark, path, metadata["key"]), profiles=profiles)
+        DefaultParamsReader.getAndSetParams(stage._resetUid(metadata["uid"]), metadata)
+        return stage

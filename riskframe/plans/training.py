@@ -41,8 +41,8 @@ from riskframe.model.store import (
 )
 from riskframe.operators.columns import ORIGIN, unstack
 from riskframe.operators.features import FeatureSet
-from riskframe.operators.folds import FOLD, N_FOLDS, fold_rule
-from riskframe.operators.validation import require_valid_applications
+from riskframe.operators.folds import FOLD, N_FOLDS, SEED, fold_rule
+from riskframe.operators.validation import require_columns, require_valid_applications
 from riskframe.operators.vectors import FEATURES
 from riskframe.plans.outputs import write_oof_scores, write_submission
 from riskframe.session import literal_table, materialize, together
@@ -99,18 +99,18 @@ class TrainingData:
         return fit_models(self.labelled, self.label, self.binning, specs)
 
 
-def prepare(inputs: Inputs, n_folds: int = N_FOLDS) -> TrainingData:
+def prepare(inputs: Inputs, n_folds: int = N_FOLDS, fold_seed: int = SEED) -> TrainingData:
     """Validate the applications, fit the category codes, and compute features and folds once."""
-    feature_set, vectors = _plan_vectors(inputs, n_folds)
+    feature_set, vectors = _plan_vectors(inputs, n_folds, fold_seed)
     return TrainingData(feature_set, materialize(vectors), inputs.layout.label, n_folds)
 
 
-def _plan_vectors(inputs: Inputs, n_folds: int) -> tuple[FeatureSet, DataFrame]:
+def _plan_vectors(inputs: Inputs, n_folds: int, fold_seed: int) -> tuple[FeatureSet, DataFrame]:
     layout, applications = inputs.layout, inputs.applications
     feature_set, fold, _, _ = together(
         inputs.spark,
         lambda: FeatureSet.fit(applications, inputs.histories, layout.key, [ORIGIN, layout.label]),
-        lambda: fold_rule(inputs.train, layout.key, n_folds),
+        lambda: fold_rule(inputs.train, layout.key, n_folds, fold_seed),
         lambda: require_valid_applications(inputs.train, layout.train.name, layout.key, layout.label),
         lambda: require_valid_applications(inputs.test, layout.test.name, layout.key),
     )
@@ -141,12 +141,20 @@ def fit_folds(
 
 
 class TrainingRun:
-    """One attempt at a run. It takes up the folder's unfinished run if that has the same parameters."""
-
-    def __init__(self, inputs: Inputs, output_folder: str, settings: Settings = FULL_RUN, n_folds: int = N_FOLDS):
-        self.inputs, self.settings, self.n_folds = inputs, settings, n_folds
+    """One attempt at a run. It takes up the folder's unfinished run if that has the same files and parameters."""
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        output_folder: str,
+        settings: Settings = FULL_RUN,
+        n_folds: int = N_FOLDS,
+        fold_seed: int = SEED,
+    ):
+        self.inputs, self.settings, self.n_folds, self.fold_seed = inputs, settings, n_folds, fold_seed
         spark = self._spark = inputs.spark
-        tag = hashlib.sha256(repr((inputs.folder, inputs.layout, settings, n_folds)).encode()).hexdigest()[:8]
+        description = repr((inputs.signature(), inputs.layout, settings, n_folds, fold_seed))
+        tag = hashlib.sha256(description.encode()).hexdigest()[:16]
         newest = folders.started_versions(spark, output_folder)[-1:]
         unfinished = [run for run in newest if run.tag == tag and not folders.is_complete(spark, run)]
         self._version = unfinished[0] if unfinished else folders.next_version(spark, output_folder, tag)
@@ -159,7 +167,7 @@ class TrainingRun:
         """The features and folds, which the first attempt stores for all later ones."""
         spark, layout, folder = self._spark, self.inputs.layout, f"{self.path}/work/features"
         if folders.latest_version(spark, folder) is None:
-            feature_set, vectors = _plan_vectors(self.inputs, self.n_folds)
+            feature_set, vectors = _plan_vectors(self.inputs, self.n_folds, self.fold_seed)
             with folders.new_version(spark, folder) as version:
                 together(
                     spark,
@@ -198,9 +206,9 @@ class TrainingRun:
         A labelled row has the score of the model that never saw it, and the ``attempt`` that fitted
         that model. A test row has the mean score of all fold models.
         """
-        template = self.inputs.template
+        require_columns(self.inputs.template, [self.inputs.layout.key], self.inputs.layout.template.name)
         self.fit()
-        spark, layout, feature_set = self._spark, self.inputs.layout, self.data.feature_set
+        spark, feature_set = self._spark, self.data.feature_set
         model = RiskModel(feature_set, Forest.from_table(self._of_all_folds(NODES), feature_set.names))
         test_scores = predict(self.data.unlabelled, model.forest, SCORE)
         all_scores = self._of_all_folds("scores").unionByName(test_scores, allowMissingColumns=True)
@@ -209,8 +217,8 @@ class TrainingRun:
         together(
             spark,
             lambda: write_model_tables(model, self.path),
-            lambda: write_oof_scores(labelled, SCORE, self.data.labelled, layout, f"{self.path}/oof_scores"),
-            lambda: write_submission(unlabelled, SCORE, template, layout, f"{self.path}/submission"),
+            lambda: write_oof_scores(labelled, SCORE, self.data.labelled, self.inputs, f"{self.path}/oof_scores"),
+            lambda: write_submission(unlabelled, SCORE, self.inputs, f"{self.path}/submission"),
             lambda: write_table(self._of_all_folds("curve"), f"{self.path}/training_curve"),
             lambda: self._report_auc(labelled),
             lambda: self._report_importance(model),
@@ -240,9 +248,11 @@ def train(
     settings: Settings = FULL_RUN,
     layout: Layout = STANDARD_LAYOUT,
     n_folds: int = N_FOLDS,
+    fold_seed: int = SEED,
 ) -> DataFrame:
     """Run the training job, or complete one that was stopped. Returns every application's score."""
-    return TrainingRun(Inputs(spark, input_folder, layout), output_folder, settings, n_folds).finish()
+    with Inputs(spark, input_folder, layout) as inputs:
+        return TrainingRun(inputs, output_folder, settings, n_folds, fold_seed).finish()
 
 
 def train_with_holdout(
@@ -253,7 +263,8 @@ def train_with_holdout(
     layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Fit and publish one model without the last fold. Returns its scores for that fold and the test rows."""
-    data = prepare(Inputs(spark, input_folder, layout))
+    with Inputs(spark, input_folder, layout) as inputs:
+        data = prepare(inputs)
     (model,) = data.fit([ModelSpec(settings, held_out=data.n_folds)])
     save_model(RiskModel(data.feature_set, model.forest()), model_folder)
     unseen = data.vectors.where(f"{FOLD} = {data.n_folds} OR {ORIGIN} = 'test'").drop(FOLD)

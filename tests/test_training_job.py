@@ -1,16 +1,21 @@
+import hashlib
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 
 from riskframe.cli import main
 from riskframe.errors import InputError
+from riskframe.functions.csv_text import MISSING_TOKENS
+from riskframe.operators.columns import replace_columns
 from riskframe.plans.estimator import RiskClassifier
 from riskframe.plans.scoring import score
 from riskframe.plans.training import TrainingRun, train
-from riskframe.sources.csv_files import read_csv
+from riskframe.session import shared_folder
+from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.folders import current_path, latest_version
 from riskframe.sources.lending import Inputs, Layout, Table
 from riskframe.sources.tables import read_table
@@ -21,17 +26,19 @@ LAYOUT = Layout("ID", "TARGET", histories=(Table("payments", inner_key="LOAN"),)
 SETTINGS = Settings(rounds=3, learning_rate=0.3, min_leaf_rows=10, feature_fraction=1)
 
 
-def write_files(folder, repeat_a_key=False):
+def write_files(folder, extra_lines=None):
     """Made-up CSV inputs in which the label follows from the payment history alone."""
     random = np.random.default_rng(5)
     late = random.integers(0, 30, 330)
     kinds = random.choice(["Cash", '"Card, gold"', "", "NA"], 330)
     files = {
         "application_train": ["ID,TARGET,KIND", *(f"{n},{int(late[n] > 20)},{kinds[n]}" for n in range(300))],
-        "application_test": ["KIND,ID", *(f"{kinds[n]},{n}" for n in range(300, 330)), *["Cash,300"] * repeat_a_key],
+        "application_test": ["KIND,ID", *(f"{kinds[n]},{n}" for n in range(300, 330))],
         "sample_submission": ["ID,TARGET", *(f"{n},0.5" for n in range(331, 300, -1))],
         "payments": ["LOAN,ID,LATE", *(f"{2 * n + k % 2},{n},{late[n] + k}" for n in range(330) for k in range(3))],
     }
+    for name, line in (extra_lines or {}).items():
+        files[name].append(line)
     for name, lines in files.items():
         (folder / f"{name}.csv").write_text("\n".join(lines) + "\n")
     return str(folder)
@@ -87,6 +94,58 @@ def test_text_that_looks_numeric_in_one_file_is_still_read_as_text(spark, run, t
     assert_rows(score(spark, folder, run[1], f"{tmp_path}/out", LAYOUT).select("KIND", "ID"), [("007", 300)])
 
 
+@pytest.mark.parametrize(
+    "table, line, problem",
+    [
+        ("payments", '1,300,"4', "Broken quoting.*payments.csv"),
+        ("application_test", "Card, gold,400", "Not 2 fields.*application_test.csv"),
+    ],
+)
+def test_both_jobs_refuse_corrupt_files(spark, run, tmp_path, table, line, problem):
+    # The added line is corrupted on purpose.
+    folder = write_files(tmp_path, extra_lines={table: line})
+    with pytest.raises(InputError, match=problem):
+        train(spark, folder, f"{tmp_path}/out", SETTINGS, LAYOUT)
+    with pytest.raises(InputError, match=problem):
+        score(spark, folder, run[1], f"{tmp_path}/out", LAYOUT)
+
+
+def test_text_in_a_number_cell_of_a_history_is_refused(spark, run, tmp_path):
+    folder = write_files(tmp_path, extra_lines={"payments": "1,300,unknown"})
+    with pytest.raises(InputError, match="payments has text in the model's number columns LATE"):
+        score(spark, folder, run[1], f"{tmp_path}/out", LAYOUT)
+    declared = replace(LAYOUT, histories=(Table("payments", "late bigint", "LOAN"),))
+    with pytest.raises(InputError, match="Not a bigint in column LATE: unknown"):
+        train(spark, folder, f"{tmp_path}/out", SETTINGS, declared)
+
+
+def test_the_histogram_route_scores_alike_and_leaves_no_copies(spark, input_folder, run, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskframe.training.frontier.SMALL_NODE_ROWS", 0)
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    copies_before = set(scratch.glob("parsed-csv-*"))
+    assert_rows(train(spark, input_folder, str(tmp_path), SETTINGS, LAYOUT), run[0])
+    assert set(scratch.glob("parsed-csv-*")) == copies_before
+
+
+def test_upper_case_files_are_scored_with_their_declared_types_under_their_own_header(spark, tiny_dir, tmp_path):
+    inputs, folder = Inputs(spark, tiny_dir), str(tmp_path)
+    for table in (inputs.layout.test, *inputs.layout.histories):
+        rows, name = inputs.read(table), table.name.replace("pos_cash_balance", "posCashBalance")
+        write_csv(rows.toDF(*map(str.upper, rows.columns)), f"{folder}/{name}.csv")
+        rows.replace(list(MISSING_TOKENS), None).write.parquet(f"{folder}/as_read/{table.name}.parquet")
+    scored = score(spark, folder, tiny_dir, f"{folder}/out")
+    expected = score(spark, f"{folder}/as_read", tiny_dir, f"{folder}/expected")
+    assert scored.dtypes == expected.dtypes
+    assert_rows(*(rows.select("sk_id_curr", "officer_note", "target_oof") for rows in (scored, expected)))
+    assert read_csv(spark, f"{folder}/out").columns == [*map(str.upper, inputs.test.columns), "TARGET_oof"]
+
+    # This model was stored without column types, and one number is replaced by text on purpose.
+    spoilt = "IF(sk_id_curr = min(sk_id_curr) OVER (), 'unknown', CAST(ext_risk_2 AS STRING))"
+    write_csv(replace_columns(inputs.test, {"ext_risk_2": spoilt}), f"{folder}/as_read/spoilt.csv")
+    with pytest.raises(InputError, match="number columns ext_risk_2"):
+        score(spark, f"{folder}/as_read", tiny_dir, f"{folder}/out", replace(inputs.layout, test=Table("spoilt")))
+
+
 def test_a_restart_keeps_finished_folds_and_redoes_a_half_written_one(spark, input_folder, run, tmp_path):
     stopped = TrainingRun(Inputs(spark, input_folder, LAYOUT), str(tmp_path), SETTINGS)
     stopped.fit([2])
@@ -109,8 +168,27 @@ def test_other_settings_start_a_run_of_their_own(spark, input_folder, tmp_path):
     assert paths[0] == paths[1] != paths[2]
 
 
+def test_changed_input_starts_a_run_of_its_own(spark, tmp_path):
+    def run_path():
+        return TrainingRun(Inputs(spark, str(tmp_path), LAYOUT), str(tmp_path / "out"), SETTINGS).path
+
+    write_files(tmp_path)
+    paths = {run_path(), run_path()}
+    assert len(paths) == 1
+    for file in tmp_path.glob("*.csv"):
+        file.write_text(file.read_text().replace("31", "13"))
+        paths.add(run_path())
+    assert len(paths) == 5
+
+
+def test_the_fold_seed_is_a_setting(spark, input_folder, tmp_path):
+    labelled = TrainingRun(Inputs(spark, input_folder, LAYOUT), str(tmp_path), SETTINGS, fold_seed=7).data.labelled
+    shuffled = sorted(range(300), key=lambda key: hashlib.md5(f"7:{key}".encode()).hexdigest())
+    assert_rows(labelled.select("ID", "fold"), [(key, place // 60 + 1) for place, key in enumerate(shuffled)])
+
+
 def test_both_jobs_refuse_repeated_keys(spark, run, tmp_path):
-    folder = write_files(tmp_path, repeat_a_key=True)
+    folder = write_files(tmp_path, extra_lines={"application_test": "Cash,300"})
     with pytest.raises(InputError, match="application_test has 1 repeated keys"):
         train(spark, folder, f"{tmp_path}/out", SETTINGS, LAYOUT)
     with pytest.raises(InputError, match="application_test has 1 repeated keys"):
@@ -139,7 +217,7 @@ def test_the_command_line_trains_scores_and_exports(spark, input_folder, tmp_pat
     assert "is incomplete" in capsys.readouterr().err
 
 
-def test_the_estimator_works_as_a_pipeline_stage(spark, input_folder):
+def test_the_estimator_is_fitted_saved_and_loaded_as_a_pipeline_stage(spark, input_folder, tmp_path):
     inputs = Inputs(spark, input_folder, LAYOUT)
     classifier = RiskClassifier("ID", inputs.histories, labelCol="TARGET", probabilityCol="risk", min_leaf_rows=10)
     fitted = Pipeline(stages=[classifier]).fit(inputs.train.where("ID < 200"), {classifier.rounds: 2})
@@ -147,3 +225,9 @@ def test_the_estimator_works_as_a_pipeline_stage(spark, input_folder):
     assert pairwise_auc(
         *zip(*fitted.transform(inputs.train.where("ID >= 200")).select("TARGET", "risk").collect())
     ) > 0.98
+
+    fitted.save(str(tmp_path / "pipeline"))
+    loaded, expected = PipelineModel.load(str(tmp_path / "pipeline")), fitted.transform(inputs.test).collect()
+    assert_rows(loaded.transform(inputs.test), expected)
+    assert_rows(loaded.stages[0].with_histories(inputs.histories).transform(inputs.test), expected)
+    assert loaded.stages[0].model.feature_set.column_types("payments") == {"LATE": "bigint"}
