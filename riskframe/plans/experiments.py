@@ -19,12 +19,12 @@ from riskframe.model.scoring import predict_each, predict_out_of_fold
 from riskframe.model.store import RiskModel, feature_table, save_model
 from riskframe.operators.columns import melt, union_all
 from riskframe.operators.features import APPLICATION, FeatureSet
-from riskframe.operators.folds import FOLD, permute_labels, split_fold
+from riskframe.operators.folds import FOLD, assign_folds, permute_labels, split_fold
 from riskframe.operators.metrics import roc_auc
 from riskframe.plans.training import SCORE, TrainingData, fit_folds
-from riskframe.session import literal_table, materialize, together
+from riskframe.session import each_together, literal_table, materialize, together
 from riskframe.sources.tables import write_table
-from riskframe.training.boosting import BoostedModel, ModelSpec
+from riskframe.training.boosting import BoostedModel, ModelSpec, fit_models
 from riskframe.training.settings import Settings
 
 
@@ -41,6 +41,28 @@ def cross_val_predict(data: TrainingData, settings: Settings) -> DataFrame:
     return _out_of_fold(data, data.fit(_fold_specs(data, settings)))
 
 
+def repeated_cross_val_predict(
+    data: TrainingData, settings: Settings, seeds: Sequence[int], output_folder: str
+) -> DataFrame:
+    """Out-of-fold scores under each fold ``seed``, with that seed's ``pooled_auc``.
+
+    Publishes every seed's AUCs as ``auc``, and the mean and spread of the pooled ones as ``summary``.
+    """
+
+    def under_seed(seed: int) -> DataFrame:
+        folded = assign_folds(data.labelled, data.key, data.n_folds, seed)
+        models = fit_models(folded, data.label, binning, _fold_specs(data, settings))
+        return _out_of_fold(replace(data, vectors=folded), models).withColumn("seed", F.lit(seed).cast("long"))
+
+    binning = data.binning
+    scores = materialize(union_all(each_together(data.feature_set.spark, under_seed, dict.fromkeys(seeds))))
+    aucs = write_table(auc_by_fold(scores, data.label, SCORE, ["seed"]), f"{output_folder}/auc")
+    pooled = aucs.where(F.col(FOLD) == POOLED).selectExpr("seed", "auc AS pooled_auc")
+    spread = (f"{statistic}(pooled_auc) AS {statistic}_auc" for statistic in ("mean", "std", "min", "max"))
+    write_table(pooled.selectExpr(*spread), f"{output_folder}/summary")
+    return scores.join(F.broadcast(pooled), "seed")
+
+
 def training_curve(data: TrainingData, settings: Settings, n_stages: int = 3) -> DataFrame:
     """Training and validation AUC of every fold at equal stages of the fit. A widening gap is overfitting."""
     stops = equal_stages(settings.rounds, n_stages)

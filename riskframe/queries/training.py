@@ -1,27 +1,38 @@
-"""Training jobs and experiments, as trial runs of a few trees. Pass ``FULL_RUN`` for the real thing.
+"""Training jobs and experiments, by default with all 3,000 trees. ``trials`` has their quick forms.
 
 Every result says in ``rounds`` how many trees each of its models has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.model.scoring import predict
 from riskframe.model.store import RiskModel, save_model
 from riskframe.operators.columns import ORIGIN
-from riskframe.operators.folds import FOLD, N_FOLDS, split_fold
+from riskframe.operators.folds import FOLD, N_FOLDS, SEED, split_fold
 from riskframe.plans import experiments
+from riskframe.plans.backtest import backtest
+from riskframe.plans.estimator import RiskClassifier
 from riskframe.plans.scoring import score_holdout
 from riskframe.plans.training import SCORE, TrainingRun, prepare, train, train_with_holdout
+from riskframe.plans.update import update_model
+from riskframe.queries.stored import inputs_and_model
 from riskframe.session import scratch_folder
 from riskframe.sources.lending import KEY, LABEL, STANDARD_LAYOUT, Inputs
 from riskframe.training.boosting import ModelSpec
 from riskframe.training.mllib import fit_standard_model, unregularized
-from riskframe.training.settings import TRIAL_RUN, Settings
+from riskframe.training.settings import FULL_RUN, Settings
 
 LEAF_CAPS = (8, 18, 36)
+FOLD_SEEDS = (SEED, SEED + 1, SEED + 2)
+QUARTERS = ("2025-01-01", "2025-04-01", "2025-07-01", "2025-10-01")
 
 
 def _rounds(settings: Settings) -> Column:
@@ -32,13 +43,13 @@ def _oof_score() -> Column:
     return F.col(SCORE).alias(STANDARD_LAYOUT.score)
 
 
-def train_job(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def train_job(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """The whole training job: out-of-fold scores for labelled rows, and ensemble scores for test rows."""
     scores = train(spark, data_dir, scratch_folder(spark, "training"), settings)
     return scores.select(ORIGIN, KEY, LABEL, FOLD, SCORE, _rounds(settings))
 
 
-def train_job_restart(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def train_job_restart(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """A training job that stops after two folds, completed by a second run on the same folder."""
     folder = scratch_folder(spark, "training")
     TrainingRun(Inputs(spark, data_dir), folder, settings).fit(folds=[1, 2])
@@ -46,7 +57,7 @@ def train_job_restart(spark: SparkSession, data_dir: str, settings: Settings = T
     return scores.select(KEY, LABEL, FOLD, _oof_score(), F.col("attempt").alias("fitted_in_run"), _rounds(settings))
 
 
-def train_then_score_job(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def train_then_score_job(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Held-out and test scores from a fresh model, and from a second run that has only its stored form."""
     folder = scratch_folder(spark, "release")
     trained = train_with_holdout(spark, data_dir, f"{folder}/model", settings)
@@ -55,7 +66,7 @@ def train_then_score_job(spark: SparkSession, data_dir: str, settings: Settings
     return both.toDF(ORIGIN, KEY, LABEL, "score_trained", "score_loaded").select("*", _rounds(settings))
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Every labelled applicant's score from MLlib's standard boosting, fitted without the last fold."""
     data = prepare(Inputs(spark, data_dir))
     training_rows, _ = split_fold(data.labelled, N_FOLDS)
@@ -64,7 +75,7 @@ def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = TRIA
     return predict(data.labelled, forest, SCORE).select(KEY, LABEL, held_out, SCORE, _rounds(settings))
 
 
-def fit_regularized_model(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def fit_regularized_model(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Fit and store one model on all labelled applicants, and list its nodes with their training totals."""
     data = prepare(Inputs(spark, data_dir))
     (model,) = data.fit([ModelSpec(settings)])
@@ -72,26 +83,26 @@ def fit_regularized_model(spark: SparkSession, data_dir: str, settings: Settings
     return model.audit_table(spark, data.feature_set.names)
 
 
-def training_curve(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def training_curve(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Training and validation AUC of the five fold models after each third of their trees."""
     return experiments.training_curve(prepare(Inputs(spark, data_dir)), settings).select("*", _rounds(settings))
 
 
-def shuffled_label_check(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def shuffled_label_check(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Out-of-fold scores for permuted labels, which no model should rank better than chance."""
     shuffled = f"shuffled_{LABEL}"
     scores = experiments.shuffled_label_scores(prepare(Inputs(spark, data_dir)), settings, shuffled)
     return scores.select(KEY, LABEL, FOLD, shuffled, SCORE, _rounds(settings))
 
 
-def top_feature_refit(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def top_feature_refit(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Held-out scores of the full model and of its refit on the 50 most used features."""
     data = prepare(Inputs(spark, data_dir))
     scores = experiments.refit_on_top_features(data, settings, scratch_folder(spark, "refit"))
     return scores.select(KEY, LABEL, "score_full", "score_top", _rounds(settings))
 
 
-def history_ablation(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def history_ablation(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Held-out scores from application features alone, with each history, and with all."""
     data = prepare(Inputs(spark, data_dir))
     subsets = experiments.history_subsets(data.feature_set)
@@ -99,8 +110,47 @@ def history_ablation(spark: SparkSession, data_dir: str, settings: Settings = TR
     return scores.select("feature_set", KEY, "n_features", LABEL, SCORE, _rounds(settings))
 
 
-def parameter_search(spark: SparkSession, data_dir: str, settings: Settings = TRIAL_RUN) -> DataFrame:
+def parameter_search(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
     """Out-of-fold scores for three leaf caps, with the best by pooled AUC marked as chosen."""
     data = prepare(Inputs(spark, data_dir))
     scores = experiments.search_parameter(data, settings, "max_leaves", LEAF_CAPS, scratch_folder(spark, "search"))
     return scores.select("max_leaves", KEY, LABEL, FOLD, _oof_score(), "chosen", _rounds(settings))
+
+
+def repeated_cross_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN, seeds: Sequence[int] = FOLD_SEEDS
+) -> DataFrame:
+    """Out-of-fold scores under several fold seeds, which show how much the AUC owes to the luck of the split."""
+    data = prepare(Inputs(spark, data_dir))
+    scores = experiments.repeated_cross_val_predict(data, settings, seeds, scratch_folder(spark, "repeats"))
+    return scores.select("seed", KEY, LABEL, FOLD, _oof_score(), "pooled_auc", _rounds(settings))
+
+
+def time_backtest_job(
+    spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN, cutoffs: Sequence[str] = QUARTERS
+) -> DataFrame:
+    """Each quarter's applications, scored by a model that was fitted on the earlier ones alone."""
+    scores = backtest(Inputs(spark, data_dir), "applied_on", cutoffs, scratch_folder(spark, "backtest"), settings)
+    return scores.select(KEY, "cutoff", "n_train", LABEL, SCORE, _rounds(settings))
+
+
+def model_update_job(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
+    """Scores before and after the stored model is trained further, and whether the update was released."""
+    scores = update_model(*inputs_and_model(spark, data_dir), scratch_folder(spark, "releases"), settings)
+    return scores.select(KEY, LABEL, "held_out", "score_stored", "score_updated", "promoted", _rounds(settings))
+
+
+def saved_stages_job(spark: SparkSession, data_dir: str, settings: Settings = FULL_RUN) -> DataFrame:
+    """Scores of a fitted ``pyspark.ml`` pipeline that fills ``ext_risk_1`` first, and of its saved and loaded copy."""
+    inputs, column, folder = Inputs(spark, data_dir), "ext_risk_1", scratch_folder(spark, "stages")
+    fill = Imputer(inputCol=column, outputCol=column)
+    if inputs.train.dropna(subset=column).isEmpty():
+        fill = SQLTransformer(statement="SELECT * FROM __THIS__")
+    classifier = RiskClassifier(KEY, inputs.histories, labelCol=LABEL, probabilityCol=SCORE, **asdict(settings))
+    fitted = Pipeline(stages=[fill, classifier]).fit(inputs.train)
+    fitted.save(folder)
+
+    before = fitted.transform(inputs.applications).select(ORIGIN, KEY, LABEL, F.col(SCORE).alias("score_fitted"))
+    after = PipelineModel.load(folder).transform(inputs.applications.drop(LABEL)).select(ORIGIN, KEY, column, SCORE)
+    both = before.join(after, [ORIGIN, KEY]).withColumnRenamed(SCORE, "score_loaded")
+    return both.select(ORIGIN, KEY, LABEL, column, "score_fitted", "score_loaded", _rounds(settings))

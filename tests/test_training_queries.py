@@ -1,11 +1,12 @@
 """The training queries have no single right answer, so they are held to their accuracy and invariants."""
 
+import inspect
 import math
 
 import numpy as np
 import pytest
 
-from riskframe.queries import training
+from riskframe.queries import training, trials
 from riskframe.queries.features import feature_table_job
 from tests import brute_force
 from tests.support import pairwise_auc
@@ -26,7 +27,7 @@ def result_of(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def job_scores(result_of):
-    return result_of(training.train_job).query("origin == 'train'").set_index("sk_id_curr", drop=False)
+    return result_of(trials.train_job).query("origin == 'train'").set_index("sk_id_curr", drop=False)
 
 
 def lead_over_outside_score(rows, score, applicants):
@@ -44,27 +45,55 @@ def test_every_applicant_gets_one_useful_out_of_fold_score(job_scores, applicant
     assert lead_over_outside_score(job_scores, "score", applicants) > -0.08
 
 
+def test_with_twenty_thousand_labelled_rows_the_model_beats_the_best_outside_score(spark, large_dir):
+    outside = spark.read.parquet(f"{large_dir}/application_train.parquet").select("sk_id_curr", "ext_risk_2").fillna(-1)
+    rows = trials.train_job(spark, large_dir).where("origin = 'train'").join(outside, "sk_id_curr").toArrow()
+    assert len(rows) >= 20_000
+    assert pairwise_auc(rows["target"], rows["score"]) > pairwise_auc(rows["target"], rows["ext_risk_2"])
+
+
+def test_only_trials_fit_fewer_than_all_trees():
+    for name, _ in inspect.getmembers(trials, inspect.isfunction):
+        assert inspect.signature(getattr(training, name)).parameters["settings"].default.rounds == 3000
+
+
+def test_each_fold_seed_gives_its_own_folds_and_auc(result_of, job_scores, applicants):
+    by_seed = dict(list(result_of(trials.repeated_cross_validation).sort_values("sk_id_curr").groupby("seed")))
+    assert_same_scores(by_seed[123456], "target_oof", job_scores)
+    assert len({tuple(rows.fold) for rows in by_seed.values()}) == 3
+    for rows in by_seed.values():
+        assert rows.pooled_auc.unique() == pytest.approx([pairwise_auc(rows.target, rows.target_oof)])
+        assert lead_over_outside_score(rows, "target_oof", applicants) > -0.08
+
+
+def test_a_saved_pipeline_fills_and_scores_as_the_fitted_one(result_of, applicants):
+    rows = result_of(trials.saved_stages_job)
+    assert rows.ext_risk_1.notna().all() and set(rows.origin) == {"train", "test"}
+    np.testing.assert_allclose(rows.score_loaded, rows.score_fitted, atol=1e-12)
+    assert lead_over_outside_score(rows.query("origin == 'train'"), "score_loaded", applicants) > 0
+
+
 def test_a_restarted_job_gives_the_same_scores(result_of, job_scores):
-    rows = result_of(training.train_job_restart)
+    rows = result_of(trials.train_job_restart)
     assert len(rows) == len(job_scores) and (rows.fitted_in_run == np.where(rows.fold <= 2, 1, 2)).all()
     assert_same_scores(rows, "target_oof", job_scores)
 
 
 def test_a_loaded_model_scores_as_the_trained_one(result_of, job_scores, duck):
-    rows = result_of(training.train_then_score_job)
+    rows = result_of(trials.train_then_score_job)
     assert len(rows) == (job_scores.fold == 5).sum() + len(duck.table("application_test"))
     np.testing.assert_allclose(rows.score_loaded, rows.score_trained, atol=1e-12)
     assert_same_scores(rows.query("origin == 'train'"), "score_loaded", job_scores)
 
 
 def test_the_standard_classifier_generalizes(result_of, applicants):
-    rows = result_of(training.fit_classifier)
+    rows = result_of(trials.fit_classifier)
     assert rows.set_index("sk_id_curr").held_out.to_dict() == (applicants.fold == 5).to_dict()
     assert lead_over_outside_score(rows[rows.held_out], "score", applicants) > -0.05
 
 
 def test_the_training_curve_shows_overfitting(result_of, job_scores):
-    rows = result_of(training.training_curve)
+    rows = result_of(trials.training_curve)
     means = rows.groupby("stage").mean()
     assert means.n_trees.tolist() == [4, 7, 10]
     assert means.train_auc[1] <= means.train_auc[3] > means.valid_auc[3]
@@ -73,19 +102,19 @@ def test_the_training_curve_shows_overfitting(result_of, job_scores):
 
 
 def test_no_model_beats_chance_on_shuffled_labels(result_of):
-    rows = result_of(training.shuffled_label_check)
+    rows = result_of(trials.shuffled_label_check)
     assert rows.shuffled_target.sum() == rows.target.sum() and (rows.groupby("fold").score.nunique() > 1).all()
     assert abs(pairwise_auc(rows.shuffled_target, rows.score) - 0.5) < 2 / math.sqrt(rows.target.sum())
 
 
 def test_fifty_features_do_about_as_well_as_all(result_of, job_scores, applicants):
-    rows = result_of(training.top_feature_refit)
+    rows = result_of(trials.top_feature_refit)
     assert_same_scores(rows, "score_full", job_scores)
     assert lead_over_outside_score(rows, "score_top", applicants) > -0.02
 
 
 def test_each_history_is_tried_alone(result_of, job_scores, applicants):
-    sets = dict(list(result_of(training.history_ablation).groupby("feature_set")))
+    sets = dict(list(result_of(trials.history_ablation).groupby("feature_set")))
     assert {name: rows.n_features.max() for name, rows in sets.items()} == {
         "application": 24,
         "bureau": 68,
@@ -99,14 +128,14 @@ def test_each_history_is_tried_alone(result_of, job_scores, applicants):
 
 
 def test_the_search_chooses_the_best_leaf_cap(result_of, job_scores):
-    rows = result_of(training.parameter_search)
+    rows = result_of(trials.parameter_search)
     aucs = {cap: pairwise_auc(group.target, group.target_oof) for cap, group in rows.groupby("max_leaves")}
     assert list(aucs) == [8, 18, 36] and (rows.chosen == (rows.max_leaves == max(aucs, key=aucs.get))).all()
     assert_same_scores(rows.query("max_leaves == 36"), "target_oof", job_scores)
 
 
 def test_the_audit_table_is_borne_out_by_the_training_rows(result_of):
-    nodes = result_of(training.fit_regularized_model).sort_values(["tree_no", "node_no"])
+    nodes = result_of(trials.fit_regularized_model).sort_values(["tree_no", "node_no"])
     rows = result_of(feature_table_job).query("origin == 'train'")
     labels = rows.target.to_numpy(float)
     margins = np.full(len(rows), math.log(labels.mean() / (1 - labels.mean())))
