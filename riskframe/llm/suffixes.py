@@ -28,6 +28,7 @@ HEAD = np.dtype(
 )
 MAX_WINDOW = 2**12
 
+_CODEC = "zstd"
 _CHUNK = 2**16 - MAX_WINDOW
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -85,6 +86,16 @@ def _before(limits: np.ndarray, width: int) -> np.ndarray:
     return np.arange(width, dtype=np.int16) < limits[:, None]
 
 
+def _compressed(values: pa.Array) -> pa.Array:
+    """Scraps of text have few repeats for Spark's own shuffle codec to find, but shrink under entropy coding."""
+    codec = pa.Codec(_CODEC)
+    return pa.array([codec.compress(text, asbytes=True) if text else b"" for text in values.to_pylist()], pa.binary())
+
+
+def _expanded(column: pa.ChunkedArray, n_bytes: int) -> bytes:
+    return pa.decompress(b"".join(column.to_pylist()), n_bytes, _CODEC, asbytes=True)
+
+
 @dataclass(frozen=True)
 class Suffixes:
     """Records, with their suffixes and leads as rows of bytes padded with zeros."""
@@ -107,13 +118,15 @@ class Suffixes:
         """The records of coded runs in one order, and the prefix that each shares with the one before."""
         parts = runs["heads"].to_pylist()
         heads, shared = np.frombuffer(b"".join(parts), HEAD), unpack_all(runs["shared"], np.int16)
-        tails, ends = b"".join(runs["tails"].to_pylist()), np.cumsum(np.maximum(window - heads["near"] - shared, 0))
+        ends = np.cumsum(np.maximum(window - heads["near"] - shared, 0))
+        tails = _expanded(runs["tails"], ends[-1])
         coded = zip(shared.tolist(), (tails[start:end] for start, end in pairwise([0, *ends.tolist()])))
         sources = [list(islice(coded, len(part) // HEAD.itemsize)) for part in parts]
         winners, prefixes, strings = zip(*merge_runs(sources, window))
 
+        lead_bytes = _expanded(runs["leads"], heads["far"].sum())
         leads = np.zeros((len(heads), heads["far"].max(initial=1)), np.uint8)
-        leads[_before(heads["far"], leads.shape[1])] = unpack_all(runs["leads"], np.uint8)
+        leads[_before(heads["far"], leads.shape[1])] = np.frombuffer(lead_bytes, np.uint8)
         order = np.argsort(np.argsort(winners, kind="stable"))
         strings = np.frombuffer(b"".join(strings), np.uint8).reshape(-1, window)
         return cls(heads[order], strings, leads[order]), np.array(prefixes, np.int16)
@@ -135,7 +148,7 @@ class Suffixes:
         in_tail = _before(window - self.heads["near"], window) & ~_before(shared, window)
         in_lead = _before(self.heads["far"], self.leads.shape[1])
         cells = [
-            pack(matrix[mask], np.append(0, np.cumsum(mask.sum(axis=1)))[starts])
+            _compressed(pack(matrix[mask], np.append(0, np.cumsum(mask.sum(axis=1)))[starts]))
             for matrix, mask in ((self.strings, in_tail), (self.leads, in_lead))
         ]
         return pack(self.heads, starts), pack(shared, starts), *cells
