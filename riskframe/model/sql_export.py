@@ -50,11 +50,13 @@ def to_spark_sql(model: Forest, feature_names: Sequence[str]) -> str:
     while (nodes["place"][level] != LEAF).any():
         n_steps, level = n_steps + 1, successors[np.unique(level)]
 
-    value = f"{FEATURES}[{_constants(np.maximum(nodes['place'], 0))}[node]]"
+    value = f"vector[{_constants(np.maximum(nodes['place'], 0))}[node]]"
     side = f"coalesce(CAST({value} > {_constants(nodes['threshold'])}[node] AS INT), 2)"
     step = f"{_constants(successors.ravel())}[3 * node + {side}]"
     leaf = f"aggregate(array_repeat(0, {n_steps}), root, (node, step) -> {step})"
     margin = f"aggregate({_constants(roots)}, 0D, (total, root) -> total + {_constants(nodes['leaf_value'])}[{leaf}])"
+    # Bound to a variable, the vector is built once. Spark would otherwise inline its expression into every step.
+    margin = f"transform(array({FEATURES}), vector -> {margin})[0]"
     return _statement(f"Boosted-tree model of {model.n_trees} trees. Features: {', '.join(feature_names)}", margin)
 
 
