@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.model.forest import Forest
-from riskframe.operators.ordering import running_totals
-from riskframe.operators.vectors import as_cells, as_matrix, map_vectors, single_precision
+from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.vectors import as_matrix, map_vectors, single_precision
 from riskframe.training.growth import MISSING_BIN, log_loss_derivatives
 from riskframe.training.settings import MAX_BINS
 
@@ -28,13 +28,8 @@ class Binning:
         """Edges at the sorted positions ``ceil(k * m / max_bins)`` of each feature's ``m`` values.
 
         Unlike a sketch's, these do not depend on how the rows are partitioned, so a fit is repeatable.
-        At most ``max_bins`` rows per feature are collected.
         """
-        cells = as_cells(vectors).where("value IS NOT NULL AND NOT isnan(value)")
-        counts = cells.groupBy("place", "value").agg(F.expr("count(*) AS n"))
-        is_edge = f"(n_through * {max_bins}) div n_total > ((n_through - n) * {max_bins}) div n_total"
-        found = running_totals(counts, ["place"], ["value"], ["n"]).where(is_edge).select("place", "value").toArrow()
-        return cls._of_pairs(found["place"].to_numpy(), found["value"].to_numpy(), n_features)
+        return cls(exact_quantiles(vectors, n_features, max_bins))
 
     @classmethod
     def tolerant(cls, vectors: DataFrame, n_features: int) -> Binning:
@@ -49,10 +44,7 @@ class Binning:
     @classmethod
     def of_thresholds(cls, forest: Forest, n_features: int) -> Binning:
         """Edges at every threshold that a forest uses."""
-        return cls._of_pairs(forest.nodes["place"], forest.nodes["threshold"], n_features)
-
-    @classmethod
-    def _of_pairs(cls, places: np.ndarray, values: np.ndarray, n_features: int) -> Binning:
+        places, values = forest.nodes["place"], forest.nodes["threshold"]
         return cls([np.unique(values[places == place]).astype(np.float64) for place in range(n_features)])
 
     def bin_numbers(self, columns: np.ndarray) -> np.ndarray:

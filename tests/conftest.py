@@ -83,6 +83,7 @@ def as_if_huge(spark, monkeypatch, many_partitions):
     """Lower every size limit, so that small tables take the routes meant for large and skewed ones."""
     monkeypatch.setattr("riskframe.operators.skew.HOT_KEY_ROWS", 20)
     monkeypatch.setattr("riskframe.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("riskframe.operators.quantiles.SORTED_VALUES", 100)
     monkeypatch.setattr("riskframe.training.frontier.SMALL_NODE_ROWS", 0)
     monkeypatch.setattr("riskframe.training.blocks.FAN_IN", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
