@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 # Zones: outside any marked element, in <main>, in <article>, in menus, adverts and the like, and in such a
@@ -26,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Elements that some sites put around the whole page, whatever their names suggest.
+_WRAPPER_TAGS = frozenset(("div", "form", "section"))
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -51,9 +54,19 @@ def tokenize(page: str) -> list[Token]:
     """The tokens of any string, in linear time. Comments, scripts, styles and the title leave none.
 
     An end tag also closes what is still open inside its element, and one that closes nothing is inert.
+
+    A page may lie wholly inside a form, or in a division named like "layout-sidebar". Where that leaves no
+    plain word outside the furniture, the wrappers around its first headline count as plain.
     """
-    tokens, position = [], 0
-    opened, n_open = [Token("", PLAIN)], Counter()
+    tokens, wrappers = _scan(page, ())
+    is_bare = not any(name == WORDS and zone not in (FURNITURE, INSET) and text.strip() for name, zone, text in tokens)
+    return _scan(page, wrappers)[0] if wrappers and is_bare else tokens
+
+
+def _scan(page: str, plain: Container[int]) -> tuple[list[Token], set[int]]:
+    """The tokens, and the offsets of the wrappers around the headline. Tags at ``plain`` offsets open no zone."""
+    tokens, position, wrappers = [], 0, None
+    opened, offsets, n_open = [Token("", PLAIN)], [0], Counter()
 
     def add_text(end: int) -> None:
         if position < end:
@@ -66,17 +79,22 @@ def tokenize(page: str) -> list[Token]:
         if name is None:
             continue
         name = name.lower()
-        tag = Token(name, opened[-1].zone if closes else _zone_of(name, attributes, opened[-1].zone))
+        around = opened[-1].zone
+        tag = Token(name, around if closes or position in plain else _zone_of(name, attributes, around))
+        if name == "h1" and wrappers is None and (n_open["article"] or n_open["form"] and not n_open["header"]):
+            wrappers = {offset for offset, outer in zip(offsets, opened) if outer.name in _WRAPPER_TAGS}
         if closes and n_open[name]:
             while (tag := opened.pop()).name != name:
                 n_open[tag.name] -= 1
             n_open[name] -= 1
+            del offsets[len(opened) :]
         elif not closes and name not in _VOID and not attributes.endswith("/"):
             opened.append(tag)
+            offsets.append(position)
             n_open[name] += 1
         tokens.append(tag)
     add_text(len(page))
-    return tokens
+    return tokens, wrappers or set()
 
 
 def _decode(text: str) -> str:

@@ -76,3 +76,27 @@ def test_the_query_returns_each_article(spark, data_dir, duck):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert_rows(page_texts(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<form id="page">{menu}<div>{story}</div>{aside}</form>',
+        '<form id="page"><header><h1>Site</h1></header>{menu}<article>{story}</article>{aside}</form>',
+        '<a href="#top">Skip</a>{menu}<div class="layout-sidebar"><article>{story}</article>{aside}</div>',
+    ],
+)
+def test_a_wrapper_around_the_whole_page_is_no_furniture(layout):
+    page = layout.format(
+        menu='<nav><a href="/">Home</a></nav>',
+        story="<h1>The ferry runs again</h1><p>It left the harbour at noon with all its seats taken.</p>",
+        aside='<div class="sidebar"><p>More news from the coast</p></div><form>Search this site</form>',
+    )
+    learnt = TokenWeights({(name, "unmarked"): (1000, 1000) for name in ("h1", "p")})
+    assert main_text(page, learnt) == "The ferry runs again It left the harbour at noon with all its seats taken."
+
+
+def test_a_teaser_with_a_headline_stays_furniture():
+    teaser = '<div class="sidebar"><article><h1>Elsewhere</h1><p>A much longer teaser for other news</p></article></div>'
+    assert main_text(f"{teaser}<article><p>Short news</p></article>", TokenWeights()) == "Short news"
+    assert main_text(f"<aside>{teaser}</aside>", TokenWeights()) == ""
