@@ -153,14 +153,13 @@ class BlockTable:
 
         The derivatives are computed once, and cached unless a single pass is expected.
         """
-        computed = _new_state(partial(_derivatives, models, self._grid))
-        blocks = self._with_bins(self._margins).withColumn("state", computed)
+        derive, with_margins = partial(_derivatives, models, self._grid), self._with_bins(self._margins)
         if in_one_pass:
-            yield partial(self._aggregate, blocks)
+            yield partial(self._aggregate, with_margins, derive)
             return
-        derivatives = self._cache(blocks.select(*_BLOCK_KEY, "state"))
+        derivatives = self._cache(with_margins.select(*_BLOCK_KEY, _new_state(derive)))
         try:
-            yield partial(self._aggregate, self._with_bins(derivatives))
+            yield partial(self._aggregate, self._with_bins(derivatives), None)
         finally:
             derivatives.unpersist()
 
@@ -171,8 +170,10 @@ class BlockTable:
         for folder in self._folders:
             folder.discard()
 
-    def _aggregate(self, blocks: DataFrame, requests: Sequence[NodeRequest]) -> list[NodeResult]:
-        parts = blocks.drop(*_BLOCK_KEY).mapInArrow(partial(_summarize, requests), _PART_SCHEMA)
+    def _aggregate(
+        self, blocks: DataFrame, derive: Callable[[Block], np.ndarray] | None, requests: Sequence[NodeRequest]
+    ) -> list[NodeResult]:
+        parts = blocks.drop(*_BLOCK_KEY).mapInArrow(partial(_summarize, requests, derive), _PART_SCHEMA)
         n_senders = self._n_tasks
         while n_senders > FAN_IN:
             n_senders = math.ceil(n_senders / FAN_IN)
@@ -237,16 +238,22 @@ def _derivatives(models: Sequence[ModelState], grid: float, block: Block) -> np.
     return np.rint(gradients * grid) / grid + 1j * (np.rint(hessians * grid) / grid)
 
 
-def _summarize(requests: Sequence[NodeRequest], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's part of every request: a histogram, or the rows of a small node."""
+def _summarize(
+    requests: Sequence[NodeRequest], derive: Callable[[Block], np.ndarray] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's part of every request: a histogram, or the rows of a small node.
+
+    The blocks hold derivatives, or margins that ``derive`` turns into them.
+    """
     by_tree = defaultdict(list)
     for number, request in enumerate(requests):
         by_tree[request.tree].append((number, request))
 
     cells, gathered = defaultdict(float), defaultdict(bytearray)
-    for block in (block for batch in batches for block in _unpack(batch.columns, complex)):
+    for block in (block for batch in batches for block in _unpack(batch.columns, float if derive else complex)):
+        per_model = derive(block) if derive else block.state
         for tree, its_requests in by_tree.items():
-            derivatives = block.state[tree.model.number]
+            derivatives = per_model[tree.model.number]
             reached = growth.rows_by_leaf(block.bins, tree.training_rows(block), tree.splits)
             usable = block.bins[tree.places]
             for number, request in its_requests:
