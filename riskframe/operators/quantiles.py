@@ -32,7 +32,8 @@ def exact_quantiles(vectors: DataFrame, n_features: int, n_parts: int) -> list[n
     """Per feature, the distinct values at the sorted positions ``ceil(k * m / n_parts)`` of its ``m`` values.
 
     ``k`` runs from 1 to ``n_parts``. Null and NaN are no values, and negative zero is zero. The vectors
-    are scanned a few times, and each scan collects at most ``n_parts`` rows per feature.
+    are scanned a few times and must be the same each time, so materialize computed ones. A scan collects
+    at most ``n_parts`` rows per feature.
     """
     everything = _Search.of(np.array([-np.inf]), np.array([np.inf]), vectors.count(), None)
     searches = dict.fromkeys(range(n_features), everything)
