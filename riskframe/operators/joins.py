@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
@@ -19,8 +20,6 @@ BROADCAST_BYTES = 64 * 2**20
 ROW_BYTES = 64
 SUFFIXES = ("_x", "_y")
 
-_SALT = "_salt"
-
 
 def fits_broadcast(n_rows: int, text_bytes: int = 0) -> bool:
     """Whether a narrow table with this many rows and bytes of text may go to every executor."""
@@ -37,7 +36,7 @@ def is_broadcastable(ids: DataFrame) -> bool:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left or semi join with a lookup table that is too large to broadcast.
+    """An inner, left, semi or anti join with a lookup table that is too large to broadcast.
 
     The rows of a hot key are spread over all tasks, and only that key's lookup rows are copied to
     meet them. The salt is the input partition: it parts identical rows too, and a retried task
@@ -46,12 +45,12 @@ def salted_join(
     hot = find_hot_keys(rows, all_quoted(on)) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = shuffle_partitions(rows.sparkSession)
+    salt, salts = f"_salt_{uuid.uuid4().hex}", shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
     is_hot = hot.condition([f"try_cast({quoted(key)} AS {types[key]})" for key in on]) if hot.complete else "true"
-    spread = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS {_SALT}")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}")
-    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
+    spread = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS {salt}")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS {salt}")
+    return spread.join(copied, [*on, salt], how).drop(salt)
 
 
 def member_filter(members: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
