@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.frames import attach, identity_of, text_of
 from riskframe.llm.simhash import HammingIndex, window_fingerprints
 from riskframe.operators.joins import salted_join
+from riskframe.operators.skew import find_hot_keys
 from riskframe.session import materialize
 
 # Odd, so that no vote on a bit is tied. A longer item is indexed by all its stretches of the last width.
@@ -61,7 +62,8 @@ def benchmark_matches(
 
     held = "aggregate(weighted, 0D, (sum, entry) -> sum + IF(array_contains(found, entry.shingle), entry.weight, 0))"
     whole = "aggregate(weighted, 0D, (sum, entry) -> sum + entry.weight)"
-    scored = passages.join(_weighted_shingles(distinct_items, shingle_words), "item")
+    weights = _weighted_shingles(distinct_items, shingle_words)
+    scored = salted_join(passages, weights, ["item"], "inner", find_hot_keys(candidates, ["item"]))
     best = scored.groupBy("document", "item", "n_words").agg(
         F.expr(f"max(named_struct('similarity', {held} / {whole}, 'earliness', -first_word)) AS best")
     )

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.functions.sql_text import quoted
 from riskframe.llm.texts import Texts, in_slices
-from riskframe.operators.joins import is_broadcastable
+from riskframe.operators.joins import is_broadcastable, salted_join
 from riskframe.session import materialize
 from riskframe.sources.folders import Scratch
 
@@ -67,18 +67,18 @@ def text_measures(text: Column, measure: Callable[[Texts], Sequence[np.ndarray |
     return measure_texts.asNondeterministic()(text)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Compute a table of a few flat columns, and hint it for broadcast if its measured size allows."""
-    narrow = materialize(narrow)
-    return F.broadcast(narrow) if is_broadcastable(narrow) else narrow
-
-
 def attach(rows: DataFrame, identity: Column, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join narrow ``facts`` whose first column equals ``identity``, adding their other columns."""
-    matched, values = unused_name(), unused_name()
+    """Join narrow ``facts`` whose first column equals ``identity``, adding their other columns.
+
+    The facts are broadcast if their measured size allows. Otherwise the rows of a hot identity are salted.
+    """
+    matched, values, facts = unused_name(), unused_name(), materialize(facts)
     first, *others = facts.columns
-    packed = broadcast_if_small(facts).select(F.col(first).alias(matched), F.struct(*others).alias(values))
-    joined = rows.join(packed, identity == F.col(matched), how).drop(matched)
+    packed = facts.select(F.col(first).alias(matched), F.struct(*others).alias(values))
+    if is_broadcastable(facts):
+        joined = rows.join(F.broadcast(packed), identity == F.col(matched), how).drop(matched)
+    else:
+        joined = salted_join(rows.withColumn(matched, identity), packed, [matched], how).drop(matched)
     return unpack(joined, values) if values in joined.columns else joined
 
 

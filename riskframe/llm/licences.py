@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quoted
-from riskframe.llm.frames import broadcast_if_small, identity_of, text_of
+from riskframe.llm.frames import attach, identity_of, text_of
 from riskframe.llm.licence_texts import FULL_TEXTS, NAMES, NOTICE_OPENINGS
 
 # Variant spellings and their canonical forms. Variants in spacing, such as "sub-license", need no entry.
@@ -89,7 +89,7 @@ def scan_licences(
         "document", "place", F.sha2(F.replace("unit", F.lit("\n")), 256).alias("digest")
     )
     found = (
-        digests.join(broadcast_if_small(known), "digest")
+        attach(digests, F.col("digest"), known, "inner")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.min("place").alias("place"))
     )

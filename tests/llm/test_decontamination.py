@@ -74,6 +74,17 @@ def test_odd_rows_on_both_sides(spark, as_if_huge):
     assert_rows(drop_contaminated(docs, matches), [(*row, *["extra"] * 5) for row in clean])
 
 
+def test_an_item_and_a_row_that_fill_much_of_the_corpus_are_salted(spark, as_if_huge, executed_plans):
+    item = prose(1, 20)
+    clean = [(1, prose(2, 30))] * 30
+    leaked = [(2, item)] * 30 + [(number, f"{prose(number, 5)} {item}") for number in range(10, 40)]
+    docs = with_clashing_columns(documents(spark, clean + leaked), "_salt")
+    kept = drop_contaminated(docs, benchmark_matches(docs, documents(spark, [(1, item)], ITEMS)))
+    assert kept.columns == docs.columns
+    assert_rows(kept, [(*row, *["extra"] * 3) for row in clean])
+    assert re.search(r"hashpartitioning\(item#\w+, _salt", "".join(executed_plans(in_full=True)))
+
+
 def test_empty_tables_have_no_matches(spark):
     assert matches_of(spark, [], [(1, "a b c")]).collect() == []
     assert matches_of(spark, [(1, "a b c")], []).collect() == []
