@@ -17,6 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.frames import attach
+from riskframe.operators.ordering import positions
+from riskframe.session import materialize
+
 BLOCK_BYTES = 4 * 2**20
 BUCKET_RECORDS = 2**20
 # What a row weighs in a block besides its text.
@@ -49,7 +53,7 @@ def unpack_all(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with the columns ``block``, ``id`` and ``text``, shuffled once however many passes read them."""
+    """Rows with ``block``, ``id``, ``text`` and its hash ``content``, shuffled once however many passes read them."""
 
     rows: DataFrame
     count: int
@@ -57,10 +61,23 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Blocks:
-        """Deal documents to blocks by their id, so that copies of one text spread over all of them."""
-        n_rows, text_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-        count = max(math.ceil((text_bytes + n_rows * _ROW_BYTES) / BLOCK_BYTES), 1)
-        dealt = docs.select(F.pmod(F.xxhash64("id"), F.lit(count)).alias("block"), "*")
+        """Deal documents to blocks by their id, so that copies of one text spread over all of them.
+
+        Rows that share an id, or have none, are spread too if they would fill more than a block. Among
+        the rows of one id, ``block`` never falls as ``content`` rises.
+        """
+        lengths = docs.select("id", F.zeroifnull(F.octet_length("text")).alias("length"))
+        ids = lengths.groupBy("id").agg(F.count("*").alias("n_rows"), F.sum("length").alias("length"))
+        weight = F.col("length") + F.col("n_rows") * _ROW_BYTES
+        is_hot = (F.col("n_rows") > 1) & (weight > BLOCK_BYTES)
+        total, text_bytes, n_hot = ids.select(F.sum(weight), F.sum("length"), F.count_if(is_hot)).fillna(0).first()
+        count = max(math.ceil(total / BLOCK_BYTES), 1)
+
+        dealt = docs.withColumns({"content": F.xxhash64("text"), "block": F.pmod(F.xxhash64("id"), F.lit(count))})
+        if n_hot:
+            hot_ids = materialize(ids.where(is_hot).select(F.struct("id").alias("hot")))
+            hot, others = (attach(dealt, F.struct("id"), hot_ids, how) for how in ("left_semi", "left_anti"))
+            dealt = others.unionByName(_spread_in_order(hot, count))
         return cls(dealt.repartition("block"), count, text_bytes)
 
     def with_frequencies(
@@ -98,6 +115,14 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(informed_step, schema)
 
 
+def _spread_in_order(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Give every block an equal stretch of each id's rows, by their ``content``. Identical rows are parted too."""
+    numbered = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = positions(numbered, ["id"], ["content", "serial"])
+    block = F.expr(f"(position - 1) * {n_blocks} div group_size")
+    return materialize(ranked.withColumn("block", block).select(rows.columns))
+
+
 def _total(bucket: pa.Table) -> pa.Table:
     """Answer every record of a bucket with the logarithm of its total count, in the order it was sent."""
     parts = bucket["records"].to_pylist()

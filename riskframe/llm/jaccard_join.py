@@ -49,16 +49,18 @@ def similarity_components(
         documents = store(shingle_sets(texts, shingle_words, rule.share))
         details = [F.first(name).alias(name) for name in ("size", "commonness", "signatures", "tokens")]
         linkable = documents.dropna(subset=["id", "digest"])
-        sets = store(linkable.groupBy("digest").agg(F.min("id").alias("id"), *details))
+        distinct = linkable.groupBy("digest").agg(F.min("id").alias("original"), *details)
+        # Sets get ids of their own, since any number of them can belong to one document id.
+        sets = store(distinct.withColumn("id", F.monotonically_increasing_id()))
         offers = store(_offers(sets, store(_band_leaders(sets))))
         families = store(_with_groups(store(_families(sets, offers, rule))))
         candidates = store(_candidate_families(sets, families, rule))
         between = store(_open_groups(sets, families, candidates, rule))
-        originals = sets.select("digest", F.col("id").alias("original"))
-        copies = salted_join(linkable.select("digest", "id"), originals, ["digest"], "inner").drop("digest")
-        roots = connected_components(families.select("id", "family").union(between).union(copies), store)
-        found = documents.join(roots, "id", "left").select("id", "size", F.coalesce("root", "id"))
-        return materialize(found.toDF(key, "n_shingles", "component_id"))
+        links = _between_originals(families.select("id", "family").union(between), sets)
+        copies = salted_join(linkable.select("digest", "id"), sets.select("digest", "original"), ["digest"], "inner")
+        roots = connected_components(links.union(copies.drop("digest")), store)
+        found = salted_join(documents.select("id", "size"), roots, ["id"], "left")
+        return materialize(found.select("id", "size", F.coalesce("root", "id")).toDF(key, "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(
@@ -102,6 +104,13 @@ class _Threshold:
         return F.slice(tokens, 1, (F.size(tokens) - least_overlap + 1).cast("int"))
 
 
+def _between_originals(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets (``id``, ``family``), as links between the first documents that have these sets."""
+    originals = sets.select("id", "original")
+    to_centres = salted_join(links.where("id != family"), originals.toDF("family", "centre"), ["family"], "inner")
+    return to_centres.join(originals, "id").select("original", "centre")
+
+
 def _bands(sets: DataFrame) -> DataFrame:
     return sets.select("id", "commonness", F.explode("signatures").alias("signature"))
 

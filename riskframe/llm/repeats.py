@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, key: str = "doc_id", t
     - ``kept_text``: the same, less the remains of characters that a cut went through.
 
     Null and short texts lose nothing. Null ids come last. Rows that share an id count as separate
-    documents in the order of their texts, so of repeated rows only one keeps its content.
+    documents in the order of their texts' ``xxhash64``, so of repeated rows only one keeps its content.
     """
     result = unused_name()
     return unpack(_with_result(docs, result, min_bytes, key, text), result)
@@ -92,7 +92,7 @@ def _with_result(docs: DataFrame, result: str, min_bytes: int, key: str, text: s
 
 
 def _in_reading_order(block: pa.Table) -> tuple[pa.Table, Texts]:
-    block = block.sort_by([("id", "ascending"), ("text", "ascending")])
+    block = block.sort_by([("id", "ascending"), ("content", "ascending")])
     return block, Texts.of(block["text"])
 
 
@@ -205,4 +205,4 @@ def _cut_block(block: pa.Table, messages: pa.Table) -> pa.Table:
         [pa.ListArray.from_arrays(per_text, removed), pa.array(kept_bytes), pa.array(kept_texts)],
         ["removed_spans", "kept_bytes", "kept_text"],
     )
-    return block.drop_columns(["block", "id"]).append_column("result", result)
+    return block.drop_columns(["block", "id", "content"]).append_column("result", result)

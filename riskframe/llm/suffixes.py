@@ -167,7 +167,7 @@ class Suffixes:
         count, window = self.strings.shape
         lead_order = _sorted_order(self.leads)
         lead_shared, lead_rank = _common_prefixes(self.leads[lead_order]), np.argsort(lead_order)
-        by_age = np.lexsort((self.heads["anchor"], self.heads["id"]))
+        by_age = np.lexsort((self.heads["anchor"], self.heads["block"], self.heads["id"]))
         present = np.ascontiguousarray(self.windows()[by_age].T)
         repeated = np.zeros_like(present)
         for lead, has_window in enumerate(present):

@@ -61,6 +61,13 @@ def test_a_third_of_the_corpus_in_one_group_takes_the_salted_routes(spark, as_if
     assert_rows(similarity_components(documents(spark, rows)), brute_force(rows, 5, Fraction(4, 5)))
 
 
+def test_ids_that_hold_many_different_texts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.llm.blocks.BLOCK_BYTES", 15_000)
+    rows = [(number, edited(prose(number % 20, 120), number, 1)) for number in range(60)]
+    rows += [(doc_id, edited(prose(seed % 8, 120), -seed, 1)) for seed in range(40) for doc_id in (100, None)]
+    assert_rows(similarity_components(documents(spark, rows)), brute_force(rows, 5, Fraction(4, 5)))
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     at_threshold, below = "a b c d", "a b c x y"
     rows = [(5, "a b c d e"), (7, at_threshold), (8, below), (2, "z"), (2, "z"), (None, "z"), (3, None), (4, None)]

@@ -3,6 +3,7 @@ import re
 from os.path import commonprefix
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,10 +14,15 @@ from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import assert_rows
 
 
+def reading_order(row):
+    doc_id, text = row
+    return doc_id is None, doc_id or 0, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 def brute_force(rows, window):
     """Each row's id, text, removed spans and kept bytes, from a set of every window seen so far."""
     seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=reading_order):
         data = (text or "").encode()
         removed = bytearray(len(data))
         for start in range(len(data) - window + 1):
@@ -66,6 +72,13 @@ def test_many_blocks_levels_and_crowded_prefixes_match_brute_force(spark, monkey
     assert_rows(result_of(spark, corpus(), 100), list(brute_force(corpus(), 100)))
 
 
+def test_ids_that_fill_many_blocks_match_brute_force(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr("riskframe.llm.blocks.BLOCK_BYTES", 6_000)
+    rows = [([number, 20, None][number % 3], edited(prose(number % 4, 120), number, 3)) for number in range(60)]
+    rows += [(20, prose(9, 60))] * 30 + [(None, None)] * 5
+    assert_rows(result_of(spark, rows, 100), list(brute_force(rows, 100)))
+
+
 def test_a_cut_through_a_character_leaves_valid_text_and_emptied_rows_go(spark):
     rows = [(1, "éabcdefgh"), (2, "x©abcdefghy"), (3, "éabcdefgh"), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows), "id", "block", "result", "kept_text")
