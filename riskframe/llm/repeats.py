@@ -11,10 +11,15 @@
 
 A prefix that very many suffixes share would overload its task. There every window travels as a
 suffix of its own, routed by all its bytes.
+
+The runs of a repetitive corpus weigh several times its text. So the blocks are stored once, compressed,
+and steps 2 and 3 run in waves that each take a share of the routes, about as heavy as the text. A wave
+leaves only its spans on disk.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -27,19 +32,27 @@ from pyspark.sql.types import StructType
 
 from riskframe.functions.sql_text import quoted
 from riskframe.llm.blocks import Blocks, Frequencies, group_starts, pack, unpack_all
-from riskframe.llm.frames import unpack, unused_name
+from riskframe.llm.frames import materialize_and_release, unpack, unused_name
 from riskframe.llm.suffixes import MAX_WINDOW, Suffixes, anchor_width, find_anchors
 from riskframe.llm.texts import Texts
+from riskframe.operators.columns import union_all
 
 FAN_IN = 1024
+# A prefix is crowded if its suffixes outnumber both this count and this share of those that a task can expect.
 CROWDED_PREFIX = 256
+CROWDED_SHARE = 1 / 16
 RUN_BYTES = 6 * 2**20
+# The runs that one wave may send even if the text weighs less.
+WAVE_BYTES = 2**27
 
 _SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 # Messages go to a lane of a block. Single windows can far outnumber sampled suffixes, and get more lanes.
 _SPAN_LANE, _SAMPLED_LANES, _WINDOW_LANES = 0, range(1, 2), range(2, 10)
 _MESSAGE = "target long, lane long, heads binary, shared binary, tails binary, leads binary"
 _MESSAGE_COLUMNS = [field.split()[0] for field in _MESSAGE.split(", ")]
+# How often the first bytes of a sampled suffix occur in the corpus.
+_UNIQUE, _SHARED, _CROWDED = range(3)
+_STORED = "block long, rows binary, kinds binary, run_bytes long"
 _RESULT = "struct<removed_spans array<struct<start long, end long>>, kept_bytes binary, kept_text string>"
 
 
@@ -79,16 +92,18 @@ def _with_result(docs: DataFrame, result: str, min_bytes: int, key: str, text: s
     order = F.coalesce(F.col(quoted(key)).cast("long"), F.lit(2**63 - 1))
     blocks = Blocks.of(docs.select("*", order).toDF(*names, "id"))
 
-    level = _Level(min_bytes, blocks.count, FAN_IN)
     spacing = (min_bytes - anchor_width(min_bytes)) / 2 + 1
-    messages = blocks.with_frequencies(level.fingerprints, spacing, level.sort_block, _MESSAGE)
-    while level.reach:
-        level = replace(level, reach=level.reach * FAN_IN if level.reach < blocks.count else 0)
-        messages = level.merge(messages)
+    per_task = blocks.text_bytes / spacing / blocks.count
+    level = _Level(min_bytes, blocks.count, FAN_IN, max(CROWDED_PREFIX, int(CROWDED_SHARE * per_task)))
+    stored = materialize_and_release(blocks.with_frequencies(level.fingerprints, spacing, level.store_block, _STORED))
+    sent_bytes = (stored.agg(F.sum("run_bytes")).first()[0] or 0) * len(level.later_levels())
+    n_waves = max(math.ceil(sent_bytes / max(blocks.text_bytes, WAVE_BYTES)), 1)
+    waves = [replace(level, wave=wave, n_waves=n_waves) for wave in range(n_waves)]
+    spans = union_all([materialize_and_release(wave.find_spans(stored)) for wave in waves])
 
     schema = StructType([*docs.toDF(*names).schema, *StructType.fromDDL(f"result {_RESULT}")]).toNullable()
-    cut = blocks.rows.groupBy("block").cogroup(messages.groupBy("target")).applyInArrow(_cut_block, schema)
-    return cut.toDF(*docs.columns, result)
+    with_spans = stored.select("block", "rows").groupBy("block").cogroup(spans.groupBy("target"))
+    return with_spans.applyInArrow(_cut_block, schema).toDF(*docs.columns, result)
 
 
 def _in_reading_order(block: pa.Table) -> tuple[pa.Table, Texts]:
@@ -96,33 +111,79 @@ def _in_reading_order(block: pa.Table) -> tuple[pa.Table, Texts]:
     return block, Texts.of(block["text"])
 
 
+def _to_value(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_value(value: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 @dataclass(frozen=True)
 class _Level:
-    """One round of the sort. Its runs stay among ``reach`` neighbouring blocks; the last round sends none."""
+    """One round of a wave's sort. Its runs stay among ``reach`` neighbouring blocks; the last round sends none."""
 
     window: int
     n_blocks: int
     reach: int
+    crowded_prefix: int
+    wave: int = 0
+    n_waves: int = 1
+
+    def later_levels(self) -> list[_Level]:
+        """The rounds that merge the runs of this one."""
+        if not self.reach:
+            return []
+        following = replace(self, reach=self.reach * FAN_IN if self.reach < self.n_blocks else 0)
+        return [following, *following.later_levels()]
 
     def fingerprints(self, block: pa.Table) -> np.ndarray:
         """A hash of the first bytes of each sampled suffix."""
         return find_anchors(_in_reading_order(block)[1], self.window)[2]
 
-    def sort_block(self, block: pa.Table, frequencies: Frequencies) -> pa.Table:
-        """The sorted runs of a block, and the repeats found within it."""
+    def store_block(self, block: pa.Table, frequencies: Frequencies) -> pa.Table:
+        """A block as one row, with the kind of each sampled suffix and the most that its runs can weigh."""
         block, texts = _in_reading_order(block)
-        heads, rows, fingerprints = find_anchors(texts, self.window)
-        heads["id"], heads["block"] = block["id"].to_numpy()[rows], block["block"][0].as_py()
+        heads, fingerprints = self._heads(block, texts)
         frequency = frequencies(fingerprints)
-        crowded = frequency > CROWDED_PREFIX
+        kinds = np.select([frequency > self.crowded_prefix, frequency > 1], [_CROWDED, _SHARED], _UNIQUE)
+        shared = heads[kinds == _SHARED]
+        n_records = len(shared) + sum(fresh.sum() for _, fresh, _ in self._sort(texts, heads[kinds == _CROWDED]))
+        run_bytes = n_records * (heads.itemsize + self.window) + (shared["far"] - shared["near"]).sum()
+        values = {"rows": [_to_value(block)], "kinds": [_to_value(pa.table({"kind": kinds.astype(np.int8)}))]}
+        return pa.table({"block": block["block"][:1], **values, "run_bytes": [int(run_bytes)]})
+
+    def find_spans(self, stored: DataFrame) -> DataFrame:
+        """The repeats that this wave finds in the stored blocks, as one message per block."""
+
+        def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, kinds in zip(batch["rows"], batch["kinds"]):
+                    yield from self.sort_block(_from_value(rows), _from_value(kinds)["kind"].to_numpy()).to_batches()
+
+        messages = stored.mapInArrow(sort_blocks, _MESSAGE)
+        for level in self.later_levels():
+            messages = level.merge(messages)
+        return messages.select("target", "heads").groupBy("target").applyInArrow(_unite, "target long, heads binary")
+
+    def sort_block(self, block: pa.Table, kinds: np.ndarray) -> pa.Table:
+        """This wave's sorted runs of a block, and the repeats found within it."""
+        texts = Texts.of(block["text"])
+        heads, _ = self._heads(block, texts)
         messages = [_spans(heads[:0], np.zeros((0, 1), bool), self.window)]
-        for suffixes, fresh, spans in self._sort(texts, heads[(frequency > 1) & ~crowded]):
+        for suffixes, fresh, spans in self._sort(texts, self._of_wave(heads[kinds == _SHARED])):
             messages += [spans, self._runs(suffixes, fresh, _SAMPLED_LANES)]
-        for sampled, unsettled, settled in self._sort(texts, heads[crowded]):
-            messages.append(settled)
-            for suffixes, fresh, spans in self._sort(texts, _single_windows(sampled, unsettled)):
-                starts = suffixes.heads["anchor"].astype(np.int64)
-                suffixes.heads["route"] = texts.hash_ranges(starts, starts + self.window)
+        for sampled, unsettled, settled in self._sort(texts, heads[kinds == _CROWDED]):
+            if self.wave == 0:
+                messages.append(settled)
+            windows = _single_windows(sampled, unsettled)
+            for part in self._parts(windows):
+                starts = part["anchor"].astype(np.int64)
+                part["route"] = texts.hash_ranges(starts, starts + self.window)
+            for suffixes, fresh, spans in self._sort(texts, self._of_wave(windows)):
                 messages += [spans, self._runs(suffixes, fresh, _WINDOW_LANES)]
         return pa.concat_tables(messages)
 
@@ -141,10 +202,20 @@ class _Level:
 
         return messages.groupBy("target", "lane").applyInArrow(merge_lane, _MESSAGE)
 
-    def _sort(self, texts: Texts, heads: np.ndarray) -> Iterator[tuple[Suffixes, np.ndarray, pa.Table]]:
+    def _heads(self, block: pa.Table, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        heads, rows, fingerprints = find_anchors(texts, self.window)
+        heads["id"], heads["block"] = block["id"].to_numpy()[rows], block["block"][0].as_py()
+        return heads, fingerprints
+
+    def _of_wave(self, heads: np.ndarray) -> np.ndarray:
+        return heads[heads["route"] % self.n_waves == self.wave]
+
+    def _parts(self, heads: np.ndarray) -> Iterator[np.ndarray]:
         size = max(RUN_BYTES // self.window, 1)
-        for start in range(0, len(heads), size):
-            yield self._settle(*Suffixes.cut(texts, heads[start : start + size], self.window).sort())
+        return (heads[start : start + size] for start in range(0, len(heads), size))
+
+    def _sort(self, texts: Texts, heads: np.ndarray) -> Iterator[tuple[Suffixes, np.ndarray, pa.Table]]:
+        return (self._settle(*Suffixes.cut(texts, part, self.window).sort()) for part in self._parts(heads))
 
     def _settle(self, suffixes: Suffixes, shared: np.ndarray) -> tuple[Suffixes, np.ndarray, pa.Table]:
         """Sorted records, the mask of their windows that have no earlier equal among them, and the others' spans."""
@@ -152,10 +223,12 @@ class _Level:
         return suffixes, suffixes.windows() & ~repeated, _spans(suffixes.heads, repeated, self.window)
 
     def _runs(self, suffixes: Suffixes, fresh: np.ndarray, lanes: range) -> pa.Table:
+        """A target takes a range of routes, so what it passes on goes to few targets of the next round."""
         suffixes = suffixes.take(fresh.any(axis=1))
+        routes = suffixes.heads["route"].astype(np.int64)
         first = suffixes.heads["block"].astype(np.int64) // self.reach * self.reach
-        turn, offset = np.divmod(suffixes.heads["route"], np.minimum(self.reach, self.n_blocks - first))
-        target, lane = first + offset, lanes.start + turn % len(lanes)
+        n_targets = -(-np.minimum(self.reach, self.n_blocks - first) // self.n_waves)
+        target, lane = first + (routes * n_targets >> 32), lanes.start + routes // self.n_waves % len(lanes)
         order = np.lexsort((lane, target))
         starts = group_starts(target[order], lane[order])
         address = [target[order][starts], lane[order][starts]]
@@ -184,9 +257,21 @@ def _spans(heads: np.ndarray, repeated: np.ndarray, window: int) -> pa.Table:
     return pa.table([*address, pack(spans[order], starts), unused, unused, unused], _MESSAGE_COLUMNS)
 
 
-def _cut_block(block: pa.Table, messages: pa.Table) -> pa.Table:
+def _unite(messages: pa.Table) -> pa.Table:
+    """A block's spans, with those that overlap made one. Those that only touch may lie in different documents."""
+    spans = unpack_all(messages["heads"], _SPAN)
+    spans = spans[np.argsort(spans["start"])]
+    reached = np.maximum.accumulate(spans["end"])
+    firsts = group_starts(np.cumsum(spans["start"] >= np.roll(reached, 1)))
+    united = spans[firsts]
+    united["end"] = reached[np.roll(firsts, -1) - 1]
+    return pa.table({"target": messages["target"][:1], "heads": [united.tobytes()]})
+
+
+def _cut_block(stored: pa.Table, messages: pa.Table) -> pa.Table:
     """Unite the spans of each document, and cut them out."""
-    block, texts = _in_reading_order(block)
+    block = _from_value(stored["rows"][0])
+    texts = Texts.of(block["text"])
     spans = unpack_all(messages["heads"], _SPAN)
     spans = spans[np.argsort(spans["start"])]
     reached, rows = np.maximum.accumulate(spans["end"]), texts.rows_at(spans["start"])

@@ -1,12 +1,16 @@
 import hashlib
 import re
+import time
+from contextlib import suppress
 from os.path import commonprefix
+from pathlib import Path
 
 import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskframe.llm import repeats
 from riskframe.llm.loser_tree import merge_runs
 from riskframe.llm.queries import repeated_passages
 from riskframe.llm.repeats import remove_repeats, strip_repeats
@@ -72,6 +76,31 @@ def test_many_blocks_levels_and_crowded_prefixes_match_brute_force(spark, monkey
     assert_rows(result_of(spark, corpus(), 100), list(brute_force(corpus(), 100)))
 
 
+@pytest.mark.parametrize("fan_in, crowded_prefix", [(3, 256), (1024, 16)])
+def test_heavy_runs_go_in_waves_that_leave_no_shuffle_files(spark, monkeypatch, fan_in, crowded_prefix):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr("riskframe.llm.blocks.BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(repeats, "WAVE_BYTES", 1)
+    monkeypatch.setattr(repeats, "CROWDED_SHARE", 0)
+    monkeypatch.setattr(repeats, "FAN_IN", fan_in)
+    monkeypatch.setattr(repeats, "CROWDED_PREFIX", crowded_prefix)
+    waves, union_all, before = [], repeats.union_all, shuffle_files()
+    monkeypatch.setattr(repeats, "union_all", lambda spans: waves.extend(spans) or union_all(spans))
+    result = result_of(spark, corpus(), 100)
+
+    text_bytes, deadline = sum(len(text or "") for _, text in corpus()), time.monotonic() + 10
+    while True:
+        with suppress(FileNotFoundError):
+            if sum(path.stat().st_size for path in shuffle_files() - before) < text_bytes / 4:
+                break
+        assert time.monotonic() < deadline, "The runs are still on disk"
+    assert len(waves) > 1 and not any(wave.isEmpty() for wave in waves)
+    assert_rows(result, list(brute_force(corpus(), 100)))
+
+
 def test_ids_that_fill_many_blocks_match_brute_force(spark, monkeypatch, many_partitions):
     monkeypatch.setattr("riskframe.llm.blocks.BLOCK_BYTES", 6_000)
     rows = [([number, 20, None][number % 3], edited(prose(number % 4, 120), number, 3)) for number in range(60)]
