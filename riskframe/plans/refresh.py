@@ -25,6 +25,9 @@ from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
 from riskframe.sources.incremental import AppendTable, KeyedTable
 
+# While a profile is loaded in bulk, this many large deliveries may wait for their buckets.
+BULK_DELIVERIES = 4
+
 _FIRST_LOAD = "first-load"
 
 
@@ -38,9 +41,9 @@ class NestedProfileTable:
 
     def __init__(self, spark: SparkSession, folder: str, table: str, inner_key: str, key: str, vocabulary: Vocabulary):
         self._table, self._keys, self._vocabulary = table, [inner_key, key], vocabulary
-        self._statements = AppendTable(spark, f"{folder}/statements", self._keys)
-        self._loans = KeyedTable(spark, f"{folder}/loan_profiles", self._keys)
-        self._profiles = KeyedTable(spark, f"{folder}/profiles", [key])
+        self._statements = AppendTable(spark, f"{folder}/statements", self._keys, bulk_deliveries=BULK_DELIVERIES)
+        self._loans = KeyedTable(spark, f"{folder}/loan_profiles", self._keys, bulk_deliveries=BULK_DELIVERIES)
+        self._profiles = KeyedTable(spark, f"{folder}/profiles", [key], bulk_deliveries=BULK_DELIVERIES)
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         """Take in a delivery of raw statements, however late they are."""
@@ -53,12 +56,12 @@ class NestedProfileTable:
         touched = new_rows if is_first else self._statements.read(matching=new_rows)
         loans = Profile.of(touched, self._keys)
         stored = self._loans.add(loans.rows, delivery)
-        all_loans = stored if is_first else self._loans.read(matching=new_rows.select(quoted(key)))
+        all_loans = stored if is_first else stored.unionByName(self._other_loans(stored))
         changed = replace(loans, rows=all_loans).averaged(key).as_columns()
         if is_first:
             changed = changed.withColumn("first_delivery", F.lit(delivery))
         else:
-            earlier = self._profiles.read(matching=new_rows).select(quoted(key), "first_delivery")
+            earlier = self._profiles.read(matching=stored).select(quoted(key), "first_delivery")
             changed = changed.join(earlier, key, "left").fillna({"first_delivery": delivery})
         self._profiles.add(changed.withColumn("last_delivery", F.lit(delivery)), delivery)
 
@@ -74,6 +77,12 @@ class NestedProfileTable:
             profiles = profiles.withColumn("outcome", outcome)
         return profiles.drop("first_delivery", "last_delivery")
 
+    def _other_loans(self, loans: DataFrame) -> DataFrame:
+        """The profiles of these applicants' other loans. Keys alone are shuffled to find out which they are."""
+        keys = all_quoted(self._keys)
+        known = self._loans.read(matching=loans.select(keys[-1])).select(*keys)
+        return self._loans.read(matching=materialize(known.join(loans.select(*keys), self._keys, "left_anti")))
+
 
 class ScoreTable:
     """The scores of open applications, kept current as rows are delivered on top of standing histories.
