@@ -60,3 +60,8 @@ def test_subtracting_stored_histograms_gives_the_same_trees(spark, data, monkeyp
     assert [model.trees for model in data.fit(specs)] == [model.trees for model in expected]
     assert any(request.parent_folder for request in asked)
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("histograms-*"))
+
+
+def test_a_parameter_search_collects_only_splits(data, result_bytes, tmp_path):
+    assert experiments.search_parameter(data, SETTINGS, "max_leaves", [2, 4], str(tmp_path)).count() == 1200
+    assert max(result_bytes) < 1000
