@@ -65,3 +65,8 @@ def test_subtracting_stored_histograms_gives_the_same_trees(spark, data, monkeyp
 def test_a_parameter_search_collects_only_splits(data, result_bytes, tmp_path):
     assert experiments.search_parameter(data, SETTINGS, "max_leaves", [2, 4], str(tmp_path)).count() == 1200
     assert max(result_bytes) < 1000
+
+
+def test_a_training_curve_collects_only_splits(data, result_bytes):
+    assert experiments.training_curve(data, SETTINGS).count() == 9
+    assert max(result_bytes) < 1000
