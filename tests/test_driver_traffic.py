@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from riskframe.plans import experiments
-from riskframe.plans.training import TrainingData
+from riskframe.plans.training import TrainingData, fit_folds
 from riskframe.session import materialize, shared_folder
 from riskframe.training.boosting import ModelSpec
 from riskframe.training.frontier import Frontier
@@ -70,3 +70,8 @@ def test_a_parameter_search_collects_only_splits(data, result_bytes, tmp_path):
 def test_a_training_curve_collects_only_splits(data, result_bytes):
     assert experiments.training_curve(data, SETTINGS).count() == 9
     assert max(result_bytes) < 1000
+
+
+def test_fitting_folds_with_stored_progress_collects_only_splits(data, result_bytes, tmp_path):
+    forest, _ = fit_folds(data, SETTINGS, data.folds, [], str(tmp_path))
+    assert forest.folds == data.folds and max(result_bytes) < 1000
