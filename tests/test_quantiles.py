@@ -42,3 +42,20 @@ def test_counting_and_sorting_find_the_same_values(vectors, monkeypatch, sorted_
 
 def test_an_empty_table_has_no_quantiles(vectors):
     assert [len(values) for values in exact_quantiles(vectors.limit(0), len(COLUMNS), 4)] == [0] * len(COLUMNS)
+
+
+def test_a_task_sends_one_row_of_coarse_cells_per_feature_however_many_its_batches():
+    search = quantiles._Search.of(np.array([-np.inf]), np.array([np.inf]), 10**9, None)
+    batches = pa.table({"features": list(COLUMNS.T)}).to_batches(100)
+    assert sum(map(len, quantiles._count_cells(dict.fromkeys(range(4), search), iter(batches)))) == 4
+
+
+def test_counts_add_up_over_batches_and_over_teams_of_tasks(spark, vectors, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 500)
+    monkeypatch.setattr(quantiles, "FAN_IN", 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    try:
+        found = exact_quantiles(vectors, len(COLUMNS), 7)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [values.tolist() for values in found] == [by_sorting(column, 7) for column in COLUMNS]
