@@ -75,3 +75,8 @@ def test_a_training_curve_collects_only_splits(data, result_bytes):
 def test_fitting_folds_with_stored_progress_collects_only_splits(data, result_bytes, tmp_path):
     forest, _ = fit_folds(data, SETTINGS, data.folds, [], str(tmp_path))
     assert forest.folds == data.folds and max(result_bytes) < 1000
+
+
+def test_a_fit_on_shuffled_labels_collects_only_splits(data, result_bytes):
+    assert experiments.shuffled_label_scores(data, SETTINGS, "shuffled").count() == 600
+    assert max(result_bytes) < 1000
