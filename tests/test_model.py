@@ -1,9 +1,12 @@
+import gc
 import math
 import operator
+import weakref
 from functools import reduce
 from xml.etree import ElementTree
 
 import duckdb
+import numpy as np
 import pytest
 
 from riskframe.errors import ModelError
@@ -214,3 +217,15 @@ def test_features_rank_by_their_mean_and_bars_by_their_best_fold(spark):
     )
     details = top_feature_details(importances, 2).select("feature", "fold", "feature_rank", "row_no")
     assert_rows(details, [("a", 1, 2, 1), ("b", 1, 1, 2), ("b", 2, 1, 3), ("a", 2, 2, 4)])
+
+
+def test_scoring_lets_go_of_a_batch_without_the_cycle_collector():
+    forest, columns = samples.random_forest(0, 4), np.zeros((4, 10))
+    batch = weakref.ref(columns)
+    gc.disable()
+    try:
+        forest.margins(columns)
+        del columns
+        assert batch() is None
+    finally:
+        gc.enable()
