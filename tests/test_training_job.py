@@ -231,3 +231,15 @@ def test_the_estimator_is_fitted_saved_and_loaded_as_a_pipeline_stage(spark, inp
     assert_rows(loaded.transform(inputs.test), expected)
     assert_rows(loaded.stages[0].with_histories(inputs.histories).transform(inputs.test), expected)
     assert loaded.stages[0].model.feature_set.column_types("payments") == {"LATE": "bigint"}
+
+
+def test_a_fitted_stage_scores_and_saves_without_profiling_again(spark, input_folder, tmp_path, executed_plans):
+    def n_profiled():
+        return sum("collect_list(LATE" in plan for plan in executed_plans(in_full=True))
+
+    with Inputs(spark, input_folder, LAYOUT) as inputs:
+        fitted = RiskClassifier("ID", inputs.histories, labelCol="TARGET", rounds=1).fit(inputs.train)
+        after_fit = n_profiled()
+        assert len(fitted.transform(inputs.test).collect()) == 30
+        fitted.save(str(tmp_path / "stage"))
+    assert n_profiled() == after_fit > 0
