@@ -174,6 +174,21 @@ def test_the_forest_read_from_mllib_scores_as_the_mllib_model(vectors, monkeypat
     np.testing.assert_allclose(scores_of(vectors, forest), transformed, atol=1e-12)
 
 
+@pytest.mark.parametrize("per_core", [0.5, 2])
+def test_mllib_gets_as_many_partitions_as_its_rows_or_the_cores_need(spark, vectors, monkeypatch, per_core):
+    fit, seen, cores = GBTClassifier.fit, [], spark.sparkContext.defaultParallelism
+
+    def measure_and_fit(classifier, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr("riskframe.training.mllib.TASK_ROWS", (len(MATRIX) + 0.5) / (per_core * cores))
+    monkeypatch.setattr(GBTClassifier, "fit", measure_and_fit)
+    stump = unregularized(replace(SMALL, rounds=1, max_depth=1))
+    fit_standard_model(vectors.repartition(3 * cores), "target", list("abcdefg"), stump)
+    assert seen == [(max(per_core, 1) * cores, len(MATRIX))]
+
+
 def test_bins_are_written_and_shuffled_once_and_derivatives_computed_once_per_tree(
     vectors, binning, as_if_huge, monkeypatch, executed_plans
 ):
