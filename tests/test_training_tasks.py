@@ -4,7 +4,7 @@ import numpy as np
 
 from riskframe.training import blocks
 from riskframe.training.binning import Binning
-from riskframe.training.boosting import ModelSpec, fit_models
+from riskframe.training.boosting import Booster, ModelSpec, fit_models
 from riskframe.training.settings import Settings
 from tests import samples
 
@@ -34,3 +34,46 @@ def test_blocks_are_summed_together_without_losing_rows(monkeypatch):
     joined = blocks._joined(map(block, np.arange(14).reshape(7, 2)))
     for actual, rows in zip(joined, np.split(np.arange(14), [6, 12]), strict=True):
         assert all(map(np.array_equal, actual, block(rows)))
+
+
+def test_a_pass_moves_only_the_features_and_folds_that_some_model_learns_from(spark, monkeypatch):
+    matrix, labels = samples.labelled_matrix(600)
+    vectors = samples.vectors_of(spark, matrix, labels)
+    settings = Settings(rounds=2, max_depth=2, min_leaf_rows=15, feature_fraction=1, row_fraction=0.8)
+    binning, specs = Binning.exact(vectors, 7), [ModelSpec(settings, 3, (3, 1)), ModelSpec(settings, 3, (2, 3))]
+    *expected, _ = fit_models(vectors, "target", binning, [*specs, ModelSpec(settings)])
+    n_cells, summarize = spark.sparkContext.accumulator(0), blocks._summarize
+
+    def counting(requests, derive, batches):
+        batches = list(batches)
+        n_cells.add(sum(len(bins) for batch in batches for bins in batch["bins"].to_pylist()))
+        return summarize(requests, derive, iter(batches))
+
+    monkeypatch.setattr(blocks, "_summarize", counting)
+    with Booster(vectors, "target", binning, specs) as booster:
+        booster.grow(until=1)
+        assert n_cells.value == 3 * 400
+        assert [model.trees for model in booster.grow()] == [model.trees for model in expected]
+
+
+def test_a_model_that_holds_out_the_only_fold_has_no_splits(spark):
+    vectors = samples.vectors_of(spark, *samples.labelled_matrix(30)).where("fold = 1")
+    (model,) = fit_models(vectors, "target", Binning.exact(vectors, 7), [ModelSpec(Settings(rounds=1), held_out=1)])
+    assert model.trees == [((0, 0, 0), {})]
+
+
+def test_large_blocks_reach_python_one_by_one(spark, monkeypatch):
+    context, summarize = spark.sparkContext, blocks._summarize
+    n_blocks, n_batches = 2 * max(context.defaultParallelism, 2), context.accumulator(0)
+    rows = spark.range(n_blocks * 10_000, numPartitions=n_blocks)
+    vectors = rows.selectExpr("id % 2 AS target", "array(DOUBLE(id % 2)) AS features")
+
+    def counting(requests, derive, batches):
+        batches = list(batches)
+        n_batches.add(len(batches))
+        return summarize(requests, derive, iter(batches))
+
+    monkeypatch.setattr(blocks, "_summarize", counting)
+    fit_models(vectors, "target", Binning([np.array([0.0, 1.0])]), [ModelSpec(Settings(rounds=1, max_leaves=2))] * 16)
+    assert n_batches.value == n_blocks
+    assert context.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch") is None
