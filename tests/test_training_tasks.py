@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from riskframe.training import blocks
+from riskframe.training import blocks, growth
 from riskframe.training.binning import Binning
 from riskframe.training.boosting import Booster, ModelSpec, fit_models
 from riskframe.training.settings import Settings
@@ -77,3 +77,20 @@ def test_large_blocks_reach_python_one_by_one(spark, monkeypatch):
     fit_models(vectors, "target", Binning([np.array([0.0, 1.0])]), [ModelSpec(Settings(rounds=1, max_leaves=2))] * 16)
     assert n_batches.value == n_blocks
     assert context.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch") is None
+
+
+def test_a_mostly_missing_feature_is_summed_over_its_values_alone(monkeypatch):
+    random = np.random.default_rng(0)
+    bins = random.integers(1, 256, (3, 1000), np.uint8)
+    bins[0, 900:] = bins[1, 100:] = bins[2] = growth.MISSING_BIN
+    gradients, hessians = random.integers(-1000, 1000, (2, 1000)) / 1024
+    expected = [[np.bincount(column, weights, 256) for column in bins] for weights in (None, gradients, hessians)]
+    n_counted, bincount = [], np.bincount
+
+    def counting(cells, **options):
+        n_counted.append(len(cells))
+        return bincount(cells, **options)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    assert np.array_equal(growth.histogram(bins, gradients + 1j * hessians), expected)
+    assert n_counted == [1000, 100, 0]
