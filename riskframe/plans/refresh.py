@@ -23,7 +23,7 @@ from riskframe.operators.profiles import Profile
 from riskframe.operators.vectors import FEATURES
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
-from riskframe.sources.incremental import AppendTable, KeyedTable
+from riskframe.sources.incremental import AppendTable, KeyedTable, KeySet
 
 # While a profile is loaded in bulk, this many large deliveries may wait for their buckets.
 BULK_DELIVERIES = 4
@@ -52,17 +52,7 @@ class NestedProfileTable:
         inner_key, key = self._keys
         keyed = History(self._table, rows, inner_key).keyed_rows(key)
         new_rows = self._statements.add(self._vocabulary.encode(keyed, self._table, self._keys), delivery)
-        is_first = not self._profiles.exists()
-        touched = new_rows if is_first else self._statements.read(matching=new_rows)
-        loans = Profile.of(touched, self._keys)
-        stored = self._loans.add(loans.rows, delivery)
-        all_loans = stored if is_first else stored.unionByName(self._other_loans(stored))
-        changed = replace(loans, rows=all_loans).averaged(key).as_columns()
-        if is_first:
-            changed = changed.withColumn("first_delivery", F.lit(delivery))
-        else:
-            earlier = self._profiles.read(matching=stored).select(quoted(key), "first_delivery")
-            changed = changed.join(earlier, key, "left").fillna({"first_delivery": delivery})
+        changed = self._update(new_rows, delivery) if self._profiles.exists() else self._load(new_rows, delivery)
         self._profiles.add(changed.withColumn("last_delivery", F.lit(delivery)), delivery)
 
     def read(self, outcome_of: str | None = None) -> DataFrame:
@@ -77,11 +67,27 @@ class NestedProfileTable:
             profiles = profiles.withColumn("outcome", outcome)
         return profiles.drop("first_delivery", "last_delivery")
 
-    def _other_loans(self, loans: DataFrame) -> DataFrame:
+    def _load(self, new_rows: DataFrame, delivery: str) -> DataFrame:
+        """Store the loan profiles of the first delivery. Returns the profiles of its applicants."""
+        profiled = Profile.of(new_rows, self._keys)
+        stored = replace(profiled, rows=self._loans.add(profiled.rows, delivery))
+        return stored.averaged(self._keys[-1]).as_columns().withColumn("first_delivery", F.lit(delivery))
+
+    def _update(self, new_rows: DataFrame, delivery: str) -> DataFrame:
+        """Store new profiles of the loans that a later delivery names. Returns those of their applicants."""
+        key = self._keys[-1]
+        loans = KeySet(new_rows.select(*all_quoted(self._keys)).distinct(), self._keys)
+        applicants = KeySet(loans.rows.select(quoted(key)).distinct(), [key])
+        profiled = Profile.of(self._statements.read(matching=loans), self._keys)
+        all_loans = self._loans.add(profiled.rows, delivery).unionByName(self._other_loans(loans, applicants))
+        changed = replace(profiled, rows=all_loans).averaged(key).as_columns()
+        earlier = self._profiles.read(matching=applicants).select(quoted(key), "first_delivery")
+        return changed.join(earlier, key, "left").fillna({"first_delivery": delivery})
+
+    def _other_loans(self, loans: KeySet, applicants: KeySet) -> DataFrame:
         """The profiles of these applicants' other loans. Keys alone are shuffled to find out which they are."""
-        keys = all_quoted(self._keys)
-        known = self._loans.read(matching=loans.select(keys[-1])).select(*keys)
-        return self._loans.read(matching=materialize(known.join(loans.select(*keys), self._keys, "left_anti")))
+        known = self._loans.read(matching=applicants).select(*all_quoted(self._keys))
+        return self._loans.read(matching=materialize(known.join(loans.rows, self._keys, "left_anti")))
 
 
 class ScoreTable:

@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
 import math
+import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -68,3 +70,13 @@ def pairwise_auc(labels, scores):
 def plan_of(rows):
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scans(plans):
+    """How often these full plans scan each versioned table, by the name of its folder."""
+    found = Counter()
+    for plan in plans:
+        tree = plan.partition("\n\n")[0].rpartition("== Initial Plan ==")[2]
+        for node, table in re.findall(r"\n\((\d+)\) Scan (?:.+\n)+?Location: .*?/([\w-]+)/v\d{6}", plan):
+            found[table] += f"({node})" in tree
+    return found
