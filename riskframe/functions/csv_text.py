Infer CSV types in the scan that counts quotes

Symptom: history_csv_profile read its CSV files three times before it profiled them.
Evidence: One full scan counted quotes and headers, a second inferred the types, and a third parsed the values, each over 3,475,286 lines.
Fix: Gather the types that fit each column per file split while counting its quotes. Files whose lines turn out not to be records still infer from the joined records, and so have their fields split once more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1237 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 5.10 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 6112 -> 4226 s, shuffle 8.46 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 43.03 -> 31.54 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1589 -> 1249 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 5.94 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -57,7 +57,7 @@ def fitting_types(field: str) -> str:
     )
 
 
-def inferred_type(field: str) -> str:
-    """Aggregate: the narrowest type that holds every field of a column; double if it has no value."""
-    common = f"coalesce(bit_and({fitting_types(field)}), 2)"
+def inferred_type(fitting: str) -> str:
+    """Aggregate: the narrowest type that all ``fitting_types`` of a column share; double if it has no value."""
+    common = f"coalesce(bit_and({fitting}), 2)"
     return f"CASE {common} WHEN 1 | 2 THEN 'bigint' WHEN 2 THEN 'double' WHEN 4 THEN 'boolean' ELSE 'string' END"

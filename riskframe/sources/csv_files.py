@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.errors import InputError
-from riskframe.functions.csv_text import inferred_type, null_if_missing, parse_value
+from riskframe.functions.csv_text import null_if_missing, parse_value
 from riskframe.functions.sql_text import quoted, text_literal
 from riskframe.operators.columns import replace_columns
 from riskframe.sources.csv_records import failure, read_records
@@ -26,20 +26,21 @@ def read_csv(
 
     ``schema`` declares types by column name, in any case, and a value that is not in its type's written
     form fails the read, as does whatever ``read_records`` refuses. The types of undeclared columns are
-    inferred from all their values, which costs one more scan. ``columns`` narrows the read.
+    inferred from all their values. ``columns`` narrows the read.
     """
-    header, records = read_records(spark, current_path(spark, path))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
+    declared = {field.name.lower(): field.dataType.simpleString() for field in fields}
+
+    def needs_type(name: str) -> bool:
+        return name.lower() not in declared and (not columns or name.lower() in map(str.lower, columns))
+
+    header, records, inferred = read_records(spark, current_path(spark, path), needs_type)
     places = {name.lower(): place for place, name in enumerate(header)}
     if absent := [name for name in columns or () if name.lower() not in places]:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
     records = records.selectExpr("file", *(f"{null_if_missing(f'fields[{n}]')} AS text_{n}" for n in places.values()))
     texts = {name: f"text_{places[name.lower()]}" for name in columns or header}
-
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
-    types = {field.name.lower(): field.dataType.simpleString() for field in declared}
-    if undeclared := [name for name in texts if name.lower() not in types]:
-        inferred = records.selectExpr(*(inferred_type(texts[name]) for name in undeclared)).first()
-        types |= dict(zip(map(str.lower, undeclared), inferred, strict=True))
+    types = declared | {name.lower(): type_name for name, type_name in inferred.items()}
     return records.selectExpr(*(_strict_cast(name, text, types[name.lower()]) for name, text in texts.items()))
 
 

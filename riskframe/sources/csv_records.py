@@ -6,11 +6,13 @@ Each split of a file counts its own, and the counts of the earlier splits tell i
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.csv_text import is_well_quoted, split_record
+from riskframe.functions.csv_text import fitting_types, inferred_type, is_well_quoted, null_if_missing, split_record
 from riskframe.functions.sql_text import text_literal
 from riskframe.session import materialize
 
@@ -18,11 +20,16 @@ _SPLIT = ["file", "split"]
 _RECORD = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The column names of a file or folder, and each record's ``file`` and array of ``fields``.
+def read_records(
+    spark: SparkSession, path: str, needs_type: Callable[[str], bool]
+) -> tuple[list[str], DataFrame, dict[str, str]]:
+    """The column names of a file or folder, each record's ``file`` and array of ``fields``, and inferred types.
 
     Empty lines are skipped. Differing headers, broken quoting and records with too many or too few
     fields fail the read and name the file, since any guess could move values into other rows or columns.
+
+    The columns that ``needs_type`` picks get their types from the scan that counts quotes. Only if lines turn
+    out not to be records does that take another scan.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -37,10 +44,19 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
         raise InputError(f"{path} must begin with one line of distinct column names")
 
     lines = lines.withColumn("is_header", F.expr(f"{_RECORD} = {text_literal(header)}"))
-    counts = ["sum(odd) AS n_odd", "count_if(is_header) AS n_headers", "min_by(is_header, place) AS starts_well"]
-    splits = materialize(lines.groupBy(*_SPLIT).agg(*map(F.expr, counts)))
-    whole = lines.where("NOT is_header") if _lines_are_records(splits) else _joined_lines(lines, splits)
-    return names, _checked_fields(whole.selectExpr("file", f"{_RECORD} AS record").where("record <> ''"), len(names))
+    untyped = [place for place, name in enumerate(names) if needs_type(name)]
+    splits = materialize(_summarize_splits(lines, len(names), untyped))
+    is_plain = _lines_are_records(splits)
+    whole = lines.where("NOT is_header") if is_plain else _joined_lines(lines, splits)
+    records = _checked_fields(whole.selectExpr("file", f"{_RECORD} AS record").where("record <> ''"), len(names))
+    if not untyped:
+        return names, records, {}
+
+    narrowest = [inferred_type(f"fitting_{n}") for n in untyped]
+    all_split, *types = splits.selectExpr("every(all_split)", *narrowest).first()
+    if not (is_plain and all_split):
+        types = _with_fitting_types(records, untyped).selectExpr(*narrowest).first()
+    return names, records, {names[n]: type_name for n, type_name in zip(untyped, types, strict=True)}
 
 
 def failure(problem: str, content: str) -> str:
@@ -48,6 +64,24 @@ def failure(problem: str, content: str) -> str:
     return f"raise_error(concat({text_literal(f'{problem}: ')}, left({content}, 200), ' (', file, ')'))"
 
 
+def _summarize_splits(lines: DataFrame, n_fields: int, untyped: Sequence[int]) -> DataFrame:
+    """Per split: its quotes and headers, and the types that fit the ``untyped`` fields if each line is a record."""
+    totals = ["sum(odd) AS n_odd", "count_if(is_header) AS n_headers", "min_by(is_header, place) AS starts_well"]
+    if untyped:
+        fields = f"IF(NOT is_header AND {is_well_quoted('record')}, {split_record('record')}, NULL)"
+        split = lines.selectExpr("*", f"{_RECORD} AS record").selectExpr("*", f"explode(array({fields})) AS fields")
+        lines = _with_fitting_types(split, untyped)
+        totals.append(f"every(is_header OR record = '' OR size(fields) <=> {n_fields}) AS all_split")
+        totals += [f"bit_and(fitting_{n}) AS fitting_{n}" for n in untyped]
+    return lines.groupBy(*_SPLIT).agg(*map(F.expr, totals))
+
+
+def _with_fitting_types(rows: DataFrame, places: Sequence[int]) -> DataFrame:
+    """Add ``fitting_<place>``: the types that can hold the entry of ``fields`` at that place."""
+    texts = rows.selectExpr("*", *(f"{null_if_missing(f'get(fields, {n})')} AS text_{n}" for n in places))
+    return texts.selectExpr(*rows.columns, *(f"{fitting_types(f'text_{n}')} AS fitting_{n}" for n in places))
+
+
 def _lines_are_records(splits: DataFrame) -> bool:
     """Check each file's header and quote count. Tell whether all lines unlike the header are whole records."""
     files = splits.groupBy("file").agg(

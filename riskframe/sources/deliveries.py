@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.functions.csv_text import inferred_type, is_well_quoted, null_if_missing, parse_value, split_record
+from riskframe.functions.csv_text import (
+    fitting_types,
+    inferred_type,
+    is_well_quoted,
+    null_if_missing,
+    parse_value,
+    split_record,
+)
 from riskframe.functions.sql_text import all_quoted, quoted, text_literal
 from riskframe.operators.joins import fits_broadcast, salted_join
 
@@ -56,7 +63,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     cells = fields.selectExpr("file_id", f"posexplode({padded}) AS (place, field)")
     values = cells.withColumn("field", F.expr(null_if_missing("field")))
     found = values.groupBy("file_id", "place").agg(
-        F.expr(f"{inferred_type('field')} AS inferred_type"),
+        F.expr(f"{inferred_type(fitting_types('field'))} AS inferred_type"),
         F.expr("count(field) AS n_values"),
         F.expr("count_if(field IS NULL) AS n_missing"),
     )

@@ -122,3 +122,35 @@ def test_a_rerun_replaces_the_output_without_deleting_anything(spark, tmp_path):
 def test_missing_tokens_do_not_turn_a_profiled_number_into_text(spark, tmp_path):
     path = csv_file(tmp_path, "loan,id,due\n1,1,10\n1,1,NA\n2,1,30.0\n,1,99\n")
     assert_rows(profile_csv_history(spark, path, "id", "loan", str(tmp_path / "out")), [(1, 20, 1, 20, 20)])
+
+
+def test_inferring_types_takes_no_scan_of_its_own(spark, tmp_path, executed_plans):
+    path = csv_file(tmp_path, 'loan,id,state\n1,1,"a,b"\n\n')
+    profile_csv_history(spark, path, "id", "loan", str(tmp_path / "out"))
+    assert sum("Scan text" in plan and "CollectLimit" not in plan for plan in executed_plans()) == 2
+
+
+# Made-up files with null keys, repeated records, odd values, no record, and a quoted line that looks like a record.
+@pytest.mark.parametrize(
+    "files, types, rows",
+    [
+        (["+07,1\n,NA\n,NA\n", "", '\r\n"2",.5e1\r\n'], "bigint double", [(7, 1.0), *[(None, None)] * 2, (2, 5.0)]),
+        (["tRue,1\n", "FALSE,Infinity\n"], "boolean string", [(True, "1"), (False, "Infinity")]),
+        ([""], "double double", []),
+        (['1,"x\ny,z\n"\n'], "bigint string", [(1, "x\ny,z\n")]),
+        (["1,2\nid,due\n"], "string string", [("1", "2"), ("id", "due")]),
+    ],
+)
+def test_types_come_from_the_records_of_all_files(spark, tmp_path, files, types, rows):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(f"id,due\n{text}".encode())
+    table = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes] == types.split()
+    assert_rows(table, rows)
+
+
+# Each of these made-up records is corrupted on purpose.
+@pytest.mark.parametrize("record, problem", [("2", "Not 2 fields"), ('2,5" by 7"', "Broken quoting")])
+def test_no_type_is_inferred_past_a_corrupt_record(spark, tmp_path, record, problem):
+    with pytest.raises(PySparkException, match=problem):
+        read_csv(spark, csv_file(tmp_path, f"id,note\n1,a\n{record}\n"))
