@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.sql_text import all_quoted, quoted
 from riskframe.model.scoring import predict
 from riskframe.model.store import RiskModel
-from riskframe.operators.columns import union_all
+from riskframe.operators.columns import feature_columns, union_all
 from riskframe.operators.features import History, histories_of
 from riskframe.operators.joins import keep_members
-from riskframe.operators.profiles import Profile
+from riskframe.operators.profiles import Profile, largest_count
+from riskframe.operators.skew import hot_keys_by_size
 from riskframe.operators.vectors import FEATURES
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import each_together, materialize
@@ -75,19 +76,31 @@ class NestedProfileTable:
 
     def _update(self, new_rows: DataFrame, delivery: str) -> DataFrame:
         """Store new profiles of the loans that a later delivery names. Returns those of their applicants."""
-        key = self._keys[-1]
-        loans = KeySet(new_rows.select(*all_quoted(self._keys)).distinct(), self._keys)
+        key, keys = self._keys[-1], all_quoted(self._keys)
+        loans = KeySet(new_rows.groupBy(*keys).agg(F.expr("count(*) AS _added")), self._keys)
         applicants = KeySet(loans.rows.select(quoted(key)).distinct(), [key])
-        profiled = Profile.of(self._statements.read(matching=loans), self._keys)
-        all_loans = self._loans.add(profiled.rows, delivery).unionByName(self._other_loans(loans, applicants))
+        touched = self._statements.read(matching=loans)
+        sizes = materialize(self._loan_sizes(loans, applicants, feature_columns(touched, self._keys)))
+        other_loans = self._loans.read(matching=sizes.where("NOT _touched"))
+        hot = hot_keys_by_size(sizes.where("_touched"), keys, "_size")
+
+        profiled = Profile.of(touched, self._keys, hot=hot)
+        all_loans = self._loans.add(profiled.rows, delivery).unionByName(other_loans)
         changed = replace(profiled, rows=all_loans).averaged(key).as_columns()
         earlier = self._profiles.read(matching=applicants).select(quoted(key), "first_delivery")
         return changed.join(earlier, key, "left").fillna({"first_delivery": delivery})
 
-    def _other_loans(self, loans: KeySet, applicants: KeySet) -> DataFrame:
-        """The profiles of these applicants' other loans. Keys alone are shuffled to find out which they are."""
-        known = self._loans.read(matching=applicants).select(*all_quoted(self._keys))
-        return self._loans.read(matching=materialize(known.join(loans.rows, self._keys, "left_anti")))
+    def _loan_sizes(self, loans: KeySet, applicants: KeySet, columns: Sequence[str]) -> DataFrame:
+        """Per loan of these applicants: if the delivery ``_touched`` it, and the ``_size`` of its fullest column.
+
+        Sizes come from the stored profiles, so no statements are read. Counts only grow, so the largest is the newest.
+        Applicants are matched last, so that no join shuffles whole profiles; Spark moves a broadcast one to the scan.
+        """
+        keys = all_quoted(self._keys)
+        stored = self._loans.candidates(applicants.rows).selectExpr(*keys, f"{largest_count(columns)} AS _stored")
+        totals = ["count(_added) > 0 AS _touched", "zeroifnull(max(_stored)) + zeroifnull(max(_added)) AS _size"]
+        counts = stored.unionByName(loans.rows, allowMissingColumns=True)
+        return applicants.keep(counts.groupBy(*keys).agg(*map(F.expr, totals)))
 
 
 class ScoreTable:

@@ -1,5 +1,6 @@
 """What a stored loan profile reads to take in a delivery, and what it makes of odd rows."""
 
+import re
 from functools import partial
 
 import pytest
@@ -32,7 +33,39 @@ def test_the_keys_of_a_delivery_are_found_once_for_all_lookups(spark, table, exe
     before = scans(executed_plans(in_full=True))
     table.apply(statements(spark, [(1, 1, "open", 3.0)]), "new")
     added = scans(executed_plans(in_full=True)) - before
-    assert added == {"statements": 3, "loan_profiles": 3, "profiles": 1}
+    assert added == {"statements": 2, "loan_profiles": 3, "profiles": 1}
+
+
+def test_a_loan_that_grows_hot_over_deliveries_is_found_without_a_search_of_the_statements(
+    spark, table, vocabulary, as_if_huge, executed_plans, monkeypatch
+):
+    def spread_over_tasks():
+        return any("posexplode" in plan for plan in executed_plans(in_full=True))
+
+    rows = [(2, 1, "open", 5.0), *((1, 1, None, None if number % 4 else float(number)) for number in range(21))]
+    table.apply(statements(spark, rows[:11]), "first")
+    monkeypatch.delattr("riskframe.operators.profiles.find_hot_keys")
+    table.apply(statements(spark, rows[11:16]), "second")
+    table.apply(statements(spark, rows[16:21]), "at-the-limit")
+    assert not spread_over_tasks()
+    table.apply(statements(spark, rows[21:]), "over-the-limit")
+    assert spread_over_tasks()
+    monkeypatch.undo()
+    encode = partial(vocabulary.encode, table="loans")
+    assert_rows(table.read(), nested_profile(statements(spark, rows), "loan", "id", encode=encode))
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_loan_sizes_are_found_without_shuffling_profiles(spark, table, executed_plans, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    table.apply(statements(spark, [(1, 1, "open", 1.0), (2, 1, "open", 2.0)]), "old")
+    table.apply(statements(spark, [(1, 1, "open", 3.0)]), "new")
+    (plan,) = (plan for plan in executed_plans(in_full=True) if "array_max" in plan)
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", plan)
+    assert shuffled and not any("_statistics" in columns for columns in shuffled)
+    if not is_huge:
+        assert plan.index("BroadcastHashJoin") > plan.index(" Exchange"), "other applicants' loans are shuffled"
 
 
 def test_null_keys_repeated_rows_and_empty_deliveries_count_as_in_one_batch(spark, table, vocabulary):
@@ -44,3 +77,9 @@ def test_null_keys_repeated_rows_and_empty_deliveries_count_as_in_one_batch(spar
     assert_rows(table.read(), nested_profile(statements(spark, old + new), "loan", "id", encode=encode))
     outcomes = table.read(outcome_of="new").select("id", "outcome")
     assert_rows(outcomes, [(1, "updated"), (2, "kept"), (3, "kept"), (4, "inserted")])
+
+
+def test_a_column_that_only_a_later_delivery_has_is_ignored(spark, table):
+    table.apply(statements(spark, [(1, 1, "open", 1.0)]), "old")
+    table.apply(statements(spark, [(1, 1, "open", 3.0)]).selectExpr("*", "7 AS fee"), "new")
+    assert_rows(table.read(), [(1, 1, 2, 1, 1, 2, 2, 2, 3)])
